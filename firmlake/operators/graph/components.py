@@ -28,9 +28,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         while merges:
             final = _follow(merges.pop(), "target", final)
         labelled = _follow(labelled, "target", final)
-    labelled = materialize(labelled)
-    components = labelled.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return skew_join(labelled, components, "target").select("node", "component", "size")
+    return name_clusters(materialize(labelled), "target", "component")
+
+
+def name_clusters(labelled: DataFrame, label: str, name: str) -> DataFrame:
+    """Replace each ``node``'s arbitrary label by the least node that has it, and add the cluster's ``size``."""
+    clusters = labelled.groupBy(label).agg(F.min("node").alias(name), F.count("*").alias("size"))
+    return skew_join(labelled, clusters, label).select("node", name, "size")
 
 
 def both_directions(edges: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.operators.graph.components import name_clusters
 from firmlake.operators.graph.paths import nearest_source
 from firmlake.operators.grouping import stack
 from firmlake.operators.joins import skew_join
@@ -29,10 +30,7 @@ def rings(edges: DataFrame) -> DataFrame:
         inside = materialize(skew_join(marked, pivots.toDF("dst", "above", "below"), ["dst", "above", "below"]))
         found.append(inside.where("above = below").selectExpr("src AS node", "above AS pivot"))
         edges, remaining = materialize_counted(inside.where("above <> below").select("src", "dst"))
-
-    members = stack(*found).distinct()
-    named = members.groupBy("pivot").agg(F.min("node").alias("ring"), F.count("*").alias("size"))
-    return skew_join(members, named, "pivot").select("node", "ring", "size")
+    return name_clusters(stack(*found).distinct(), "pivot", "ring")
 
 
 def _trimmed(edges: DataFrame, remaining: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from firmlake.operators.grouping import latest_per_key
 from firmlake.operators.joins import skew_join
-from firmlake.plans.landing.freshness import listed_files, watched_folders, with_staleness
+from firmlake.plans.landing.freshness import watched_folders, with_folder, with_staleness
 from firmlake.plans.landing.layout import (
     DIMENSION_FOLDER,
     LANDING_ROOT,
@@ -23,7 +23,7 @@ from firmlake.plans.landing.layout import (
 from firmlake.plans.landing.links import run_pages
 from firmlake.plans.landing.selection import is_selected
 from firmlake.sinks.versioned import publish
-from firmlake.sources.lake import LakeOrPath
+from firmlake.sources.lake import LakeOrPath, read_table
 from firmlake.workspace import materialize, output_folder
 
 # The two answers that the scheduler understands.
@@ -38,13 +38,13 @@ def landing_download_plan(spark: SparkSession, lake: LakeOrPath, output: str | N
     page doesn't link to is planned as ``missing_link``.
     """
     pages = run_pages(spark, lake, "arquivo", "exec_manual")
-    plan = download_plan(pages, watched_folders(spark, lake), read_dimensions(spark, lake))
-    return _publish(plan, output, "download_plan")
+    folders = watched_folders(read_table(spark, lake, "landing_files"))
+    return _publish(download_plan(pages, folders, read_dimensions(spark, lake)), output, "download_plan")
 
 
 def landing_gate(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
     """Tell the scheduler in JSON, for each run, whether to continue: yes if any folder is stale."""
-    return gate(run_pages(spark, lake, "exec_manual"), watched_folders(spark, lake))
+    return gate(run_pages(spark, lake, "exec_manual"), watched_folders(read_table(spark, lake, "landing_files")))
 
 
 def landing_resume_plan(spark: SparkSession, lake: LakeOrPath, output: str | None = None) -> DataFrame:
@@ -53,9 +53,9 @@ def landing_resume_plan(spark: SparkSession, lake: LakeOrPath, output: str | Non
     One new file makes its whole folder look fresh, so this job judges file by file.
     """
     file_key = ["run_id", "folder", "file_name"]
-    pages = run_pages(spark, lake, "arquivo")
-    wanted = _selected_files(pages, watched_folders(spark, lake), read_dimensions(spark, lake))
-    entries = listed_files(spark, lake).selectExpr(*file_key, "modified_at", "size_bytes")
+    pages, listing = run_pages(spark, lake, "arquivo"), read_table(spark, lake, "landing_files")
+    wanted = _selected_files(pages, watched_folders(listing), read_dimensions(spark, lake))
+    entries = with_folder(listing).select(*file_key, "modified_at", "size_bytes")
     landed = latest_per_key(entries, file_key, ["modified_at", "size_bytes"]).withColumn("is_listed", F.lit(True))
     reason = (
         F.when(F.isnull("is_listed"), "missing")
@@ -69,7 +69,7 @@ def landing_resume_plan(spark: SparkSession, lake: LakeOrPath, output: str | Non
 def take_decisions(spark: SparkSession, lake: LakeOrPath, output: str) -> tuple[DataFrame, DataFrame]:
     """Store the download plan and the gate messages, reading each page once, and return both."""
     pages = materialize(run_pages(spark, lake, "arquivo", "exec_manual"))
-    folders = watched_folders(spark, lake)
+    folders = watched_folders(read_table(spark, lake, "landing_files"))
     plan = _publish(download_plan(pages, folders, read_dimensions(spark, lake)), output, "download_plan")
     return plan, _publish(gate(pages, folders), output, "gate_messages")
 

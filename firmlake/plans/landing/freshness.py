@@ -25,7 +25,7 @@ def folder_freshness(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
     ``stale_string`` is the verdict that comparing the two days as ``dd/MM/yyyy`` text would give. It is
     there to find the runs that a scheduler with that mistake got wrong, and decides nothing.
     """
-    folders = judge_folders(run_pages(spark, lake, "exec_manual"), watched_folders(spark, lake))
+    folders = _judged_folders(spark, lake)
     later_as_text = F.col("published_text") > page_date_text("landed")
     stale_string = F.coalesce((F.col("exec_manual") == FORCED) | later_as_text, F.lit(False))
     return folders.select("run_id", "folder", "landed", "published", "stale", stale_string.alias("stale_string"))
@@ -34,7 +34,7 @@ def folder_freshness(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
 def release_landing_lag(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
     """Measure how long each folder stayed behind each release, from the runs that saw both."""
     return (
-        judge_folders(run_pages(spark, lake, "exec_manual", "started_at"), watched_folders(spark, lake))
+        _judged_folders(spark, lake)
         .withColumn("days_behind", F.datediff("published", "landed"))
         .where("days_behind IS NOT NULL")
         .groupBy("published", "folder")
@@ -48,25 +48,25 @@ def release_landing_lag(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
     )
 
 
-def listed_files(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
-    """The runs' listings of the landing area, with the name of each entry's ``folder``."""
-    return read_table(spark, lake, "landing_files").withColumn("folder", parent_folder("dir_path"))
+def with_folder(listing: DataFrame) -> DataFrame:
+    """Add the name of each listing entry's ``folder``."""
+    return listing.withColumn("folder", parent_folder("dir_path"))
 
 
-def watched_folders(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
+def watched_folders(listing: DataFrame) -> DataFrame:
     """Each run's watched folders, with the day on which something last ``landed`` in them."""
-    files = listed_files(spark, lake)
+    files = with_folder(listing)
     for mark in UNWATCHED_FOLDER_MARKS:
         files = files.where(~F.col("folder").contains(mark))
     return files.groupBy("run_id", "folder").agg(F.to_date(F.max("modified_at")).alias("landed"))
 
 
-def judge_folders(pages: DataFrame, folders: DataFrame) -> DataFrame:
-    """Put each folder beside its run's page, and say whether it is ``stale``."""
-    return with_staleness(skew_join(folders, pages.drop("links"), "run_id"))
-
-
 def with_staleness(folders: DataFrame) -> DataFrame:
     """Add ``stale``: the run is forced, or the release is known to be later than the landing."""
     behind = F.col("published") > F.col("landed")
     return folders.withColumn("stale", F.coalesce((F.col("exec_manual") == FORCED) | behind, F.lit(False)))
+
+
+def _judged_folders(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
+    pages = run_pages(spark, lake, "exec_manual", "started_at")
+    return with_staleness(skew_join(watched_folders(read_table(spark, lake, "landing_files")), pages, "run_id"))

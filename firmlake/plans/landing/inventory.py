@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.dates import page_date_text
 from firmlake.functions.files import parent_folder, size_label
-from firmlake.plans.landing.freshness import listed_files
-from firmlake.sources.lake import LakeOrPath
+from firmlake.plans.landing.freshness import with_folder
+from firmlake.sources.lake import LakeOrPath, read_table
 from firmlake.sources.listing import list_tree
 
 
 def landing_inventory(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
     """List every file that the runs found, with its folder, its day and a readable size."""
     return (
-        listed_files(spark, lake)
+        with_folder(read_table(spark, lake, "landing_files"))
         .where("file_name IS NOT NULL")
         .select(
             "run_id",

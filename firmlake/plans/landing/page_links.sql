@@ -5,11 +5,15 @@ WITH anchors AS (
         SELECT run_id, regexp_extract_all(markup, '(?i)<a\s(?:"[^"]*"|''[^'']*''|[^>])*>') AS tags
         FROM ${visible_markup}
     )
-), links AS (
-    SELECT run_id, place, regexp_extract(tag, '(?i)\shref=["'']([^"'']*)', 1) AS href
+), attributes AS (
+    SELECT run_id, place,
+        regexp_extract(tag, '(?i)\shref=("[^"]*"|''[^'']*''|[^\s>]+)', 1) AS quoted_href,
+        regexp_extract(tag, '(?i)\sclass=("[^"]*"|''[^'']*''|[^\s>]+)', 1) AS quoted_class
     FROM anchors
-    WHERE regexp_matches(tag, '(?i)\shref=')
-        AND 'external-link' IN string_split(regexp_extract(tag, '(?i)\sclass=["'']([^"'']*)', 1), ' ')
+), links AS (
+    SELECT run_id, place, trim(quoted_href, '"''') AS href
+    FROM attributes
+    WHERE quoted_href <> '' AND 'external-link' IN string_split(trim(quoted_class, '"'''), ' ')
 )
 SELECT run_id, (row_number() OVER (PARTITION BY run_id ORDER BY place) - 1)::INT AS pos, href,
     CASE

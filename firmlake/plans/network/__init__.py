@@ -1,6 +1,7 @@
 """The network of companies, their owners and the people behind them."""
 
-from firmlake.plans.network.groups import distance_to_unfit, economic_groups
+from firmlake.plans.network.groups import distance_to_unfit, economic_groups, partner_communities
+from firmlake.plans.network.identity import partner_identity_resolution
 from firmlake.plans.network.ownership import ownership_cycles, ownership_influence, ultimate_owners
 from firmlake.plans.network.partners import foreign_partner_countries, interlocked_companies, partner_portfolios
 from firmlake.plans.network.successors import successor_companies
@@ -10,7 +11,9 @@ __all__ = [
     "interlocked_companies",
     "foreign_partner_countries",
     "successor_companies",
+    "partner_identity_resolution",
     "economic_groups",
+    "partner_communities",
     "distance_to_unfit",
     "ultimate_owners",
     "ownership_cycles",

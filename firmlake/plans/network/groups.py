@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions.registry import UNFIT, has_status, is_head_office
+from firmlake.operators.graph.communities import communities
 from firmlake.operators.graph.components import both_directions, connected_components
 from firmlake.operators.graph.paths import nearest_source
 from firmlake.operators.joins import skew_join
@@ -19,11 +20,23 @@ def economic_groups(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
     """Join companies into economic groups over ties of any length. A group is named by its least company."""
     partners = read_table(spark, lake, "socios")
     stakes, held = holdings(partners), seats(partners)
-    companies = partners.select("cnpj_basico").union(stakes.select("owner")).distinct().toDF("node")
     # For connectivity, a person's least company can stand in for the person.
     through_people = skew_join(held, held.groupBy("person").agg(F.min("company").alias("first")), "person")
     ties = stakes.union(through_people.select("first", "company")).toDF("src", "dst")
-    return connected_components(companies, ties).toDF("cnpj_basico", "group_id", "group_size")
+    return connected_components(_companies(partners), ties).toDF("cnpj_basico", "group_id", "group_size")
+
+
+def partner_communities(spark: SparkSession, lake: LakeOrPath, density: float = 0.03) -> DataFrame:
+    """Split the network into closely knit business communities, each named by its least company.
+
+    A person ties their companies together, and an owner itself and its holdings, each the more weakly
+    the more companies there are. A community needs ties of the given average ``density``, so a nominee
+    in many unrelated firms holds nothing together, while a large group with many common partners does.
+    """
+    partners = read_table(spark, lake, "socios")
+    owned = holdings(partners).selectExpr("'c' || owner", "explode(array(owner, company))").distinct()
+    circles = seats(partners).selectExpr("'p' || person", "company").union(owned).toDF("circle", "node")
+    return communities(_companies(partners), circles, density).toDF("cnpj_basico", "community_id", "community_size")
 
 
 def distance_to_unfit(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
@@ -47,3 +60,8 @@ def distance_to_unfit(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
         .where("startswith(node, 'c')")
         .selectExpr("substring(node, 2) AS cnpj_basico", "int(distance / 2) AS distance", "source AS nearest_unfit")
     )
+
+
+def _companies(partners: DataFrame) -> DataFrame:
+    """Every company that has a partner or is one."""
+    return partners.select("cnpj_basico").union(holdings(partners).select("owner")).distinct().toDF("node")

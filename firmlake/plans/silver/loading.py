@@ -1,9 +1,12 @@
 """Load landed ZIP archives into silver tables. What can't be loaded goes into quarantine and stops nothing."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.operators.grouping import latest_per_key
+from firmlake.session import concurrently
 from firmlake.sinks.versioned import VersionedTable, publish
 from firmlake.sources.archives import SILVER_TABLES, archive_lines, records, rejects, target_table
 from firmlake.sources.lake import VERSIONED, LakeOrPath, Location, read_table
@@ -30,9 +33,10 @@ def archives_to_silver(spark: SparkSession, lake: LakeOrPath, output: str | None
     def load(number: int) -> None:
         claimed = archives.join(claims.read().where(F.col("load") == number), "archive_id", "left_semi")
         lines = materialize(archive_lines(claimed))
-        for table in SILVER_TABLES:
-            VersionedTable(spark, f"{silver}/{table}").append(records(lines, table), number)
-        VersionedTable(spark, f"{silver}/load_quarantine").append(rejects(lines), number)
+        batches = {table: records(lines, table) for table in SILVER_TABLES} | {"load_quarantine": rejects(lines)}
+        concurrently(
+            *(partial(VersionedTable(spark, f"{silver}/{name}").append, rows, number) for name, rows in batches.items())
+        )
         log.append(_outcomes(claimed, lines), number)
 
     last = claims.read().agg(F.max("load")).first()[0] if claims.exists() else 0

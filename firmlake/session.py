@@ -1,7 +1,11 @@
 """A Spark session with the settings that suit the jobs. Any other session works as well."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -19,3 +23,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without ``master``, the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("firmlake").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently(*actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side, so that each fills the cores the others leave idle.
+
+    They keep the caller's job group. All are waited for; then the first failure, if any, is raised.
+    """
+    spark = SparkSession.active()
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -13,10 +13,11 @@ import zlib
 from collections.abc import Collection, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
+from firmlake.functions.files import parent_folder
 from firmlake.functions.text import matches
 from firmlake.sources.schemas import SCHEMAS, schema_of
 from firmlake.tasks import ship_with_tasks
@@ -53,6 +54,18 @@ _DAMAGE = (
 _BLOCK = schema_of(("readable", BooleanType()), ("lines_before", LongType()), "block")
 
 
+def read_zip_files(spark: SparkSession, root: str) -> DataFrame:
+    """The non-empty ZIP files under ``root`` as archive rows. A file that is fetched again gets a new id."""
+    files = spark.read.load(root, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.zip")
+    return files.select(
+        F.xxhash64("path", "modificationTime", "length").alias("archive_id"),
+        parent_folder("path").alias("folder"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").alias("landed_at"),
+        "content",
+    )
+
+
 def target_table() -> Column:
     """The silver table that an archive feeds; null if it feeds none."""
     return F.coalesce(*(F.when(F.expr(feeds), table) for table, feeds in SILVER_TABLES.items()))

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, IntegralType, LongType, StructField, TimestampNTZType, TimestampType
 
 from firmlake.sinks.versioned import VersionedTable
+from firmlake.sources.archives import read_zip_files
 from firmlake.sources.schemas import COLUMN_ALIASES, NUMERIC_CODE_WIDTHS, SCHEMAS
 
-# The format name for tables that the jobs of this library wrote.
+# Two format names beside Spark's: for a table that a job of this library wrote, and for a tree of ZIP
+# files that stands for the table landed_archives.
 VERSIONED = "versioned"
+LANDING_AREA = "landing_area"
 
 
 class SchemaError(ValueError):
@@ -20,7 +23,7 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class Location:
-    """Where one table is, and its format: ``versioned`` or any that the session can read."""
+    """Where one table is, and its format: one of the two above or any that the session can read."""
 
     path: str
     format: str = "parquet"
@@ -49,8 +52,12 @@ def read_table(spark: SparkSession, lake: LakeOrPath, name: str) -> DataFrame:
     """The named table with exactly its declared columns."""
     location = locate(lake, name)
     if location.format == VERSIONED:
-        return conform(VersionedTable(spark, location.path).read(), name)
-    return conform(spark.read.load(location.path, format=location.format), name)
+        stored = VersionedTable(spark, location.path).read()
+    elif location.format == LANDING_AREA:
+        stored = read_zip_files(spark, location.path)
+    else:
+        stored = spark.read.load(location.path, format=location.format)
+    return conform(stored, name)
 
 
 def stream_table(spark: SparkSession, lake: LakeOrPath, name: str, files_per_batch: int) -> DataFrame:

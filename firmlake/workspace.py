@@ -34,6 +34,12 @@ def output_folder(spark: SparkSession, requested: str | None) -> str:
     return requested.rstrip("/") if requested else _new_folder(spark, "output")
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path for an intermediate result."""
+    scope = _scope_folder.get()
+    return f"{scope}/{uuid.uuid4().hex}" if scope else _new_folder(spark, "scratch")
+
+
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` once into a scratch table and continue from there, in its own session or in ``spark``.
 
@@ -41,8 +47,7 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     broadcast it only if it really is small.
     """
     spark = spark or frame.sparkSession
-    scope = _scope_folder.get()
-    path = f"{scope}/{uuid.uuid4().hex}" if scope else _new_folder(spark, "scratch")
+    path = scratch_path(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
