@@ -7,6 +7,7 @@ import pytest
 
 from firmlake import build_session
 from tests.support.lakes import write_lake
+from tests.support.odd_lake import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,9 +28,27 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> Path:
-    """The folder that holds the sample lakes of each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_lake() -> str:
+    """A realistic registry of about 8,000 establishments."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_lake(tmp_path_factory) -> str:
+    return write_lake(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_lake(tmp_path_factory) -> str:
+    return write_lake(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample_lake", "odd_lake"])
+def lake(request) -> str:
+    """Each of the two lakes with rows. The odd one is planned as on a cluster."""
+    if request.param == "odd_lake":
+        request.getfixturevalue("cluster_like")
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
@@ -59,4 +78,10 @@ def configure(spark):
 @pytest.fixture
 def cluster_like(configure):
     """Plan small inputs like large ones: nothing is broadcast unasked, and partitions stay apart."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "4",
+        }
+    )

@@ -31,8 +31,8 @@ def run_sql(lake: Path | str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_same_as_sql(frame: DataFrame, lake: Path | str, sql: str) -> None:
-    """The frame has the statement's columns, types and rows. Doubles may differ in their last digits."""
+def assert_same_as_sql(frame: DataFrame, lake: Path | str, sql: str) -> int:
+    """Check columns, types and rows, and return the number of rows. Doubles may differ in their last digits."""
     expected = run_sql(lake, sql)
     assert frame.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
     (found_rows, found_doubles), (expected_rows, expected_doubles) = _split(frame.toArrow()), _split(expected)
@@ -40,6 +40,12 @@ def assert_same_as_sql(frame: DataFrame, lake: Path | str, sql: str) -> None:
         f"unexpected: {list(found_rows - expected_rows)[:3]}, missing: {list(expected_rows - found_rows)[:3]}"
     )
     assert found_doubles == pytest.approx(expected_doubles, rel=1e-12)
+    return expected.num_rows
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan; after the frame was collected, the one that adaptive execution settled on."""
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
 def _split(table: pa.Table) -> tuple[Counter, list[float]]:
