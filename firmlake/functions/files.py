@@ -14,7 +14,7 @@ MIB_PER_KIB = Decimal("0.000976563")
 
 def parent_folder(path: ColumnOrName) -> Column:
     """The name before the last ``/``: ``Socios`` for ``/RAW/Socios/`` and ``/RAW/Socios/a.zip``."""
-    return F.try_element_at(F.split(path, "/"), F.lit(-2))
+    return F.when(F.contains(path, F.lit("/")), F.substring_index(F.substring_index(path, "/", -2), "/", 1))
 
 
 def size_label(size_bytes: ColumnOrName) -> Column:

@@ -1,11 +1,17 @@
 """The registry's codes and what they mean."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from firmlake.functions.dates import registry_date
 from firmlake.functions.text import if_matches, is_digits
 
+# The parts of an establishment's number, with their numbers of digits.
+NUMBER_PARTS = {"cnpj_basico": 8, "cnpj_ordem": 4, "cnpj_dv": 2}
+
 # Values of situacao_cadastral.
 VOID, ACTIVE, SUSPENDED, UNFIT, CLOSED = "01", "02", "03", "04", "08"
 STATUSES = (VOID, ACTIVE, SUSPENDED, UNFIT, CLOSED)
@@ -65,21 +71,22 @@ def closing_date() -> Column:
 
 def registry_number() -> Column:
     """An establishment's full number; null if any of its three parts is."""
-    return F.concat("cnpj_basico", "cnpj_ordem", "cnpj_dv")
-
+    return F.concat(*NUMBER_PARTS)
 
-def has_valid_check_digits(number: str) -> Column:
-    """Whether the named column holds 14 digits of which the last two are the right modulo-11 checks."""
 
-    def digit(position: int) -> str:
-        return f"(ascii(substring({number}, {position}, 1)) - 48)"
+def has_valid_number() -> Column:
+    """Whether an establishment's number has all its digits, the last two being the right modulo-11 checks."""
+    well_formed = reduce(and_, (is_digits(part, width) for part, width in NUMBER_PARTS.items()))
+    digits = [f"substring({part}, {place + 1}, 1)" for part, width in NUMBER_PARTS.items() for place in range(width)]
 
     def is_right(position: int) -> Column:
-        weighted = " + ".join(f"{digit(position - 1 - back)} * {back % 8 + 2}" for back in range(position - 1))
+        weights = {digit: back % 8 + 2 for back, digit in enumerate(reversed(digits[:position]))}
+        codes = " + ".join(f"ascii({digit}) * {weight}" for digit, weight in weights.items())
+        total = f"{codes} - ascii('0') * {sum(weights.values())}"
         # Gives 0 for remainders 0 and 1, and 11 minus the remainder for the others.
-        return F.expr(f"{digit(position)} = ({weighted}) * 10 % 11 % 10")
+        return F.expr(f"ascii({digits[position]}) - ascii('0') = ({total}) * 10 % 11 % 10")
 
-    return is_digits(number, 14) & is_right(13) & is_right(14)
+    return well_formed & is_right(-2) & is_right(-1)
 
 
 def main_activity() -> Column:

@@ -17,6 +17,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return latest.selectExpr(*(column if column in keys else f"_latest.{column}" for column in rows.columns))
 
 
+def greatest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`latest_per_key`, comparing all the other columns from left to right."""
+    others = [column for column in rows.columns if column not in keys]
+    return rows.groupBy(*keys).agg(F.max(F.struct(*others)).alias("_greatest")).select(*keys, "_greatest.*")
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, with nulls in the columns that a frame lacks."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -6,9 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.operators.partitions import estimated_bytes
+
 # The largest table, by the optimizer's estimate from its files, that is sent to every executor.
 BROADCAST_LIMIT_BYTES = 16 << 20
 
+# Spark searches a map entry by entry. So labels are filed in this many small maps, and only up to this size.
+_LABEL_MAPS = 32
+LABEL_MAP_LIMIT_BYTES = 256 << 10
+
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is able to split over many tasks.
@@ -32,7 +38,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str, limit: int = BROADC
     return skew_join(rows, lookup, on, "left")
 
 
-def decode_arrays(rows: DataFrame, column: str, labels: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def decode_arrays(rows: DataFrame, column: str, labels: DataFrame, limit: int = LABEL_MAP_LIMIT_BYTES) -> DataFrame:
     """Replace the codes in an array column by their labels, in order, leaving out codes without one.
 
     ``labels`` has two columns: a unique code and its label. If it is checked to be small, it becomes a
@@ -40,9 +46,14 @@ def decode_arrays(rows: DataFrame, column: str, labels: DataFrame, limit: int =
     """
     labels = labels.toDF("code", "label").dropna()
     if estimated_bytes(labels) <= limit:
-        by_code = labels.selectExpr("map_from_entries(collect_list(struct(code, label)))").scalar()
-        decoded = rows.withColumn("_by_code", by_code).withColumn(
-            "_labels", F.expr(f"array_compact(transform({column}, code -> try_element_at(_by_code, code)))")
+        shelf = f"pmod(hash(code), {_LABEL_MAPS})"
+        by_code = (
+            labels.groupBy(F.expr(f"{shelf} AS shelf"))
+            .agg(F.expr("map_from_entries(collect_list(struct(code, label))) AS labels"))
+            .selectExpr("map_from_entries(collect_list(struct(shelf, labels)))")
+        )
+        decoded = rows.withColumn("_by_code", by_code.scalar()).withColumn(
+            "_labels", F.expr(f"array_compact(transform({column}, code -> _by_code[{shelf}][code]))")
         )
     else:
         codes = rows.select(column).distinct().selectExpr(column, f"posexplode({column}) AS (position, code)")
@@ -50,8 +61,3 @@ def decode_arrays(rows: DataFrame, column: str, labels: DataFrame, limit: int =
         arrays = skew_join(codes, labels, "code").groupBy(column).agg(in_order.alias("_labels"))
         decoded = skew_join(rows, arrays, column, "left")
     return decoded.withColumn(column, F.coalesce("_labels", F.array())).select(rows.columns)
-
-
-def estimated_bytes(frame: DataFrame) -> int:
-    """The optimizer's estimate of a frame's size. For stored tables it comes from the files' sizes."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -35,25 +35,27 @@ def class_probabilities(rows: DataFrame, categories: Sequence[str], label: str)
     """Add ``probabilities``, a map from each label seen to its probability, by logistic regression.
 
     The model learns from the rows whose ``label``, which must have few values, isn't null, and uses the
-    text columns ``categories``, null being a category too. ``rows`` is read several times.
+    text columns ``categories``, null being a category too. ``rows`` is read twice: the optimizer's many
+    passes only go over the distinct combinations of categories, each weighted by its number of rows.
     """
-    examples = dict(rows.groupBy(label).count().dropna().collect())
+    combinations = materialize(rows.dropna(subset=label).groupBy(*categories, label).count())
+    examples = dict(combinations.groupBy(label).sum("count").collect())
     classes = F.lit(sorted(examples)).cast(f"array<{rows.schema[label].dataType.simpleString()}>")
     if len(examples) < 2:
         return rows.withColumn("probabilities", F.map_from_arrays(classes, F.array_repeat(F.lit(1.0), len(examples))))
 
     inputs = {f"_{name}": F.coalesce(name, F.lit("unknown")) for name in categories}
     hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=list(inputs), outputCol="_features")
-    encoded = hasher.transform(rows.withColumns(inputs))
-    training = encoded.dropna(subset=label).withColumn("_class", F.array_position(classes, F.col(label)) - 1)
+    encoded, training = (hasher.transform(frame.withColumns(inputs)) for frame in (rows, combinations))
     model = LogisticRegression(
         featuresCol="_features",
         labelCol="_class",
+        weightCol="count",
         regParam=_SHRINKAGE_ROWS / sum(examples.values()),
         standardization=False,
         maxIter=50,
         tol=1e-4,
-    ).fit(training)
+    ).fit(training.withColumn("_class", F.array_position(classes, F.col(label)) - 1))
     if len(examples) == 2:
         # A fresh two-class model holds on to the session, which can't always be sent to tasks. A loaded one doesn't.
         stored = scratch_path(rows.sparkSession)
@@ -78,8 +80,9 @@ def classify_texts(rows: DataFrame, text: str, label: str) -> DataFrame:
         .select("predicted", (F.col("count") / training.selectExpr("count(*)").scalar()).alias("prior"))
     )
     together = training.select("predicted", words).groupBy("word", "predicted").count()
+    uses = together.groupBy("word").agg(F.sum("count").alias("uses"))
     votes = (
-        skew_join(together.join(together.groupBy("word").agg(F.sum("count").alias("uses")), "word"), priors, "predicted")
+        skew_join(together.join(uses, "word"), priors, "predicted")
         .where("count > uses * prior + 2 * sqrt(uses * prior * (1 - prior))")
         .selectExpr("word", "predicted", "prior", f"ln(1 + count / prior / {_WORD_SMOOTHING}) AS evidence")
     )

@@ -1,11 +1,29 @@
 """An exact similarity self-join on the trigrams of names."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from string import ascii_uppercase, digits
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.joins import skew_join
+from firmlake.operators.partitions import use_all_cores
+from firmlake.tasks import ship_with_tasks, with_arrow_columns
 from firmlake.workspace import materialize
 
+ship_with_tasks(__name__)
+
+ALPHABET = " " + digits + ascii_uppercase
+_TRIGRAMS = len(ALPHABET) ** 3
+
+# In a group of more names than this, too many would meet on a single trigram, so they meet on two.
+CROWDED_GROUP = 1_000_000
+
+# A name with more trigrams than this has too many pairs of them, and meets others on single ones.
+_LONGEST_PAIRED = 64
+
 # Keeps the filters on the safe side of floating-point error.
 _SLACK = 1e-9
 
@@ -13,65 +31,114 @@ _SLACK = 1e-9
 _BITMAP_WORDS = ["bits_0", "bits_1"]
 
 
-def similar_names(names: DataFrame, within: str, threshold: float) -> DataFrame:
+def similar_names(names: DataFrame, within: str, threshold: float, crowded: int = CROWDED_GROUP) -> DataFrame:
     """All pairs of different names in a group whose trigram sets have a Jaccard index of ``threshold`` or more.
 
-    ``names`` has the group column ``within`` and a ``name`` of A-Z, 0-9 and blanks. The result has the
+    ``names`` has the group column ``within`` and a ``name`` in the ``ALPHABET``. The result has the
     group, ``name_a`` below ``name_b``, and the exact ``similarity``. No pair is missed.
 
-    Similar names must share one of their few rarest trigrams, so names meet only on those, which also
-    spreads a large group over thousands of keys. Lengths and positions (Xiao et al., "Efficient
-    similarity joins for near duplicate detection", 2008) and bitmaps (Sandes et al., "Bitmap filter",
-    2017) rule out nearly all that meet, before any trigrams are compared.
+    Similar names must share one of their few rarest trigrams, and two if one more is allowed for. Names
+    meet only on those, which also spreads a large group over millions of keys. Lengths and positions
+    (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008) and bitmaps (Sandes et
+    al., "Bitmap filter", 2017) rule out nearly all that meet, before any trigrams are compared.
     """
     bound = threshold - _SLACK
-    signed = materialize(_signatures(materialize(names.distinct()), within))
-
-    def prefixes(side: str, least_overlap: float) -> DataFrame:
-        length = f"size(grams) - int(ceil({least_overlap}D * size(grams))) + 1"
-        return signed.selectExpr(
-            within,
-            f"posexplode(slice(grams, 1, {length})) AS ({side}_skipped, gram)",
-            f"name AS {side}",
-            f"size(grams) AS {side}_size",
-            *(f"{word} AS {side}_{word}" for word in _BITMAP_WORDS),
-        )
+    names = materialize(names.distinct())
+    crowds = names.groupBy(within).agg((F.count("*") > crowded).alias("is_crowded"))
+    signed = materialize(_signatures(skew_join(use_all_cores(names), crowds, within), _ranks_by_rarity(names)))
 
+    # The shorter name of a pair decides between one trigram and two. The longer is ready for either.
+    by_two = f"is_crowded AND size BETWEEN 2 AND {_LONGEST_PAIRED}"
+    short = _meeting_points(signed, "short", within, 2 * bound / (1 + bound), f"NOT ({by_two})", by_two)
+    long = _meeting_points(
+        signed,
+        "long",
+        within,
+        bound,
+        by_one=f"NOT ({by_two}) OR size * {bound}D <= 1",
+        by_two=f"is_crowded AND size * {bound}D <= {_LONGEST_PAIRED}",
+    )
     needed = f"{bound / (1 + bound)}D * (short_size + long_size)"
     differing_bits = " + ".join(f"bit_count(short_{word} ^ long_{word})" for word in _BITMAP_WORDS)
     candidates = (
-        skew_join(prefixes("long", bound), prefixes("short", 2 * bound / (1 + bound)), [within, "gram"])
+        # The planner doesn't see how much exploding adds, so it must not be tempted to broadcast.
+        skew_join(long, short.hint("merge"), "point")
         .where(f"short_size + long_size - ({differing_bits}) >= 2 * {needed}")
         .where(f"least(short_size - short_skipped, long_size - long_skipped) >= {needed}")
         .where("short_size < long_size OR (short_size = long_size AND short < long)")
-        .selectExpr(within, "least(short, long) AS name_a", "greatest(short, long) AS name_b")
+        .where("short_group = long_group")
+        .selectExpr(f"short_group AS {within}", "least(short, long) AS name_a", "greatest(short, long) AS name_b")
         .distinct()
     )
-    grams_a, grams_b = trigrams("name_a"), trigrams("name_b")
-    similarity = F.size(F.array_intersect(grams_a, grams_b)) / F.size(F.array_union(grams_a, grams_b))
-    return candidates.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
-
-
-def trigrams(name: str) -> Column:
-    """The distinct three-character substrings of the named column."""
-    return F.array_distinct(F.regexp_extract_all(name, F.lit("(?=(...))"), 1))
+    return with_arrow_columns(candidates, "similarity double", _similarities).where(F.col("similarity") >= threshold)
 
 
-def _signatures(names: DataFrame, within: str) -> DataFrame:
-    """Each name with its trigrams from the rarest on, as ``grams``, and with their bitmap."""
-    grams = names.withColumn("gram", F.explode(trigrams("name")))
-    # Three ASCII characters fit in 24 bits, so one number sorts by frequency and names the trigram.
-    order = grams.groupBy("gram").agg(F.expr("shiftleft(count(*), 24) + bigint(conv(hex(gram), 16, 10)) AS code"))
-    bits = order.withColumn("bit", F.pmod(F.hash("gram"), F.lit(64 * len(_BITMAP_WORDS))))
-    words = (
-        F.expr(f"bit_or(IF(bit DIV 64 = {index}, shiftleft(1L, bit % 64), 0)) AS {word}")
-        for index, word in enumerate(_BITMAP_WORDS)
-    )
-    # Shuffling the names first keeps each one's trigrams together. There are at most 37^3 to broadcast.
+def _meeting_points(signed: DataFrame, side: str, within: str, overlap: float, by_one: str, by_two: str) -> DataFrame:
+    """A row per ``point`` at which a name may meet another that has the share ``overlap`` of its trigrams."""
+    rarest = f"(size - int(ceil({overlap}D * size)) + 1)"
+    partners = f"IF({by_one}, 1, 0) + IF({by_two}, {rarest} - skipped, 0)"
     return (
-        names.repartition(within, "name")
-        .withColumn("gram", F.explode(trigrams("name")))
-        .join(F.broadcast(bits), "gram")
-        .groupBy(within, "name")
-        .agg(F.sort_array(F.collect_list("code")).alias("grams"), *words)
+        signed.selectExpr("*", f"posexplode(slice(grams, 1, {rarest})) AS (skipped, first)")
+        # A single trigram is written as a pair with itself.
+        .selectExpr("*", f"explode(slice(grams, skipped + IF({by_one}, 1, 2), {partners})) AS second")
+        .selectExpr(
+            f"xxhash64({within}, first, second) AS point",
+            f"{within} AS {side}_group",
+            f"name AS {side}",
+            *(f"{column} AS {side}_{column}" for column in ("size", "skipped", *_BITMAP_WORDS)),
+        )
     )
+
+
+def _ranks_by_rarity(names: DataFrame) -> np.ndarray:
+    """The rank of every possible trigram, the rarest first. The alphabet bounds what is collected."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = np.zeros(_TRIGRAMS, np.int64)
+        for batch in batches:
+            uses += np.bincount(_numbered_trigrams(batch["name"])[1], minlength=_TRIGRAMS)
+        yield pa.record_batch({"gram": np.flatnonzero(uses), "uses": uses[uses > 0]})
+
+    counted = names.select("name").mapInArrow(count, "gram long, uses long").groupBy("gram").sum("uses").toArrow()
+    uses = np.zeros(_TRIGRAMS, np.int64)
+    uses[counted[0].to_numpy()] = counted[1].to_numpy()
+    return np.argsort(np.argsort(uses, kind="stable"))
+
+
+def _signatures(names: DataFrame, ranks: np.ndarray) -> DataFrame:
+    """Add ``grams``, the ascending ranks of a name's distinct trigrams, their number ``size``, and their bitmap."""
+
+    def sign(batch: pa.RecordBatch) -> list:
+        rows, grams = _numbered_trigrams(batch["name"])
+        rows, grams = np.divmod(_distinct(rows, ranks[grams]), _TRIGRAMS)
+        offsets = np.searchsorted(rows, np.arange(len(batch) + 1))
+        bitmaps = np.zeros((len(_BITMAP_WORDS), len(batch)), np.int64)
+        np.bitwise_or.at(bitmaps, (grams // 64 % len(_BITMAP_WORDS), rows), 1 << grams % 64)
+        return [pa.ListArray.from_arrays(offsets, grams), np.diff(offsets), *bitmaps]
+
+    words = ", ".join(f"{word} long" for word in _BITMAP_WORDS)
+    return with_arrow_columns(names, f"grams array<int>, size int, {words}", sign)
+
+
+def _similarities(pairs: pa.RecordBatch) -> list[np.ndarray]:
+    in_a, in_b = (_distinct(*_numbered_trigrams(pairs[side])) for side in ("name_a", "name_b"))
+    in_both = np.intersect1d(in_a, in_b, assume_unique=True)
+    a, b, both = (np.bincount(grams // _TRIGRAMS, minlength=len(pairs)) for grams in (in_a, in_b, in_both))
+    return [both / (a + b - both)]
+
+
+def _distinct(rows: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """The distinct pairs of a row and a trigram in ascending order, each as one number."""
+    pairs = np.sort(rows * _TRIGRAMS + grams)
+    return pairs[np.diff(pairs, prepend=-1) > 0]
+
+
+def _numbered_trigrams(names: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For every trigram in the names, the position of its name and its own number below ``_TRIGRAMS``."""
+    texts = names.fill_null("").to_pylist()
+    to_numbers = bytes.maketrans(ALPHABET.encode(), bytes(range(len(ALPHABET))))
+    letters = np.frombuffer("".join(texts).encode("ascii").translate(to_numbers), np.uint8).astype(np.int64)
+    rows = np.repeat(np.arange(len(texts)), list(map(len, texts)))
+    numbers = (letters[:-2] * len(ALPHABET) + letters[1:-1]) * len(ALPHABET) + letters[2:]
+    within_a_name = rows[:-2] == rows[2:]
+    return rows[:-2][within_a_name], numbers[within_a_name]

@@ -1,15 +1,18 @@
 """The establishment fact: every establishment with its company, partners, tax options and place."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmlake.functions.company_size import size_columns
 from firmlake.functions.registry import registry_number
 from firmlake.operators.joins import lookup_join, skew_join
 from firmlake.plans.fact.partners import delimited, partner_sets
 from firmlake.plans.fact.size_classes import TAX_OPTION_COLUMNS
+from firmlake.session import concurrently
 from firmlake.sinks.catalog import recreate_managed_table
 from firmlake.sinks.versioned import VersionedTable
 from firmlake.sources.lake import LakeOrPath, read_table
@@ -59,6 +62,9 @@ GOLD_KEY = ["nu_cnpj_raiz", "cnpj_ordem"]
 
 MANAGED_TABLE = "firmlake.registry_fact"
 
+# Over how many join keys one company's establishments are spread. Adaptive execution splits them further.
+LANES = 256
+
 
 @dataclass(frozen=True)
 class FactLookups:
@@ -73,7 +79,7 @@ class FactLookups:
     @classmethod
     def read(cls, spark: SparkSession, lake: LakeOrPath) -> "FactLookups":
         """Read all five from the lake."""
-        return cls(**{name: read_table(spark, lake, name) for name in cls.__annotations__})
+        return cls(*concurrently(*(partial(read_table, spark, lake, table.name) for table in fields(cls))))
 
     def narrowed_to(self, establishments: DataFrame) -> "FactLookups":
         """Keep only those establishments' companies, so that a small change causes small shuffles."""
@@ -92,17 +98,19 @@ class FactLookups:
         No establishment is lost: a missing match gives nulls, and a repeated key repeats the row.
 
         All that depends on the company is put together first, on narrow rows that share one
-        partitioning. The wide establishment rows then move once, in a single join that can split a
-        chain with very many branches. Three joins in a row on the same key could not be split.
+        partitioning, so the wide establishment rows move only once. That one join is salted: an
+        establishment's number picks its lane, and a company is copied into just the lanes it has
+        establishments in. A chain is spread over many tasks, and a single shop is not copied at all.
         """
+        salted = establishments.withColumn("lane", F.pmod(F.hash("cnpj_ordem", "cnpj_dv"), F.lit(LANES)))
         companies = (
-            establishments.select("cnpj_basico")
+            salted.select("cnpj_basico", "lane")
             .distinct()
             .join(self.empresas.drop("capital_social"), "cnpj_basico", "left")
             .join(self.simples.select(TAX_OPTION_COLUMNS), "cnpj_basico", "left")
             .join(delimited(partner_sets(self.socios)), "cnpj_basico", "left")
         )
-        rows = skew_join(establishments, companies, "cnpj_basico", "left")
+        rows = skew_join(salted, companies, ["cnpj_basico", "lane"], "left")
         rows = lookup_join(rows, self.mun_ibge.withColumnRenamed("cd_reg", "municipio"), "municipio")
         rows = lookup_join(rows, self.municipios.withColumnRenamed("cod", "municipio"), "municipio")
         return rows.withColumns({"nu_cnpj": registry_number(), **size_columns()}).selectExpr(

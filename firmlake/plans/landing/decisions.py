@@ -21,7 +21,7 @@ from firmlake.plans.landing.layout import (
     read_dimensions,
 )
 from firmlake.plans.landing.links import run_pages
-from firmlake.plans.landing.selection import is_selected
+from firmlake.plans.landing.selection import is_selected, selection_tokens
 from firmlake.sinks.versioned import publish
 from firmlake.sources.lake import LakeOrPath, read_table
 from firmlake.workspace import materialize, output_folder
@@ -125,8 +125,12 @@ def _selected_files(pages: DataFrame, folders: DataFrame, dimensions: list[Dimen
     named_files = F.transform(
         dimension_files(dimensions), lambda file: entry(DIMENSION_FOLDER, file["dim"], file["dim"], file["href"])
     )
-    files = pages.select("*", F.inline_outer(F.concat(*map(numbered_files, THEMES), named_files))).drop("links")
-    return skew_join(files.where(is_selected(F.col("selected_as"))), folders, ["run_id", "folder"])
+    files = (
+        pages.withColumn("tokens", selection_tokens())
+        .select("*", F.inline_outer(F.concat(*map(numbered_files, THEMES), named_files)))
+        .where(is_selected(F.col("selected_as"), F.col("tokens")))
+    )
+    return skew_join(files.drop("links", "tokens"), folders, ["run_id", "folder"])
 
 
 def _publish(rows: DataFrame, output: str | None, name: str) -> DataFrame:

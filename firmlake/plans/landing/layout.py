@@ -43,6 +43,7 @@ THEMES = (
 )
 FILES_PER_THEME = 10
 DIMENSION_FOLDER = "Dimensoes"
+LANDING_FOLDERS = (*(theme.folder for theme in THEMES), DIMENSION_FOLDER)
 LANDING_ROOT = "RAW"
 
 # Folders with one of these in their name are not watched for releases.

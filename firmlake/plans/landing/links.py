@@ -7,6 +7,7 @@ from firmlake.plans.landing.layout import (
     DIMENSION_FOLDER,
     FILES_PER_THEME,
     THEMES,
+    Dimension,
     dimension_files,
     landing_folder,
     read_dimensions,
@@ -36,22 +37,25 @@ def theme_file_counts(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
 
     A theme is complete with ten links that all differ, the dimensions when each has a link.
     """
-    dimensions = read_dimensions(spark, lake)
+    return run_pages(spark, lake).select("run_id", F.inline(folder_counts(read_dimensions(spark, lake))))
 
-    def counts(folder: str, files: Column, linked: Column, expected: int) -> Column:
+
+def folder_counts(dimensions: list[Dimension]) -> Column:
+    """For a page's ``links``, an array of (``folder``, ``files``, ``linked``, ``complete``)."""
+
+    def listed(folder: str, hrefs: Column, expected: int) -> Column:
+        return F.struct(F.lit(folder).alias("folder"), hrefs.alias("hrefs"), F.lit(expected).alias("expected"))
+
+    def judged(entry: Column) -> Column:
+        hrefs, expected = entry["hrefs"], entry["expected"]
+        # One link may serve several dimensions, but a theme's files must all differ.
+        usable = F.when(entry["folder"] == DIMENSION_FOLDER, F.array_compact(hrefs)).otherwise(F.array_distinct(hrefs))
+        files, linked = F.size(hrefs).cast("long"), F.size(usable).cast("long")
+        complete = (files == expected) & (linked == expected)
         return F.struct(
-            F.lit(folder).alias("folder"),
-            files.cast("long").alias("files"),
-            F.size(linked).cast("long").alias("linked"),
-            F.lit(expected).alias("expected"),
+            entry["folder"].alias("folder"), files.alias("files"), linked.alias("linked"), complete.alias("complete")
         )
 
-    links = {theme.folder: theme.links() for theme in THEMES}
-    folders = [counts(name, F.size(hrefs), F.array_distinct(hrefs), FILES_PER_THEME) for name, hrefs in links.items()]
-    resolved = F.array_compact(dimension_files(dimensions)["href"])
-    folders.append(counts(DIMENSION_FOLDER, F.lit(len(dimensions)), resolved, len(dimensions)))
-    return (
-        run_pages(spark, lake)
-        .select("run_id", F.inline(F.array(*folders)))
-        .selectExpr("run_id", "folder", "files", "linked", "files = expected AND linked = expected AS complete")
-    )
+    themes = (listed(theme.folder, theme.links(), FILES_PER_THEME) for theme in THEMES)
+    named = listed(DIMENSION_FOLDER, dimension_files(dimensions)["href"], len(dimensions))
+    return F.transform(F.array(*themes, named), judged)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions.text import strip_white_space
-from firmlake.plans.landing.layout import THEMES, read_dimensions
+from firmlake.plans.landing.layout import THEMES, Dimension, read_dimensions
 from firmlake.sources.lake import LakeOrPath, read_table
 
 WILDCARD = "*"
@@ -20,23 +20,33 @@ def selection_token_audit(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
     This exposes two silent mistakes: a plural like ``Estabelecimentos`` selects nothing, and the empty
     token after a trailing comma selects everything.
     """
-    names = {theme.folder.upper() for theme in THEMES} | {dim.name for dim in read_dimensions(spark, lake)}
-    selected = F.size("targets")
+    dimensions = read_dimensions(spark, lake)
+    selected, possible = F.size("targets"), len(_names(dimensions))
     return (
         read_table(spark, lake, "landing_runs")
-        .select("run_id", F.posexplode(_tokens()).alias("pos", "token"))
-        .withColumn("targets", F.filter(F.lit(sorted(names)), lambda name: _selects(F.col("token"), name)))
-        .withColumn("effect", F.when(selected == 0, "none").when(selected == len(names), "all").otherwise("some"))
+        .select("run_id", F.posexplode(selection_tokens()).alias("pos", "token"))
+        .withColumn("targets", selected_names(F.col("token"), dimensions))
+        .withColumn("effect", F.when(selected == 0, "none").when(selected == possible, "all").otherwise("some"))
     )
 
 
-def is_selected(name: Column) -> Column:
-    """Whether any token of the run's argument selects the name. A null argument selects nothing."""
-    return F.exists(_tokens(), lambda token: _selects(token, name))
+def selection_tokens() -> Column:
+    """The tokens of a run's argument, in upper case and trimmed; null for a null argument."""
+    return F.transform(F.split(F.upper("arquivo"), ","), strip_white_space)
 
 
-def _tokens() -> Column:
-    return F.transform(F.split(F.upper("arquivo"), ","), strip_white_space)
+def is_selected(name: Column, tokens: Column) -> Column:
+    """Whether any of the tokens selects the name."""
+    return F.exists(tokens, lambda token: _selects(token, name))
+
+
+def selected_names(token: Column, dimensions: list[Dimension]) -> Column:
+    """The sorted names of the themes and dimensions that one token selects."""
+    return F.filter(F.lit(_names(dimensions)), lambda name: _selects(token, name))
+
+
+def _names(dimensions: list[Dimension]) -> list[str]:
+    return sorted({theme.folder.upper() for theme in THEMES} | {dimension.name for dimension in dimensions})
 
 
 def _selects(token: Column, name: Column) -> Column:

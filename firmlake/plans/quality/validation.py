@@ -1,11 +1,15 @@
 """Row-level rules for the establishments."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions import registry
 from firmlake.functions.text import is_digits, labels_that_hold
 from firmlake.operators.joins import lookup_join
+from firmlake.session import concurrently
 from firmlake.sinks.versioned import publish
 from firmlake.sources.lake import LakeOrPath, read_table
 from firmlake.sources.schemas import ESTABLISHMENT_COLUMNS
@@ -19,26 +23,28 @@ def establishment_validation(spark: SparkSession, lake: LakeOrPath, output: str
     the two tables. Returns the numbers of the quarantined rows, with the rules they ``failed``.
     """
     folder = f"{output_folder(spark, output)}/silver"
-    checked = with_failed_rules(read_table(spark, lake, "estabelecimentos"), read_table(spark, lake, "municipios"))
-    publish(checked.where("size(failed) = 0").drop("failed"), f"{folder}/valid_establishments")
-    quarantine = publish(checked.where("size(failed) > 0"), f"{folder}/valid_establishments_quarantine")
-    return quarantine.select("cnpj_basico", "cnpj_ordem", "cnpj_dv", "failed")
+    known = read_table(spark, lake, "municipios").selectExpr("cod AS municipio", "true AS is_known_place")
+    rows = lookup_join(read_table(spark, lake, "estabelecimentos"), known, "municipio")
+    breaks = {rule: ~holds.eqNullSafe(True) for rule, holds in _rules().items()}
+    breaks_any = reduce(or_, breaks.values())
+    clean = rows.where(~breaks_any).select(ESTABLISHMENT_COLUMNS)
+    failing = rows.where(breaks_any).select(*ESTABLISHMENT_COLUMNS, labels_that_hold(breaks).alias("failed"))
+    _, quarantine = concurrently(
+        lambda: publish(clean, f"{folder}/valid_establishments"),
+        lambda: publish(failing, f"{folder}/valid_establishments_quarantine"),
+    )
+    return quarantine.select(*registry.NUMBER_PARTS, "failed")
 
 
-def with_failed_rules(establishments: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """Add ``failed``, the names of the rules that a row breaks. A null breaks its own column's rule."""
-    known = municipalities.selectExpr("cod AS municipio", "true AS is_known_place")
-    rows = lookup_join(establishments, known, "municipio").withColumns(
-        {"number": registry.registry_number(), "opened": registry.opening_date(), "since": registry.status_date()}
-    )
-    passes = {
-        "cnpj": is_digits("cnpj_basico", 8) & is_digits("cnpj_ordem", 4) & registry.has_valid_check_digits("number"),
-        "start_date": F.isnotnull("opened"),
-        "status_date": F.isnotnull("since"),
-        "date_order": F.expr("(since < opened) IS NOT TRUE"),
+def _rules() -> dict[str, Column]:
+    """What must be true of a row, by the name of the rule. A null breaks its own column's rule."""
+    has_start, has_status_date = F.isnotnull(registry.opening_date()), F.isnotnull(registry.status_date())
+    return {
+        "cnpj": registry.has_valid_number(),
+        "start_date": has_start,
+        "status_date": has_status_date,
+        "date_order": F.expr("dt_inicio_atividade <= dt_situacao_cadastral") | ~has_start | ~has_status_date,
         "status": F.col("situacao_cadastral").isin(*registry.STATUSES),
         "cep": is_digits("cep", 8),
         "municipio": F.col("is_known_place"),
     }
-    failed = labels_that_hold({rule: ~passed.eqNullSafe(True) for rule, passed in passes.items()})
-    return rows.select(*ESTABLISHMENT_COLUMNS, failed.alias("failed"))

@@ -4,18 +4,24 @@ import unicodedata
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, IntegralType, LongType, StructField, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, IntegralType, LongType, StructField, StructType, TimestampNTZType, TimestampType
 
 from firmlake.sinks.versioned import VersionedTable
 from firmlake.sources.archives import read_zip_files
 from firmlake.sources.schemas import COLUMN_ALIASES, NUMERIC_CODE_WIDTHS, SCHEMAS
 
-# Two format names beside Spark's: for a table that a job of this library wrote, and for a tree of ZIP
-# files that stands for the table landed_archives.
+# Three format names beside Spark's: for a table in the session's catalog, for a table that a job of this
+# library wrote, and for a tree of ZIP files that stands for the table landed_archives.
+CATALOG = "catalog"
 VERSIONED = "versioned"
 LANDING_AREA = "landing_area"
 
+# Spark's file formats, by whether the files say what their columns are.
+_TYPED_FILES = ("parquet", "orc")
+_UNTYPED_FILES = ("csv", "json")
+
 
 class SchemaError(ValueError):
     """An input table lacks a column or stores it with an unusable type."""
@@ -23,10 +29,14 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class Location:
-    """Where one table is, and its format: one of the two above or any that the session can read."""
+    """Where one table is, and its format: one of the three above or any that the session can read.
+
+    ``options`` go to Spark's reader, for example the ``encoding`` and ``sep`` of CSV files.
+    """
 
     path: str
     format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -50,24 +60,23 @@ def locate(lake: LakeOrPath, name: str) -> Location:
 
 def read_table(spark: SparkSession, lake: LakeOrPath, name: str) -> DataFrame:
     """The named table with exactly its declared columns."""
-    location = locate(lake, name)
-    if location.format == VERSIONED:
-        stored = VersionedTable(spark, location.path).read()
-    elif location.format == LANDING_AREA:
-        stored = read_zip_files(spark, location.path)
-    else:
-        stored = spark.read.load(location.path, format=location.format)
-    return conform(stored, name)
+    return conform(_as_stored(spark, locate(lake, name), name), name)
 
 
 def stream_table(spark: SparkSession, lake: LakeOrPath, name: str, files_per_batch: int) -> DataFrame:
     """The named table as a stream of the files that are there and of those that are added later."""
     location = locate(lake, name)
-    parent, _, leaf = location.path.rstrip("/").rpartition("/")
-    # A file stream accepts a single file only when it is named by a pattern.
-    path = f"{parent}/{{{leaf}}}" if location.format in ("parquet", "orc") else location.path
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(path, format=location.format)
+    if location.format in (VERSIONED, LANDING_AREA):
+        raise ValueError(f"{name} can't be streamed: files in the format {location.format} get replaced")
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **location.options)
+    if location.format == CATALOG:
+        return conform(reader.table(location.path), name)
+    path = location.path
+    if location.format in _TYPED_FILES + _UNTYPED_FILES:
+        # A file stream has to be told its schema, and accepts a single file only when named by a pattern.
+        parent, slash, leaf = path.rstrip("/").rpartition("/")
+        reader, path = reader.schema(_file_schema(spark, location, name)), f"{parent}{slash}{{{leaf}}}"
+    return conform(reader.load(path, format=location.format), name)
 
 
 def conform(stored: DataFrame, name: str) -> DataFrame:
@@ -88,6 +97,27 @@ def conform(stored: DataFrame, name: str) -> DataFrame:
     )
 
 
+def _as_stored(spark: SparkSession, location: Location, name: str) -> DataFrame:
+    if location.format == CATALOG:
+        return spark.read.options(**location.options).table(location.path)
+    if location.format == VERSIONED:
+        return VersionedTable(spark, location.path).read()
+    if location.format == LANDING_AREA:
+        return read_zip_files(spark, location.path)
+    schema = SCHEMAS[name] if location.format in _UNTYPED_FILES else None
+    return spark.read.load(location.path, location.format, schema, **location.options)
+
+
+def _file_schema(spark: SparkSession, location: Location, name: str) -> StructType:
+    """The schema of the files that are there, or the declared one while the folder is still empty."""
+    try:
+        return _as_stored(spark, location, name).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return SCHEMAS[name]
+
+
 def _standard_name(name: str) -> str:
     lowered = unicodedata.normalize("NFC", name).lower()
     return COLUMN_ALIASES.get(lowered, lowered)

@@ -12,6 +12,11 @@ def code_labels(spark: SparkSession, lake: LakeOrPath, code_list: str, code: str
     return codes.select("cod", "descricao").toDF(code, label)
 
 
+def official_codes(crosswalk: DataFrame) -> DataFrame:
+    """``mun_ibge`` with one row per municipality. One that is mapped twice gets the lesser code."""
+    return crosswalk.groupBy("cd_reg").agg(F.min("cd7_ibge").alias("cd7_ibge"))
+
+
 def municipality_names(spark: SparkSession, lake: LakeOrPath, label: str) -> DataFrame:
     """Each ``municipio`` with its name in the column ``label``."""
     return read_table(spark, lake, "municipios").toDF("municipio", label)

@@ -1,22 +1,24 @@
 """Read the download links and the release date out of fetched publication pages.
 
-Nested elements, comments, scripts and entities need a real HTML tokenizer, so this one step runs in
-Python. It reads each page once; every decision that follows is a Spark expression.
+Nested elements and entities are beyond Spark's own functions, so this one step runs in Python, on Arrow
+batches. It reads each page once; every decision that follows is a Spark expression.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import suppress
-from dataclasses import dataclass
-from html.parser import HTMLParser
+from functools import lru_cache
+from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from firmlake.functions.dates import page_date
+from firmlake.operators.partitions import use_all_cores
 from firmlake.sources.schemas import schema_of
-from firmlake.tasks import ship_with_tasks, use_all_cores
+from firmlake.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -28,9 +30,25 @@ EXCLUDING_ATTRIBUTES = ("class", "temprop")
 
 _FINDINGS = schema_of(("links", ArrayType(StringType())), ("matches", IntegerType()), "published_text")
 
+_TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
+_MARKUP = re.compile(
+    rf"""<(?:
+        !--.*?(?:-->|\Z)                                            # a comment
+      | (script|style)(?=[\s/>]){_TAG_BODY}>.*?(?:</\1\s*>|\Z)      # an element that holds code
+      | (/?[a-z][^\s/>]*+)({_TAG_BODY})>                            # a tag: its name and its attributes
+      | [!?/][^>]*+>                                                # a declaration
+      | [!?/a-z].*                                                  # markup that the page ends in
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+
+# Pages of one release have most of their anchors in common, so a task remembers this many.
+_REMEMBERED_ANCHORS = 1 << 14
+
 
 def read_pages(runs: DataFrame) -> DataFrame:
-    """Replace the column ``html`` by what the page says.
+    """Replace the column ``html`` by what the page says. No page is too broken to be read.
 
     ``links``: the download links in page order. ``matches``: how many elements state a release date.
     ``published_text`` and ``published``: what the last of them states, as text and as a date.
@@ -41,12 +59,15 @@ def read_pages(runs: DataFrame) -> DataFrame:
 
 
 def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    download_link = lru_cache(_REMEMBERED_ANCHORS)(_download_link)
     for batch in batches:
         links, matches, published = [], [], []
         for html in batch["html"]:
-            page = _Page(html.as_py() or "")
-            dates = page.release_dates()
-            links.append(page.links)
+            pieces = _MARKUP.split(html.as_py() or "")
+            texts, tags = pieces[0::4], list(zip(pieces[2::4], pieces[3::4]))
+            hrefs = (download_link(body) for name, body in tags if name in ("a", "A"))
+            dates = _release_dates(list(map(unescape, texts)), tags)
+            links.append([href for href in hrefs if href is not None])
             matches.append(len(dates))
             published.append(dates[-1] if dates else None)
         yield (
@@ -57,56 +78,40 @@ def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-@dataclass
-class _Element:
-    """An element and the stretch of the page's text that it encloses."""
-
-    tag: str
-    start: int
-    end: int | None = None
-
-
-class _Page(HTMLParser):
-    """One page's download links and the text of its plain ``div`` elements."""
-
-    def __init__(self, html: str):
-        super().__init__()
-        self.links: list[str] = []
-        self._plain_divs: list[_Element] = []
-        self._open: list[_Element] = []
-        self._open_tags: Counter[str] = Counter()
-        self._texts: list[str] = []
-        self._length = 0
-        # Markup that the tokenizer gives up on costs the rest of its own page, and nothing else.
-        with suppress(AssertionError, ValueError):
-            self.feed(html)
-            self.close()
-
-    def release_dates(self) -> list[str]:
-        """What follows the label, up to any further colon, in each element that starts with it."""
-        text = "".join(self._texts)
-        labelled = (div for div in self._plain_divs if text.startswith(RELEASE_LABEL, div.start, div.end))
-        return [text[div.start + len(RELEASE_LABEL) : div.end].partition(":")[0].strip() for div in labelled]
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        attributes = {name: value or "" for name, value in attrs}
-        element = _Element(tag, self._length)
-        self._open.append(element)
-        self._open_tags[tag] += 1
-        if tag == "a" and "href" in attributes and LINK_CLASS in attributes.get("class", "").split():
-            self.links.append(attributes["href"])
-        elif tag == "div" and attributes.keys().isdisjoint(EXCLUDING_ATTRIBUTES):
-            self._plain_divs.append(element)
-
-    def handle_endtag(self, tag: str) -> None:
-        """Close the innermost element of that name, and whatever was left open inside it."""
-        open_before = self._open_tags[tag]
-        while open_before and self._open_tags[tag] == open_before:
-            element = self._open.pop()
-            element.end = self._length
-            self._open_tags[element.tag] -= 1
-
-    def handle_data(self, data: str) -> None:
-        if not (self._open and self._open[-1].tag in ("script", "style")):
-            self._texts.append(data)
-            self._length += len(data)
+def _download_link(anchor: str) -> str | None:
+    attributes = _attributes(anchor)
+    return attributes.get("href") if LINK_CLASS in attributes.get("class", "").split() else None
+
+
+def _release_dates(texts: list[str], tags: list[tuple[str | None, str | None]]) -> list[str]:
+    """What follows the label, up to any further colon, in each plain ``div`` that starts with it.
+
+    ``texts`` are the stretches of text around the ``tags``. An end tag closes the innermost element of
+    its name, and whatever was left open inside that.
+    """
+    text = "".join(texts)
+    last_label = text.rfind(RELEASE_LABEL)
+    starts, ends, nesting, still_open = {}, {}, [], Counter()
+    for number, ((name, body), offset) in enumerate(zip(tags, accumulate(map(len, texts)))):
+        if offset > last_label and len(ends) == len(starts):
+            break
+        name = (name or "").lower()
+        if name.startswith("/"):
+            closed = None
+            while still_open[name[1:]] and closed != name[1:]:
+                closed, opened_by = nesting.pop()
+                still_open[closed] -= 1
+                if opened_by in starts:
+                    ends[opened_by] = offset
+        elif name and body.strip() != "/":
+            nesting.append((name, number))
+            still_open[name] += 1
+            is_labelled = name == "div" and text.startswith(RELEASE_LABEL, offset)
+            if is_labelled and _attributes(body).keys().isdisjoint(EXCLUDING_ATTRIBUTES):
+                starts[number] = offset
+    enclosed = (text[start : ends.get(number)] for number, start in starts.items())
+    return [inner.split(":", 2)[1].strip() for inner in enclosed if inner.startswith(RELEASE_LABEL)]
+
+
+def _attributes(body: str) -> dict[str, str]:
+    return {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(body)}

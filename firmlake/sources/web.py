@@ -10,10 +10,8 @@ from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType, StructType
 
-from firmlake.sources.schemas import schema_of
-from firmlake.tasks import open_filesystem, ship_with_tasks
+from firmlake.tasks import open_filesystem, ship_with_tasks, with_arrow_columns
 
 ship_with_tasks(__name__)
 
@@ -41,14 +39,10 @@ def download(files: DataFrame, page_url: str, area: str, connections: int) -> Da
         except (OSError, HTTPException, ValueError) as error:
             return None, f"{type(error).__name__}: {error}"
 
-    def download_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, errors = zip(*map(attempt, batch["href"].to_pylist(), batch["target"].to_pylist()))
-            sized = batch.append_column("size_bytes", pa.array(sizes, pa.int64()))
-            yield sized.append_column("error", pa.array(errors, pa.string()))
+    def download_batch(batch: pa.RecordBatch) -> Iterator[tuple]:
+        return zip(*map(attempt, batch["href"].to_pylist(), batch["target"].to_pylist()))
 
-    schema = StructType([*files.schema, *schema_of(("size_bytes", LongType()), "error")])
-    return files.repartition(connections).mapInArrow(download_batches, schema)
+    return with_arrow_columns(files.repartition(connections), "size_bytes long, error string", download_batch)
 
 
 def _checked_url(page_url: str, href: str) -> str:
@@ -63,9 +57,9 @@ def _save(url: str, destination: str) -> int:
     filesystem, path = open_filesystem(destination)
     partial = f"{path}.{uuid.uuid4().hex}.part"
     try:
-        with urlopen(url, timeout=TIMEOUT_SECONDS) as response, filesystem.open_output_stream(partial) as file:
-            shutil.copyfileobj(response, file, _CHUNK_BYTES)
-            size, announced = file.tell(), response.headers["Content-Length"]
+        with urlopen(url, timeout=TIMEOUT_SECONDS) as reply, filesystem.open_output_stream(partial) as file:
+            shutil.copyfileobj(reply, file, _CHUNK_BYTES)
+            size, announced = file.tell(), reply.headers["Content-Length"]
         if announced is not None and size != int(announced):
             raise OSError(f"received {size} of {announced} bytes")
         filesystem.move(partial, path)

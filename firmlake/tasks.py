@@ -2,11 +2,15 @@
 
 import re
 import sys
+from collections.abc import Callable, Iterable, Iterator
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -14,12 +18,21 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan of few files over the cores before costly row work. A large scan isn't shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores)
+def with_arrow_columns(frame: DataFrame, columns: str, compute: Callable[[pa.RecordBatch], Iterable]) -> DataFrame:
+    """Add the ``columns``, declared like ``"size int, name string"``, whose values ``compute`` gives for each batch.
+
+    Unlike a UDF, the step isn't evaluated a second time for a filter on its result.
+    """
+    added = StructType.fromDDL(columns)
+    fields = to_arrow_schema(added)
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            for field, values in zip(fields, compute(batch), strict=True):
+                batch = batch.append_column(field, pa.array(values, field.type))
+            yield batch
+
+    return frame.mapInArrow(extend, StructType([*frame.schema, *added]))
 
 
 def open_filesystem(location: str) -> tuple[fs.FileSystem, str]:
