@@ -1,5 +1,5 @@
-"""Graph algorithms over edge tables with the columns ``src`` and ``dst``.
+"""Graph algorithms over edge tables with the text columns ``src`` and ``dst``.
 
-All run until they are done, without a limit on depth. Each pass is a few joins and aggregates whose
-result is stored in the shared folder. No step gathers the neighbours of a node, so hubs are harmless.
+None has a limit on depth. Each pass is a few joins and aggregates whose result is stored in the shared
+folder. No step gathers all the neighbours of a node, so hubs are harmless.
 """

@@ -44,11 +44,12 @@ def _settle(units: DataFrame, seats: DataFrame, density: float, passes: int) ->
     for number in range(passes):
         # Two units would swap labels for ever, so a pass allows moves in one direction only.
         allowed = f"xxhash64(offered) {'<>'[number % 2]}= xxhash64(label)"
+        preference = "struct(gain, offered = label, -xxhash64(offered), offered)"
         choices = (
             _gains(labels, seats, density)
             .groupBy("unit")
             .agg(
-                F.expr(f"max(struct(gain, offered = label, -xxhash64(offered), offered)) FILTER (WHERE {allowed}) AS best"),
+                F.expr(f"max({preference}) FILTER (WHERE {allowed}) AS best"),
                 F.expr("max(gain) > coalesce(max(gain) FILTER (WHERE offered = label), 0) AS is_restless"),
             )
         )

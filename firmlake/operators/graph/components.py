@@ -1,16 +1,21 @@
 """Connected components."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.operators.graph.blocks import Block, map_blocks
 from firmlake.operators.joins import skew_join
+from firmlake.tasks import ship_with_tasks
 from firmlake.workspace import materialize, materialize_counted
 
+ship_with_tasks(__name__)
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each distinct ``node`` with its ``component``, named by its least node, and that one's ``size``.
 
-    Edges count in both directions. Neighbouring nodes are merged until no edge is left. The graph
+    Edges count in both directions. Connected nodes are merged until no edge is left. The graph
     shrinks by a constant factor in each pass, so the number of passes is logarithmic whatever its
     shape, and all passes together cost about as much as a few first ones (Bögeholz, Brand and Todor,
     "In-database connected component analysis", 2020).
@@ -48,12 +53,35 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Send each node two steps downhill, heights being hashes. Nodes that arrive together merge."""
-    offers = both_directions(edges).selectExpr(
-        "src AS node", f"IF(xxhash64({seed}, src) < xxhash64({seed}, dst), src, dst) AS target"
-    )
-    downhill = offers.groupBy("node").agg(F.expr(f"min_by(target, xxhash64({seed}, target)) AS target"))
-    return _follow(downhill, "target", downhill)
+    """Send each node to the lowest one that some block of edges connects it with, heights being hashes.
+
+    That is at least as low as its lowest neighbour. Like a partial aggregate, a block reports each of
+    its nodes once, so a hub crosses the shuffle once per block and not once per edge.
+    """
+    heights = edges.selectExpr("src", "dst", *(f"xxhash64({seed}, {end}) AS {end}_height" for end in ("src", "dst")))
+    offers = map_blocks(heights, "node string, target string, height long", _lowest_in_block)
+    return offers.groupBy("node").agg(F.min_by("target", "height").alias("target"))
+
+
+def _lowest_in_block(block: Block) -> dict:
+    heights = np.empty(len(block.nodes), np.int64)
+    heights[block.src], heights[block.dst] = block.rows["src_height"], block.rows["dst_height"]
+    by_height = np.argsort(heights)
+    ranks = np.argsort(by_height)
+    lowest = by_height[_least_connected(ranks[block.src], ranks[block.dst], len(ranks))[ranks]]
+    return {"node": block.nodes, "target": block.nodes.take(lowest), "height": heights[lowest]}
+
+
+def _least_connected(src: np.ndarray, dst: np.ndarray, count: int) -> np.ndarray:
+    """For each number below ``count``, the least one that the pairs connect it with."""
+    least = np.arange(count)
+    while len(src):
+        np.minimum.at(least, np.maximum(src, dst), np.minimum(src, dst))
+        while not np.array_equal(least, least[least]):
+            least = least[least]
+        apart = least[src] != least[dst]
+        src, dst = least[src[apart]], least[dst[apart]]
+    return least
 
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:

@@ -1,17 +1,20 @@
 """Shortest paths from many sources at once."""
 
+import heapq
+from functools import partial
 from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.graph.components import both_directions
+from firmlake.operators.graph.blocks import Block, adjacent_together, map_blocks
 from firmlake.operators.grouping import stack
 from firmlake.operators.joins import skew_join
+from firmlake.tasks import ship_with_tasks
 from firmlake.workspace import materialize, materialize_counted
 
-# Edges followed in one pass, before the results are compared with the best known so far.
-HOPS_PER_PASS = 2
+ship_with_tasks(__name__)
 
 # A search that takes more passes than this has met long chains, and starts building shortcuts.
 PLAIN_PASSES = 10
@@ -19,6 +22,9 @@ PLAIN_PASSES = 10
 # The improvements of this many passes are kept apart before they are folded into one table.
 _UNFOLDED_PASSES = 12
 
+# A block follows about this many edges beyond its first ones. The next pass goes on from where it stopped.
+_STEPS_PER_BLOCK = 1_000_000
+
 
 def nearest_source(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """For each ``node`` in reach, its nearest ``source``, the least on ties, and the ``distance``.
@@ -36,15 +42,16 @@ def distances_from_sources(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 
 def _search(edges: DataFrame, seeds: DataFrame, keys: list[str]) -> DataFrame:
     """Spread the improvements of each pass along the edges, until there are none."""
-    edges = core = materialize(edges.select("src", "dst", "length"))
+    edges = core = materialize(adjacent_together(edges.select("src", "dst", "length")))
     frontier, improved = materialize_counted(seeds.selectExpr("node", "source", "0 AS distance"))
     found = [frontier]
     for passes in count(1):
         if not improved:
             return _best(stack(*found), keys)
         if passes > PLAIN_PASSES and core is not None:
-            shortcuts, core = _bypass_thin_nodes(core, seed=passes)
-            edges = stack(edges, shortcuts)
+            core = _bypass_thin_nodes(core.select(edges.columns), seed=passes)
+            if core is not None:
+                edges = stack(edges, core.where("is_shortcut").select(edges.columns))
         if len(found) > _UNFOLDED_PASSES:
             found = [materialize(_best(stack(*found), keys))]
         known = stack(*found).selectExpr("*", "false AS is_new")
@@ -54,13 +61,31 @@ def _search(edges: DataFrame, seeds: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _walk(frontier: DataFrame, edges: DataFrame, keys: list[str]) -> DataFrame:
-    """Everything that lies one to ``HOPS_PER_PASS`` edges beyond the frontier."""
-    reached = []
-    for _ in range(HOPS_PER_PASS):
-        step = skew_join(edges, frontier.withColumnRenamed("node", "src"), "src")
-        reached.append(step.selectExpr("dst AS node", "source", "distance + length AS distance"))
-        frontier = _best(reached[-1], keys)
-    return stack(*reached)
+    """Everything one or two edges beyond the frontier, and whatever follows within the same block of edges."""
+    step = skew_join(edges, frontier.withColumnRenamed("node", "src"), "src")
+    near = _best(step.selectExpr("dst AS node", "source", "distance + length AS distance"), keys)
+    entered = skew_join(edges, near.withColumnRenamed("node", "src"), "src", "left")
+    follow = partial(_paths_in_block, per_source="source" in keys)
+    return stack(near, map_blocks(entered, "node string, source string, distance int", follow))
+
+
+def _paths_in_block(block: Block, per_source: bool) -> dict:
+    """Dijkstra's algorithm, starting along the edges that a ``source`` has reached at some ``distance``."""
+    leaving, ends, lengths = block.edges_by(block.src), block.dst.tolist(), block.rows["length"].to_numpy().tolist()
+    entered = np.flatnonzero(block.rows["source"].is_valid())
+    starts = zip(entered, *(block.rows[name].drop_null().to_pylist() for name in ("source", "distance")))
+    queue = sorted((distance + lengths[edge], source, ends[edge]) for edge, source, distance in starts)
+    best, steps = {}, 0
+    while queue:
+        distance, source, node = path = heapq.heappop(queue)
+        key = (node, source) if per_source else node
+        if key not in best:
+            best[key] = path
+            for edge in leaving(node) if steps < _STEPS_PER_BLOCK else ():
+                heapq.heappush(queue, (distance + lengths[edge], source, ends[edge]))
+                steps += 1
+    distances, sources, nodes = zip(*best.values()) if best else ((), (), ())
+    return {"node": block.nodes.take(np.array(nodes, np.int64)), "source": sources, "distance": distances}
 
 
 def _best(paths: DataFrame, keys: list[str]) -> DataFrame:
@@ -69,31 +94,31 @@ def _best(paths: DataFrame, keys: list[str]) -> DataFrame:
     return paths.groupBy(keys).agg(F.min(F.struct(*order)).alias("best")).selectExpr(*keys, "best.*")
 
 
-def _bypass_thin_nodes(core: DataFrame, seed: int) -> tuple[DataFrame, DataFrame | None]:
+def _bypass_thin_nodes(core: DataFrame, seed: int) -> DataFrame | None:
     """Take unconnected nodes with few edges out of the core, and link their neighbours directly.
 
-    Returns the new shortcuts and the remaining core, or None once there is nothing left to bypass.
+    Returns the remaining core, new edges marked ``is_shortcut``, or None once nothing is left to bypass.
     Each call shortens every chain by about a third, so a search needs passes only logarithmic in the
     length of its chains, as in contraction hierarchies (Geisberger et al., 2008).
     """
-    ends = core.selectExpr("stack(2, src, 0, 1, dst, 1, 0) AS (src, arriving, leaving)")
-    thin = (
-        ends.groupBy("src")
-        .agg(F.sum("arriving").alias("arriving"), F.sum("leaving").alias("leaving"))
-        .where("least(arriving, leaving) <= 1 OR arriving + leaving <= 6")
+    bypassed = materialize(
+        core.selectExpr("stack(2, src, dst, 0, 1, dst, src, 1, 0) AS (src, neighbour, arriving, leaving)")
+        .groupBy("src")
+        .agg(
+            F.expr("least(sum(arriving), sum(leaving)) <= 1 OR count(*) <= 6 AS is_thin"),
+            F.expr(f"min(xxhash64({seed}, neighbour)) AS lowest_neighbour"),
+        )
+        .where(f"is_thin AND xxhash64({seed}, src) < lowest_neighbour")
         .select("src")
     )
-    downhill = both_directions(core).where(f"(xxhash64({seed}, src), src) > (xxhash64({seed}, dst), dst)")
-    outranked = skew_join(downhill, thin.toDF("dst"), "dst", "left_semi").select("src").distinct()
-    bypassed = materialize(skew_join(thin, outranked, "src", "left_anti"))
-
+    if bypassed.isEmpty():
+        return None
     arriving = skew_join(core, bypassed.toDF("dst"), "dst", "left_semi")
-    shortcuts, added = materialize_counted(
+    shortcuts = (
         skew_join(arriving.selectExpr("src AS origin", "dst AS src", "length AS before"), core, "src")
         .where("origin <> dst")
-        .selectExpr("origin AS src", "dst", "before + length AS length")
+        .selectExpr("origin AS src", "dst", "before + length AS length", "true AS is_shortcut")
     )
-    if not added:
-        return shortcuts, None
     kept = skew_join(skew_join(core, bypassed, "src", "left_anti"), bypassed.toDF("dst"), "dst", "left_anti")
-    return shortcuts, materialize(stack(kept, shortcuts).groupBy("src", "dst").agg(F.min("length").alias("length")))
+    merged = stack(kept, shortcuts).groupBy("src", "dst")
+    return materialize(merged.agg(F.min("length").alias("length"), F.bool_or("is_shortcut").alias("is_shortcut")))

@@ -1,14 +1,19 @@
 """Strongly connected components."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.operators.graph.blocks import Block, map_blocks
 from firmlake.operators.graph.components import name_clusters
 from firmlake.operators.graph.paths import nearest_source
 from firmlake.operators.grouping import stack
 from firmlake.operators.joins import skew_join
+from firmlake.tasks import ship_with_tasks
 from firmlake.workspace import materialize, materialize_counted
 
+ship_with_tasks(__name__)
+
 # Trimming goes on while a pass still removes this share of the edges.
 _WORTHWHILE_TRIM = 0.02
 
@@ -36,34 +41,45 @@ def rings(edges: DataFrame) -> DataFrame:
 def _trimmed(edges: DataFrame, remaining: int) -> DataFrame:
     """Peel off edges that nothing leads to or that lead nowhere. Most of a hierarchy goes this cheap way."""
     while True:
-        passing = (
-            edges.selectExpr("stack(2, src, 0, dst, 1) AS (node, side)")
+        degrees = (
+            edges.selectExpr("stack(2, src, 0, 1, dst, 1, 0) AS (node, arriving, leaving)")
             .groupBy("node")
-            .agg(F.expr("min(side) < max(side) AS both_sides"))
-            .where("both_sides")
-            .select("node")
+            .agg(F.sum("arriving").alias("arriving"), F.sum("leaving").alias("leaving"))
         )
-        entered = skew_join(edges, passing.toDF("src"), "src", "left_semi")
-        edges, kept = materialize_counted(skew_join(entered, passing.toDF("dst"), "dst", "left_semi"))
+        entered = skew_join(edges, degrees.selectExpr("node AS src", "arriving"), "src")
+        counted = skew_join(entered, degrees.selectExpr("node AS dst", "leaving"), "dst")
+        edges, kept = materialize_counted(map_blocks(counted, "src string, dst string", _peel_block))
         if kept >= remaining * (1 - _WORTHWHILE_TRIM) or not kept:
             return edges
         remaining = kept
 
 
+def _peel_block(block: Block) -> dict:
+    """Count each node's edges in the whole graph down as the block's edges go; at zero, its others go too."""
+    kept = np.ones(len(block.rows), bool)
+    for near, far, degree in ((block.src, block.dst, "arriving"), (block.dst, block.src, "leaving")):
+        edges_at, support = block.edges_by(near), np.full(len(block.nodes), -1)
+        support[near] = block.rows[degree]
+        loose = np.flatnonzero(support == 0).tolist()
+        while loose:
+            for edge in edges_at(loose.pop()):
+                kept[edge] = False
+                support[far[edge]] -= 1
+                if support[far[edge]] == 0:
+                    loose.append(far[edge])
+    return {end: block.rows[end].filter(kept) for end in ("src", "dst")}
+
+
 def _pivots(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's lowest-ranked ancestor and descendant, from one search over the graph and its mirror."""
-    mirrored = edges.selectExpr("*", "explode(array(true, false)) AS down").selectExpr(
-        "struct(down, IF(down, src, dst) AS name) AS src",
-        "struct(down, IF(down, dst, src) AS name) AS dst",
-        "0 AS length",
-    )
+    """Each node's lowest-ranked ancestor and descendant, from one search over the graph (+) and its mirror (-)."""
+    mirrored = edges.selectExpr("stack(2, '+' || src, '+' || dst, '-' || dst, '-' || src) AS (src, dst)", "0 AS length")
     seeds = mirrored.selectExpr("explode(array(src, dst)) AS node").distinct()
-    ranked = seeds.selectExpr("node", f"struct(xxhash64({seed}, node.name) AS rank, node.name) AS source")
+    ranked = seeds.selectExpr("node", f"xxhash64({seed}, substring(node, 2)) || ':' || substring(node, 2) AS source")
     return (
         nearest_source(mirrored, ranked)
-        .groupBy("node.name")
+        .groupBy(F.expr("substring(node, 2) AS name"))
         .agg(
-            F.expr("max(source.name) FILTER (WHERE node.down) AS above"),
-            F.expr("max(source.name) FILTER (WHERE NOT node.down) AS below"),
+            F.expr("max(source) FILTER (WHERE startswith(node, '+')) AS above"),
+            F.expr("max(source) FILTER (WHERE startswith(node, '-')) AS below"),
         )
     )
