@@ -1,8 +1,9 @@
 """The landing area: what is published, what is out of date, what to fetch, and whether to go on."""
 
 from firmlake.plans.landing.decisions import landing_download_plan, landing_gate, landing_resume_plan
+from firmlake.plans.landing.diagnosis import landing_run_diagnosis
 from firmlake.plans.landing.freshness import folder_freshness, publication_dates, release_landing_lag
-from firmlake.plans.landing.inventory import landing_inventory
+from firmlake.plans.landing.inventory import duplicate_archives, landing_inventory
 from firmlake.plans.landing.links import dimension_links, page_links, theme_file_counts
 from firmlake.plans.landing.selection import selection_token_audit
 
@@ -13,9 +14,11 @@ __all__ = [
     "theme_file_counts",
     "selection_token_audit",
     "landing_inventory",
+    "duplicate_archives",
     "folder_freshness",
     "release_landing_lag",
     "landing_download_plan",
     "landing_resume_plan",
     "landing_gate",
+    "landing_run_diagnosis",
 ]

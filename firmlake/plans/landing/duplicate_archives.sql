@@ -1,0 +1,6 @@
+-- The archives whose bytes had landed before, with the archive that brought them first.
+SELECT archive_id, folder, file_name, landed_at, octet_length(content) AS size_bytes,
+    first(archive_id) OVER (PARTITION BY content ORDER BY landed_at, archive_id) AS first_archive_id
+FROM landed_archives
+WHERE size_bytes > 0
+QUALIFY archive_id <> first_archive_id

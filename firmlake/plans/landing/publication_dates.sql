@@ -15,7 +15,8 @@ WITH found AS (
         trim(split_part(regexp_replace(passage, '<[^>]*>', '', 'g'), ':', 2), E' \t\r\n') AS stated
     FROM found
 ), last_stated AS (
-    SELECT run_id, sum(divs) AS divs, arg_max(stated, place) AS published_text FROM counted WHERE divs > 0 GROUP BY run_id
+    SELECT run_id, sum(divs) AS divs, arg_max(stated, place) AS published_text
+    FROM counted WHERE divs > 0 GROUP BY run_id
 )
 SELECT run_id, coalesce(divs, 0)::INT AS matches, published_text,
     CASE WHEN regexp_full_match(published_text, '[0-9]{2}/[0-9]{2}/[0-9]{4}')

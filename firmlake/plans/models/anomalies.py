@@ -91,7 +91,9 @@ def _sharing(establishments: DataFrame, partners: DataFrame) -> DataFrame:
     traits = materialize(
         stack(
             establishments.withColumns(address_columns()).selectExpr(
-                *COMPANY_KEY, "'companies_at_address' AS signal", "street || ',' || house_number || ',' || municipio AS trait"
+                *COMPANY_KEY,
+                "'companies_at_address' AS signal",
+                "street || ',' || house_number || ',' || municipio AS trait",
             ),
             establishments.select(*COMPANY_KEY, F.inline(contacts())).selectExpr(
                 *COMPANY_KEY, "'companies_with_contact' AS signal", "contact AS trait"
@@ -109,12 +111,13 @@ def _surprises(companies: DataFrame) -> DataFrame:
     whole = Window.partitionBy(peers)
     known = F.when(F.isnotnull("band"), F.col("count")).otherwise(0)
     up_to_here, everyone = running_total(known, peers, "band"), F.sum("count").over(whole)
+    from_here_on = F.sum(known).over(whole) - up_to_here + known
     tail = F.coalesce(*(F.when(F.col("signal") == signal, F.expr(share)) for signal, share in SIGNALS.items()))
     return (
         companies.unpivot("size_class", [_band(signal).alias(signal) for signal in SIGNALS], "signal", "band")
         .groupBy(*peers, "band")
         .count()
-        .withColumns({"as_low": up_to_here / everyone, "as_high": (F.sum(known).over(whole) - up_to_here + known) / everyone})
+        .withColumns({"as_low": up_to_here / everyone, "as_high": from_here_on / everyone})
         .where("band IS NOT NULL")
         .select(*peers, "band", F.log(1 / tail).alias("surprise"))
     )

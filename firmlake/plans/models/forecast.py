@@ -32,10 +32,10 @@ def openings_forecast(spark: SparkSession, lake: LakeOrPath, year: int = EXTRACT
     )
     past = monthly.where("age > 0")
     # One imagined opening per month keeps the shares defined when there is little to learn from.
-    seasons = ", ".join(f"(sum(IF(season = {month}, weighted, 0)) + 1) / (sum(weighted) + 12)" for month in range(1, 13))
+    seasons = (f"(sum(IF(season = {month}, weighted, 0)) + 1) / (sum(weighted) + 12)" for month in range(1, 13))
     nation = past.withColumn("years", past.selectExpr("max(age)").scalar()).selectExpr(
         "max(years) AS years",
-        f"array({seasons}) AS shares",
+        f"array({', '.join(seasons)}) AS shares",
         # All years but the first, over the years before each of them, equally weighted.
         f"try_divide(sum(IF(age < years, weighted, 0)), sum(IF(age > 1, weighted / {_MEMORY}, 0))) AS growth",
     )

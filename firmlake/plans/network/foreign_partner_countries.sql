@@ -2,7 +2,8 @@
 WITH stakes AS (
     SELECT cod_pais,
         company NOT IN (SELECT cnpj_basico FROM socios WHERE cod_identificador_socio IS DISTINCT FROM '3') AS wholly,
-        (SELECT count(DISTINCT cnpj_ordem) FROM estabelecimentos WHERE cnpj_basico = company AND situacao_cadastral = '02')
+        (SELECT count(DISTINCT cnpj_ordem) FROM estabelecimentos
+         WHERE cnpj_basico = company AND situacao_cadastral = '02')
             AS active
     FROM (SELECT DISTINCT cod_pais, cnpj_basico AS company FROM socios WHERE cod_identificador_socio = '3')
 )

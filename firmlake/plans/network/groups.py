@@ -7,13 +7,14 @@ not one for each pair.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.functions.registry import UNFIT, has_status, is_head_office
+from firmlake.functions.registry import UNFIT, capital_amount, has_status, is_active, is_head_office
 from firmlake.operators.graph.communities import communities
 from firmlake.operators.graph.components import both_directions, connected_components
 from firmlake.operators.graph.paths import nearest_source
 from firmlake.operators.joins import skew_join
 from firmlake.plans.network.ties import holdings, seats
 from firmlake.sources.lake import LakeOrPath, read_table
+from firmlake.sources.schemas import COMPANY_KEY
 
 
 def economic_groups(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
@@ -26,6 +27,33 @@ def economic_groups(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
     return connected_components(_companies(partners), ties).toDF("cnpj_basico", "group_id", "group_size")
 
 
+def economic_group_summary(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
+    """Size up each economic group of two or more companies: what is active, in how many states, with what capital.
+
+    Companies that are small one by one may be large together. Each adds its greatest declared capital.
+    """
+    members = economic_groups(spark, lake).where("group_size > 1")
+    active = read_table(spark, lake, "estabelecimentos").where(is_active())
+    premises = active.groupBy(COMPANY_KEY).agg(
+        F.count_distinct("cnpj_ordem").alias("active"), F.collect_set("uf").alias("active_in")
+    )
+    capitals = read_table(spark, lake, "empresas").groupBy(COMPANY_KEY).agg(F.max(capital_amount()).alias("capital"))
+    once_per_company = "FILTER (WHERE coalesce(place, 0) = 0)"
+    return (
+        members.join(premises, COMPANY_KEY, "left")
+        .join(capitals, COMPANY_KEY, "left")
+        .selectExpr("*", "posexplode_outer(active_in) AS (place, uf)")
+        .groupBy("group_id")
+        .agg(
+            F.expr("max(group_size) AS companies"),
+            F.expr(f"count(active) {once_per_company} AS active_companies"),
+            F.expr(f"coalesce(sum(active) {once_per_company}, 0) AS active_establishments"),
+            F.expr("bigint(size(collect_set(uf))) AS states"),
+            F.expr(f"CAST(sum(capital) {once_per_company} AS DECIMAL(38, 2)) AS capital"),
+        )
+    )
+
+
 def partner_communities(spark: SparkSession, lake: LakeOrPath, density: float = 0.03) -> DataFrame:
     """Split the network into closely knit business communities, each named by its least company.
 

@@ -87,8 +87,9 @@ def _by_document_and_name(complete: DataFrame) -> DataFrame:
         .selectExpr("node", "document", "xxhash64(left(name, kept) || substring(name, kept + 2)) AS variant")
     )
     shared = variants.groupBy("document", "variant").agg(F.min("node").alias("first"), F.count("*").alias("uses"))
-    typos = skew_join(variants, shared.where("uses > 1"), ["document", "variant"]).selectExpr("node AS src", "first AS dst")
-    people = connected_components(spellings.select("node"), typos).selectExpr("node", "component AS person")
+    typos = skew_join(variants, shared.where("uses > 1"), ["document", "variant"])
+    links = typos.selectExpr("node AS src", "first AS dst")
+    people = connected_components(spellings.select("node"), links).selectExpr("node", "component AS person")
     return skew_join(spelt, people, "node").drop("node").withColumn("matched_by", F.lit("document_and_name"))
 
 

@@ -7,7 +7,7 @@ from firmlake.operators.graph.pagerank import pagerank
 from firmlake.operators.graph.paths import distances_from_sources
 from firmlake.operators.graph.rings import rings
 from firmlake.operators.grouping import stack
-from firmlake.plans.network.ties import holdings
+from firmlake.plans.network.ties import holdings, stake_counts
 from firmlake.sources.lake import LakeOrPath, read_table
 from firmlake.workspace import materialize
 
@@ -52,13 +52,7 @@ def ownership_influence(
     """
     stakes = _stakes_in_others(spark, lake)
     scores = pagerank(stakes.selectExpr("company AS src", "owner AS dst"), damping, tolerance)
-    return (
-        stakes.selectExpr("stack(2, owner, true, company, false) AS (node, is_owner)")
-        .groupBy("node")
-        .agg(F.expr("count_if(is_owner) AS holdings"), F.expr("count_if(NOT is_owner) AS owners"))
-        .join(scores, "node")
-        .withColumnRenamed("node", "cnpj_basico")
-    )
+    return stake_counts(stakes).join(scores.withColumnRenamed("node", "cnpj_basico"), "cnpj_basico")
 
 
 def _stakes_in_others(spark: SparkSession, lake: LakeOrPath) -> DataFrame:

@@ -27,11 +27,12 @@ def successor_companies(spark: SparkSession, lake: LakeOrPath, max_gap_days: int
     openings = events.where("is_opening").selectExpr("company", "struct(person, trade, day) AS occasion")
 
     period = max_gap_days + 1
+    closed_in = f"floor(closed / {period})"
     occasions = openings.select("occasion").distinct().selectExpr("occasion", "occasion.*")
     closures = events.where("NOT is_opening").selectExpr(*_VENTURE, "company AS predecessor", "day AS closed")
     preceding = materialize(
         skew_join(
-            closures.selectExpr("*", f"explode(array(floor(closed / {period}), floor(closed / {period}) + 1)) AS period"),
+            closures.selectExpr("*", f"explode(array({closed_in}, {closed_in} + 1)) AS period"),
             occasions.selectExpr("*", f"floor(day / {period}) AS period"),
             [*_VENTURE, "period"],
         )

@@ -16,6 +16,15 @@ def holdings(partners: DataFrame) -> DataFrame:
     )
 
 
+def stake_counts(stakes: DataFrame) -> DataFrame:
+    """Each ``cnpj_basico`` in the pairs of :func:`holdings`, with its numbers of ``holdings`` and ``owners``."""
+    return (
+        stakes.selectExpr("stack(2, owner, true, company, false) AS (cnpj_basico, is_owner)")
+        .groupBy("cnpj_basico")
+        .agg(F.expr("count_if(is_owner) AS holdings"), F.expr("count_if(NOT is_owner) AS owners"))
+    )
+
+
 def person_rows(partners: DataFrame) -> DataFrame:
     """The partner rows that identify a person, with the column ``person`` added.
 

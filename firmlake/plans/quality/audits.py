@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from firmlake.functions.registry import SOLE_TRADER, is_active, is_head_office
 from firmlake.functions.text import labels_that_hold
 from firmlake.operators.grouping import any_row
+from firmlake.plans.network.ties import holdings, stake_counts
 from firmlake.sources.lake import LakeOrPath, read_table
 from firmlake.sources.schemas import COMPANY_KEY, ESTABLISHMENT_KEY
 
@@ -72,3 +73,14 @@ def mei_rule_conflicts(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
         .select("cnpj_basico", labels_that_hold(conflicts).alias("conflicts"))
         .where("size(conflicts) > 0")
     )
+
+
+def simples_ownership_conflicts(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
+    """Find the companies in the simplified tax regime that own another company or are owned by one.
+
+    The regime is meant for independent small businesses, and as a rule either tie excludes a company.
+    """
+    stakes = holdings(read_table(spark, lake, "socios")).where("owner <> company")
+    members = read_table(spark, lake, "simples").where("opcao_simples = 'S'").select(COMPANY_KEY).distinct()
+    tied = stake_counts(stakes).selectExpr(*COMPANY_KEY, "owners AS corporate_owners", "holdings")
+    return tied.join(members, COMPANY_KEY)

@@ -8,7 +8,8 @@ WITH remainders AS (
 ), checked AS (
     SELECT cnpj_basico, cnpj_ordem, cnpj_dv, list_filter([
         CASE WHEN (regexp_full_match(cnpj_basico || '.' || cnpj_ordem, '[0-9]{8}\.[0-9]{4}') AND cnpj_dv =
-            array_to_string(list_transform(remainders, lambda r: if(r < 2, 0, 11 - r)), '')) IS NOT TRUE THEN 'cnpj' END,
+            array_to_string(list_transform(remainders, lambda r: if(r < 2, 0, 11 - r)), '')) IS NOT TRUE
+            THEN 'cnpj' END,
         CASE WHEN opened IS NULL THEN 'start_date' END,
         CASE WHEN since IS NULL THEN 'status_date' END,
         CASE WHEN since < opened THEN 'date_order' END,

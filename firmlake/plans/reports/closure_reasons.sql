@@ -7,5 +7,6 @@ WITH reasons AS (
     )
     GROUP BY ALL
 )
-SELECT year, reason, descricao AS label, closures, closures / sum(closures) OVER (PARTITION BY year) AS share, median_days
+SELECT year, reason, descricao AS label, closures,
+    closures / sum(closures) OVER (PARTITION BY year) AS share, median_days
 FROM reasons LEFT JOIN codigos ON lista = 'motivo' AND cod = reason

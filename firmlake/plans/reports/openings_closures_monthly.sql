@@ -8,7 +8,8 @@ WITH lives AS (
 ), happenings AS (
     SELECT uf, kind, date_trunc('month', moment) AS month FROM lives UNPIVOT (moment FOR kind IN (opening, closure))
 ), counts AS (
-    SELECT uf, month::DATE AS month, count(*) FILTER (kind = 'opening') AS opened, count(*) FILTER (kind = 'closure') AS closed
+    SELECT uf, month::DATE AS month,
+        count(*) FILTER (kind = 'opening') AS opened, count(*) FILTER (kind = 'closure') AS closed
     FROM (
         FROM happenings
         UNION ALL

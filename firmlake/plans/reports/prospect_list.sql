@@ -6,7 +6,8 @@ WITH prospects AS (
             THEN ddd_1 || telefone_1 END AS phone
     FROM ${dated_establishments}
     WHERE situacao_cadastral = '02'
-        AND cnpj_basico IN (SELECT cnpj_basico FROM ${company_size_class} WHERE nm_porte_obs IN ('MEI', 'Micro', 'Pequena'))
+        AND cnpj_basico IN (SELECT cnpj_basico FROM ${company_size_class}
+                            WHERE nm_porte_obs IN ('MEI', 'Micro', 'Pequena'))
 )
 SELECT municipio,
     row_number() OVER (PARTITION BY municipio

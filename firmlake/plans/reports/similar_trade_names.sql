@@ -4,7 +4,8 @@ WITH names AS (
     FROM estabelecimentos
 ), grams AS (
     SELECT municipio, name, len(grams) AS size, unnest(grams) AS gram
-    FROM (SELECT *, list_distinct(list_transform(range(1, length(name) - 1), lambda i: name[i:i + 2])) AS grams FROM names)
+    FROM (SELECT *, list_distinct(list_transform(range(1, length(name) - 1), lambda i: name[i:i + 2])) AS grams
+          FROM names)
 )
 SELECT municipio, a.name AS name_a, b.name AS name_b, count(*) / (a.size + b.size - count(*)) AS similarity
 FROM grams a JOIN grams b USING (municipio, gram)

@@ -8,7 +8,7 @@ from firmlake.operators.grouping import share_within
 from firmlake.operators.joins import lookup_join
 from firmlake.plans.fact.size_classes import distinct_classes, with_observed_class
 from firmlake.sources.lake import LakeOrPath, read_table
-from firmlake.sources.lookups import municipality_names
+from firmlake.sources.lookups import municipality_names, official_codes
 from firmlake.sources.schemas import ESTABLISHMENT_KEY
 
 # The pivot's columns and the observed size class that each counts.
@@ -46,12 +46,6 @@ def municipality_size_pivot(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
         .groupBy("municipio")
         .agg(*(F.count_if(column).alias(column) for column in CLASS_COLUMNS), F.count("*").alias("total"))
     )
-    official_codes = (
-        read_table(spark, lake, "mun_ibge")
-        .groupBy(F.col("cd_reg").alias("municipio"))
-        .agg(F.min("cd7_ibge").alias("cd_mun_ibg"))
-    )
+    codes = official_codes(read_table(spark, lake, "mun_ibge")).toDF("municipio", "cd_mun_ibg")
     named = lookup_join(counts, municipality_names(spark, lake, "nm_mun"), "municipio")
-    return lookup_join(named, official_codes, "municipio").select(
-        "municipio", "nm_mun", "cd_mun_ibg", *CLASS_COLUMNS, "total"
-    )
+    return lookup_join(named, codes, "municipio").select("municipio", "nm_mun", "cd_mun_ibg", *CLASS_COLUMNS, "total")

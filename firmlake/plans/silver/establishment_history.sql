@@ -13,7 +13,8 @@ WITH timeline AS (
     QUALIFY row_number() OVER (PARTITION BY cnpj_basico, cnpj_ordem, changed_at ORDER BY update_id DESC) = 1
 ), starts AS (
     SELECT * FROM timeline
-    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY cnpj_basico, cnpj_ordem ORDER BY valid_from NULLS FIRST)
+    QUALIFY state IS DISTINCT FROM
+        lag(state) OVER (PARTITION BY cnpj_basico, cnpj_ordem ORDER BY valid_from NULLS FIRST)
 ), periods AS (
     SELECT *, lead(valid_from) OVER (PARTITION BY cnpj_basico, cnpj_ordem ORDER BY valid_from NULLS FIRST) AS valid_to
     FROM starts

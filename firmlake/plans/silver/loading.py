@@ -10,9 +10,12 @@ from firmlake.session import concurrently
 from firmlake.sinks.versioned import VersionedTable, publish
 from firmlake.sources.archives import SILVER_TABLES, archive_lines, records, rejects, target_table
 from firmlake.sources.lake import VERSIONED, LakeOrPath, Location, read_table
-from firmlake.sources.schemas import COMPANY_KEY
+from firmlake.sources.schemas import COMPANY_KEY, SCHEMAS
 from firmlake.workspace import materialize, materialize_counted, output_folder
 
+# Landed records count in this order: of two with the same key, the later one is the newer.
+LANDING_ORDER = ["landed_at", "archive_id", "line_no"]
+
 
 def archives_to_silver(spark: SparkSession, lake: LakeOrPath, output: str | None = None) -> DataFrame:
     """Append every archive not yet loaded to its silver table, and return the whole load log.
@@ -54,6 +57,12 @@ def loaded_tables(output: str) -> dict[str, Location]:
     return {table: Location(f"{output}/silver/{table}", VERSIONED) for table in SILVER_TABLES}
 
 
+def loaded_records(spark: SparkSession, output: str, table: str) -> DataFrame:
+    """All that :func:`archives_to_silver` has loaded into one table, with the columns of ``LANDING_ORDER``."""
+    schema = f"archive_id long, landed_at timestamp_ntz, line_no long, {SCHEMAS[table].toDDL()}"
+    return VersionedTable(spark, loaded_tables(output)[table].path, schema).read()
+
+
 def establishment_archive_load(spark: SparkSession, lake: LakeOrPath, output: str | None = None) -> DataFrame:
     """Rebuild a silver table from all establishment archives, each row with its archive and line."""
     silver = f"{output_folder(spark, output)}/silver"
@@ -74,7 +83,7 @@ def company_archive_merge(spark: SparkSession, lake: LakeOrPath, output: str | N
         table.overwrite(extract.selectExpr("*", "'kept' AS action", "CAST(NULL AS BIGINT) AS archive_id"))
 
     landed = _folder_records(spark, lake, "empresas", f"{silver}/current_companies_quarantine")
-    winners = latest_per_key(landed.dropna(subset=COMPANY_KEY), COMPANY_KEY, ["landed_at", "archive_id", "line_no"])
+    winners = latest_per_key(landed.dropna(subset=COMPANY_KEY), COMPANY_KEY, LANDING_ORDER)
     known = extract.select(COMPANY_KEY).distinct().withColumn("action", F.lit("updated"))
     rows = winners.join(known, COMPANY_KEY, "left").fillna({"action": "inserted"})
     table.merge(rows.select(*extract.columns, "action", "archive_id"), COMPANY_KEY)

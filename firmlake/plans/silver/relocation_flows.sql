@@ -1,6 +1,7 @@
 -- The moves between each two municipalities.
 WITH places AS (
-    SELECT cnpj_basico, cnpj_ordem, NULL::TIMESTAMP AS changed_at, NULL::BIGINT AS update_id, max(municipio) AS municipio
+    SELECT cnpj_basico, cnpj_ordem, NULL::TIMESTAMP AS changed_at, NULL::BIGINT AS update_id,
+        max(municipio) AS municipio
     FROM estabelecimentos WHERE regexp_full_match(municipio, '[0-9]{4}')
     GROUP BY cnpj_basico, cnpj_ordem
     UNION
