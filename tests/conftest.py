@@ -33,6 +33,12 @@ def sample_lake() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_lake() -> str:
+    """Ten times as much, for what needs many rows to show."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_lake(tmp_path_factory) -> str:
     return write_lake(tmp_path_factory.mktemp("odd"), odd_tables())

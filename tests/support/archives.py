@@ -3,11 +3,22 @@
 import io
 import zipfile
 import zlib
+from datetime import datetime
+from typing import NamedTuple
 
 TABLE_BY_FOLDER = {"Empresas": "empresas", "Estabelecimento": "estabelecimentos", "Socios": "socios"}
 FIELD_COUNTS = {"empresas": 5, "estabelecimentos": 24, "socios": 7, "simples": 7}
 
 
+class Record(NamedTuple):
+    """A good line. Records sort in the order in which they landed."""
+
+    landed_at: datetime
+    archive_id: int
+    line_no: int
+    fields: tuple
+
+
 def record_line(*fields: str | None) -> str:
     """A record as the publisher writes it."""
     return ";".join('"' + (field or "").replace('"', '""') + '"' for field in fields)
@@ -29,6 +40,17 @@ def target_of(archive: dict) -> str | None:
     return TABLE_BY_FOLDER.get(archive["folder"])
 
 
+def good_records(archives: list[dict], table: str) -> list[Record]:
+    """The records that the archives hold for a table, the newest last."""
+    return sorted(
+        Record(archive["landed_at"], archive["archive_id"], number, tuple(fields))
+        for archive in archives
+        if target_of(archive) == table
+        for number, fields in enumerate(read_archive(archive) or [], start=1)
+        if fields
+    )
+
+
 def read_archive(archive: dict) -> list[list | None] | None:
     """The fields of each non-empty line, None for a bad line; None altogether for a damaged archive."""
     try:

@@ -31,6 +31,11 @@ def run_sql(lake: Path | str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def sql_rows(lake: Path | str, sql: str) -> list[tuple]:
+    """The rows of a statement as sorted tuples."""
+    return in_order(zip(*(column.to_pylist() for column in run_sql(lake, sql).columns)))
+
+
 def assert_same_as_sql(frame: DataFrame, lake: Path | str, sql: str) -> int:
     """Check columns, types and rows, and return the number of rows. Doubles may differ in their last digits."""
     expected = run_sql(lake, sql)

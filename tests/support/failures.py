@@ -23,5 +23,6 @@ def stopped_at(folder: str, finished: bool = False):
                 Path(path, "_SUCCESS").unlink()
             raise RuntimeError("stopped by the test")
 
-    with patch.object(DataFrameWriter, "parquet", write_and_stop), pytest.raises(Exception, match="stopped by the test"):
-        yield
+    with patch.object(DataFrameWriter, "parquet", write_and_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 
 from firmlake.sources.schemas import SCHEMAS
 from tests.support.archives import FIELD_COUNTS, record_line, target_of, zipped
+from tests.support.graphs import owns
 
 DIMENSIONS = [
     {"token": "PAISCSV", "dim": "DIM_REG_PAIS"},
@@ -53,6 +54,9 @@ POOLS = {
     "cod_pais": ["105", "249", "", None],
 }
 DOCUMENTS = ["***111111**"] * 4 + ["***222222**", "***333333**", "***000000**", "", None]
+MUNICIPALITIES = [("0001", "UM"), ("0002", None), ("", "VAZIO")]
+CROSSWALK = [("0001", "2"), ("0001", "1"), ("0003", None), ("0003", None), (None, "4"), (None, "4")]
+FILE_NAMES = [None, "REG_EMPRESAS_0.zip", "REG_ESTAB_0.zip", "REG_SOCIOS_1.zip", "DIM_REG_PAIS.zip"]
 START = datetime(2024, 1, 1)
 
 
@@ -61,7 +65,8 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     draw = random.Random(seed)
 
     def row(table: str, hot: str | None = None) -> dict:
-        values = {name: draw.choice(DAYS if name[:3] == "dt_" else POOLS.get(name, [None])) for name in SCHEMAS[table].names}
+        pools = {name: DAYS if name.startswith("dt_") else POOLS.get(name, [None]) for name in SCHEMAS[table].names}
+        values = {name: draw.choice(pool) for name, pool in pools.items()}
         values["cnpj_basico"] = hot if hot and draw.random() < 1 / 3 else draw.choice(COMPANIES)
         if "cod_cnae_fiscal_secundaria" in values and draw.random() < 0.7:
             values["cod_cnae_fiscal_secundaria"] = ",".join(draw.choices(ACTIVITIES, k=draw.randrange(5)))
@@ -81,18 +86,18 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
 
     establishments = [row("estabelecimentos", hot="00000001") for _ in range(300)]
     unfit = [row("estabelecimentos") | {"identificador": "1", "situacao_cadastral": "04"} for _ in range(3)]
+    one_trade = {"identificador": "1", "municipio": "0002", "cod_cnae_fiscal_principal": "5611201"}
+    rivals = [row("estabelecimentos", hot="00000001") | one_trade for _ in range(80)]
+    ring = [owns(*pair) for pair in [(2, 3), (3, 4), (4, 2), (4, 5), (5, 4), (5, 6), (6, 6)]]
     unchanged = [update(1000 + index) | known for index, known in enumerate(establishments[:20])]
     return {
-        "estabelecimentos": with_copies(establishments + unfit),
+        "estabelecimentos": with_copies(establishments + unfit + rivals),
         "empresas": with_copies([row("empresas") for _ in range(90)]),
-        "socios": with_copies([row("socios", hot="00000001") for _ in range(350)]),
+        "socios": with_copies([row("socios", hot="00000001") for _ in range(350)] + ring),
         "simples": with_copies([row("simples") for _ in range(90)]),
         "estab_updates": with_copies([*map(update, range(250)), *unchanged]),
-        "municipios": [{"cod": code, "descricao": name} for code, name in [("0001", "UM"), ("0002", None), ("", "VAZIO")]],
-        "mun_ibge": [
-            {"cd_reg": code, "cd7_ibge": official}
-            for code, official in [("0001", "2"), ("0001", "1"), ("0003", None), ("0003", None), (None, "4"), (None, "4")]
-        ],
+        "municipios": [{"cod": code, "descricao": name} for code, name in MUNICIPALITIES],
+        "mun_ibge": [{"cd_reg": code, "cd7_ibge": official} for code, official in CROSSWALK],
         "codigos": [
             {"cod": code, "lista": kind, "descricao": None if code == "4712100" else f"{kind} {code}"}
             for kind in ("cnae", "motivo", "pais")
@@ -113,7 +118,8 @@ def page(release: str | None, *hrefs: str) -> str:
 
 def _run(draw: random.Random, number: int) -> dict:
     marks = ["EMPRE", "ESTABE", "SOCIO", "SOCIO.EMPRE", "PAISCSV", "PAISCSV.SIMPLES", "SOCIO.QUALSCSV", "empre"]
-    hrefs = [f"https://files.example/{draw.randrange(3)}.{mark}.zip" for mark in draw.choices(marks, k=draw.randrange(14))]
+    linked = draw.choices(marks, k=draw.randrange(14))
+    hrefs = [f"https://files.example/{draw.randrange(3)}.{mark}.zip" for mark in linked]
     html = page(draw.choice(["05/01/2024", "05/01/2024", "31/01/2023", "31/02/2024", "5/1/2024", "", None]), *hrefs)
     return {
         "run_id": number,
@@ -129,7 +135,7 @@ def _listing_entry(draw: random.Random) -> dict:
     return {
         "run_id": 7 if draw.random() < 1 / 3 else draw.randrange(3, 65),
         "dir_path": draw.choice([*(f"/lake//RAW/{folder}/" for folder in folders), "Socios", "/RAW/Socios"]),
-        "file_name": draw.choice([None, "REG_EMPRESAS_0.zip", "REG_ESTAB_0.zip", "REG_SOCIOS_1.zip", "DIM_REG_PAIS.zip"]),
+        "file_name": draw.choice(FILE_NAMES),
         "size_bytes": draw.choice([None, 0, -2048, 128, 384, 1048575, 1048576, 5_000_000_000]),
         "modified_at": draw.choice([None, datetime(2023, 12, 20), datetime(2024, 1, 4, 23, 59), datetime(2024, 1, 5)]),
     }
@@ -149,6 +155,8 @@ def _archive(draw: random.Random, number: int) -> dict:
         good = record_line(draw.choice([*COMPANIES[:12], "99999999", None]), *values)
         return draw.choice([good] * 6 + ["", " ", good[:-1], good + ';""', good + "\r", good.replace(";", ";\n", 1)])
 
-    members = (draw.choice(["\n", "\r\n"]).join(line() for _ in range(draw.randrange(9))) for _ in range(draw.randrange(4)))
-    content = zipped(*members)
+    def member() -> str:
+        return draw.choice(["\n", "\r\n"]).join(line() for _ in range(draw.randrange(9)))
+
+    content = zipped(*(member() for _ in range(draw.randrange(4))))
     return archive | {"content": draw.choice([content] * 10 + [None, b"", content[:-9], b"<html>"])}
