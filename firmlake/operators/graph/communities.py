@@ -8,7 +8,7 @@ from firmlake.operators.joins import skew_join
 from firmlake.workspace import materialize
 
 # Moves are simultaneous and may never die down entirely, so each level has a budget of passes.
-_PASSES_BY_LEVEL = (6, 4)
+_PASSES_OF_NODES, _PASSES_OF_COMMUNITIES = 6, 4
 
 # A level ends early when less than this share of its units would still like to move.
 _SETTLED = 0.01
@@ -23,67 +23,67 @@ def communities(nodes: DataFrame, circles: DataFrame, density: float) -> DataFra
     Louvain method, first nodes move to the community that suits them best, and then whole communities
     do. Ties are never listed: a circle only reports how many of its nodes each community has.
     """
+    circles = materialize(circles)
     weights = circles.groupBy("circle").count().where("count > 1").selectExpr("circle", "1 / (count - 1) AS weight")
-    seats = materialize(
-        skew_join(circles, weights, "circle").selectExpr("circle", "weight", "node AS unit", "1L AS seats")
+    seats = skew_join(circles, weights, "circle").selectExpr("circle", "weight", "node AS unit", "1L AS seats")
+    seats = _settle(seats.selectExpr("*", "1L AS size"), density, _PASSES_OF_NODES)
+    members = seats.selectExpr("unit AS node", "label AS unit").distinct()
+
+    merged = seats.groupBy("circle", "weight", F.col("label").alias("unit")).agg(F.sum("seats").alias("seats"))
+    sizes = members.groupBy("unit").agg(F.count("*").alias("size"))
+    unions = _settle(skew_join(merged, sizes, "unit"), density, _PASSES_OF_COMMUNITIES).select("unit", "label")
+    labelled = materialize(skew_join(members, unions.distinct(), "unit"))
+    return nodes.join(name_clusters(labelled, "label", "community"), "node", "left").selectExpr(
+        "node", "coalesce(community, node) AS community", "coalesce(size, 1) AS size"
     )
-    members = seats.select("unit").distinct().selectExpr("unit AS node", "unit")
-    for level, passes in enumerate(_PASSES_BY_LEVEL, start=1):
-        labels = _settle(members.groupBy("unit").agg(F.count("*").alias("size")), seats, density, passes)
-        members = skew_join(members, labels, "unit").selectExpr("node", "label AS unit")
-        if level < len(_PASSES_BY_LEVEL):
-            merged = skew_join(seats, labels, "unit").groupBy("circle", "weight", F.col("label").alias("unit"))
-            seats = materialize(merged.agg(F.sum("seats").alias("seats")))
-    labelled = nodes.join(members, "node", "left").selectExpr("node", "coalesce(unit, node) AS label")
-    return name_clusters(materialize(labelled), "label", "community")
 
 
-def _settle(units: DataFrame, seats: DataFrame, density: float, passes: int) -> DataFrame:
-    """Give each ``unit`` a ``label``, starting from one of its own."""
-    labels = materialize(units.withColumn("label", F.col("unit")))
+def _settle(seats: DataFrame, density: float, passes: int) -> DataFrame:
+    """Give each ``unit``, which has ``size`` nodes and some ``seats`` in each of its circles, a ``label``."""
+    seats = materialize(seats.withColumn("label", F.col("unit")))
     for number in range(passes):
         # Two units would swap labels for ever, so a pass allows moves in one direction only.
         allowed = f"xxhash64(offered) {'<>'[number % 2]}= xxhash64(label)"
         preference = "struct(gain, offered = label, -xxhash64(offered), offered)"
-        choices = (
-            _gains(labels, seats, density)
-            .groupBy("unit")
+        unrest = Observation()
+        moves = materialize(
+            _gains(seats, density)
+            .groupBy("unit", "label")
             .agg(
                 F.expr(f"max({preference}) FILTER (WHERE {allowed}) AS best"),
                 F.expr("max(gain) > coalesce(max(gain) FILTER (WHERE offered = label), 0) AS is_restless"),
             )
-        )
-        unrest = Observation()
-        labels = materialize(
-            labels.join(choices, "unit", "left")
             .observe(unrest, F.expr(f"count_if(is_restless) <= {_SETTLED} * count(*) AS is_settled"))
-            .selectExpr(
-                "unit", "size", f"IF(best.gain < 0, unit || '/{number}', coalesce(best.offered, label)) AS label"
-            )
+            .selectExpr("unit", f"IF(best.gain < 0, unit || '/{number}', nullif(best.offered, label)) AS moved_to")
         )
+        moved = skew_join(seats, moves.dropna(), "unit", "left")
+        seats = materialize(moved.withColumn("label", F.coalesce("moved_to", "label")).select(seats.columns))
         if unrest.get["is_settled"]:
             break
-    return labels.select("unit", "label")
+    return seats
 
 
-def _gains(labels: DataFrame, seats: DataFrame, density: float) -> DataFrame:
+def _gains(seats: DataFrame, density: float) -> DataFrame:
     """What each unit would ``gain`` in each ``offered`` community, its own included, over staying alone.
 
     A circle draws towards the communities that have at least the share ``density`` of it: a smaller
     share is a weaker tie than one pair costs. However large a circle is, only few can have that share.
     """
-    seated = skew_join(seats, labels, "unit")
-    shares = (
-        seated.groupBy("circle", "weight", "label")
+    offered = F.col("label").alias("offered")
+    offers = (
+        seats.groupBy("circle", "weight", offered)
         .agg(F.sum("seats").alias("held"))
         .where(f"held * weight >= {density}")
         .drop("weight")
     )
-    offers = skew_join(shares, labels.groupBy("label").agg(F.sum("size").alias("population")), "label")
-    return (
-        skew_join(seated, offers.withColumnRenamed("label", "offered"), "circle")
-        .groupBy("unit", "size", "label", "offered", "population")
+    units = seats.select("unit", "size", offered).distinct()
+    ties = (
+        skew_join(seats, offers, "circle")
+        .groupBy("unit", "size", "label", "offered")
         .agg(F.expr("sum(weight * seats * (held - IF(offered = label, seats, 0))) AS ties"))
+    )
+    return (
+        skew_join(ties, units.groupBy("offered").agg(F.sum("size").alias("population")), "offered")
         .withColumn("pairs", F.expr("double(size) * (population - IF(offered = label, size, 0))"))
         # Dropping the last digits keeps the order of summation from deciding between equal gains.
         .withColumn("gain", F.expr(f"rint((ties - {density} * pairs) * 1e6)"))

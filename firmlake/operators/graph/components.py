@@ -27,13 +27,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         merges.append(merged)
         edges, remaining = materialize_counted(_simplified(_follow(_follow(edges, "src", merged), "dst", merged)))
 
-    labelled = nodes.selectExpr("node", "node AS target")
-    if merges:
-        final = merges.pop()
-        while merges:
-            final = _follow(merges.pop(), "target", final)
-        labelled = _follow(labelled, "target", final)
-    return name_clusters(materialize(labelled), "target", "component")
+    if not merges:
+        return nodes.selectExpr("node", "node AS component", "1L AS size")
+    final = merges.pop()
+    while merges:
+        final = materialize(_follow(merges.pop(), "target", final))
+    labelled = nodes.join(name_clusters(final, "target", "component"), "node", "left")
+    return labelled.selectExpr("node", "coalesce(component, node) AS component", "coalesce(size, 1) AS size")
 
 
 def name_clusters(labelled: DataFrame, label: str, name: str) -> DataFrame:

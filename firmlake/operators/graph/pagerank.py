@@ -1,10 +1,13 @@
 """PageRank, unnormalised and with a guaranteed error."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from firmlake.operators.grouping import stack
 from firmlake.operators.joins import skew_join
+from firmlake.session import concurrently
 from firmlake.workspace import materialize, materialize_counted
 
 # Jumps are doubled only if that lists at most this many paths per edge of the graph.
@@ -25,15 +28,20 @@ def pagerank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     jumps, edge_count = materialize_counted(skew_join(edges, leaving, "src"))
     nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
     state = materialize(nodes.withColumns({"score": F.lit(1 - damping), "gain": F.lit(1 - damping)}))
-    doubling = True
+    doubling = _paths_of_two(jumps) <= _GROWTH_LIMIT * edge_count
+
+    def next_jumps() -> tuple[DataFrame, bool]:
+        if not doubling:
+            return jumps, False
+        doubled = materialize(_doubled(jumps))
+        return doubled, _paths_of_two(doubled) <= _GROWTH_LIMIT * edge_count
+
     while True:
-        doubling = doubling and _paths_of_two(jumps) <= _GROWTH_LIMIT * edge_count
-        state, largest_arrival = _advance(state, jumps, keep_gain=doubling)
+        advance = partial(_advance, state, jumps, keep_gain=doubling)
+        (state, largest_arrival), (jumps, doubling) = concurrently(advance, next_jumps)
         # What is still missing follows from this pass's arrivals as the scores follow from the start.
         if largest_arrival <= tolerance * (1 - damping):
             return state.select("node", "score")
-        if doubling:
-            jumps = materialize(_doubled(jumps))
 
 
 def _advance(state: DataFrame, jumps: DataFrame, keep_gain: bool) -> tuple[DataFrame, float]:

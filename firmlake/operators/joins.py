@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.partitions import estimated_bytes
+from firmlake.workspace import materialize
 
 # The largest table, by the optimizer's estimate from its files, that is sent to every executor.
 BROADCAST_LIMIT_BYTES = 16 << 20
@@ -28,7 +29,7 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     keys = [on] if isinstance(on, str) else list(on)
     seed = zlib.crc32(" ".join([how, *left.columns, *right.columns]).encode())
     route = f"hash({seed}L, {', '.join(keys)}) AS _route"
-    return left.selectExpr("*", route).join(right.selectExpr("*", route), [*keys, "_route"], how).drop("_route")
+    return left.selectExpr("*", route).join(right.selectExpr("*", route), ["_route", *keys], how).drop("_route")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
@@ -38,6 +39,16 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str, limit: int = BROADC
     return skew_join(rows, lookup, on, "left")
 
 
+def without_lone_keys(rows: DataFrame, *keys: str) -> DataFrame:
+    """Drop rows whose key no other row has, ahead of work that is only about shared keys.
+
+    Keys are counted by their hashes, which are cheap to shuffle; so a lone key may, very rarely, stay.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    shared = materialize(hashed.groupBy("_hash").count().where("count > 1").drop("count"))
+    return skew_join(hashed, shared, "_hash", "left_semi").drop("_hash")
+
+
 def decode_arrays(rows: DataFrame, column: str, labels: DataFrame, limit: int = LABEL_MAP_LIMIT_BYTES) -> DataFrame:
     """Replace the codes in an array column by their labels, in order, leaving out codes without one.
 

@@ -1,75 +1,95 @@
 """Window functions for groups of any size."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from firmlake.workspace import materialize
+from firmlake.operators.grouping import stack
+from firmlake.operators.joins import skew_join
+from firmlake.workspace import materialize, materialize_counted
+
+# A group of more rows than this is not left to a single task.
+LARGE_GROUP = 20_000
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in order within their groups, offering ``lag``, ``lead`` and ``row_number``.
 
-    A plain window sorts each group in a single task. Here the rows are first sorted across the
-    cluster, which cuts them into slices of even size however large one group is. Windows run within
-    slices. What they miss at the cuts is worked out from one summary row per cut and broadcast.
+    A plain window sorts each group in a single task, so it is used only for the groups that a count
+    shows to be small. The large ones are sorted across the cluster, which cuts them into slices of even
+    size. Windows run within slices, and what they miss at the cuts comes from one summary row per cut.
     """
 
-    _sliced: DataFrame
-    _result: DataFrame
+    _window: WindowSpec
+    _small: DataFrame | None
+    _large: DataFrame | None
+    _slices: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "OrderedGroups":
-        """Group by ``keys``, null being a value; without keys, all rows are one group."""
-        sliced = rows.orderBy(*keys, *order).selectExpr(
-            "*",
-            f"struct({', '.join(keys) or '0'}) AS _group",
-            "spark_partition_id() AS _slice",
-            "monotonically_increasing_id() AS _row",
-        )
-        # The cuts come from a random sample, so they are stored before anything depends on them.
-        stored = materialize(sliced)
-        return cls(stored, stored)
+        """Group by ``keys``, null being a value; without keys, all rows are one large group."""
+        grouped = materialize(rows).selectExpr("*", f"struct({', '.join(keys) or '0'}) AS _group")
+        small, large = _split_by_size(grouped) if keys else (None, grouped)
+        if large is not None:
+            sliced = large.orderBy(*keys, *order).selectExpr(
+                "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row"
+            )
+            # The cuts come from a random sample, so they are stored before anything depends on them.
+            large = materialize(sliced)
+        return cls(Window.partitionBy(*keys).orderBy(*order), small, large, large)
 
     def with_previous(self, name: str, value: str) -> "OrderedGroups":
         """Add the column ``name``: the ``value`` of the group's row before; null in its first row."""
         carried = F.lag(F.max_by(value, "_row")).over(_across_slices())
         at_cut = F.row_number().over(_within_slice()) == 1
-        previous = F.when(at_cut, F.col("_carried")).otherwise(F.lag(value).over(_within_slice()))
-        return self._with(name, carried, previous)
+        sliced = F.when(at_cut, F.col("_carried")).otherwise(F.lag(value).over(_within_slice()))
+        return self._with(name, F.lag(value).over(self._window), carried, sliced)
 
     def with_next(self, name: str, value: str) -> "OrderedGroups":
         """Add the column ``name``: the ``value`` of the group's row after; null in its last row."""
         carried = F.lead(F.min_by(value, "_row")).over(_across_slices())
         at_cut = F.lead("_row").over(_within_slice()).isNull()
-        following = F.when(at_cut, F.col("_carried")).otherwise(F.lead(value).over(_within_slice()))
-        return self._with(name, carried, following)
+        sliced = F.when(at_cut, F.col("_carried")).otherwise(F.lead(value).over(_within_slice()))
+        return self._with(name, F.lead(value).over(self._window), carried, sliced)
 
     def with_position(self, name: str) -> "OrderedGroups":
         """Add the column ``name``: the row's position in its group, from 1."""
         carried = F.sum(F.count("*")).over(_across_slices().rowsBetween(Window.unboundedPreceding, -1))
-        position = F.row_number().over(_within_slice()) + F.coalesce("_carried", F.lit(0))
-        return self._with(name, carried, position)
+        sliced = F.row_number().over(_within_slice()) + F.coalesce("_carried", F.lit(0))
+        return self._with(name, F.row_number().over(self._window).cast("long"), carried, sliced)
 
     def where(self, condition: Column | str) -> "OrderedGroups":
         """Keep some rows, in the same order and without sorting again."""
-        stored = materialize(self._result.where(condition))
-        return OrderedGroups(stored, stored)
+        small = None if self._small is None else self._small.where(condition)
+        large = None if self._large is None else materialize(self._large.where(condition))
+        return OrderedGroups(self._window, small, large, large)
 
     def rows(self) -> DataFrame:
         """The rows with the added columns."""
-        return self._result.drop("_group", "_slice", "_row")
+        parts = (part.drop("_group", "_slice", "_row") for part in (self._small, self._large) if part is not None)
+        return stack(*parts)
 
-    def _with(self, name: str, carried: Column, column: Column) -> "OrderedGroups":
+    def _with(self, name: str, plain: Column, carried: Column, sliced: Column) -> "OrderedGroups":
+        small = None if self._small is None else self._small.withColumn(name, plain)
+        if self._large is None:
+            return replace(self, _small=small)
         # Only a group that ends a slice can be cut, so both broadcasts hold at most two rows per slice.
-        cut = self._sliced.groupBy("_slice").agg(F.max_by("_group", "_row").alias("_group")).select("_group")
-        pieces = self._sliced.join(F.broadcast(cut), "_group", "left_semi")
+        cut = self._slices.groupBy("_slice").agg(F.max_by("_group", "_row").alias("_group")).select("_group")
+        pieces = self._slices.join(F.broadcast(cut), "_group", "left_semi")
         carries = pieces.groupBy("_group", "_slice").agg(carried.alias("_carried"))
-        joined = self._result.join(F.broadcast(carries), ["_group", "_slice"], "left")
-        return OrderedGroups(self._sliced, joined.withColumn(name, column).drop("_carried"))
+        joined = self._large.join(F.broadcast(carries), ["_group", "_slice"], "left")
+        return replace(self, _small=small, _large=joined.withColumn(name, sliced).drop("_carried"))
+
+
+def _split_by_size(grouped: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the small groups, and those of the large ones if there are any."""
+    large, found = materialize_counted(grouped.groupBy("_group").count().where(F.col("count") > LARGE_GROUP))
+    if not found:
+        return grouped, None
+    return skew_join(grouped, large, "_group", "left_anti"), skew_join(grouped, large, "_group", "left_semi")
 
 
 def _within_slice() -> WindowSpec:

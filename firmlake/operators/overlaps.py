@@ -30,10 +30,11 @@ def union_sizes(picks: DataFrame, members: DataFrame, small_set: int = SMALL_SET
         sized.groupBy("owner").agg(
             largest["set"].alias("largest"),
             largest["size"].alias("items"),
-            F.struct(largest["set"].alias("largest"), *fingerprint).alias("choice"),
+            F.when(F.count("*") > 1, F.struct(largest["set"].alias("largest"), *fingerprint)).alias("choice"),
         )
     )
-    others = skew_join(sized, owners.drop("items"), "owner").where("set <> largest")
+    with_several = owners.where("choice IS NOT NULL").drop("items")
+    others = materialize(skew_join(sized, with_several, "owner").where("set <> largest"))
 
     def outside_largest(sets: DataFrame) -> DataFrame:
         listed = skew_join(sets, members, "set").drop("set").distinct()
@@ -41,14 +42,12 @@ def union_sizes(picks: DataFrame, members: DataFrame, small_set: int = SMALL_SET
 
     from_large = materialize(outside_largest(others.where(is_large).select("choice", "largest", "set").distinct()))
     from_small = outside_largest(others.where(~is_large).select("owner", "choice", "largest", "set"))
-    parts = stack(
-        owners.select("owner", "items"),
-        skew_join(
-            owners.select("owner", "choice"), from_large.groupBy("choice").agg(F.count("*").alias("items")), "choice"
-        ).select("owner", "items"),
-        skew_join(from_small, from_large, ["choice", "item"], "left_anti").selectExpr("owner", "1L AS items"),
+    further = stack(
+        skew_join(with_several, from_large.groupBy("choice").count(), "choice").select("owner", "count"),
+        skew_join(from_small, from_large, ["choice", "item"], "left_anti").selectExpr("owner", "1L AS count"),
     )
-    return parts.groupBy("owner").agg(F.sum("items").alias("items"))
+    totals = owners.join(further.groupBy("owner").agg(F.sum("count").alias("further")), "owner", "left")
+    return totals.selectExpr("owner", "items + coalesce(further, 0) AS items")
 
 
 def sets_sharing_two_items(members: DataFrame) -> DataFrame:

@@ -102,7 +102,8 @@ class FactLookups:
         establishment's number picks its lane, and a company is copied into just the lanes it has
         establishments in. A chain is spread over many tasks, and a single shop is not copied at all.
         """
-        salted = establishments.withColumn("lane", F.pmod(F.hash("cnpj_ordem", "cnpj_dv"), F.lit(LANES)))
+        salt = F.pmod(F.hash("cnpj_ordem", "cnpj_dv"), F.lit(LANES))
+        salted = establishments.withColumn("lane", F.concat_ws("/", "cnpj_basico", salt))
         companies = (
             salted.select("cnpj_basico", "lane")
             .distinct()
@@ -110,7 +111,8 @@ class FactLookups:
             .join(self.simples.select(TAX_OPTION_COLUMNS), "cnpj_basico", "left")
             .join(delimited(partner_sets(self.socios)), "cnpj_basico", "left")
         )
-        rows = skew_join(salted, companies, ["cnpj_basico", "lane"], "left")
+        # Every lane has its company row, and an inner join can be split on either side.
+        rows = skew_join(salted, companies.drop("cnpj_basico").hint("merge"), "lane")
         rows = lookup_join(rows, self.mun_ibge.withColumnRenamed("cd_reg", "municipio"), "municipio")
         rows = lookup_join(rows, self.municipios.withColumnRenamed("cod", "municipio"), "municipio")
         return rows.withColumns({"nu_cnpj": registry_number(), **size_columns()}).selectExpr(

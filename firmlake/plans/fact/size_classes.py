@@ -15,13 +15,18 @@ def company_size_class(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
 
     As in the fact, a company that is repeated in either table gets a row for each combination.
     """
-    return _classified(spark, lake, read_table(spark, lake, "simples").select(TAX_OPTION_COLUMNS))
+    companies, options = _evidence(spark, lake)
+    return skew_join(companies, options, "cnpj_basico", "left").withColumns(size_columns())
+
 
+def distinct_classes(spark: SparkSession, lake: LakeOrPath, *columns: str) -> DataFrame:
+    """Each company once with every combination of values that ``company_size_class`` gives it in the columns.
 
-def distinct_classes(spark: SparkSession, lake: LakeOrPath, *classifications: str) -> DataFrame:
-    """Each company once with every value, or combination of values, that it has in the named columns."""
-    options = read_table(spark, lake, "simples").select(TAX_OPTION_COLUMNS).distinct()
-    return _classified(spark, lake, options).select("cnpj_basico", *classifications).distinct()
+    Copies are dropped before the join, which leaves no company more than a few rows on either side.
+    """
+    companies, options = (table.distinct() for table in _evidence(spark, lake))
+    classified = companies.join(options, "cnpj_basico", "left").withColumns(size_columns())
+    return classified.select("cnpj_basico", *columns).distinct()
 
 
 def with_observed_class(spark: SparkSession, lake: LakeOrPath, rows: DataFrame) -> DataFrame:
@@ -30,6 +35,6 @@ def with_observed_class(spark: SparkSession, lake: LakeOrPath, rows: DataFrame)
     return skew_join(rows, classes, "cnpj_basico", "left").fillna({"nm_porte_obs": UNCLASSIFIED})
 
 
-def _classified(spark: SparkSession, lake: LakeOrPath, options: DataFrame) -> DataFrame:
+def _evidence(spark: SparkSession, lake: LakeOrPath) -> tuple[DataFrame, DataFrame]:
     companies = read_table(spark, lake, "empresas").select(_COMPANY_COLUMNS)
-    return skew_join(companies, options, "cnpj_basico", "left").withColumns(size_columns())
+    return companies, read_table(spark, lake, "simples").select(TAX_OPTION_COLUMNS)

@@ -22,6 +22,7 @@ from firmlake.plans.landing.layout import (
 )
 from firmlake.plans.landing.links import run_pages
 from firmlake.plans.landing.selection import is_selected, selection_tokens
+from firmlake.session import concurrently
 from firmlake.sinks.versioned import publish
 from firmlake.sources.lake import LakeOrPath, read_table
 from firmlake.workspace import materialize, output_folder
@@ -67,11 +68,16 @@ def landing_resume_plan(spark: SparkSession, lake: LakeOrPath, output: str | Non
 
 
 def take_decisions(spark: SparkSession, lake: LakeOrPath, output: str) -> tuple[DataFrame, DataFrame]:
-    """Store the download plan and the gate messages, reading each page once, and return both."""
-    pages = materialize(run_pages(spark, lake, "arquivo", "exec_manual"))
-    folders = watched_folders(read_table(spark, lake, "landing_files"))
-    plan = _publish(download_plan(pages, folders, read_dimensions(spark, lake)), output, "download_plan")
-    return plan, _publish(gate(pages, folders), output, "gate_messages")
+    """Store the download plan and the gate messages, reading pages and listings once, and return both."""
+    pages, folders = concurrently(
+        lambda: materialize(run_pages(spark, lake, "arquivo", "exec_manual")),
+        lambda: materialize(watched_folders(read_table(spark, lake, "landing_files"))),
+    )
+    plan, gates = concurrently(
+        lambda: _publish(download_plan(pages, folders, read_dimensions(spark, lake)), output, "download_plan"),
+        lambda: _publish(gate(pages, folders), output, "gate_messages"),
+    )
+    return plan, gates
 
 
 def download_plan(pages: DataFrame, folders: DataFrame, dimensions: list[Dimension]) -> DataFrame:

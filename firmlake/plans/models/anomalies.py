@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firmlake.functions.company_size import UNCLASSIFIED
 from firmlake.functions.registry import capital_amount, closing_date, contacts, is_active, opening_date
 from firmlake.operators.grouping import any_row, stack
-from firmlake.operators.joins import skew_join
+from firmlake.operators.joins import skew_join, without_lone_keys
 from firmlake.operators.learning import log_band
 from firmlake.operators.ordered import OrderedGroups
 from firmlake.operators.series import running_total
@@ -17,12 +17,12 @@ from firmlake.sources.lake import LakeOrPath, read_table
 from firmlake.sources.schemas import COMPANY_KEY
 from firmlake.workspace import materialize
 
+_SHARING_SIGNALS = ("companies_at_address", "companies_with_contact", "companies_of_partner")
+
 # Each signal, and the share of a company's peers that are at least as suspicious in it.
 SIGNALS = {
     "capital": "least(2 * as_low, 2 * as_high, 1)",
-    "companies_at_address": "as_high",
-    "companies_with_contact": "as_high",
-    "companies_of_partner": "as_high",
+    **dict.fromkeys(_SHARING_SIGNALS, "as_high"),
     "life_days": "as_low",
 }
 
@@ -53,56 +53,40 @@ def shell_company_scores(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
 
 
 def _signals(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
-    """One row per registered company or owner of an establishment; a signal is null where it is unknown."""
+    """One row per registered company or owner of an establishment. Capital and life are null where unknown."""
     establishments = read_table(spark, lake, "estabelecimentos")
+    lives = establishments.select(
+        *COMPANY_KEY, opening_date().alias("opened"), closing_date().alias("closed"), is_active().alias("is_active")
+    )
+    capitals = read_table(spark, lake, "empresas").select(*COMPANY_KEY, capital_amount().alias("capital"))
+    days = F.datediff(F.max("closed"), F.min("opened"))
+    life_days = F.when(~any_row(F.col("is_active")) & (days >= 0), days)
+    classes = distinct_classes(spark, lake, "nm_porte_obs").groupBy(COMPANY_KEY)
     return (
-        stack(
-            establishments.select(
-                *COMPANY_KEY,
-                opening_date().alias("opened"),
-                closing_date().alias("closed"),
-                is_active().eqNullSafe(True).alias("is_active"),
-            ),
-            read_table(spark, lake, "empresas").select(*COMPANY_KEY, capital_amount().alias("capital")),
-            distinct_classes(spark, lake, "nm_porte_obs"),
-            _sharing(establishments, read_table(spark, lake, "socios")),
-        )
+        stack(lives, capitals)
         .groupBy(COMPANY_KEY)
-        .agg(
-            F.expr("count(is_active) + count(nm_porte_obs) > 0 AS is_registered"),
-            F.coalesce(F.min("nm_porte_obs"), F.lit(UNCLASSIFIED)).alias("size_class"),
-            F.max("capital").alias("capital"),
-            *(
-                F.expr(f"max(IF(signal = '{signal}', sharers, NULL)) AS {signal}")
-                for signal in ("companies_at_address", "companies_with_contact", "companies_of_partner")
-            ),
-            F.when(
-                ~any_row(F.col("is_active")) & (F.max("closed") >= F.min("opened")),
-                F.datediff(F.max("closed"), F.min("opened")),
-            ).alias("life_days"),
-        )
-        .where("is_registered")
-        .drop("is_registered")
+        .agg(F.max("capital").alias("capital"), life_days.alias("life_days"))
+        .join(classes.agg(F.min("nm_porte_obs").alias("size_class")), COMPANY_KEY, "left")
+        .join(_sharing(establishments, read_table(spark, lake, "socios")), COMPANY_KEY, "left")
+        .fillna({"size_class": UNCLASSIFIED, **dict.fromkeys(_SHARING_SIGNALS, 1)})
     )
 
 
 def _sharing(establishments: DataFrame, partners: DataFrame) -> DataFrame:
-    """For each address, contact and partner of a company, the number of companies that have it."""
-    traits = materialize(
-        stack(
-            establishments.withColumns(address_columns()).selectExpr(
-                *COMPANY_KEY,
-                "'companies_at_address' AS signal",
-                "street || ',' || house_number || ',' || municipio AS trait",
-            ),
-            establishments.select(*COMPANY_KEY, F.inline(contacts())).selectExpr(
-                *COMPANY_KEY, "'companies_with_contact' AS signal", "contact AS trait"
-            ),
-            person_rows(partners).selectExpr(*COMPANY_KEY, "'companies_of_partner' AS signal", "person AS trait"),
-        ).distinct()
-    ).where("trait IS NOT NULL")
-    sharers = traits.groupBy("signal", "trait").agg(F.count("*").alias("sharers"))
-    return skew_join(traits, sharers, ["signal", "trait"]).drop("trait")
+    """For each company that shares any, how many companies have its most shared address, contact and partner."""
+    addresses = establishments.withColumns(address_columns())
+    traits = (
+        addresses.selectExpr(*COMPANY_KEY, "street || ',' || house_number || ',' || municipio AS trait"),
+        establishments.select(*COMPANY_KEY, F.explode(contacts()["contact"]).alias("trait")),
+        person_rows(partners).selectExpr(*COMPANY_KEY, "person AS trait"),
+    )
+    tagged = (rows.withColumn("signal", F.lit(signal)) for signal, rows in zip(_SHARING_SIGNALS, traits))
+    shared = without_lone_keys(materialize(stack(*tagged)).dropna(), "signal", "trait").distinct()
+    return (
+        skew_join(shared, shared.groupBy("signal", "trait").count(), ["signal", "trait"])
+        .groupBy(COMPANY_KEY)
+        .agg(*(F.expr(f"max(IF(signal = '{signal}', count, 1)) AS {signal}") for signal in _SHARING_SIGNALS))
+    )
 
 
 def _surprises(companies: DataFrame) -> DataFrame:

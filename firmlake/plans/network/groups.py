@@ -12,7 +12,7 @@ from firmlake.operators.graph.communities import communities
 from firmlake.operators.graph.components import both_directions, connected_components
 from firmlake.operators.graph.paths import nearest_source
 from firmlake.operators.joins import skew_join
-from firmlake.plans.network.ties import holdings, seats
+from firmlake.plans.network.ties import holdings, linking_seats
 from firmlake.sources.lake import LakeOrPath, read_table
 from firmlake.sources.schemas import COMPANY_KEY
 
@@ -20,7 +20,7 @@ from firmlake.sources.schemas import COMPANY_KEY
 def economic_groups(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
     """Join companies into economic groups over ties of any length. A group is named by its least company."""
     partners = read_table(spark, lake, "socios")
-    stakes, held = holdings(partners), seats(partners)
+    stakes, held = holdings(partners), linking_seats(partners)
     # For connectivity, a person's least company can stand in for the person.
     through_people = skew_join(held, held.groupBy("person").agg(F.min("company").alias("first")), "person")
     ties = stakes.union(through_people.select("first", "company")).toDF("src", "dst")
@@ -63,7 +63,7 @@ def partner_communities(spark: SparkSession, lake: LakeOrPath, density: float =
     """
     partners = read_table(spark, lake, "socios")
     owned = holdings(partners).selectExpr("'c' || owner", "explode(array(owner, company))").distinct()
-    circles = seats(partners).selectExpr("'p' || person", "company").union(owned).toDF("circle", "node")
+    circles = linking_seats(partners).selectExpr("'p' || person", "company").union(owned).toDF("circle", "node")
     return communities(_companies(partners), circles, density).toDF("cnpj_basico", "community_id", "community_size")
 
 
@@ -73,13 +73,11 @@ def distance_to_unfit(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
     A company is unfit if its head office is. Companies with no path to an unfit one are left out.
     """
     partners = read_table(spark, lake, "socios")
-    held = seats(partners)
-    linking = skew_join(held, held.groupBy("person").count().where("count > 1"), "person", "left_semi")
     # Nodes are marked as company or person. A tie has length 2, so that a person can lie halfway.
     ties = (
         holdings(partners)
         .selectExpr("'c' || owner AS src", "'c' || company AS dst", "2 AS length")
-        .union(linking.selectExpr("'p' || person", "'c' || company", "1"))
+        .union(linking_seats(partners).selectExpr("'p' || person", "'c' || company", "1"))
     )
     unfit = read_table(spark, lake, "estabelecimentos").where(is_head_office() & has_status(UNFIT))
     seeds = unfit.selectExpr("'c' || cnpj_basico AS node", "cnpj_basico AS source").distinct()

@@ -11,7 +11,7 @@ from firmlake.functions.registry import PERSON_PARTNER, PLACEHOLDER_DOCUMENT, is
 from firmlake.functions.text import if_matches, normal_form
 from firmlake.operators.graph.components import connected_components
 from firmlake.operators.grouping import stack
-from firmlake.operators.joins import skew_join
+from firmlake.operators.joins import skew_join, without_lone_keys
 from firmlake.sources.lake import LakeOrPath, read_table
 from firmlake.workspace import materialize
 
@@ -41,8 +41,8 @@ def partner_identity_resolution(spark: SparkSession, lake: LakeOrPath) -> DataFr
     """
     mentions = materialize(_mentions(spark, lake))
     is_complete = F.expr("name IS NOT NULL AND document IS NOT NULL")
-    known = materialize(_by_document_and_name(mentions.where(is_complete)))
-    resolved = materialize(stack(known, _by_clues(mentions.where(~is_complete), known)))
+    known = _by_document_and_name(mentions.where(is_complete))
+    resolved = stack(known, materialize(_by_clues(mentions.where(~is_complete), known)))
     usual_names = (
         resolved.groupBy("person", "name")
         .agg(F.count("name").alias("uses"))
@@ -76,21 +76,25 @@ def _mentions(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
 
 
 def _by_document_and_name(complete: DataFrame) -> DataFrame:
-    """Join the spellings under one document that become equal when each loses at most one letter."""
+    """Join a document's spellings that begin or end alike and become equal when each loses at most one letter."""
     spelt = complete.withColumn("node", F.concat("document", "name"))
-    spellings = spelt.select("node", "document", "name").distinct()
-    contested = spellings.groupBy("document").count().where("count > 1")
-    variants = (
-        skew_join(spellings, contested, "document", "left_semi")
-        .where(F.length("name") >= _SHORTEST_MISSPELT_NAME)
+    spellings = materialize(spelt.select("node", "document", "name").distinct())
+    # A typo leaves one end of a name as it was. Strangers who share a document seldom share that as well.
+    ends = spellings.where(F.length("name") >= _SHORTEST_MISSPELT_NAME).selectExpr(
+        "*", "explode(array(left(name, 3) || '-', '-' || right(name, 3))) AS intact"
+    )
+    variants = materialize(
+        without_lone_keys(ends, "document", "intact")
         .selectExpr("*", "explode(sequence(0, length(name))) AS kept")
-        .selectExpr("node", "document", "xxhash64(left(name, kept) || substring(name, kept + 2)) AS variant")
+        .selectExpr("node", "document", "xxhash64(intact, left(name, kept) || substring(name, kept + 2)) AS variant")
     )
     shared = variants.groupBy("document", "variant").agg(F.min("node").alias("first"), F.count("*").alias("uses"))
     typos = skew_join(variants, shared.where("uses > 1"), ["document", "variant"])
-    links = typos.selectExpr("node AS src", "first AS dst")
-    people = connected_components(spellings.select("node"), links).selectExpr("node", "component AS person")
-    return skew_join(spelt, people, "node").drop("node").withColumn("matched_by", F.lit("document_and_name"))
+    links = materialize(typos.selectExpr("node AS src", "first AS dst"))
+    misspelt = materialize(connected_components(links.selectExpr("src AS node").distinct(), links))
+    return skew_join(spelt, misspelt, "node", "left").selectExpr(
+        *complete.columns, "coalesce(component, node) AS person", "'document_and_name' AS matched_by"
+    )
 
 
 def _by_clues(incomplete: DataFrame, known: DataFrame) -> DataFrame:
@@ -99,9 +103,9 @@ def _by_clues(incomplete: DataFrame, known: DataFrame) -> DataFrame:
     The remaining rows form people of their own, by their widest clue that fits nobody who is known.
     """
     each_clue = f"posexplode(array({', '.join(_CLUES.values())})) AS (strength, clue)"
+    sought = materialize(incomplete.selectExpr(each_clue).dropna().distinct())
     suspects = (
-        known.selectExpr("person", each_clue)
-        .where("clue IS NOT NULL")
+        skew_join(known.selectExpr("person", each_clue), sought, ["strength", "clue"], "left_semi")
         .groupBy("strength", "clue")
         .agg(F.expr("min(person) AS suspect"), F.expr("min(person) = max(person) AS is_only"))
     )

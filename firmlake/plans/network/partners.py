@@ -7,7 +7,7 @@ from firmlake.functions.dates import registry_date
 from firmlake.functions.registry import FOREIGN_PARTNER, is_active, is_partner_kind
 from firmlake.operators.joins import lookup_join, skew_join
 from firmlake.operators.overlaps import sets_sharing_two_items, union_sizes
-from firmlake.plans.network.ties import person_rows, seats
+from firmlake.plans.network.ties import linking_seats, person_rows, seats
 from firmlake.sources.lake import LakeOrPath, read_table
 from firmlake.sources.lookups import code_labels
 from firmlake.sources.schemas import COMPANY_KEY
@@ -59,10 +59,13 @@ def interlocked_companies(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
 
     ``overlap`` is the share of the two companies' people who are in both.
     """
-    boards = materialize(seats(read_table(spark, lake, "socios")).toDF("item", "set"))
-    pairs = sets_sharing_two_items(boards)
+    partners = read_table(spark, lake, "socios")
+    linked = materialize(linking_seats(partners))
+    pairs = sets_sharing_two_items(linked.toDF("item", "set"))
+    candidates = linked.groupBy(F.col("company").alias("cnpj_basico")).count().where("count > 1")
+    sizes = seats(skew_join(partners, candidates, COMPANY_KEY, "left_semi")).groupBy("company").count()
     for side in "ab":
-        pairs = skew_join(pairs, boards.groupBy("set").count().toDF(f"set_{side}", f"size_{side}"), f"set_{side}")
+        pairs = skew_join(pairs, sizes.toDF(f"set_{side}", f"size_{side}"), f"set_{side}")
     return pairs.selectExpr(
         "set_a AS company_a", "set_b AS company_b", "shared", "shared / (size_a + size_b - shared) AS overlap"
     )

@@ -7,7 +7,7 @@ from firmlake.functions.registry import closing_date, is_head_office, opening_da
 from firmlake.operators.grouping import stack
 from firmlake.operators.joins import skew_join
 from firmlake.operators.overlaps import union_sizes
-from firmlake.plans.network.ties import seats
+from firmlake.plans.network.ties import linking_seats
 from firmlake.sources.lake import LakeOrPath, read_table
 from firmlake.workspace import materialize
 
@@ -74,9 +74,10 @@ def _venture_events(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
     Pairing every partner of a company with every trade of it would explode for a company that has very
     many of both. So each person's largest company only gets the trades of their other companies.
     """
+    linked = materialize(linking_seats(read_table(spark, lake, "socios")))
+    head_offices = read_table(spark, lake, "estabelecimentos").where(is_head_office())
     events = materialize(
-        read_table(spark, lake, "estabelecimentos")
-        .where(is_head_office())
+        skew_join(head_offices, linked.selectExpr("company AS cnpj_basico").distinct(), "cnpj_basico", "left_semi")
         .where("municipio <> '' AND cod_cnae_fiscal_principal <> ''")
         .withColumns({"opened": F.unix_date(opening_date()), "closed": F.unix_date(closing_date())})
         .selectExpr(
@@ -87,7 +88,7 @@ def _venture_events(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
         .where("day IS NOT NULL")
         .distinct()
     )
-    held = skew_join(seats(read_table(spark, lake, "socios")), events.groupBy("company").count(), "company")
+    held = skew_join(linked, events.groupBy("company").count(), "company")
     largest = (
         held.groupBy("person")
         .agg(F.expr("max(struct(count, company)).company AS largest"), F.expr("count(*) AS companies"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.registry import COMPANY_PARTNER, PERSON_PARTNER, PLACEHOLDER_DOCUMENT, is_partner_kind
 from firmlake.functions.text import is_digits
+from firmlake.operators.joins import without_lone_keys
 
 
 def holdings(partners: DataFrame) -> DataFrame:
@@ -40,6 +41,12 @@ def seats(partners: DataFrame) -> DataFrame:
     return person_rows(partners).selectExpr("person", "cnpj_basico AS company").distinct()
 
 
+def linking_seats(partners: DataFrame) -> DataFrame:
+    """The :func:`seats` without most of the people who have a single company, as nearly all have."""
+    rows = person_rows(partners).selectExpr("person", "cnpj_basico AS company")
+    return without_lone_keys(rows, "person").distinct()
+
+
 def _person_key() -> Column:
     """One text per person. The leading length keeps it unambiguous whatever the two parts contain."""
     return F.concat_ws(":", F.length("cnpj_cpf_socio"), "cnpj_cpf_socio", "nome_socio")

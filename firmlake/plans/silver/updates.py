@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.functions.text import labels_that_hold
 from firmlake.operators.grouping import latest_per_key
 from firmlake.operators.joins import skew_join
 from firmlake.sinks.versioned import VersionedTable
@@ -44,22 +45,22 @@ def establishment_field_changes(spark: SparkSession, lake: LakeOrPath) -> DataFr
     compared = sorted(set(ESTABLISHMENT_COLUMNS) - set(ESTABLISHMENT_KEY))
     winners = materialize(winning_updates(read_table(spark, lake, "estab_updates")))
     new_values = winners.select(*ESTABLISHMENT_KEY, F.struct(*compared).alias("new"))
-    # One bit per column says that it differs; a column has changed if its bit is set in every old row.
-    differing = " + ".join(f"IF({name} <=> new.{name}, 0, {1 << bit})" for bit, name in enumerate(compared))
-    changed = (
+    differences = (
         skew_join(read_table(spark, lake, "estabelecimentos"), new_values, ESTABLISHMENT_KEY)
         .groupBy(ESTABLISHMENT_KEY)
-        .agg(F.bit_and(F.expr(differing)).alias("changed_bits"))
+        .agg(*(F.expr(f"bool_and({name} IS DISTINCT FROM new.{name}) AS {name}") for name in compared))
+        .select(*ESTABLISHMENT_KEY, labels_that_hold({name: F.col(name) for name in compared}).alias("differing"))
     )
-    removed, was_known = F.col("removed"), F.isnotnull("changed_bits")
+    removed, was_known = F.col("removed"), F.isnotnull("differing")
     change = (
         F.when(~was_known & ~removed, "inserted")
         .when(was_known & removed, "removed")
-        .when(F.col("changed_bits") != 0, "changed")
+        .when(F.size("differing") > 0, "changed")
     )
-    names = F.filter(F.lit(compared), lambda _, bit: ~removed & (F.getbit("changed_bits", bit) == 1))
     return (
-        winners.join(changed, ESTABLISHMENT_KEY, "left")
-        .select(*ESTABLISHMENT_KEY, change.alias("change"), names.alias("changed_columns"), "update_id")
+        winners.join(differences, ESTABLISHMENT_KEY, "left")
+        .withColumn("change", change)
         .where("change IS NOT NULL")
+        .withColumn("changed_columns", F.expr("IF(change = 'changed', differing, array())"))
+        .select(*ESTABLISHMENT_KEY, "change", "changed_columns", "update_id")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmlake.operators.joins import skew_join
-from firmlake.workspace import child_names, path_exists
+from firmlake.workspace import SUCCESS_MARKER_OPTION, child_names, path_exists
 
 # How many merges may pile up before they are folded into a new full version.
 MERGES_BEFORE_COMPACTION = 16
@@ -130,7 +130,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> str:
         name = f"{self._next_number():08d}-{kind}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.write.option(SUCCESS_MARKER_OPTION, True)
         writer.parquet(f"{self.path}/{name}", partitionBy=list(partition_by) or None)
         return name
 

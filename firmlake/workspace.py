@@ -14,6 +14,9 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# Whether a finished write leaves a _SUCCESS file.
+SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -48,7 +51,7 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     """
     spark = spark or frame.sparkSession
     path = scratch_path(spark)
-    frame.write.parquet(path)
+    frame.write.option(SUCCESS_MARKER_OPTION, False).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

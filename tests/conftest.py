@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from firmlake import build_session
+from firmlake.operators import ordered
 from tests.support.lakes import write_lake
 from tests.support.odd_lake import odd_tables
 
@@ -82,8 +83,9 @@ def configure(spark):
 
 
 @pytest.fixture
-def cluster_like(configure):
-    """Plan small inputs like large ones: nothing is broadcast unasked, and partitions stay apart."""
+def cluster_like(configure, monkeypatch):
+    """Plan small inputs like large ones: nothing is broadcast unasked, partitions stay apart, groups are cut."""
+    monkeypatch.setattr(ordered, "LARGE_GROUP", 5)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -20,12 +20,14 @@ def changed_where_held_out(rows: list[dict], **values: str) -> list[dict]:
     return [row | values if row["cnpj_basico"].endswith(("0", "1")) else row for row in rows]
 
 
-def test_closure_risk_ranks_held_out_companies_and_is_calibrated(spark, large_lake):
-    unseen = models.closure_risk_model(spark, large_lake).where("held_out AND closed_early IS NOT NULL").toPandas()
+@pytest.mark.parametrize(("size", "least_area", "bias"), [("sample_lake", 0.62, 0.05), ("large_lake", 0.68, 0.02)])
+def test_closure_risk_ranks_held_out_companies_and_is_calibrated(spark, request, size, least_area, bias):
+    risks = models.closure_risk_model(spark, request.getfixturevalue(size))
+    unseen = risks.where("held_out AND closed_early IS NOT NULL").toPandas()
     closed = unseen.closed_early.astype(bool)
     area_under_curve = (unseen.risk.rank()[closed].mean() - (closed.sum() + 1) / 2) / (~closed).sum()
-    assert area_under_curve >= 0.68
-    assert unseen.risk.mean() == pytest.approx(closed.mean(), abs=0.02)
+    assert area_under_curve >= least_area
+    assert unseen.risk.mean() == pytest.approx(closed.mean(), abs=bias)
 
 
 def test_closure_risk_labels_every_company_and_ignores_held_out_outcomes(spark, odd_lake, make_lake):
@@ -43,8 +45,10 @@ def test_closure_risk_labels_every_company_and_ignores_held_out_outcomes(spark,
     assert [row[3] for row in again] == pytest.approx([row[3] for row in risks])
 
 
-def test_imputed_sizes_beat_always_guessing_the_most_common(spark, large_lake):
-    unseen = models.company_size_imputation(spark, large_lake).where("held_out AND declared IS NOT NULL").toPandas()
+@pytest.mark.parametrize("size", ["sample_lake", "large_lake"])
+def test_imputed_sizes_beat_always_guessing_the_most_common(spark, request, size):
+    sizes = models.company_size_imputation(spark, request.getfixturevalue(size))
+    unseen = sizes.where("held_out AND declared IS NOT NULL").toPandas()
     assert (unseen.predicted == unseen.declared).mean() >= unseen.declared.value_counts(normalize=True).max() + 0.08
 
 

@@ -58,14 +58,16 @@ def test_arrays_are_decoded_in_order_by_map_and_by_join(spark, limit):
 
 def test_ordered_groups_equal_plain_windows_while_a_large_group_is_cut(spark):
     rows = spark.range(600).selectExpr(
-        "IF(id % 4 = 0, nullif(id % 28, 0), 12) AS key", "hash(id) AS moment", "nullif(id % 5, 0) AS value"
+        "CASE WHEN id >= 560 THEN id DIV 3 WHEN id % 4 = 0 THEN nullif(id % 28, 0) ELSE 12 END AS key",
+        "hash(id) AS moment",
+        "nullif(id % 5, 0) AS value",
     )
     ordered = OrderedGroups.of(rows, ["key"], ["moment"])
     found = ordered.with_previous("before", "value").with_next("after", "value").with_position("position").rows()
     window = Window.partitionBy("key").orderBy("moment")
     plain = rows.select("*", *(column.over(window) for column in (F.lag("value"), F.lead("value"), F.row_number())))
     assert rows_of(found) == rows_of(plain)
-    assert ordered.rows().where("key = 12").select(F.input_file_name()).distinct().count() > 2
+    assert ordered.rows().where("key = 12").select(F.spark_partition_id()).distinct().count() > 2
 
 
 @pytest.mark.parametrize("small_set", [0, 4, 1000])
