@@ -15,10 +15,9 @@ from firmlake.plans.landing.layout import (
     DIMENSION_FOLDER,
     LANDING_ROOT,
     THEMES,
-    Dimension,
     Theme,
     dimension_files,
-    read_dimensions,
+    with_dimensions,
 )
 from firmlake.plans.landing.links import run_pages
 from firmlake.plans.landing.selection import is_selected, selection_tokens
@@ -40,7 +39,7 @@ def landing_download_plan(spark: SparkSession, lake: LakeOrPath, output: str | N
     """
     pages = run_pages(spark, lake, "arquivo", "exec_manual")
     folders = watched_folders(read_table(spark, lake, "landing_files"))
-    return _publish(download_plan(pages, folders, read_dimensions(spark, lake)), output, "download_plan")
+    return _publish(download_plan(with_dimensions(pages, lake), folders), output, "download_plan")
 
 
 def landing_gate(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
@@ -55,7 +54,7 @@ def landing_resume_plan(spark: SparkSession, lake: LakeOrPath, output: str | Non
     """
     file_key = ["run_id", "folder", "file_name"]
     pages, listing = run_pages(spark, lake, "arquivo"), read_table(spark, lake, "landing_files")
-    wanted = _selected_files(pages, watched_folders(listing), read_dimensions(spark, lake))
+    wanted = _selected_files(with_dimensions(pages, lake), watched_folders(listing))
     entries = with_folder(listing).select(*file_key, "modified_at", "size_bytes")
     landed = latest_per_key(entries, file_key, ["modified_at", "size_bytes"]).withColumn("is_listed", F.lit(True))
     reason = (
@@ -74,16 +73,16 @@ def take_decisions(spark: SparkSession, lake: LakeOrPath, output: str) -> tuple[
         lambda: materialize(watched_folders(read_table(spark, lake, "landing_files"))),
     )
     plan, gates = concurrently(
-        lambda: _publish(download_plan(pages, folders, read_dimensions(spark, lake)), output, "download_plan"),
+        lambda: _publish(download_plan(with_dimensions(pages, lake), folders), output, "download_plan"),
         lambda: _publish(gate(pages, folders), output, "gate_messages"),
     )
     return plan, gates
 
 
-def download_plan(pages: DataFrame, folders: DataFrame, dimensions: list[Dimension]) -> DataFrame:
+def download_plan(pages: DataFrame, folders: DataFrame) -> DataFrame:
     """The selected files of the stale folders, each with its ``target`` path and ``status``."""
     return (
-        with_staleness(_selected_files(pages, folders, dimensions))
+        with_staleness(_selected_files(pages, folders))
         .where("stale")
         .select(
             "run_id",
@@ -111,7 +110,7 @@ def gate(pages: DataFrame, folders: DataFrame) -> DataFrame:
     )
 
 
-def _selected_files(pages: DataFrame, folders: DataFrame, dimensions: list[Dimension]) -> DataFrame:
+def _selected_files(pages: DataFrame, folders: DataFrame) -> DataFrame:
     """The files that each run's argument selects, in the folders that the run watches."""
 
     def entry(folder: str, selected_as: Column, stem: Column, href: Column) -> Column:
@@ -129,14 +128,14 @@ def _selected_files(pages: DataFrame, folders: DataFrame, dimensions: list[Dimen
         )
 
     named_files = F.transform(
-        dimension_files(dimensions), lambda file: entry(DIMENSION_FOLDER, file["dim"], file["dim"], file["href"])
+        dimension_files(), lambda file: entry(DIMENSION_FOLDER, file["dim"], file["dim"], file["href"])
     )
     files = (
         pages.withColumn("tokens", selection_tokens())
         .select("*", F.inline_outer(F.concat(*map(numbered_files, THEMES), named_files)))
         .where(is_selected(F.col("selected_as"), F.col("tokens")))
     )
-    return skew_join(files.drop("links", "tokens"), folders, ["run_id", "folder"])
+    return skew_join(files.drop("links", "dimensions", "tokens"), folders, ["run_id", "folder"])
 
 
 def _publish(rows: DataFrame, output: str | None, name: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.text import labels_that_hold
 from firmlake.plans.landing.freshness import with_folder
-from firmlake.plans.landing.layout import LANDING_FOLDERS, read_dimensions
+from firmlake.plans.landing.layout import LANDING_FOLDERS, with_dimensions
 from firmlake.plans.landing.links import folder_counts, run_pages
 from firmlake.plans.landing.selection import selected_names, selection_tokens
 from firmlake.sources.lake import LakeOrPath, read_table
@@ -18,7 +18,6 @@ def landing_run_diagnosis(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
     some links, when a token of the argument selects nothing, when a folder is missing and so is never
     filled, or when an empty file is left from a stopped download.
     """
-    dimensions = read_dimensions(spark, lake)
     areas = (
         with_folder(read_table(spark, lake, "landing_files"))
         .where(F.col("folder").isin(*LANDING_FOLDERS))
@@ -28,16 +27,16 @@ def landing_run_diagnosis(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
             F.expr("bool_or(file_name IS NOT NULL AND size_bytes = 0) AS has_empty_file"),
         )
     )
-    is_idle = F.exists(selection_tokens(), lambda token: F.size(selected_names(token, dimensions)) == 0)
+    is_idle = F.exists(selection_tokens(), lambda token: F.size(selected_names(token)) == 0)
     problems = {
         "no_release_date": F.isnull("published"),
-        "incomplete_release": F.exists(folder_counts(dimensions), lambda folder: ~folder["complete"]),
+        "incomplete_release": F.exists(folder_counts(), lambda folder: ~folder["complete"]),
         "selects_nothing": F.isnull("arquivo") | is_idle,
         "missing_folder": F.coalesce("folders", F.lit(0)) < len(LANDING_FOLDERS),
         "empty_file": F.col("has_empty_file"),
     }
     return (
-        run_pages(spark, lake, "started_at", "arquivo")
+        with_dimensions(run_pages(spark, lake, "started_at", "arquivo"), lake)
         .join(areas, "run_id", "left")
         .select("run_id", "started_at", "published", labels_that_hold(problems).alias("problems"))
         .where("size(problems) > 0")

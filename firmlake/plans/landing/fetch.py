@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firmlake.functions.files import size_label
 from firmlake.plans.landing.decisions import download_plan, gate
 from firmlake.plans.landing.freshness import FORCED, watched_folders
-from firmlake.plans.landing.layout import LANDING_ROOT, read_dimensions
+from firmlake.plans.landing.layout import LANDING_ROOT, with_dimensions
 from firmlake.sinks.versioned import publish
 from firmlake.sources.lake import LakeOrPath, conform
 from firmlake.sources.listing import list_tree
@@ -43,7 +43,7 @@ def land_release(
     listing = list_tree(spark, f"{area}/{LANDING_ROOT}").withColumn("run_id", F.lit(0))
     pages, folders = read_pages(run), watched_folders(conform(listing, "landing_files"))
 
-    plan = download_plan(pages, folders, read_dimensions(spark, lake))
+    plan = download_plan(with_dimensions(pages, lake), folders)
     fetched = download(plan.where("status = 'ready'"), page_url, area, connections)
     log_path = f"{output_folder(spark, output)}/landing/download_log"
     log = publish(

@@ -5,12 +5,12 @@ neither a join nor a window.
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.operators.grouping import sorted_set
+from firmlake.operators.partitions import estimated_bytes
 from firmlake.sources.lake import LakeOrPath, read_table
 
 
@@ -27,14 +27,6 @@ class Theme:
         return F.filter("links", lambda href: theme_folder(href) == self.folder)
 
 
-@dataclass(frozen=True)
-class Dimension:
-    """A code table that is published in one file: what marks its link, and its name."""
-
-    token: str
-    name: str
-
-
 # The themes. A link with several keywords belongs to the first.
 THEMES = (
     Theme("EMPRE", "Empresas", "REG_EMPRESAS"),
@@ -49,16 +41,17 @@ LANDING_ROOT = "RAW"
 # Folders with one of these in their name are not watched for releases.
 UNWATCHED_FOLDER_MARKS = ("RAW", "Simples")
 
-# dim_map is configuration, a handful of rows that become part of the plan. More is a wrong input.
-MAX_DIMENSIONS = 1000
+# Every link is searched for every token, so each task needs all of dim_map. That table is configuration, a
+# handful of rows; one larger than this is a wrong input.
+DIMENSION_MAP_LIMIT_BYTES = 1 << 20
 
 
-def read_dimensions(spark: SparkSession, lake: LakeOrPath) -> list[Dimension]:
-    """The configured dimension files."""
-    rows = read_table(spark, lake, "dim_map").take(MAX_DIMENSIONS + 1)
-    if len(rows) > MAX_DIMENSIONS:
-        raise ValueError(f"dim_map names more than {MAX_DIMENSIONS} dimension files")
-    return [Dimension(*row) for row in sorted(rows)]
+def with_dimensions(rows: DataFrame, lake: LakeOrPath) -> DataFrame:
+    """Add ``dimensions``: the code tables that are published in one file each, as (``dim``, ``token``)."""
+    configured = read_table(rows.sparkSession, lake, "dim_map")
+    if estimated_bytes(configured) > DIMENSION_MAP_LIMIT_BYTES:
+        raise ValueError(f"dim_map is larger than {DIMENSION_MAP_LIMIT_BYTES} bytes")
+    return rows.withColumn("dimensions", configured.select(sorted_set(F.struct("dim", "token"))).scalar())
 
 
 def theme_folder(href: Column) -> Column:
@@ -66,26 +59,24 @@ def theme_folder(href: Column) -> Column:
     return F.coalesce(*(F.when(href.contains(theme.keyword), theme.folder) for theme in THEMES))
 
 
-def landing_folder(href: Column, dimensions: list[Dimension]) -> Column:
-    """The folder that a link lands in: its theme's, else that of the dimensions, else null."""
-    is_dimension = reduce(or_, (href.contains(dimension.token) for dimension in dimensions), F.lit(False))
+def landing_folder(href: Column) -> Column:
+    """The folder that a link lands in: its theme's, else that of the ``dimensions``, else null."""
+    is_dimension = F.exists("dimensions", lambda dimension: href.contains(dimension["token"]))
     return F.coalesce(theme_folder(href), F.when(is_dimension, DIMENSION_FOLDER))
 
 
-def dimension_files(dimensions: list[Dimension]) -> Column:
-    """For a page's ``links``, an array of (``dim``, ``href``, ``candidates``), one per dimension.
+def dimension_files() -> Column:
+    """For a page's ``links``, an array of (``dim``, ``href``, ``candidates``), one for each of the ``dimensions``.
 
     The candidates are the links with the dimension's token that belong to no theme. The last wins.
     """
 
-    def resolve(token: Column, name: Column) -> Column:
-        candidates = F.filter("links", lambda href: href.contains(token) & theme_folder(href).isNull())
+    def resolve(dimension: Column) -> Column:
+        candidates = F.filter("links", lambda href: href.contains(dimension["token"]) & theme_folder(href).isNull())
         return F.struct(
-            name.alias("dim"),
+            dimension["dim"].alias("dim"),
             F.try_element_at(candidates, F.lit(-1)).alias("href"),
             F.size(candidates).cast("long").alias("candidates"),
         )
 
-    tokens = F.lit([dimension.token for dimension in dimensions]).cast("array<string>")
-    names = F.lit([dimension.name for dimension in dimensions]).cast("array<string>")
-    return F.zip_with(tokens, names, resolve)
+    return F.transform("dimensions", resolve)

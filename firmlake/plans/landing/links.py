@@ -7,10 +7,9 @@ from firmlake.plans.landing.layout import (
     DIMENSION_FOLDER,
     FILES_PER_THEME,
     THEMES,
-    Dimension,
     dimension_files,
     landing_folder,
-    read_dimensions,
+    with_dimensions,
 )
 from firmlake.sources.lake import LakeOrPath, read_table
 from firmlake.sources.pages import read_pages
@@ -24,12 +23,12 @@ def run_pages(spark: SparkSession, lake: LakeOrPath, *run_columns: str) -> DataF
 def page_links(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
     """List the download links of every fetched page in order, each with the folder it lands in."""
     links = run_pages(spark, lake).selectExpr("run_id", "posexplode(links) AS (pos, href)")
-    return links.withColumn("folder", landing_folder(F.col("href"), read_dimensions(spark, lake)))
+    return with_dimensions(links, lake).select(*links.columns, landing_folder(F.col("href")).alias("folder"))
 
 
 def dimension_links(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
     """Find the link of each dimension file on every fetched page; null where the page has none."""
-    return run_pages(spark, lake).select("run_id", F.inline(dimension_files(read_dimensions(spark, lake))))
+    return with_dimensions(run_pages(spark, lake), lake).select("run_id", F.inline(dimension_files()))
 
 
 def theme_file_counts(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
@@ -37,13 +36,13 @@ def theme_file_counts(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
 
     A theme is complete with ten links that all differ, the dimensions when each has a link.
     """
-    return run_pages(spark, lake).select("run_id", F.inline(folder_counts(read_dimensions(spark, lake))))
+    return with_dimensions(run_pages(spark, lake), lake).select("run_id", F.inline(folder_counts()))
 
 
-def folder_counts(dimensions: list[Dimension]) -> Column:
-    """For a page's ``links``, an array of (``folder``, ``files``, ``linked``, ``complete``)."""
+def folder_counts() -> Column:
+    """For a page's ``links`` and ``dimensions``, an array of (``folder``, ``files``, ``linked``, ``complete``)."""
 
-    def listed(folder: str, hrefs: Column, expected: int) -> Column:
+    def listed(folder: str, hrefs: Column, expected: Column | int) -> Column:
         return F.struct(F.lit(folder).alias("folder"), hrefs.alias("hrefs"), F.lit(expected).alias("expected"))
 
     def judged(entry: Column) -> Column:
@@ -57,5 +56,5 @@ def folder_counts(dimensions: list[Dimension]) -> Column:
         )
 
     themes = (listed(theme.folder, theme.links(), FILES_PER_THEME) for theme in THEMES)
-    named = listed(DIMENSION_FOLDER, dimension_files(dimensions)["href"], len(dimensions))
+    named = listed(DIMENSION_FOLDER, dimension_files()["href"], F.size("dimensions"))
     return F.transform(F.array(*themes, named), judged)

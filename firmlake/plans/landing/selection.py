@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions.text import strip_white_space
-from firmlake.plans.landing.layout import THEMES, Dimension, read_dimensions
+from firmlake.plans.landing.layout import THEMES, with_dimensions
 from firmlake.sources.lake import LakeOrPath, read_table
 
 WILDCARD = "*"
@@ -20,13 +20,14 @@ def selection_token_audit(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
     This exposes two silent mistakes: a plural like ``Estabelecimentos`` selects nothing, and the empty
     token after a trailing comma selects everything.
     """
-    dimensions = read_dimensions(spark, lake)
-    selected, possible = F.size("targets"), len(_names(dimensions))
+    runs = read_table(spark, lake, "landing_runs")
+    tokens = runs.select("run_id", F.posexplode(selection_tokens()).alias("pos", "token"))
+    selected = F.size("targets")
     return (
-        read_table(spark, lake, "landing_runs")
-        .select("run_id", F.posexplode(selection_tokens()).alias("pos", "token"))
-        .withColumn("targets", selected_names(F.col("token"), dimensions))
-        .withColumn("effect", F.when(selected == 0, "none").when(selected == possible, "all").otherwise("some"))
+        with_dimensions(tokens, lake)
+        .withColumn("targets", selected_names(F.col("token")))
+        .withColumn("effect", F.when(selected == 0, "none").when(selected == F.size(_names()), "all").otherwise("some"))
+        .drop("dimensions")
     )
 
 
@@ -40,13 +41,13 @@ def is_selected(name: Column, tokens: Column) -> Column:
     return F.exists(tokens, lambda token: _selects(token, name))
 
 
-def selected_names(token: Column, dimensions: list[Dimension]) -> Column:
-    """The sorted names of the themes and dimensions that one token selects."""
-    return F.filter(F.lit(_names(dimensions)), lambda name: _selects(token, name))
+def selected_names(token: Column) -> Column:
+    """The sorted names of the themes and ``dimensions`` that one token selects."""
+    return F.sort_array(F.filter(_names(), lambda name: _selects(token, name)))
 
 
-def _names(dimensions: list[Dimension]) -> list[str]:
-    return sorted({theme.folder.upper() for theme in THEMES} | {dimension.name for dimension in dimensions})
+def _names() -> Column:
+    return F.array_union("dimensions.dim", F.lit([theme.folder.upper() for theme in THEMES]))
 
 
 def _selects(token: Column, name: Column) -> Column:

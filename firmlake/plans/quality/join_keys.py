@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.operators.grouping import stack
-from firmlake.operators.joins import lookup_join, skew_join
+from firmlake.operators.joins import lookup_join, skew_join, without_lone_keys
 from firmlake.sources.lake import LakeOrPath, read_table
 from firmlake.sources.schemas import ESTABLISHMENT_KEY
+from firmlake.workspace import materialize
 
 # For each join column of the establishments, the lookup tables and their key columns.
 LOOKUPS = {
@@ -20,23 +21,23 @@ def duplicate_join_keys(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
 
     ``distinct_rows`` is 1 where the repeats are exact copies, and higher where they contradict each other.
     """
-    establishments = read_table(spark, lake, "estabelecimentos")
 
-    def repeated(name: str, key: str) -> DataFrame:
-        table = read_table(spark, lake, name).dropna(subset=key)
-        return (
-            table.groupBy(table.columns)
-            .count()
-            .groupBy(F.lit(name).alias("table_name"), F.col(key).alias("join_key"))
-            .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
-            .where("row_count > 1")
+    def keyed_rows(column: str, name: str, key: str) -> DataFrame:
+        return read_table(spark, lake, name).selectExpr(
+            f"'{column}' AS joined_on", f"'{name}' AS table_name", f"{key} AS join_key", "array(*) AS content"
         )
 
-    def report(column: str) -> DataFrame:
-        keys = stack(*(repeated(name, key) for name, key in _multiplying_lookups(column).items()))
-        return keys.join(establishments.groupBy(F.col(column).alias("join_key")).count(), "join_key", "left")
-
-    return stack(*map(report, LOOKUPS)).selectExpr(
+    rows = stack(*(keyed_rows(column, *table) for column in LOOKUPS for table in _multiplying_lookups(column).items()))
+    use = ["joined_on", "join_key"]
+    repeated = materialize(
+        without_lone_keys(rows.dropna(), "table_name", "join_key")
+        .groupBy("table_name", *use)
+        .agg(F.count("*").alias("row_count"), F.count_distinct("content").alias("distinct_rows"))
+        .where("row_count > 1")
+    )
+    uses = read_table(spark, lake, "estabelecimentos").unpivot([], list(LOOKUPS), *use)
+    touched = skew_join(uses, repeated, use, "left_semi").groupBy(use).count()
+    return repeated.join(touched, use, "left").selectExpr(
         "table_name", "join_key", "row_count", "distinct_rows", "coalesce(count, 0) AS establishment_rows"
     )
 

@@ -11,8 +11,13 @@ from firmlake.workspace import materialize, scratch_scope
 # How many input files one batch takes at most.
 FILES_PER_BATCH = 1000
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State in RocksDB, of which each batch checkpoints only the changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def catch_up(stream: DataFrame, table: VersionedTable, apply: Callable[[DataFrame, int], None]) -> DataFrame:
@@ -40,11 +45,11 @@ def catch_up(stream: DataFrame, table: VersionedTable, apply: Callable[[DataFram
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Rows may be late by any time, so state never expires. Keep it off the heap unless told otherwise."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_SETTINGS[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)

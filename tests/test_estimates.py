@@ -10,8 +10,6 @@ from firmlake.sql import statement
 from tests.support.compare import rows_of, sql_rows
 from tests.support.lakes import table_rows
 
-ACTIVE = f"(FROM ({statement('dated_establishments')}) WHERE situacao_cadastral = '02')"
-
 
 @pytest.fixture(params=["large_lake", "odd_lake"])
 def lake(request) -> str:
@@ -20,25 +18,13 @@ def lake(request) -> str:
 
 
 def test_distinct_partners_are_off_by_a_few_percent_at_most(spark, lake):
-    counted = sql_rows(
-        lake,
-        f"""SELECT 2 - bit_count(grouping(uf, division)), uf, division, count(DISTINCT person)
-            FROM {ACTIVE} JOIN ({statement('person_seats')}) USING (cnpj_basico)
-            GROUP BY ROLLUP (uf, division)""",
-    )
+    counted = sql_rows(lake, statement("exact_distinct_partners"))
     found = {row[:3]: row[3] for row in rows_of(estimates.approx_distinct_partners(spark, lake))}
     assert found == pytest.approx({row[:3]: row[3] for row in counted}, rel=0.05, abs=2)
 
 
 def test_capital_quantiles_are_declared_amounts_of_nearly_the_right_rank(spark, lake):
-    groups = sql_rows(
-        lake,
-        """SELECT natureza_juridica, porte_da_empresa, list(amount ORDER BY amount)
-           FROM (SELECT DISTINCT cnpj_basico, natureza_juridica, porte_da_empresa,
-                     replace(capital_social, ',', '.')::DECIMAL(18, 2) AS amount
-                 FROM empresas WHERE regexp_full_match(capital_social, '[0-9]{1,16}(,[0-9]{2})?'))
-           GROUP BY ALL""",
-    )
+    groups = sql_rows(lake, statement("declared_capitals"))
     for (*group, amounts), found in zip(groups, rows_of(estimates.approx_capital_quantiles(spark, lake)), strict=True):
         count = len(amounts)
         assert found[:3] == (*group, count)
@@ -48,19 +34,7 @@ def test_capital_quantiles_are_declared_amounts_of_nearly_the_right_rank(spark,
 
 
 def test_every_frequent_contact_is_found_and_no_rare_one(spark, lake):
-    counted = sql_rows(
-        lake,
-        """WITH phones AS (
-               SELECT unnest([ddd_1, ddd_2]) AS area, unnest([telefone_1, telefone_2]) AS line FROM estabelecimentos
-           ), contacts (kind, contact) AS (
-               SELECT 'email', lower(trim(correio_eletronico)) FROM estabelecimentos WHERE '@' IN correio_eletronico
-               UNION ALL
-               SELECT 'phone', area || line FROM phones
-               WHERE regexp_full_match(area || '-' || line, '[0-9]{2}-[0-9]{8,9}') AND trim(line, '0') <> ''
-           )
-           SELECT kind, contact, count(*), (sum(count(*)) OVER (PARTITION BY kind))::BIGINT
-           FROM contacts GROUP BY kind, contact""",
-    )
+    counted = sql_rows(lake, statement("contact_counts"))
     found = {row[:2]: row[2] for row in rows_of(estimates.approx_frequent_contacts(spark, lake))}
     assert found
     for kind, contact, count, total in counted:
@@ -73,7 +47,7 @@ def test_every_frequent_contact_is_found_and_no_rare_one(spark, lake):
 
 
 def test_every_stratum_gives_exactly_its_quota(spark, lake):
-    units = sql_rows(lake, f"SELECT DISTINCT uf, division, cnpj_basico, cnpj_ordem FROM {ACTIVE}")
+    units = sql_rows(lake, statement("sampling_frame"))
     sizes = Counter(unit[:2] for unit in units)
     sample = rows_of(estimates.stratified_survey_sample(spark, lake))
     drawn = Counter(row[:2] for row in sample)

@@ -12,9 +12,6 @@ from firmlake.sql import statement
 from tests.support.compare import rows_of, run_sql, sql_rows
 from tests.support.lakes import table_rows
 
-DATED = f"({statement('dated_establishments')})"
-HELD_OUT = "right(cnpj_basico, 1) IN ('0', '1')"
-
 
 def changed_where_held_out(rows: list[dict], **values: str) -> list[dict]:
     return [row | values if row["cnpj_basico"].endswith(("0", "1")) else row for row in rows]
@@ -32,12 +29,7 @@ def test_closure_risk_ranks_held_out_companies_and_is_calibrated(spark, request,
 
 def test_closure_risk_labels_every_company_and_ignores_held_out_outcomes(spark, odd_lake, make_lake):
     risks = rows_of(models.closure_risk_model(spark, odd_lake))
-    assert [row[:3] for row in risks] == sql_rows(
-        odd_lake,
-        f"""SELECT cnpj_basico, {HELD_OUT}, CASE WHEN min(opened) <= DATE '2020-12-31' THEN
-                (min(since) FILTER (situacao_cadastral = '08') <= min(opened) + INTERVAL 3 YEAR) IS TRUE END
-            FROM {DATED} WHERE identificador = '1' GROUP BY cnpj_basico HAVING count(opened) > 0""",
-    )
+    assert [row[:3] for row in risks] == sql_rows(odd_lake, statement("early_closures"))
     assert all(0 <= row[3] <= 1 for row in risks)
     revived = changed_where_held_out(table_rows(odd_lake, "estabelecimentos"), situacao_cadastral="02")
     lake = make_lake(estabelecimentos=revived, empresas=table_rows(odd_lake, "empresas"))
@@ -54,11 +46,7 @@ def test_imputed_sizes_beat_always_guessing_the_most_common(spark, request, size
 
 def test_every_company_gets_a_size_that_does_not_depend_on_its_own(spark, odd_lake, make_lake):
     sizes = rows_of(models.company_size_imputation(spark, odd_lake))
-    assert [row[:3] for row in sizes] == sql_rows(
-        odd_lake,
-        f"""SELECT cnpj_basico, max(porte_da_empresa) FILTER (porte_da_empresa IN ('1', '3', '5')), {HELD_OUT}
-            FROM empresas GROUP BY cnpj_basico""",
-    )
+    assert [row[:3] for row in sizes] == sql_rows(odd_lake, statement("declared_sizes"))
     assert all(guess in ("1", "3", "5") and filled == (declared or guess) for _, declared, _, guess, filled in sizes)
     enlarged = changed_where_held_out(table_rows(odd_lake, "empresas"), porte_da_empresa="5")
     lake = make_lake(empresas=enlarged, estabelecimentos=table_rows(odd_lake, "estabelecimentos"))
@@ -79,11 +67,7 @@ def test_most_held_out_sectors_are_predicted_from_the_name(spark, request, size)
 
 def test_a_predicted_sector_was_seen_in_learning_and_depends_on_the_name_alone(spark, odd_lake):
     found = rows_of(models.activity_from_name(spark, odd_lake))
-    assert [row[:4] for row in found] == sql_rows(
-        odd_lake,
-        f"""SELECT DISTINCT cnpj_basico, nome_fantasia, division, {HELD_OUT}
-            FROM {DATED} WHERE trim(nome_fantasia) <> ''""",
-    )
+    assert [row[:4] for row in found] == sql_rows(odd_lake, statement("named_businesses"))
     assert {row[4] for row in found} <= {division for _, _, division, held_out, _ in found if division and not held_out}
     by_name = {(name.strip().upper(), predicted) for _, name, _, _, predicted in found}
     assert len(by_name) == len(dict(by_name))
@@ -92,8 +76,7 @@ def test_a_predicted_sector_was_seen_in_learning_and_depends_on_the_name_alone(s
 @pytest.mark.parametrize("size", ["sample_lake", "large_lake", "odd_lake"])
 def test_municipalities_lie_in_the_segment_with_the_nearest_mean(spark, request, size):
     lake = request.getfixturevalue(size)
-    active = f"{DATED} WHERE situacao_cadastral = '02'"
-    units = run_sql(lake, f"SELECT DISTINCT cnpj_basico, cnpj_ordem, municipio, division FROM {active}").to_pandas()
+    units = run_sql(lake, statement("sector_units")).to_pandas()
     counts = pd.crosstab(units.municipio, units.division)
     found = models.municipality_segments(spark, lake).toPandas().set_index("municipio").sort_index()
     assert found.units.to_dict() == counts.sum(axis=1).to_dict()
@@ -115,15 +98,7 @@ def test_the_forecast_beats_repeating_last_year(spark, request, size):
 
 def test_the_forecast_knows_nothing_of_its_own_year(spark, odd_lake, make_lake):
     months = rows_of(models.openings_forecast(spark, odd_lake))
-    assert [row[:4] for row in months] == sql_rows(
-        odd_lake,
-        f"""SELECT uf, make_date(2023, season, 1) AS first_day,
-                count(DISTINCT cnpj_basico) FILTER (year(opened) = 2023 AND month(opened) = season),
-                count(DISTINCT cnpj_basico) FILTER (year(opened) = 2022 AND month(opened) = season)
-            FROM {DATED}, range(1, 13) AS seasons (season)
-            WHERE identificador = '1' AND uf IS NOT NULL
-            GROUP BY uf, season HAVING min(year(opened)) < 2023""",
-    )
+    assert [row[:4] for row in months] == sql_rows(odd_lake, statement("observed_openings"))
     assert all(0 <= row[4] < math.inf for row in months)
     earlier = [row for row in table_rows(odd_lake, "estabelecimentos") if (row["dt_inicio_atividade"] or "") < "2023"]
     again = rows_of(models.openings_forecast(spark, make_lake(estabelecimentos=earlier)))
