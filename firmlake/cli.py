@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from firmlake.jobs import JOBS
@@ -17,6 +18,8 @@ from firmlake.workspace import scratch_scope
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Any failure ends the process with an error."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("firmlake").setLevel(logging.INFO)
     options.command(options)
 
 
@@ -41,7 +44,8 @@ def _run(options: argparse.Namespace) -> None:
 def _land(options: argparse.Namespace) -> None:
     spark, lake = build_session(options.master), _lake(options)
     with scratch_scope(spark):
-        print(land_release(spark, lake, options.page, options.area, options.output, options.select, options.force))
+        choice = {"selection": options.select, "force": options.force, "resume": options.resume}
+        print(land_release(spark, lake, options.page, options.area, options.output, **choice))
 
 
 def _lake(options: argparse.Namespace) -> Lake:
@@ -90,6 +94,8 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--page", required=True, help="the URL of the publication page")
     land.add_argument("--area", required=True, help="the landing area, which holds RAW/<folder>")
     land.add_argument("--select", default="*", help="comma-separated parts of folder or dimension names")
-    land.add_argument("--force", action="store_true", help="download even into folders that look fresh")
+    mode = land.add_mutually_exclusive_group()
+    mode.add_argument("--force", action="store_true", help="download even into folders that look fresh")
+    mode.add_argument("--resume", action="store_true", help="download just the missing, empty and outdated files")
     land.set_defaults(command=_land)
     return parser

@@ -53,7 +53,7 @@ def class_probabilities(rows: DataFrame, categories: Sequence[str], label: str)
         weightCol="count",
         regParam=_SHRINKAGE_ROWS / sum(examples.values()),
         standardization=False,
-        maxIter=50,
+        maxIter=25,
         tol=1e-4,
     ).fit(training.withColumn("_class", F.array_position(classes, F.col(label)) - 1))
     if len(examples) == 2:

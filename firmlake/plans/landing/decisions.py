@@ -8,7 +8,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.operators.grouping import latest_per_key
+from firmlake.operators.grouping import greatest_per_key
 from firmlake.operators.joins import skew_join
 from firmlake.plans.landing.freshness import watched_folders, with_folder, with_staleness
 from firmlake.plans.landing.layout import (
@@ -30,6 +30,8 @@ from firmlake.workspace import materialize, output_folder
 GO = json.dumps({"continue": "1"})
 NO_GO = json.dumps({"continue": "0"})
 
+_FILE_KEY = ["run_id", "folder", "file_name"]
+
 
 def landing_download_plan(spark: SparkSession, lake: LakeOrPath, output: str | None = None) -> DataFrame:
     """Decide which files each run has to fetch and where they go, and store that plan.
@@ -52,18 +54,8 @@ def landing_resume_plan(spark: SparkSession, lake: LakeOrPath, output: str | Non
 
     One new file makes its whole folder look fresh, so this job judges file by file.
     """
-    file_key = ["run_id", "folder", "file_name"]
-    pages, listing = run_pages(spark, lake, "arquivo"), read_table(spark, lake, "landing_files")
-    wanted = _selected_files(with_dimensions(pages, lake), watched_folders(listing))
-    entries = with_folder(listing).select(*file_key, "modified_at", "size_bytes")
-    landed = latest_per_key(entries, file_key, ["modified_at", "size_bytes"]).withColumn("is_listed", F.lit(True))
-    reason = (
-        F.when(F.isnull("is_listed"), "missing")
-        .when(F.coalesce("size_bytes", F.lit(0)) <= 0, "empty")
-        .when(F.col("published") > F.to_date("modified_at"), "outdated")
-    )
-    remaining = wanted.join(landed, file_key, "left").select(*file_key, "href", reason.alias("reason"))
-    return _publish(remaining.where("reason IS NOT NULL"), output, "resume_plan")
+    pages = with_dimensions(run_pages(spark, lake, "arquivo"), lake)
+    return _publish(unfinished_files(pages, read_table(spark, lake, "landing_files")), output, "resume_plan")
 
 
 def take_decisions(spark: SparkSession, lake: LakeOrPath, output: str) -> tuple[DataFrame, DataFrame]:
@@ -81,17 +73,30 @@ def take_decisions(spark: SparkSession, lake: LakeOrPath, output: str) -> tuple[
 
 def download_plan(pages: DataFrame, folders: DataFrame) -> DataFrame:
     """The selected files of the stale folders, each with its ``target`` path and ``status``."""
-    return (
-        with_staleness(_selected_files(pages, folders))
-        .where("stale")
-        .select(
-            "run_id",
-            "folder",
-            "file_name",
-            "href",
-            F.concat_ws("/", F.lit(LANDING_ROOT), "folder", "file_name").alias("target"),
-            F.when(F.isnull("href"), "missing_link").otherwise("ready").alias("status"),
-        )
+    return as_plan(with_staleness(_selected_files(pages, folders)).where("stale"))
+
+
+def unfinished_files(pages: DataFrame, listing: DataFrame) -> DataFrame:
+    """The selected files that haven't landed whole since the release, each with the ``reason``."""
+    wanted = _selected_files(pages, watched_folders(listing))
+    entries = with_folder(listing).select(*_FILE_KEY, "modified_at", "size_bytes")
+    landed = greatest_per_key(entries, _FILE_KEY).withColumn("is_listed", F.lit(True))
+    reason = (
+        F.when(F.isnull("is_listed"), "missing")
+        .when(F.coalesce("size_bytes", F.lit(0)) <= 0, "empty")
+        .when(F.col("published") > F.to_date("modified_at"), "outdated")
+    )
+    judged = wanted.join(landed, _FILE_KEY, "left").select(*_FILE_KEY, "href", reason.alias("reason"))
+    return judged.where("reason IS NOT NULL")
+
+
+def as_plan(files: DataFrame) -> DataFrame:
+    """Files in the form that the downloader takes."""
+    return files.select(
+        *_FILE_KEY,
+        "href",
+        F.concat_ws("/", F.lit(LANDING_ROOT), "folder", "file_name").alias("target"),
+        F.when(F.isnull("href"), "missing_link").otherwise("ready").alias("status"),
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions.files import size_label
-from firmlake.plans.landing.decisions import download_plan, gate
+from firmlake.plans.landing.decisions import GO, as_plan, download_plan, gate, unfinished_files
 from firmlake.plans.landing.freshness import FORCED, watched_folders
 from firmlake.plans.landing.layout import LANDING_ROOT, with_dimensions
 from firmlake.sinks.versioned import publish
@@ -12,7 +12,7 @@ from firmlake.sources.lake import LakeOrPath, conform
 from firmlake.sources.listing import list_tree
 from firmlake.sources.pages import read_pages
 from firmlake.sources.web import download, fetch_page
-from firmlake.workspace import output_folder
+from firmlake.workspace import materialize, output_folder
 
 
 class DownloadError(RuntimeError):
@@ -27,23 +27,25 @@ def land_release(
     output: str | None = None,
     selection: str = "*",
     force: bool = False,
+    resume: bool = False,
     connections: int = 8,
 ) -> str:
     """Fetch the selected files of every stale folder in ``<area>/RAW``, and return the gate's JSON message.
 
     Only folders that exist are watched. The lake supplies ``dim_map``. All files are tried and logged in
     the output folder; if any failed, :class:`DownloadError` is raised in place of a go. Files that did
-    arrive make their folder look fresh, so repeat such a run with ``force``.
+    arrive make their folder look fresh, so repeat such a run with ``resume``, which judges file by file.
     """
     area = area.rstrip("/")
     run = spark.createDataFrame(
         [(0, selection, FORCED if force else None, fetch_page(page_url))],
         "run_id long, arquivo string, exec_manual string, html string",
     )
-    listing = list_tree(spark, f"{area}/{LANDING_ROOT}").withColumn("run_id", F.lit(0))
-    pages, folders = read_pages(run), watched_folders(conform(listing, "landing_files"))
+    pages = with_dimensions(materialize(read_pages(run)), lake)
+    listing = conform(list_tree(spark, f"{area}/{LANDING_ROOT}").withColumn("run_id", F.lit(0)), "landing_files")
+    folders = watched_folders(listing)
 
-    plan = download_plan(with_dimensions(pages, lake), folders)
+    plan = as_plan(unfinished_files(pages, listing)) if resume else download_plan(pages, folders)
     fetched = download(plan.where("status = 'ready'"), page_url, area, connections)
     log_path = f"{output_folder(spark, output)}/landing/download_log"
     log = publish(
@@ -54,4 +56,4 @@ def land_release(
     )
     if failures := log.where("error IS NOT NULL").count():
         raise DownloadError(f"{failures} files could not be fetched; see {log_path}")
-    return gate(pages, folders).first()["message"]
+    return GO if log.where("status = 'ready'").count() else gate(pages, folders).first()["message"]

@@ -6,6 +6,7 @@ replaces. Here every write goes to a new numbered subfolder, which counts only o
 deleted. A table has one writer at a time.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ MERGES_BEFORE_COMPACTION = 16
 
 _FULL, _MERGE, _BATCH = "full", "merge", "batch"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass
 class VersionedTable:
@@ -132,6 +135,7 @@ class VersionedTable:
         name = f"{self._next_number():08d}-{kind}"
         writer = rows.write.option(SUCCESS_MARKER_OPTION, True)
         writer.parquet(f"{self.path}/{name}", partitionBy=list(partition_by) or None)
+        _log.info("Wrote %s/%s", self.path, name)
         return name
 
 

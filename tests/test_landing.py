@@ -109,13 +109,18 @@ def test_a_release_is_downloaded_once(spark, make_lake, area, tmp_path):
     assert land_release(spark, lake, url, str(area)) == NO_GO
 
 
-def test_a_failed_download_stops_no_other_and_gives_no_go(spark, make_lake, area, tmp_path):
+def test_a_failed_download_stops_no_other_and_gives_a_go_only_once_resumed(spark, make_lake, area, tmp_path):
     (area / "RAW" / "Socios" / "REG_SOCIOS_0.zip").write_bytes(b"last month")
+    os.utime(area / "RAW" / "Socios" / "REG_SOCIOS_0.zip", (0, 0))
     url = publish_release(tmp_path, ["gone.SOCIO.zip", "SOCIO.zip"], {"SOCIO.zip": b"partners"})
     with pytest.raises(DownloadError, match="1 files"):
         land_release(spark, make_lake(), url, str(area), force=True)
     assert landed(area) == {"REG_SOCIOS_0.zip": b"last month", "REG_SOCIOS_1.zip": b"partners"}
 
+    publish_release(tmp_path, ["gone.SOCIO.zip", "SOCIO.zip"], {"gone.SOCIO.zip": b"back", "SOCIO.zip": b"not needed"})
+    assert land_release(spark, make_lake(), url, str(area), resume=True) == GO
+    assert landed(area) == {"REG_SOCIOS_0.zip": b"back", "REG_SOCIOS_1.zip": b"partners"}
+
 
 def test_a_web_page_cannot_link_to_the_files_of_an_executor(spark, area):
     files = spark.createDataFrame([(Path(__file__).as_uri(), "RAW/Socios/a.zip")], "href string, target string")
