@@ -81,12 +81,12 @@ def classify_texts(rows: DataFrame, text: str, label: str) -> DataFrame:
     )
     together = training.select("predicted", words).groupBy("word", "predicted").count()
     uses = together.groupBy("word").agg(F.sum("count").alias("uses"))
-    votes = (
+    votes = materialize(
         skew_join(together.join(uses, "word"), priors, "predicted")
         .where("count > uses * prior + 2 * sqrt(uses * prior * (1 - prior))")
         .selectExpr("word", "predicted", "prior", f"ln(1 + count / prior / {_WORD_SMOOTHING}) AS evidence")
     )
-    likeliest = (
+    likeliest = materialize(
         skew_join(rows.select(text).distinct().select(text, words), votes, "word")
         .groupBy(text, "predicted", "prior")
         # A decimal sum is the same in every order, so a rerun predicts the same.

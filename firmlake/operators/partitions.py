@@ -1,8 +1,14 @@
 """How large a frame is, and how it is spread over the cluster."""
 
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-# Parquet is split only between row groups, so less than this per core may leave cores without work.
+from firmlake.tasks import open_filesystem
+
+# The usual limit on a Parquet row group. An input with this much per core has enough of them.
 _ROW_GROUP_BYTES = 128 << 20
 
 
@@ -12,11 +18,24 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a small scan, or a stream's batches, over the cores before costly row work.
+    """Before costly row work, spread a scan that would leave most cores idle. Any other isn't shuffled.
 
-    A large scan has a task for every core as it is, and isn't shuffled.
+    Spark splits a Parquet file only between row groups, and many writers put a million rows in one.
+    The size of a stream's batches isn't known in advance, so they are always spread.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or estimated_bytes(scan) < cores * _ROW_GROUP_BYTES:
+    if scan.isStreaming:
+        return scan.repartition(cores)
+    is_small = estimated_bytes(scan) < cores * _ROW_GROUP_BYTES
+    if is_small and 2 * sum(map(_row_groups, scan.inputFiles()[:cores])) < cores:
         return scan.repartition(cores)
     return scan
+
+
+def _row_groups(file: str) -> int:
+    """A file that Arrow can't open as Parquet counts as a single piece."""
+    try:
+        filesystem, path = open_filesystem(unquote(file))
+        return pq.read_metadata(path, filesystem=filesystem).num_row_groups
+    except (OSError, pa.ArrowException):
+        return 1

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.text import if_matches
 from firmlake.operators.joins import decode_arrays, lookup_join
+from firmlake.operators.partitions import use_all_cores
 from firmlake.sinks.versioned import publish
 from firmlake.sources.lake import LakeOrPath, read_table
 from firmlake.sources.lookups import code_labels, municipality_names
@@ -18,7 +19,7 @@ def labelled_state_export(spark: SparkSession, lake: LakeOrPath, output: str | N
 
     Unknown codes give null, or are left out of the secondary activities. Returns the rows read back.
     """
-    rows = read_table(spark, lake, "estabelecimentos").withColumns(
+    rows = use_all_cores(read_table(spark, lake, "estabelecimentos")).withColumns(
         {
             "state": F.coalesce(if_matches("uf", "[A-Z]{2}"), F.lit(UNKNOWN_STATE)),
             "secondary_activities": F.transform(F.split("cod_cnae_fiscal_secundaria", ","), lambda code: F.trim(code)),

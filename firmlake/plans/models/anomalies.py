@@ -9,6 +9,7 @@ from firmlake.operators.grouping import any_row, stack
 from firmlake.operators.joins import skew_join, without_lone_keys
 from firmlake.operators.learning import log_band
 from firmlake.operators.ordered import OrderedGroups
+from firmlake.operators.partitions import use_all_cores
 from firmlake.operators.series import running_total
 from firmlake.plans.fact.size_classes import distinct_classes
 from firmlake.plans.network.ties import person_rows
@@ -67,7 +68,7 @@ def _signals(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
         .groupBy(COMPANY_KEY)
         .agg(F.max("capital").alias("capital"), life_days.alias("life_days"))
         .join(classes.agg(F.min("nm_porte_obs").alias("size_class")), COMPANY_KEY, "left")
-        .join(_sharing(establishments, read_table(spark, lake, "socios")), COMPANY_KEY, "left")
+        .join(_sharing(use_all_cores(establishments), read_table(spark, lake, "socios")), COMPANY_KEY, "left")
         .fillna({"size_class": UNCLASSIFIED, **dict.fromkeys(_SHARING_SIGNALS, 1)})
     )
 
@@ -81,7 +82,7 @@ def _sharing(establishments: DataFrame, partners: DataFrame) -> DataFrame:
         person_rows(partners).selectExpr(*COMPANY_KEY, "person AS trait"),
     )
     tagged = (rows.withColumn("signal", F.lit(signal)) for signal, rows in zip(_SHARING_SIGNALS, traits))
-    shared = without_lone_keys(materialize(stack(*tagged)).dropna(), "signal", "trait").distinct()
+    shared = materialize(without_lone_keys(materialize(stack(*tagged)).dropna(), "signal", "trait").distinct())
     return (
         skew_join(shared, shared.groupBy("signal", "trait").count(), ["signal", "trait"])
         .groupBy(COMPANY_KEY)

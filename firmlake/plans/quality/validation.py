@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from firmlake.functions import registry
 from firmlake.functions.text import is_digits, labels_that_hold
 from firmlake.operators.joins import lookup_join
+from firmlake.operators.partitions import use_all_cores
 from firmlake.session import concurrently
 from firmlake.sinks.versioned import publish
 from firmlake.sources.lake import LakeOrPath, read_table
@@ -24,7 +25,7 @@ def establishment_validation(spark: SparkSession, lake: LakeOrPath, output: str
     """
     folder = f"{output_folder(spark, output)}/silver"
     known = read_table(spark, lake, "municipios").selectExpr("cod AS municipio", "true AS is_known_place")
-    rows = lookup_join(read_table(spark, lake, "estabelecimentos"), known, "municipio")
+    rows = lookup_join(use_all_cores(read_table(spark, lake, "estabelecimentos")), known, "municipio")
     breaks = {rule: ~holds.eqNullSafe(True) for rule, holds in _rules().items()}
     breaks_any = reduce(or_, breaks.values())
     clean = rows.where(~breaks_any).select(ESTABLISHMENT_COLUMNS)

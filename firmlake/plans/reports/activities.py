@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from firmlake.functions.registry import all_activities, division, is_active
 from firmlake.operators.grouping import share_within, sorted_set
 from firmlake.operators.joins import lookup_join, skew_join
+from firmlake.operators.partitions import use_all_cores
 from firmlake.sources.lake import LakeOrPath, read_table
 from firmlake.sources.lookups import code_labels
 from firmlake.sources.schemas import ESTABLISHMENT_KEY
@@ -68,7 +69,7 @@ def activity_pairs(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
     establishment, and those with the same codes are paired once, with a weight.
     """
     baskets = materialize(
-        read_table(spark, lake, "estabelecimentos")
+        use_all_cores(read_table(spark, lake, "estabelecimentos"))
         .select(*ESTABLISHMENT_KEY, F.explode(all_activities()).alias("activity"))
         .where("activity IS NOT NULL")
         .groupBy(ESTABLISHMENT_KEY)

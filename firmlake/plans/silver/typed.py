@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from firmlake.functions import registry
 from firmlake.operators.grouping import sorted_set
+from firmlake.operators.partitions import use_all_cores
 from firmlake.sinks.versioned import publish
 from firmlake.sources.lake import LakeOrPath, read_table
 from firmlake.sources.schemas import ESTABLISHMENT_KEY
@@ -26,7 +27,7 @@ def establishments_typed(spark: SparkSession, lake: LakeOrPath, output: str | No
         F.when(registry.is_head_office(), True).when(registry.is_branch(), False).alias("is_head_office"),
     )
     rows = (
-        read_table(spark, lake, "estabelecimentos")
+        use_all_cores(read_table(spark, lake, "estabelecimentos"))
         .select(*ESTABLISHMENT_KEY, typed.alias("typed"), registry.secondary_activities().alias("activities"))
         .withColumn("activity", F.explode_outer("activities"))
         .groupBy(ESTABLISHMENT_KEY)

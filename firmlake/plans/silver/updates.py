@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from firmlake.functions.text import labels_that_hold
 from firmlake.operators.grouping import latest_per_key
 from firmlake.operators.joins import skew_join
+from firmlake.operators.partitions import use_all_cores
 from firmlake.sinks.versioned import VersionedTable
 from firmlake.sources.lake import LakeOrPath, read_table
 from firmlake.sources.schemas import ESTABLISHMENT_COLUMNS, ESTABLISHMENT_KEY
@@ -29,7 +30,7 @@ def establishment_upsert(spark: SparkSession, lake: LakeOrPath, output: str | No
     """
     table = VersionedTable(spark, f"{output_folder(spark, output)}/silver/current_establishments")
     if not table.exists():
-        extract = read_table(spark, lake, "estabelecimentos")
+        extract = use_all_cores(read_table(spark, lake, "estabelecimentos"))
         table.overwrite(extract.withColumn("update_id", F.lit(None).cast("long")))
     winners = materialize(winning_updates(read_table(spark, lake, "estab_updates")))
     present = winners.where("NOT removed").select(*ESTABLISHMENT_COLUMNS, "update_id")

@@ -3,6 +3,8 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from firmlake.operators.joins import decode_arrays, lookup_join, skew_join
 from firmlake.operators.ordered import OrderedGroups
 from firmlake.operators.overlaps import sets_sharing_two_items, union_sizes
+from firmlake.operators.partitions import use_all_cores
 from firmlake.operators.similarity import similar_names
 from firmlake.session import concurrently
 from tests.support.compare import executed_plan, in_order, rows_of
@@ -123,3 +126,10 @@ def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(lambda: 1 / 0, lambda: counts.append(spark.range(5).count()))
     assert counts == [5]
+
+
+@pytest.mark.parametrize(("rows_per_group", "is_spread"), [(1000, True), (1, False)])
+def test_a_scan_is_spread_only_if_it_has_too_few_row_groups(spark, tmp_path, rows_per_group, is_spread):
+    pq.write_table(pa.table({"id": range(1000)}), tmp_path / "one file.parquet", row_group_size=rows_per_group)
+    scan = spark.read.parquet(str(tmp_path))
+    assert (use_all_cores(scan) is not scan) == (is_spread and spark.sparkContext.defaultParallelism > 2)
