@@ -32,11 +32,13 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return left.selectExpr("*", route).join(right.selectExpr("*", route), ["_route", *keys], how).drop("_route")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: str, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Left-join a code table: by broadcast if it is checked to be small, else by a splittable shuffle."""
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: str, how: str = "left", limit: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
+    """Join a table of codes or keys: by broadcast if it is checked to be small, else by a splittable shuffle."""
     if estimated_bytes(lookup) <= limit:
-        return rows.join(F.broadcast(lookup), on, "left")
-    return skew_join(rows, lookup, on, "left")
+        return rows.join(F.broadcast(lookup), on, how)
+    return skew_join(rows, lookup, on, how)
 
 
 def without_lone_keys(rows: DataFrame, *keys: str) -> DataFrame:

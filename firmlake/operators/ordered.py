@@ -7,20 +7,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from firmlake.operators.grouping import stack
-from firmlake.operators.joins import skew_join
-from firmlake.workspace import materialize, materialize_counted
-
-# A group of more rows than this is not left to a single task.
-LARGE_GROUP = 20_000
+from firmlake.operators.hot_keys import find_hot_keys, split_off
+from firmlake.workspace import materialize
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in order within their groups, offering ``lag``, ``lead`` and ``row_number``.
 
-    A plain window sorts each group in a single task, so it is used only for the groups that a count
-    shows to be small. The large ones are sorted across the cluster, which cuts them into slices of even
-    size. Windows run within slices, and what they miss at the cuts comes from one summary row per cut.
+    A plain window sorts each group in a single task, so it is used only for the small groups. The large
+    ones are sorted across the cluster, which cuts them into slices of even size. Windows run within
+    slices, and what they miss at the cuts comes from one summary row per cut.
     """
 
     _window: WindowSpec
@@ -86,10 +83,8 @@ class OrderedGroups:
 
 def _split_by_size(grouped: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the small groups, and those of the large ones if there are any."""
-    large, found = materialize_counted(grouped.groupBy("_group").count().where(F.col("count") > LARGE_GROUP))
-    if not found:
-        return grouped, None
-    return skew_join(grouped, large, "_group", "left_anti"), skew_join(grouped, large, "_group", "left_semi")
+    large = find_hot_keys("_group", grouped)
+    return (grouped, None) if large is None else split_off(grouped, large)
 
 
 def _within_slice() -> WindowSpec:

@@ -5,10 +5,10 @@ from dataclasses import dataclass, fields, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from firmlake.functions.company_size import size_columns
 from firmlake.functions.registry import registry_number
+from firmlake.operators.hot_keys import left_joins
 from firmlake.operators.joins import lookup_join, skew_join
 from firmlake.plans.fact.partners import delimited, partner_sets
 from firmlake.plans.fact.size_classes import TAX_OPTION_COLUMNS
@@ -62,9 +62,6 @@ GOLD_KEY = ["nu_cnpj_raiz", "cnpj_ordem"]
 
 MANAGED_TABLE = "firmlake.registry_fact"
 
-# Over how many join keys one company's establishments are spread. Adaptive execution splits them further.
-LANES = 256
-
 
 @dataclass(frozen=True)
 class FactLookups:
@@ -96,23 +93,10 @@ class FactLookups:
         """The fact rows of the establishments, after those of their columns that are named in ``carry``.
 
         No establishment is lost: a missing match gives nulls, and a repeated key repeats the row.
-
-        All that depends on the company is put together first, on narrow rows that share one
-        partitioning, so the wide establishment rows move only once. That one join is salted: an
-        establishment's number picks its lane, and a company is copied into just the lanes it has
-        establishments in. A chain is spread over many tasks, and a single shop is not copied at all.
+        The wide establishment rows are shuffled at most once, and those of a large chain not at all.
         """
-        salt = F.pmod(F.hash("cnpj_ordem", "cnpj_dv"), F.lit(LANES))
-        salted = establishments.withColumn("lane", F.concat_ws("/", "cnpj_basico", salt))
-        companies = (
-            salted.select("cnpj_basico", "lane")
-            .distinct()
-            .join(self.empresas.drop("capital_social"), "cnpj_basico", "left")
-            .join(self.simples.select(TAX_OPTION_COLUMNS), "cnpj_basico", "left")
-            .join(delimited(partner_sets(self.socios)), "cnpj_basico", "left")
-        )
-        # Every lane has its company row, and an inner join can be split on either side.
-        rows = skew_join(salted, companies.drop("cnpj_basico").hint("merge"), "lane")
+        registrations = [self.empresas.drop("capital_social"), self.simples.select(TAX_OPTION_COLUMNS)]
+        rows = left_joins(establishments, "cnpj_basico", registrations, unique=[delimited(partner_sets(self.socios))])
         rows = lookup_join(rows, self.mun_ibge.withColumnRenamed("cd_reg", "municipio"), "municipio")
         rows = lookup_join(rows, self.municipios.withColumnRenamed("cod", "municipio"), "municipio")
         return rows.withColumns({"nu_cnpj": registry_number(), **size_columns()}).selectExpr(
@@ -121,7 +105,7 @@ class FactLookups:
 
 
 def registry_fact(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
-    """Compute the 34-column establishment fact as a lazy plan, without storing it."""
+    """Compute the 34-column establishment fact without storing it."""
     return FactLookups.read(spark, lake).enrich(read_table(spark, lake, "estabelecimentos"))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.functions.company_size import UNCLASSIFIED, size_columns
+from firmlake.operators.hot_keys import left_joins
 from firmlake.operators.joins import skew_join
 from firmlake.sources.lake import LakeOrPath, read_table
 
@@ -16,7 +17,7 @@ def company_size_class(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
     As in the fact, a company that is repeated in either table gets a row for each combination.
     """
     companies, options = _evidence(spark, lake)
-    return skew_join(companies, options, "cnpj_basico", "left").withColumns(size_columns())
+    return left_joins(companies, "cnpj_basico", [options]).withColumns(size_columns())
 
 
 def distinct_classes(spark: SparkSession, lake: LakeOrPath, *columns: str) -> DataFrame:

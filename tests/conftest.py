@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from firmlake import build_session
-from firmlake.operators import ordered
+from firmlake.operators import hot_keys
 from tests.support.lakes import write_lake
 from tests.support.odd_lake import odd_tables
 
@@ -84,8 +84,8 @@ def configure(spark):
 
 @pytest.fixture
 def cluster_like(configure, monkeypatch):
-    """Plan small inputs like large ones: nothing is broadcast unasked, partitions stay apart, groups are cut."""
-    monkeypatch.setattr(ordered, "LARGE_GROUP", 5)
+    """Plan small inputs like large ones: nothing is broadcast unasked, partitions stay apart, keys are hot."""
+    monkeypatch.setattr(hot_keys, "HOT_KEY_ROWS", 5)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -17,6 +17,7 @@ from firmlake.sources.lake import VERSIONED, read_table
 from firmlake.sql import statement
 from tests.support.compare import assert_same_as_sql, executed_plan, rows_of
 from tests.support.failures import stopped_at
+from tests.support.lakes import add_file
 from tests.support.odd_lake import page
 
 
@@ -34,19 +35,21 @@ def test_partner_lists_tell_no_partners_from_nameless_ones(spark, make_lake):
     assert found == [("1", None), ("2", ""), ("3", "a,b"), ("4", ",A, FILHO")]
 
 
-def test_wide_rows_are_shuffled_once_and_only_code_tables_are_broadcast(spark, sample_lake, cluster_like):
+def test_each_large_table_is_shuffled_once_and_only_code_tables_are_broadcast(spark, sample_lake):
     rows = fact.registry_fact(spark, sample_lake)
     rows.collect()
     plan = executed_plan(rows)
-    assert re.findall(r"BroadcastHashJoin \[(\w+)", plan) == ["municipio", "municipio"]
-    assert len(re.findall(r"Exchange hashpartitioning\(.*_route", plan)) == 2
+    assert re.findall(r"BroadcastHashJoin \[(\w+)", plan) == ["municipio"] * 2
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["cnpj_basico"] * 4
     assert "capital_social" not in plan and "Python" not in plan and "Arrow" not in plan
 
 
 def test_a_chain_with_most_establishments_is_spread_over_all_tasks(spark, make_lake, cluster_like):
     rows = [establishment("1", number) for number in range(3000)] + [establishment(str(key)) for key in range(2, 1002)]
-    built = fact.registry_fact(spark, make_lake(estabelecimentos=rows, empresas=[{"cnpj_basico": "1"}]))
-    tasks = [task for task, *_ in built.select(F.spark_partition_id(), "*").collect()]
+    lake = make_lake(empresas=[{"cnpj_basico": "1"}])
+    for part in range(4):
+        add_file(lake, "estabelecimentos", rows[part::4])
+    tasks = [task for task, *_ in fact.registry_fact(spark, lake).select(F.spark_partition_id(), "*").collect()]
     assert len(tasks) == 4000
     assert max(map(tasks.count, set(tasks))) < 1500
 

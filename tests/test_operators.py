@@ -1,14 +1,17 @@
 """The general operators, against brute force on inputs with one dominant key."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmlake.operators import hot_keys
+from firmlake.operators.hot_keys import find_hot_keys, left_joins
 from firmlake.operators.joins import decode_arrays, lookup_join, skew_join
 from firmlake.operators.ordered import OrderedGroups
 from firmlake.operators.overlaps import sets_sharing_two_items, union_sizes
@@ -27,13 +30,18 @@ def hot_pairs(seed: int, count: int, firsts: int, seconds: int) -> list[tuple[st
     return sorted({tuple(str(int(draw.random() ** 3 * top)) for top in (firsts, seconds)) for _ in range(count)})
 
 
-def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, configure):
+@pytest.fixture
+def early_splitting(configure):
+    """Adaptive execution treats kilobytes as it normally treats gigabytes."""
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
+
+
+def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, early_splitting):
     rows = spark.range(0, 40_000, numPartitions=8).selectExpr("id", "IF(id % 10 = 0, id, 1) AS key")
     totals = rows.groupBy("key").count()
     plain, routed = rows.join(totals, "key"), skew_join(rows, totals, "key")
@@ -42,10 +50,26 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, configu
     assert "skew=true" not in executed_plan(plain)
 
 
+def test_left_joins_spread_a_key_that_is_hot_on_either_side(spark, early_splitting, monkeypatch):
+    monkeypatch.setattr(hot_keys, "HOT_KEY_ROWS", 2000)
+
+    def table(name: str, key: str) -> DataFrame:
+        return spark.range(0, 30_000, numPartitions=8).selectExpr(f"{key} AS key", f"id AS {name}")
+
+    rows = table("left_id", "CASE WHEN id % 10 = 0 THEN nullif(id, 0) WHEN id % 10 < 8 THEN 10 ELSE -1 END")
+    tables = [table("first_id", "IF(id % 10 = 0, id, 20)"), table("second_id", "id * 4")]
+    assert rows_of(find_hot_keys("key", rows, *tables)) == [(-1,), (10,), (20,)]
+
+    joined = left_joins(rows, "key", tables).withColumn("task", F.spark_partition_id()).collect()
+    plain = rows.join(tables[0], "key", "left").join(tables[1], "key", "left")
+    assert in_order(row[:-1] for row in joined) == rows_of(plain)
+    assert max(Counter(row.task for row in joined).values()) < len(joined) / 5
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(1 << 20, True), (0, False)])
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, limit, is_broadcast):
     rows, lookup = spark.range(3).toDF("code"), spark.range(2).selectExpr("id AS code", "id + 10 AS label")
-    joined = lookup_join(rows, lookup, "code", limit)
+    joined = lookup_join(rows, lookup, "code", limit=limit)
     assert rows_of(joined) == [(0, 10), (1, 11), (2, None)]
     assert ("Broadcast" in executed_plan(joined)) == is_broadcast
 
