@@ -1,7 +1,6 @@
 """Companies that own companies."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from firmlake.operators.graph.pagerank import pagerank
 from firmlake.operators.graph.paths import distances_from_sources
