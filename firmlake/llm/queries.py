@@ -3,18 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.llm.capture_index import look_up, read_captures, write_index
+from firmlake.llm.chat import as_reply_chains, format_reply_trees, read_masked, read_turns
 from firmlake.llm.frames import read_table
 from firmlake.llm.line_dedup import dedup_lines
+from firmlake.llm.mixing import Mix, mix_report
 from firmlake.llm.near_dedup import MinHashing, near_duplicate_groups
 from firmlake.llm.packing import pack_documents
 from firmlake.llm.quality import judge_quality
+from firmlake.llm.substring_dedup import dedup_substrings
 from firmlake.llm.token_counts import count_tokens
+from firmlake.llm.top_k import quantize, top_matches
 from firmlake.llm.vocabulary import tokenizer_path
+from firmlake.llm.warc import write_archives
+from firmlake.workspace import output_folder
 
 CONTEXT_TOKENS = 2048
 END_OF_DOCUMENT_ID = 1
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "word_bpe_49k.json"
+TRAINING_MIX = Mix(weights=(3, 1, 2), volume=1.5, max_epochs=2)
+
+
+def archived_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Archive and index all pages, then fetch each by its URL, and describe the record that comes back."""
+    pages, archive = read_table(spark, folder, "pages"), output_folder(spark, output)
+    write_index(write_archives(pages, archive), archive)
+    return read_captures(look_up(pages, archive), archive).select(
+        "page_id",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+        "url",
+    )
 
 
 def compression_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,6 +44,42 @@ def compression_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judge_quality(_texts(spark, folder)).drop("text")
 
 
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix the sources to their target weights, and report how many words of each document are taken."""
+    return mix_report(read_table(spark, folder, "documents"), TRAINING_MIX)
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format linear conversations, and digest the turns and the masked text as read back from the output."""
+    formatted = format_reply_trees(as_reply_chains(turns))
+    read_back = formatted.select(
+        "conv_id",
+        read_turns(F.col("text")).alias("turns"),
+        F.array_join(read_masked(F.col("text"), F.col("loss_spans")), "").alias("masked"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("masked").cast("long").alias("loss_chars"),
+        F.sha2("masked", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document without the long passages that have occurred before, and say how much was cut."""
+    return dedup_substrings(_texts(spark, folder))
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, find the five others with the highest inner product after quantisation."""
+    vectors = quantize(read_table(spark, folder, "embeddings"), scale=256)
+    return top_matches(vectors.where("vec_id % 50 = 0"), vectors)
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents that share four fifths of their word pairs, and mark the first of each group as kept."""
     return near_duplicate_groups(_texts(spark, folder), MinHashing(shingle_words=2))
