@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from firmlake.operators.graph.blocks import Block, map_blocks
 from firmlake.operators.joins import skew_join
 from firmlake.tasks import ship_with_tasks
-from firmlake.workspace import materialize, materialize_counted
+from firmlake.workspace import materialize, materialize_counted, release
 
 ship_with_tasks(__name__)
 
@@ -25,13 +25,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while remaining:
         merged = materialize(_merge_targets(edges, seed=len(merges)))
         merges.append(merged)
-        edges, remaining = materialize_counted(_simplified(_follow(_follow(edges, "src", merged), "dst", merged)))
+        contracted, remaining = materialize_counted(_simplified(_follow(_follow(edges, "src", merged), "dst", merged)))
+        release(edges)
+        edges = contracted
 
     if not merges:
         return nodes.selectExpr("node", "node AS component", "1L AS size")
     final = merges.pop()
     while merges:
-        final = materialize(_follow(merges.pop(), "target", final))
+        earlier, later = merges.pop(), final
+        final = materialize(_follow(earlier, "target", later))
+        release(earlier, later)
     labelled = nodes.join(name_clusters(final, "target", "component"), "node", "left")
     return labelled.selectExpr("node", "coalesce(component, node) AS component", "coalesce(size, 1) AS size")
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from firmlake.operators.grouping import stack
 from firmlake.operators.joins import lookup_join, skew_join
 from firmlake.session import concurrently
-from firmlake.workspace import materialize_counted
+from firmlake.workspace import materialize, materialize_counted, materialize_measured
 
 # A key with more rows than about this is not left to a single task.
 HOT_KEY_ROWS = 20_000
@@ -26,10 +27,7 @@ def find_hot_keys(key: str, *tables: DataFrame) -> DataFrame | None:
 
     This reads one column and shuffles a sample of it. The answer only picks a plan, never a result.
     """
-    fraction = min(1.0, _SAMPLED_ROWS / HOT_KEY_ROWS)
-    sampled = stack(*(table.select(key) for table in tables)).sample(fraction=fraction, seed=0)
-    frequent = sampled.groupBy(key).count().where(F.col("count") > fraction * HOT_KEY_ROWS)
-    hot, found = materialize_counted(frequent.select(key))
+    hot, found = materialize_counted(_frequent(stack(*(table.select(key) for table in tables))))
     return hot if found else None
 
 
@@ -45,18 +43,33 @@ def left_joins(rows: DataFrame, key: str, tables: Sequence[DataFrame], unique: S
     Rows with ordinary keys are shuffled once, and that partitioning serves all the joins. The keys that
     are hot in the tables, and those that are hot in ``rows``, are each taken out and joined apart.
     """
-    hot_sets = concurrently(partial(find_hot_keys, key, *tables), partial(find_hot_keys, key, rows))
+    sides = stack(rows.selectExpr(key, "false AS in_tables"), *(t.selectExpr(key, "true AS in_tables") for t in tables))
+    hot, *found = materialize_measured(
+        _frequent(sides).groupBy(key).agg(F.bool_or("in_tables").alias("in_tables")),
+        "count_if(in_tables)",
+        "count_if(NOT in_tables)",
+    )
     tables, joined_apart = [*tables, *unique], []
-    for hot in hot_sets:
-        if hot is not None:
-            rows, hot_rows = split_off(rows, hot)
-            tables, hot_tables = zip(*(split_off(table, hot) for table in tables))
-            joined_apart.append(_join_hot(hot_rows, hot_tables, hot))
+    if any(found):
+        tables, matches = zip(*(split_off(table, hot.select(key)) for table in tables))
+        matches = concurrently(*(partial(materialize, hot_part) for hot_part in matches))
+        for kind in compress(("in_tables", "NOT in_tables"), found):
+            keys = hot.where(kind).select(key)
+            hot_rows, *own_matches = (split_off(side, keys)[1] for side in (rows, *matches))
+            joined_apart.append(_join_hot(hot_rows, own_matches, keys))
+        rows = split_off(rows, hot.select(key))[0]
     for table in tables:
         rows = rows.join(table.hint("merge"), key, "left")
     return stack(rows, *joined_apart)
 
 
+def _frequent(rows: DataFrame) -> DataFrame:
+    """The rows that occur more than about ``HOT_KEY_ROWS`` times."""
+    fraction = min(1.0, _SAMPLED_ROWS / HOT_KEY_ROWS)
+    counted = rows.sample(fraction=fraction, seed=0).groupBy(rows.columns).count()
+    return counted.where(F.col("count") > fraction * HOT_KEY_ROWS).drop("count")
+
+
 def _join_hot(rows: DataFrame, tables: Sequence[DataFrame], hot: DataFrame) -> DataFrame:
     """Leave the rows where they are if their matches are few; else use a join that can be split on either side."""
     [key] = hot.columns

@@ -6,12 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.partitions import estimated_bytes
+from firmlake.operators.partitions import estimated_bytes, stored_rows
 from firmlake.workspace import materialize
 
 # The largest table, by the optimizer's estimate from its files, that is sent to every executor.
 BROADCAST_LIMIT_BYTES = 16 << 20
 
+# Copies compress to almost nothing, so the rows are counted too.
+BROADCAST_LIMIT_ROWS = 1_000_000
+
 # Spark searches a map entry by entry. So labels are filed in this many small maps, and only up to this size.
 _LABEL_MAPS = 32
 LABEL_MAP_LIMIT_BYTES = 256 << 10
@@ -32,11 +35,16 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return left.selectExpr("*", route).join(right.selectExpr("*", route), ["_route", *keys], how).drop("_route")
 
 
+def is_small(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether a table may be sent to every executor."""
+    return estimated_bytes(table) <= limit and stored_rows(table) <= BROADCAST_LIMIT_ROWS
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str, how: str = "left", limit: int = BROADCAST_LIMIT_BYTES
 ) -> DataFrame:
     """Join a table of codes or keys: by broadcast if it is checked to be small, else by a splittable shuffle."""
-    if estimated_bytes(lookup) <= limit:
+    if is_small(lookup, limit):
         return rows.join(F.broadcast(lookup), on, how)
     return skew_join(rows, lookup, on, how)
 

@@ -17,6 +17,12 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def stored_rows(frame: DataFrame) -> int:
+    """The number of rows in the few files that a small frame reads: from their footers if they are Parquet."""
+    footers = [_footer(file) for file in frame.inputFiles()]
+    return frame.count() if any(footer is None for footer in footers) else sum(footer.num_rows for footer in footers)
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Before costly row work, spread a scan that would leave most cores idle. Any other isn't shuffled.
 
@@ -34,8 +40,13 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
 
 def _row_groups(file: str) -> int:
     """A file that Arrow can't open as Parquet counts as a single piece."""
+    footer = _footer(file)
+    return 1 if footer is None else footer.num_row_groups
+
+
+def _footer(file: str) -> pq.FileMetaData | None:
     try:
         filesystem, path = open_filesystem(unquote(file))
-        return pq.read_metadata(path, filesystem=filesystem).num_row_groups
+        return pq.read_metadata(path, filesystem=filesystem)
     except (OSError, pa.ArrowException):
-        return 1
+        return None

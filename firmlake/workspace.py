@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
+# The folders that this process has made for the frames that materialize returned.
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may do without the setting."""
@@ -52,14 +56,28 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     spark = spark or frame.sparkSession
     path = scratch_path(spark)
     frame.write.option(SUCCESS_MARKER_OPTION, False).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _scratch_tables[stored] = path
+    return stored
+
+
+def materialize_measured(frame: DataFrame, *measures: str) -> tuple:
+    """Like :func:`materialize`, followed by the values of some SQL aggregates, which are taken while writing."""
+    written, names = Observation(), [f"measure_{place}" for place in range(len(measures))]
+    stored = materialize(frame.observe(written, *(F.expr(sql).alias(name) for sql, name in zip(measures, names))))
+    return stored, *(written.get[name] for name in names)
 
 
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, and also return the number of rows, counted while writing."""
-    written = Observation()
-    stored = materialize(frame.observe(written, F.count("*").alias("rows")))
-    return stored, written.get["rows"]
+    """Like :func:`materialize`, and also return the number of rows."""
+    return materialize_measured(frame, "count(*)")
+
+
+def release(*stored: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again. Only what :func:`materialize` returned is accepted."""
+    for frame in stored:
+        filesystem, path = _resolve(frame.sparkSession, _scratch_tables.pop(frame))
+        filesystem.delete(path, True)
 
 
 @contextmanager
@@ -92,6 +110,25 @@ def child_names(spark: SparkSession, location: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
 
 
+def children_holding(spark: SparkSession, location: str, name: str) -> list[str]:
+    """The sorted names of the subfolders that hold a file of that name."""
+    filesystem, pattern = _resolve(spark, re.sub(r"[][\\{}*?]", r"\\\g<0>", location) + f"/*/{name}")
+    return sorted(status.getPath().getParent().getName() for status in filesystem.globStatus(pattern) or ())
+
+
+def create_marker(spark: SparkSession, location: str) -> None:
+    """Make an empty file."""
+    filesystem, path = _resolve(spark, location)
+    filesystem.create(path, False).close()
+
+
+def rename(spark: SparkSession, location: str, target: str) -> None:
+    """Give a folder another name, which must be unused."""
+    filesystem, path = _resolve(spark, location)
+    if path_exists(spark, target) or not filesystem.rename(path, _resolve(spark, target)[1]):
+        raise OSError(f"{location} can't be renamed to {target}")
+
+
 def _new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/firmlake/{purpose}/{uuid.uuid4().hex}"
 

@@ -9,8 +9,6 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from firmlake.sources.schemas import SCHEMAS
-
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, of the named columns or of all."""
@@ -25,9 +23,8 @@ def in_order(rows) -> list[tuple]:
 def run_sql(lake: Path | str, sql: str) -> pa.Table:
     """Run a statement in DuckDB, with the lake's tables as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(lake) / f"{name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(lake).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 

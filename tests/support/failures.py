@@ -14,15 +14,17 @@ def stopped_at(folder: str, finished: bool = False):
 
     The write has either ``finished`` by then, or has left its files without the marker of success.
     """
-    write = DataFrameWriter.parquet
-
-    def write_and_stop(writer: DataFrameWriter, path: str, **options) -> None:
-        write(writer, path, **options)
-        if f"/{folder}/" in path:
-            if not finished:
-                Path(path, "_SUCCESS").unlink()
-            raise RuntimeError("stopped by the test")
-
-    with patch.object(DataFrameWriter, "parquet", write_and_stop):
-        with pytest.raises(Exception, match="stopped by the test"):
-            yield
+
+    def stopping(write):
+        def write_and_stop(writer: DataFrameWriter, path: str, *arguments, **options) -> None:
+            write(writer, path, *arguments, **options)
+            if f"/{folder}/" in path:
+                if not finished:
+                    Path(path, "_SUCCESS").unlink()
+                raise RuntimeError("stopped by the test")
+
+        return write_and_stop
+
+    writes = {"parquet": stopping(DataFrameWriter.parquet), "save": stopping(DataFrameWriter.save)}
+    with patch.multiple(DataFrameWriter, **writes), pytest.raises(Exception, match="stopped by the test"):
+        yield
