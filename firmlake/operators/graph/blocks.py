@@ -50,8 +50,3 @@ def map_blocks(edges: DataFrame, columns: str, work: Callable[[Block], Mapping])
             yield pa.record_batch([pa.array(values[field.name], field.type) for field in fields], schema=fields)
 
     return edges.mapInArrow(run, schema)
-
-
-def adjacent_together(edges: DataFrame) -> DataFrame:
-    """Cut the edges into partitions of even size, in which most of them lie with an edge that they touch."""
-    return edges.selectExpr("*", "least(hash(src), hash(dst)) AS _end").hint("rebalance", "_end").drop("_end")

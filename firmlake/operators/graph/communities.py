@@ -1,90 +1,145 @@
 """Community detection for nodes that are tied by belonging to common circles."""
 
-from pyspark.sql import DataFrame, Observation
+import heapq
+import math
+from collections import defaultdict
+from itertools import count
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.operators.graph.components import name_clusters
+from firmlake.operators.grouping import stack
 from firmlake.operators.joins import skew_join
-from firmlake.workspace import materialize
+from firmlake.tasks import ship_with_tasks
+from firmlake.workspace import materialize, materialize_measured, release
+
+ship_with_tasks(__name__)
 
-# Moves are simultaneous and may never die down entirely, so each level has a budget of passes.
-_PASSES_OF_NODES, _PASSES_OF_COMMUNITIES = 6, 4
+# Weights are whole multiples of this part of 1, so that their sums don't depend on the order.
+_UNIT = 10**6
 
-# A level ends early when less than this share of its units would still like to move.
-_SETTLED = 0.01
+# These two bound a task's memory. What a task can't see it leaves to the next pass.
+TIES_PER_BLOCK = 200_000
+_TIES_PER_COMMUNITY = 1000
+
+# In a wide circle, communities are introduced to each other in random hands of about this many.
+_HAND = 16
 
 
 def communities(nodes: DataFrame, circles: DataFrame, density: float) -> DataFrame:
     """Label each distinct ``node`` with its ``community``, named by its least node, and that one's ``size``.
 
-    ``circles`` has distinct (``circle``, ``node``). Two nodes in a circle of ``n`` are tied with the
-    weight ``1 / (n - 1)``. Communities are chosen to raise the weight of the ties inside them, less
-    ``density`` for every pair inside them: the constant Potts model (Traag et al., 2011). As in the
-    Louvain method, first nodes move to the community that suits them best, and then whole communities
-    do. Ties are never listed: a circle only reports how many of its nodes each community has.
+    ``circles`` has distinct (``circle``, ``node``). Two nodes in a circle of ``n`` are tied with the weight
+    ``1 / (n - 1)``. The objective is the weight of the ties inside communities, less ``density`` for every pair
+    inside them (Traag et al., 2011). Merging two communities raises it just if their average tie, summed over all
+    their circles, is above ``density``. The most closely tied ones merge first, as in average-linkage clustering
+    (Dhulipala et al., "TeraHAC", 2023), and the passes end when no two that have met would gain by merging.
     """
     circles = materialize(circles)
-    weights = circles.groupBy("circle").count().where("count > 1").selectExpr("circle", "1 / (count - 1) AS weight")
-    seats = skew_join(circles, weights, "circle").selectExpr("circle", "weight", "node AS unit", "1L AS seats")
-    seats = _settle(seats.selectExpr("*", "1L AS size"), density, _PASSES_OF_NODES)
-    members = seats.selectExpr("unit AS node", "label AS unit").distinct()
-
-    merged = seats.groupBy("circle", "weight", F.col("label").alias("unit")).agg(F.sum("seats").alias("seats"))
-    sizes = members.groupBy("unit").agg(F.count("*").alias("size"))
-    unions = _settle(skew_join(merged, sizes, "unit"), density, _PASSES_OF_COMMUNITIES).select("unit", "label")
-    labelled = materialize(skew_join(members, unions.distinct(), "unit"))
-    return nodes.join(name_clusters(labelled, "label", "community"), "node", "left").selectExpr(
+    sizes = circles.groupBy("circle").count().where("count > 1")
+    seats = materialize(skew_join(circles, sizes.selectExpr("circle", f"{_UNIT}L DIV (count - 1) AS weight"), "circle"))
+    members = materialize(seats.selectExpr("node", "node AS unit", "1L AS size").distinct())
+    least = density * _UNIT
+    for number in count():
+        ties, listed, gains = materialize_measured(
+            _ties(seats, members, least, seed=number), "count(*)", f"count_if(strength > {least})"
+        )
+        if not gains:
+            break
+        merges = materialize(_merges(ties, least, blocks=math.ceil(2 * listed / TIES_PER_BLOCK)))
+        moved = skew_join(members, merges, "unit", "left")
+        earlier, members = members, materialize(
+            moved.selectExpr("node", "coalesce(target, unit) AS unit", "coalesce(target_size, size) AS size")
+        )
+        release(ties, merges, earlier)
+    return nodes.join(name_clusters(members.drop("size"), "unit", "community"), "node", "left").selectExpr(
         "node", "coalesce(community, node) AS community", "coalesce(size, 1) AS size"
     )
 
 
-def _settle(seats: DataFrame, density: float, passes: int) -> DataFrame:
-    """Give each ``unit``, which has ``size`` nodes and some ``seats`` in each of its circles, a ``label``."""
-    seats = materialize(seats.withColumn("label", F.col("unit")))
-    for number in range(passes):
-        # Two units would swap labels for ever, so a pass allows moves in one direction only.
-        allowed = f"xxhash64(offered) {'<>'[number % 2]}= xxhash64(label)"
-        preference = "struct(gain, offered = label, -xxhash64(offered), offered)"
-        unrest = Observation()
-        moves = materialize(
-            _gains(seats, density)
-            .groupBy("unit", "label")
-            .agg(
-                F.expr(f"max({preference}) FILTER (WHERE {allowed}) AS best"),
-                F.expr("max(gain) > coalesce(max(gain) FILTER (WHERE offered = label), 0) AS is_restless"),
-            )
-            .observe(unrest, F.expr(f"count_if(is_restless) <= {_SETTLED} * count(*) AS is_settled"))
-            .selectExpr("unit", f"IF(best.gain < 0, unit || '/{number}', nullif(best.offered, label)) AS moved_to")
-        )
-        moved = skew_join(seats, moves.dropna(), "unit", "left")
-        seats = materialize(moved.withColumn("label", F.coalesce("moved_to", "label")).select(seats.columns))
-        if unrest.get["is_settled"]:
-            break
-    return seats
+def _ties(seats: DataFrame, members: DataFrame, least: float, seed: int) -> DataFrame:
+    """The pairs ``a`` and ``b`` of communities that meet, with their whole ``tie`` and its average, the ``strength``.
 
+    All members of a close circle meet; it has at most ``1 / density`` of them. A wide circle is too weak to merge
+    anything alone, so only communities in several are introduced there: to its leader, and to one hand of others.
+    """
+    seated = skew_join(seats, members, "node")
+    held = seated.groupBy("circle", "weight", "unit", "size").agg(F.count("*").alias("seats"))
+    is_wide = F.col("weight") <= least
+    spans = held.groupBy("unit").agg(F.count_if(is_wide).alias("wide"), F.count("*").alias("circles"))
+    # A pair's first community is the one in fewer wide circles.
+    held = materialize(skew_join(held, spans, "unit").withColumn("side", F.struct("wide", "circles", "unit", "size")))
+    close, wide = held.where(~is_wide), held.where(is_wide)
 
-def _gains(seats: DataFrame, density: float) -> DataFrame:
-    """What each unit would ``gain`` in each ``offered`` community, its own included, over staying alone.
+    def pairs_within(rows: DataFrame, *keys: str) -> DataFrame:
+        left, right = (rows.selectExpr(*keys, f"side AS {end}", f"seats AS {end}_seats") for end in "ab")
+        return left.join(right, list(keys)).where("a < b")
 
-    A circle draws towards the communities that have at least the share ``density`` of it: a smaller
-    share is a weaker tie than one pair costs. However large a circle is, only few can have that share.
-    """
-    offered = F.col("label").alias("offered")
-    offers = (
-        seats.groupBy("circle", "weight", offered)
-        .agg(F.sum("seats").alias("held"))
-        .where(f"held * weight >= {density}")
-        .drop("weight")
+    hopeful = wide.where("wide > 1")
+    summaries = hopeful.groupBy("circle").agg(
+        F.expr(f"max_by(side, struct(seats, xxhash64({seed}, unit))) AS leader"),
+        F.expr(f"ceil(count(*) / {_HAND}) AS hands"),
     )
-    units = seats.select("unit", "size", offered).distinct()
-    ties = (
-        skew_join(seats, offers, "circle")
-        .groupBy("unit", "size", "label", "offered")
-        .agg(F.expr("sum(weight * seats * (held - IF(offered = label, seats, 0))) AS ties"))
+    dealt = skew_join(hopeful, summaries, "circle").selectExpr("*", f"pmod(xxhash64({seed}, unit), hands) AS hand")
+    met = stack(
+        pairs_within(close, "circle", "weight").selectExpr("a", "b", "weight * a_seats * b_seats AS tie"),
+        pairs_within(dealt, "circle", "hand").select("a", "b"),
+        dealt.where("side <> leader").selectExpr("least(side, leader) AS a", "greatest(side, leader) AS b"),
     )
-    return (
-        skew_join(ties, units.groupBy("offered").agg(F.sum("size").alias("population")), "offered")
-        .withColumn("pairs", F.expr("double(size) * (population - IF(offered = label, size, 0))"))
-        # Dropping the last digits keeps the order of summation from deciding between equal gains.
-        .withColumn("gain", F.expr(f"rint((ties - {density} * pairs) * 1e6)"))
+    met = materialize(met.groupBy("a", "b").agg(F.sum("tie").alias("tie")))
+    pulls = wide.selectExpr("side AS a", "circle", "weight * seats AS pull")
+    through_a = skew_join(met.where("a.wide > 0"), pulls, "a")
+    through_both = skew_join(through_a, wide.selectExpr("side AS b", "circle", "seats"), ["b", "circle"])
+    summed = stack(met, through_both.selectExpr("a", "b", "pull * seats AS tie")).groupBy("a", "b")
+    return summed.agg(F.sum("tie").alias("tie")).selectExpr("*", "tie / (a.size * b.size) AS strength")
+
+
+def _merges(ties: DataFrame, least: float, blocks: int) -> DataFrame:
+    """Deal the communities into blocks, two that prefer each other into the same, and let each block merge its own."""
+    directed = ties.selectExpr("stack(2, a, b, b, a) AS (own, other)", "tie", "strength", "b.unit AS anchor")
+    preferred = F.row_number().over(Window.partitionBy("own").orderBy(F.desc("strength"), "other.unit"))
+    strongest = materialize(directed.withColumn("rank", preferred).where(F.col("rank") <= _TIES_PER_COMMUNITY))
+    # A community follows only one that lists it, so a hub draws a bounded number of others into its block.
+    homes = strongest.groupBy(F.col("other.unit").alias("unit")).agg(
+        F.expr(f"pmod(xxhash64(min_by(anchor, struct(-strength, own.unit))), {blocks}) AS block")
     )
+    rows = strongest.selectExpr("own.unit", "own.size", "other.unit AS other", "other.size AS other_size", "tie")
+    in_blocks = rows.join(homes, "unit").groupBy("block")
+    columns = "unit string, target string, target_size long"
+    return in_blocks.applyInArrow(lambda block: _merge_block(block, least), columns)
+
+
+def _merge_block(block: pa.Table, least: float) -> pa.Table:
+    """Merge along the strongest ties first. One whose best partner is out of reach waits, and so do its suitors."""
+    ties, sizes = defaultdict(dict), {}
+    columns = (block[name].to_pylist() for name in ("unit", "size", "other", "other_size", "tie"))
+    for unit, sizes[unit], other, sizes[other], tie in zip(*columns):
+        ties[unit][other] = ties[other][unit] = tie
+    parts = {unit: [unit] for unit in block["unit"].unique().to_pylist()}
+    free = set(parts)
+
+    def offer(one: str, other: str) -> tuple[float, str, str]:
+        return -ties[one][other] / (sizes[one] * sizes[other]), min(one, other), max(one, other)
+
+    queue = sorted({offer(unit, other) for unit in free for other in ties[unit]})
+    while queue and -queue[0][0] > least:
+        _, lesser, greater = best = heapq.heappop(queue)
+        if greater not in ties[lesser] or best != offer(lesser, greater):
+            continue
+        if not free.issuperset((lesser, greater)):
+            free -= {lesser, greater}
+            continue
+        # Equal ties go to the lesser name. So the union takes the greater, and is never preferred to both its parts.
+        parts[greater] += parts.pop(lesser)
+        sizes[greater] += sizes[lesser]
+        for other, tie in ties.pop(lesser).items():
+            del ties[other][lesser]
+            if other != greater:
+                ties[greater][other] = ties[other][greater] = ties[greater].get(other, 0) + tie
+        for other in ties[greater]:
+            heapq.heappush(queue, offer(greater, other))
+    moves = [(unit, target, sizes[target]) for target, units in parts.items() if len(units) > 1 for unit in units]
+    fields = pa.struct({"unit": pa.string(), "target": pa.string(), "target_size": pa.int64()})
+    return pa.Table.from_struct_array(pa.array(moves, fields))

@@ -1,29 +1,33 @@
 """Shortest paths from many sources at once."""
 
 import heapq
-from functools import partial
-from itertools import count
+from collections import defaultdict
+from itertools import count, islice
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.graph.blocks import Block, adjacent_together, map_blocks
+from firmlake.operators.graph.tiles import Tiles, among, tiled
 from firmlake.operators.grouping import stack
-from firmlake.operators.joins import skew_join
+from firmlake.operators.joins import lookup_join, skew_join
 from firmlake.tasks import ship_with_tasks
-from firmlake.workspace import materialize, materialize_counted
+from firmlake.workspace import materialize, materialize_counted, materialize_measured, release
 
 ship_with_tasks(__name__)
 
-# A search that takes more passes than this has met long chains, and starts building shortcuts.
-PLAIN_PASSES = 10
+# A search that takes this many passes has met long chains. It builds some levels of shortcuts, and goes on.
+PLAIN_PASSES = 12
+_SHORTCUT_LEVELS = 8
 
 # The improvements of this many passes are kept apart before they are folded into one table.
-_UNFOLDED_PASSES = 12
+_UNFOLDED_PASSES = 8
 
-# A block follows about this many edges beyond its first ones. The next pass goes on from where it stopped.
-_STEPS_PER_BLOCK = 1_000_000
+# A task follows about this many edges beyond its first ones. The next pass goes on from where it stopped.
+_STEPS_PER_TILE = 1_000_000
+
+# Where more sources than this have just reached one node, a join that can be split takes the next step.
+_SOURCES_PER_NODE = 8
 
 
 def nearest_source(edges: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -42,50 +46,74 @@ def distances_from_sources(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 
 def _search(edges: DataFrame, seeds: DataFrame, keys: list[str]) -> DataFrame:
     """Spread the improvements of each pass along the edges, until there are none."""
-    edges = core = materialize(adjacent_together(edges.select("src", "dst", "length")))
+    edges = core = materialize(edges.select("src", "dst", "length"))
     frontier, improved = materialize_counted(seeds.selectExpr("node", "source", "0 AS distance"))
-    found = [frontier]
-    for passes in count(1):
-        if not improved:
-            return _best(stack(*found), keys)
-        if passes > PLAIN_PASSES and core is not None:
-            core = _bypass_thin_nodes(core.select(edges.columns), seed=passes)
-            if core is not None:
-                edges = stack(edges, core.where("is_shortcut").select(edges.columns))
-        if len(found) > _UNFOLDED_PASSES:
-            found = [materialize(_best(stack(*found), keys))]
-        known = stack(*found).selectExpr("*", "false AS is_new")
-        offers = _walk(frontier, edges, keys).selectExpr("*", "true AS is_new")
-        frontier, improved = materialize_counted(_best(stack(known, offers), keys).where("is_new").drop("is_new"))
-        found.append(frontier)
-
-
-def _walk(frontier: DataFrame, edges: DataFrame, keys: list[str]) -> DataFrame:
-    """Everything one or two edges beyond the frontier, and whatever follows within the same block of edges."""
-    step = skew_join(edges, frontier.withColumnRenamed("node", "src"), "src")
-    near = _best(step.selectExpr("dst AS node", "source", "distance + length AS distance"), keys)
-    entered = skew_join(edges, near.withColumnRenamed("node", "src"), "src", "left")
-    follow = partial(_paths_in_block, per_source="source" in keys)
-    return stack(near, map_blocks(entered, "node string, source string, distance int", follow))
-
-
-def _paths_in_block(block: Block, per_source: bool) -> dict:
-    """Dijkstra's algorithm, starting along the edges that a ``source`` has reached at some ``distance``."""
-    leaving, ends, lengths = block.edges_by(block.src), block.dst.tolist(), block.rows["length"].to_numpy().tolist()
-    entered = np.flatnonzero(block.rows["source"].is_valid())
-    starts = zip(entered, *(block.rows[name].drop_null().to_pylist() for name in ("source", "distance")))
-    queue = sorted((distance + lengths[edge], source, ends[edge]) for edge, source, distance in starts)
+    found, levels = [frontier], count()
+    while improved:
+        with tiled(edges) as tiles:
+            for _ in count() if core is None else range(PLAIN_PASSES):
+                frontier, improved = _improvements(_walk(frontier, tiles, per_source="source" in keys), found, keys)
+                if not improved:
+                    return _best(stack(*found), keys)
+                if len(found) >= _UNFOLDED_PASSES:
+                    found, folded = [materialize(_best(stack(*found), keys))], found
+                    release(*folded)
+                found.append(frontier)
+        for level in islice(levels, _SHORTCUT_LEVELS):
+            if (core := _bypass_thin_nodes(core.select(edges.columns), seed=level)) is None:
+                break
+            edges = stack(edges, core.where("is_shortcut").select(edges.columns))
+    return frontier
+
+
+def _improvements(paths: DataFrame, found: list[DataFrame], keys: list[str]) -> tuple[DataFrame, int]:
+    """The paths that beat all those ``found`` before, and their number. Only paths to the same nodes are regrouped."""
+    offers = materialize(_best(paths, keys))
+    rivals = lookup_join(stack(*found), offers.select("node").distinct(), "node", "left_semi")
+    both = stack(rivals.selectExpr("*", "false AS is_new"), offers.selectExpr("*", "true AS is_new"))
+    better = materialize_counted(_best(both, keys).where("is_new").drop("is_new"))
+    release(offers)
+    return better
+
+
+def _walk(frontier: DataFrame, tiles: Tiles, per_source: bool) -> DataFrame:
+    """Everything one edge beyond the frontier, and whatever follows within the same tile.
+
+    Only the frontier is shuffled, and only the tiles that it touches are read.
+    """
+    starts = tiles.route(frontier.withColumnRenamed("node", "src"))
+    # One row per tile is collected.
+    loads = starts.groupBy("tile", "src").count().groupBy("tile").max("count").collect()
+    reached = []
+    if calm := [tile for tile, sources in loads if sources <= _SOURCES_PER_NODE]:
+        own = starts if len(calm) == len(loads) else starts.where(among(calm))
+        together = own.groupBy("tile").cogroup(tiles.edges_in(calm).groupBy("tile"))
+        columns = "distance int, source string, node string"
+        reached.append(together.applyInArrow(lambda rows, edges: _paths_in_tile(rows, edges, per_source), columns))
+    if busy := [tile for tile, sources in loads if sources > _SOURCES_PER_NODE]:
+        step = skew_join(tiles.edges_in(busy), starts.where(among(busy)), ["tile", "src"])
+        reached.append(step.selectExpr("dst AS node", "source", "distance + length AS distance"))
+    return stack(*reached)
+
+
+def _paths_in_tile(starts: pa.Table, edges: pa.Table, per_source: bool) -> pa.Table:
+    """Dijkstra's algorithm, from the nodes that a ``source`` has reached at some ``distance``."""
+    leaving = defaultdict(list)
+    for src, dst, length in zip(*edges.select(["src", "dst", "length"]).to_pydict().values()):
+        leaving[src].append((dst, length))
+    entered = zip(*starts.select(["src", "source", "distance"]).to_pydict().values())
+    queue = sorted((so_far + length, source, dst) for src, source, so_far in entered for dst, length in leaving[src])
     best, steps = {}, 0
     while queue:
         distance, source, node = path = heapq.heappop(queue)
         key = (node, source) if per_source else node
         if key not in best:
             best[key] = path
-            for edge in leaving(node) if steps < _STEPS_PER_BLOCK else ():
-                heapq.heappush(queue, (distance + lengths[edge], source, ends[edge]))
+            for dst, length in leaving[node] if steps < _STEPS_PER_TILE else ():
+                heapq.heappush(queue, (distance + length, source, dst))
                 steps += 1
-    distances, sources, nodes = zip(*best.values()) if best else ((), (), ())
-    return {"node": block.nodes.take(np.array(nodes, np.int64)), "source": sources, "distance": distances}
+    fields = pa.struct({"distance": pa.int32(), "source": pa.string(), "node": pa.string()})
+    return pa.Table.from_struct_array(pa.array(best.values(), fields))
 
 
 def _best(paths: DataFrame, keys: list[str]) -> DataFrame:
@@ -101,7 +129,7 @@ def _bypass_thin_nodes(core: DataFrame, seed: int) -> DataFrame | None:
     Each call shortens every chain by about a third, so a search needs passes only logarithmic in the
     length of its chains, as in contraction hierarchies (Geisberger et al., 2008).
     """
-    bypassed = materialize(
+    bypassed, any_left = materialize_measured(
         core.selectExpr("stack(2, src, dst, 0, 1, dst, src, 1, 0) AS (src, neighbour, arriving, leaving)")
         .groupBy("src")
         .agg(
@@ -109,9 +137,10 @@ def _bypass_thin_nodes(core: DataFrame, seed: int) -> DataFrame | None:
             F.expr(f"min(xxhash64({seed}, neighbour)) AS lowest_neighbour"),
         )
         .where(f"is_thin AND xxhash64({seed}, src) < lowest_neighbour")
-        .select("src")
+        .select("src"),
+        "count(*) > 0",
     )
-    if bypassed.isEmpty():
+    if not any_left:
         return None
     arriving = skew_join(core, bypassed.toDF("dst"), "dst", "left_semi")
     shortcuts = (

@@ -13,33 +13,36 @@ from firmlake.operators.graph.components import connected_components
 from firmlake.operators.grouping import stack
 from firmlake.operators.joins import skew_join, without_lone_keys
 from firmlake.sources.lake import LakeOrPath, read_table
-from firmlake.workspace import materialize
+from firmlake.workspace import materialize, materialize_measured
 
 _MENTION = ["cnpj_basico", "nome_socio", "cnpj_cpf_socio"]
 
-# In a shorter name, one letter makes a different name rather than a typo.
+# If both names are shorter, one letter makes a different name rather than a typo.
 _SHORTEST_MISSPELT_NAME = 8
 
-# What an incomplete row can be recognised by, from the strongest evidence on. Namesakes are common
-# among names of two words, but rare among longer ones.
+# A name is rare if, by how common its words are, fewer people than this would bear it by chance.
+_RARE_BEARERS = 0.01
+
+# What an incomplete row can be recognised by, from the strongest evidence on.
 _CLUES = {
     "name_in_company": "name || '|' || cnpj_basico",
     "document_in_company": "document || '|' || cnpj_basico",
     "name_in_municipality": "name || '|' || municipio",
     "document_in_municipality": "document || '|' || municipio",
-    "distinctive_name": "IF(name LIKE '% % %', name, NULL)",
+    "distinctive_name": f"IF(bearers < {_RARE_BEARERS}, name, NULL)",
 }
 
 
 def partner_identity_resolution(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
     """Give each distinct company, name and document among the human partners a ``person_id``.
 
-    Rows with the same document are one person if their names differ only in case, accents, punctuation
-    or a typo. A row that lacks its name or a real document joins a known person if some clue fits that
-    person alone. Different documents are never merged. ``matched_by`` names the evidence, and
-    ``person_name`` is the person's most common spelling, normalised.
+    Rows with the same document are one person if their names differ only in case, accents or punctuation.
+    A difference of one letter also takes a common company or municipality, or a spelling too rare to be a
+    name of its own. A row that lacks its name or a real document joins a known person if some clue fits that
+    person alone; a name by itself is a clue only if it is rare. Different documents are never merged.
+    ``matched_by`` names the evidence, and ``person_name`` is the person's most common spelling, normalised.
     """
-    mentions = materialize(_mentions(spark, lake))
+    mentions = materialize(_with_bearers(materialize(_mentions(spark, lake))))
     is_complete = F.expr("name IS NOT NULL AND document IS NOT NULL")
     known = _by_document_and_name(mentions.where(is_complete))
     resolved = stack(known, materialize(_by_clues(mentions.where(~is_complete), known)))
@@ -75,23 +78,44 @@ def _mentions(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
     )
 
 
+def _with_bearers(mentions: DataFrame) -> DataFrame:
+    """Add ``bearers``: how many people would have the name if words were given out at random, as often as they are."""
+    holders = mentions.dropna(subset="name").select("name", F.coalesce("document", "cnpj_basico")).distinct()
+    names, people = materialize_measured(holders.groupBy("name").count(), "coalesce(sum(count), 1)")
+    words = names.selectExpr("*", "explode(array_distinct(split(name, ' '))) AS word")
+    shares = words.groupBy("word").agg((F.sum("count") / people).alias("share"))
+    # A decimal sum is the same in every order, so a rerun decides the same.
+    bearers = F.expr(f"{people} * exp(sum(CAST(ln(share) AS DECIMAL(9, 6)))) AS bearers")
+    return skew_join(mentions, skew_join(words, shares, "word").groupBy("name").agg(bearers), "name", "left")
+
+
 def _by_document_and_name(complete: DataFrame) -> DataFrame:
-    """Join a document's spellings that begin or end alike and become equal when each loses at most one letter."""
+    """Join a document's spellings that become equal when each loses at most one letter, if more speaks for it."""
     spelt = complete.withColumn("node", F.concat("document", "name"))
-    spellings = materialize(spelt.select("node", "document", "name").distinct())
+    spellings = materialize(spelt.select("node", "document", "name", "bearers").distinct())
     # A typo leaves one end of a name as it was. Strangers who share a document seldom share that as well.
-    ends = spellings.where(F.length("name") >= _SHORTEST_MISSPELT_NAME).selectExpr(
+    ends = spellings.where(F.length("name") >= _SHORTEST_MISSPELT_NAME - 1).selectExpr(
         "*", "explode(array(left(name, 3) || '-', '-' || right(name, 3))) AS intact"
     )
+    # A name that is one letter too short loses none, and so meets only longer ones.
+    least_kept = f"IF(length(name) < {_SHORTEST_MISSPELT_NAME}, length(name), 0)"
     variants = materialize(
         without_lone_keys(ends, "document", "intact")
-        .selectExpr("*", "explode(sequence(0, length(name))) AS kept")
-        .selectExpr("node", "document", "xxhash64(intact, left(name, kept) || substring(name, kept + 2)) AS variant")
+        .selectExpr("*", f"explode(sequence({least_kept}, length(name))) AS kept")
+        .withColumn("variant", F.expr("document || xxhash64(intact, left(name, kept) || substring(name, kept + 2))"))
+        .select("node", "bearers", "variant")
+    )
+    shared = variants.groupBy("variant").agg(
+        F.expr("max(struct(bearers, node)).node AS usual"), F.expr("min(node) <> max(node) AS is_shared")
     )
-    shared = variants.groupBy("document", "variant").agg(F.min("node").alias("first"), F.count("*").alias("uses"))
-    typos = skew_join(variants, shared.where("uses > 1"), ["document", "variant"])
-    links = materialize(typos.selectExpr("node AS src", "first AS dst"))
-    misspelt = materialize(connected_components(links.selectExpr("src AS node").distinct(), links))
+    alike = materialize(skew_join(variants, shared.where("is_shared"), "variant"))
+    places = spelt.selectExpr("node", "explode(array('c' || cnpj_basico, 'm' || municipio)) AS place").dropna()
+    placed = skew_join(places, alike, "node").select("node", "variant", "place")
+    firsts = placed.groupBy("variant", "place").agg(F.min("node").alias("usual"))
+    neighbours = skew_join(placed, firsts, ["variant", "place"])
+    typos = stack(neighbours, alike.where(F.col("bearers") < _RARE_BEARERS))
+    links = materialize(typos.selectExpr("node AS src", "usual AS dst").distinct())
+    misspelt = materialize(connected_components(links.selectExpr("explode(array(src, dst)) AS node").distinct(), links))
     return skew_join(spelt, misspelt, "node", "left").selectExpr(
         *complete.columns, "coalesce(component, node) AS person", "'document_and_name' AS matched_by"
     )

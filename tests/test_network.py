@@ -2,19 +2,21 @@
 
 import random
 import re
+from collections import Counter
 from decimal import Decimal
-from itertools import pairwise
+from itertools import combinations, pairwise
 from unittest.mock import patch
 
 import pytest
 
-from firmlake.operators.graph import paths
+from firmlake.operators.graph import communities, paths, tiles
 from firmlake.plans import network
 from firmlake.sql import statement
 from tests.support import graphs
-from tests.support.compare import assert_same_as_sql, in_order, rows_of
+from tests.support.compare import assert_same_as_sql, executed_plan, in_order, rows_of
 from tests.support.graphs import adjacency, owns, sits
 from tests.support.lakes import table_rows, write_lake
+from tests.support.plans import stored_steps
 
 
 def head_office(company: int, **columns: str) -> dict:
@@ -34,14 +36,15 @@ def deep_lake(tmp_path_factory) -> str:
 
 @pytest.fixture(params=["sample_lake", "odd_lake", "deep_lake"])
 def graph_lake(request) -> str:
-    if request.param == "odd_lake":
+    if request.param != "sample_lake":
         request.getfixturevalue("cluster_like")
     return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
-def small_blocks(configure):
+def small_blocks(configure, monkeypatch):
     """Tasks hold 50 edges at a time."""
+    monkeypatch.setattr(tiles, "EDGES_PER_TILE", 50)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
 
 
@@ -63,6 +66,17 @@ def test_a_chain_across_many_blocks_is_crossed_by_shortcuts(spark, deep_lake, sm
     assert 5 < passes.call_count < 20
 
 
+def test_a_pass_shuffles_the_frontier_and_not_the_edges(spark, make_lake, cluster_like, small_blocks):
+    partners = [owns(1, leaf) for leaf in range(2, 120)] + [owns(leaf, 1000 + leaf) for leaf in range(2, 200)]
+    with stored_steps() as steps:
+        owners = network.ultimate_owners(spark, make_lake(socios=partners))
+    assert rows_of(owners) == in_order(graphs.ultimate_owners(partners))
+    walks = [plan for plan in map(executed_plan, steps) if "FlatMapCoGroups" in plan]
+    straight_from_buckets = r"\+- Sort \[tile.*\n(?:.*(?:Project|Filter).*\n)*.*Bucketed: true"
+    assert walks and all(re.search(straight_from_buckets, plan) for plan in walks)
+    assert not [table for table in spark.catalog.listTables() if "edges" in table.name]
+
+
 def test_ultimate_owners(spark, graph_lake):
     expected = graphs.ultimate_owners(table_rows(graph_lake, "socios"))
     assert rows_of(network.ultimate_owners(spark, graph_lake)) == in_order(expected)
@@ -125,6 +139,30 @@ def test_a_nominee_in_every_company_does_not_merge_the_families(spark, make_lake
     assert rows_of(network.partner_communities(spark, lake)) == expected
 
 
+def test_large_groups_with_ten_common_partners_come_out_whole(spark, make_lake, cluster_like):
+    groups = [range(0, 35), range(100, 160), range(200, 400)]
+    partners = [sits(f"KIN {group} {n}", company) for group in groups for n in range(10) for company in group]
+    nominees = [sits(f"NOMINEE {n}", company) for n in range(2) for company in range(500)]
+    lake = make_lake(socios=partners + nominees)
+    found = rows_of(network.partner_communities(spark, lake).where("community_size > 1"))
+    assert found == [(f"{company:08d}", f"{group[0]:08d}", len(group)) for group in groups for company in group]
+
+
+def test_no_merge_is_left_that_would_gain_however_ties_fall_into_blocks(spark, monkeypatch):
+    draw = random.Random(2)
+    circles = [[str(node) for node in draw.sample(range(90), draw.choice([2, 2, 3, 6]))] for _ in range(70)]
+    seats = spark.createDataFrame([(str(n), node) for n, own in enumerate(circles) for node in own], ["circle", "node"])
+    found = rows_of(communities.communities(seats.select("node").distinct(), seats, 0.1))
+    label, sizes, ties = {node: name for node, name, _ in found}, {name: size for _, name, size in found}, Counter()
+    for own in circles:
+        for pair in combinations(sorted(label[node] for node in own), 2):
+            ties[pair] += 1 / (len(own) - 1)
+    assert max(sizes.values()) > 4
+    assert all(tie <= 0.1 * sizes[a] * sizes[b] + 1e-9 for (a, b), tie in ties.items() if a != b)
+    monkeypatch.setattr(communities, "TIES_PER_BLOCK", 300)
+    assert rows_of(communities.communities(seats.select("node").distinct(), seats, 0.1)) == found
+
+
 def test_communities_split_the_giant_group_and_never_span_two_groups(spark, sample_lake):
     groups = graphs.economic_groups(table_rows(sample_lake, "socios"))
     group_of = {company: group for company, group, _ in groups}
@@ -134,6 +172,37 @@ def test_communities_split_the_giant_group_and_never_span_two_groups(spark, samp
     assert 5 < max(size for *_, size in found) < max(size for *_, size in groups) / 3
 
 
+def test_namesakes_and_names_one_letter_apart_need_more_in_common(spark, make_lake):
+    strangers = [sits("JOSE DA SILVA", company, "***000000**") for company in (1, 2, 3)]
+    strangers += [sits(f"{name} SANTOS", company) for company, name in enumerate(["MARIA", "MARIO", "DARIO"], 4)]
+    offices = [head_office(company, municipio=f"{company:04d}") for company in range(1, 8)]
+    lake = make_lake(socios=[*strangers, sits("ANA LIMA", 7), sits("ANA LIM", 7)], estabelecimentos=offices)
+    found = rows_of(network.partner_identity_resolution(spark, lake), "cnpj_basico", "person_id")
+    assert len(found) == 8 and len(set(found)) == len({person for _, person in found}) == 7
+
+
+def test_thousands_of_planted_people_are_told_apart(spark, make_lake):
+    draw, partners, offices, truth = random.Random(3), [], [], {}
+    words = ["MARIA", "MARIO", "DARIO", *("".join(draw.choices("ABCDEFGILMNOPRSTUV", k=6)) for _ in range(300))]
+    for person in range(3000):
+        name = " ".join(draw.choices(words, [1 / rank for rank in range(1, 304)], k=draw.choice([2, 3, 3, 4])))
+        document, home = f"***{draw.randrange(1, 1500):06d}**", draw.randrange(200)
+        for _ in range(draw.choice([1, 1, 2, 4])):
+            company, cut = len(partners), draw.randrange(len(name))
+            forms = [(name, document)] * 8 + [(name[:cut] + name[cut + 1 :], document), (name, "***000000**")]
+            spelt, shown = draw.choice(forms)
+            partners.append(sits(spelt, company, shown))
+            offices.append(head_office(company, municipio=str(draw.choice([home, home, draw.randrange(200)]))))
+            truth[f"{company:08d}"] = person
+    lake = make_lake(socios=partners, estabelecimentos=offices)
+    found = rows_of(network.partner_identity_resolution(spark, lake), "person_id", "cnpj_basico")
+    resolved, planted = (
+        {pair for companies in adjacency(rows).values() for pair in combinations(sorted(companies), 2)}
+        for rows in (found, ((person, company) for company, person in truth.items()))
+    )
+    assert len(resolved & planted) > 0.99 * len(resolved) and len(resolved & planted) > 0.88 * len(planted)
+
+
 def test_partner_rows_of_one_person_are_recognised(spark, make_lake):
     people = [
         [
@@ -154,7 +223,7 @@ def test_partner_rows_of_one_person_are_recognised(spark, make_lake):
     ]
     lake = make_lake(
         socios=[row for rows in people for row in rows] * 2 + [owns(1, 2)],
-        estabelecimentos=[head_office(6, municipio="0001"), head_office(7, municipio="0001")],
+        estabelecimentos=[head_office(company, municipio="0001") for company in (2, 3, 4, 6, 7)],
     )
     found = network.partner_identity_resolution(spark, lake).collect()
     resolved = adjacency((row.person_id, (row.cnpj_basico, row.nome_socio)) for row in found)
