@@ -21,6 +21,10 @@ _HASHED_FEATURES = 1 << 13
 # The strength of the pull of every coefficient towards zero, in training rows.
 _SHRINKAGE_ROWS = 5.0
 
+# A fit ends when its loss improves by less than this share, and never after a set number of steps.
+_TOLERANCE = 1e-4
+_UNLIMITED = 2**31 - 1
+
 # How many occurrences of a word it takes to outweigh the classes' overall shares.
 _WORD_SMOOTHING = 10.0
 
@@ -53,8 +57,8 @@ def class_probabilities(rows: DataFrame, categories: Sequence[str], label: str)
         weightCol="count",
         regParam=_SHRINKAGE_ROWS / sum(examples.values()),
         standardization=False,
-        maxIter=25,
-        tol=1e-4,
+        maxIter=_UNLIMITED,
+        tol=_TOLERANCE,
     ).fit(training.withColumn("_class", F.array_position(classes, F.col(label)) - 1))
     if len(examples) == 2:
         # A fresh two-class model holds on to the session, which can't always be sent to tasks. A loaded one doesn't.
@@ -102,14 +106,16 @@ def k_means(rows: DataFrame, point: str, k: int, restarts: int = 3) -> DataFrame
     """Add each row's ``segment``, and the squared ``distance`` of its array ``point`` from that segment's mean.
 
     Of several random starts, the one that fills the most segments, and then has the least total
-    distance, is kept. ``rows`` is read several times.
+    distance, is kept. With ``k`` or fewer different points, each is a segment. ``rows`` is read several times.
     """
-    if rows.isEmpty():
-        return rows.withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
+    some_points = rows.select(point).distinct().limit(k + 1).agg(F.sort_array(F.collect_list(point))).first()[0]
+    if len(some_points) <= k:
+        segment = F.array_position(F.lit(some_points).cast("array<array<double>>"), F.col(point)) - 1
+        return rows.withColumns({"segment": segment.cast("int"), "distance": F.lit(0.0)})
     vectors = rows.withColumn("features", array_to_vector(F.col(point)))
-    starts = (
-        KMeans(k=k, seed=seed, initSteps=4, maxIter=200, tol=1e-9, predictionCol="segment") for seed in range(restarts)
-    )
+    # Unlike the solver for blocks, that for rows copes with a start that has found fewer than k points.
+    settings = {"initSteps": 4, "maxIter": _UNLIMITED, "tol": 1e-9, "solver": "row", "predictionCol": "segment"}
+    starts = (KMeans(k=k, seed=seed, **settings) for seed in range(restarts))
     models = concurrently(*(partial(start.fit, vectors) for start in starts))
     best = min(models, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))
     assigned = best.transform(vectors)

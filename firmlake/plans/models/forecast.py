@@ -1,5 +1,7 @@
 """A forecast of new companies."""
 
+from itertools import accumulate, combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from firmlake.workspace import materialize
 # Each earlier year weighs this much of the year after it.
 _MEMORY = 0.8
 
-# The yearly growth factor is kept within this ratio of 1, which matters for very short histories.
-_GROWTH_LIMIT = 1.5
+# History begins with the first year that has this share of a usual year's openings. Earlier dates are strays.
+_NOTABLE_SHARE = 0.1
 
 
 def openings_forecast(spark: SparkSession, lake: LakeOrPath, year: int = EXTRACT_DATE.year) -> DataFrame:
@@ -31,22 +33,19 @@ def openings_forecast(spark: SparkSession, lake: LakeOrPath, year: int = EXTRACT
         .withColumn("weighted", F.col("openings") * F.pow(F.lit(_MEMORY), "age"))
     )
     past = monthly.where("age > 0")
+    # Dates have four digits for the year, which bounds what is collected.
+    totals = dict(past.groupBy("age").sum("openings").collect())
+    years = _whole_years(totals)
+    fading = _MEMORY / _growth({age: total for age, total in totals.items() if age <= years})
+    # The weighted openings that a state would have had if it were due one in the forecast year.
+    exposure = sum(fading**age for age in range(1, years + 1))
     # One imagined opening per month keeps the shares defined when there is little to learn from.
     seasons = (f"(sum(IF(season = {month}, weighted, 0)) + 1) / (sum(weighted) + 12)" for month in range(1, 13))
-    nation = past.withColumn("years", past.selectExpr("max(age)").scalar()).selectExpr(
-        "max(years) AS years",
-        f"array({', '.join(seasons)}) AS shares",
-        # All years but the first, over the years before each of them, equally weighted.
-        f"try_divide(sum(IF(age < years, weighted, 0)), sum(IF(age > 1, weighted / {_MEMORY}, 0))) AS growth",
-    )
-    # The weighted openings that a state would have had if it were due one in the forecast year.
-    fading = f"{_MEMORY} / least(greatest(coalesce(nation.growth, 1), 1 / {_GROWTH_LIMIT}), {_GROWTH_LIMIT})"
-    exposure = f"aggregate(sequence(1, nation.years), 0D, (total, age) -> total + pow({fading}, age))"
     forecasts = (
         past.groupBy("uf")
-        .agg(F.sum("weighted").alias("weighted"))
-        .withColumn("nation", nation.select(F.struct("*")).scalar())
-        .selectExpr("uf", f"weighted / {exposure} AS level", "posexplode(nation.shares) AS (place, share)")
+        .agg(F.expr(f"sum(IF(age <= {years}, weighted, 0)) / {exposure}D AS level"))
+        .withColumn("shares", past.selectExpr(f"array({', '.join(seasons)})").scalar())
+        .selectExpr("uf", "level", "posexplode(shares) AS (place, share)")
         .selectExpr("uf", "place + 1 AS season", "level * share AS forecast")
     )
     observed = monthly.groupBy("uf", "season").agg(
@@ -59,3 +58,20 @@ def openings_forecast(spark: SparkSession, lake: LakeOrPath, year: int = EXTRACT
         "coalesce(last_year, 0) AS last_year",
         "forecast",
     )
+
+
+def _whole_years(totals: dict[int, int]) -> int:
+    """How far back history is trusted, given the openings by age. Its first year may be partial, and is left out."""
+    weighted = {age: total * _MEMORY**age for age, total in totals.items()}
+    usual = sum(totals[age] * weight for age, weight in weighted.items()) / (sum(weighted.values()) or 1)
+    return max([2, *(age for age, total in totals.items() if total >= _NOTABLE_SHARE * usual)]) - 1
+
+
+def _growth(totals: dict[int, int]) -> float:
+    """The yearly factor: the weighted median over all pairs of years (Theil and Sen), which resists an odd year."""
+    votes = sorted(
+        ((totals[late] / totals[early]) ** (1 / (early - late)), _MEMORY**early * min(totals[late], totals[early]))
+        for late, early in combinations(sorted(totals), 2)
+    )
+    running = list(accumulate(weight for _, weight in votes))
+    return next((factor for (factor, _), so_far in zip(votes, running) if 2 * so_far >= running[-1]), 1.0)

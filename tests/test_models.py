@@ -90,6 +90,38 @@ def test_municipalities_lie_in_the_segment_with_the_nearest_mean(spark, request,
     assert found.distance.sum() <= 0.9 * ((profiles - profiles.mean()) ** 2).sum().sum()
 
 
+@pytest.mark.parametrize("profiles", [1, 2, 5, 6, 7])
+def test_few_profiles_shared_by_many_municipalities(spark, make_lake, profiles):
+    units = [
+        {"cnpj_basico": str(town), "situacao_cadastral": "02", "municipio": str(town)}
+        | {"cod_cnae_fiscal_principal": f"{10 + min(town, profiles - 1)}00000"}
+        for town in range(200)
+    ]
+    found = models.municipality_segments(spark, make_lake(estabelecimentos=units)).collect()
+    assert len(found) == 200 and {row.segment for row in found} == set(range(min(profiles, 6)))
+    assert any(row.distance > 0 for row in found) == (profiles > 6)
+
+
+def opened_on(days: list[str]) -> list[dict]:
+    office = {"identificador": "1", "uf": "SP"}
+    return [office | {"cnpj_basico": str(number), "dt_inicio_atividade": day} for number, day in enumerate(days)]
+
+
+@pytest.mark.parametrize(("first_year", "strays"), [(2018, ["19000101", "00010101"]), (2022, ["20211231"] * 99)])
+def test_stray_dates_and_a_partial_first_year_leave_a_flat_forecast_flat(spark, make_lake, first_year, strays):
+    days = [f"{year}{month:02d}15" for year in range(first_year, 2023) for month in range(1, 13)] * 50 + strays
+    offices = opened_on(days)
+    months = models.openings_forecast(spark, make_lake(estabelecimentos=offices)).collect()
+    assert sum(row.forecast for row in months) == pytest.approx(600)
+
+
+def test_fast_growth_is_not_clamped(spark, make_lake):
+    days = [f"{2018 + age}0615" for age in range(5) for _ in range(50 * 2**age)]
+    offices = opened_on(days)
+    months = models.openings_forecast(spark, make_lake(estabelecimentos=offices)).collect()
+    assert sum(row.forecast for row in months) == pytest.approx(1600)
+
+
 @pytest.mark.parametrize("size", ["sample_lake", "large_lake"])
 def test_the_forecast_beats_repeating_last_year(spark, request, size):
     months = models.openings_forecast(spark, request.getfixturevalue(size)).toPandas()
