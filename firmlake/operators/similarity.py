@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.joins import skew_join
+from firmlake.operators.joins import lookup_join, skew_join
 from firmlake.operators.partitions import use_all_cores
 from firmlake.tasks import ship_with_tasks, with_arrow_columns
 from firmlake.workspace import materialize
@@ -18,8 +18,8 @@ ship_with_tasks(__name__)
 ALPHABET = " " + digits + ascii_uppercase
 _TRIGRAMS = len(ALPHABET) ** 3
 
-# In a group of more names than this, too many would meet on a single trigram, so they meet on two.
-CROWDED_GROUP = 1_000_000
+# Where more names of a group than this would meet on a single trigram, they meet on that and a second one.
+CROWDED_POINT = 32
 
 # A name with more trigrams than this has too many pairs of them, and meets others on single ones.
 _LONGEST_PAIRED = 64
@@ -31,7 +31,7 @@ _SLACK = 1e-9
 _BITMAP_WORDS = ["bits_0", "bits_1"]
 
 
-def similar_names(names: DataFrame, within: str, threshold: float, crowded: int = CROWDED_GROUP) -> DataFrame:
+def similar_names(names: DataFrame, within: str, threshold: float, crowded: int = CROWDED_POINT) -> DataFrame:
     """All pairs of different names in a group whose trigram sets have a Jaccard index of ``threshold`` or more.
 
     ``names`` has the group column ``within`` and a ``name`` in the ``ALPHABET``. The result has the
@@ -43,26 +43,10 @@ def similar_names(names: DataFrame, within: str, threshold: float, crowded: int
     al., "Bitmap filter", 2017) rule out nearly all that meet, before any trigrams are compared.
     """
     bound = threshold - _SLACK
-    names = materialize(names.distinct())
-    crowds = names.groupBy(within).agg((F.count("*") > crowded).alias("is_crowded"))
-    signed = materialize(_signatures(skew_join(use_all_cores(names), crowds, within), _ranks_by_rarity(names)))
-
-    # The shorter name of a pair decides between one trigram and two. The longer is ready for either.
-    by_two = f"is_crowded AND size BETWEEN 2 AND {_LONGEST_PAIRED}"
-    short = _meeting_points(signed, "short", within, 2 * bound / (1 + bound), f"NOT ({by_two})", by_two)
-    long = _meeting_points(
-        signed,
-        "long",
-        within,
-        bound,
-        by_one=f"NOT ({by_two}) OR size * {bound}D <= 1",
-        by_two=f"is_crowded AND size * {bound}D <= {_LONGEST_PAIRED}",
-    )
     needed = f"{bound / (1 + bound)}D * (short_size + long_size)"
     differing_bits = " + ".join(f"bit_count(short_{word} ^ long_{word})" for word in _BITMAP_WORDS)
     candidates = (
-        # The planner doesn't see how much exploding adds, so it must not be tempted to broadcast.
-        skew_join(long, short.hint("merge"), "point")
+        meetings(names, within, bound, crowded)
         .where(f"short_size + long_size - ({differing_bits}) >= 2 * {needed}")
         .where(f"least(short_size - short_skipped, long_size - long_skipped) >= {needed}")
         .where("short_size < long_size OR (short_size = long_size AND short < long)")
@@ -73,12 +57,44 @@ def similar_names(names: DataFrame, within: str, threshold: float, crowded: int
     return with_arrow_columns(candidates, "similarity double", _similarities).where(F.col("similarity") >= threshold)
 
 
-def _meeting_points(signed: DataFrame, side: str, within: str, overlap: float, by_one: str, by_two: str) -> DataFrame:
-    """A row per ``point`` at which a name may meet another that has the share ``overlap`` of its trigrams."""
-    rarest = f"(size - int(ceil({overlap}D * size)) + 1)"
-    partners = f"IF({by_one}, 1, 0) + IF({by_two}, {rarest} - skipped, 0)"
+def meetings(names: DataFrame, within: str, bound: float, crowded: int = CROWDED_POINT) -> DataFrame:
+    """A row for each time that two names meet; their number is the work of the join."""
+    names = materialize(names.distinct())
+    signed = materialize(_signatures(use_all_cores(names), _ranks_by_rarity(names)))
+    loads = _rare_trigrams(signed, within, bound).groupBy("single").count()
+    crowds = materialize(loads.where(F.col("count") > crowded).selectExpr("single", "true AS is_crowded"))
+
+    def rare(overlap: float) -> DataFrame:
+        return lookup_join(_rare_trigrams(signed, within, overlap), crowds, "single").fillna(False, "is_crowded")
+
+    # The shorter name of a pair decides between one trigram and two. The longer is ready for either.
+    by_two = f"is_crowded AND size BETWEEN 2 AND {_LONGEST_PAIRED}"
+    short = _meeting_points(rare(2 * bound / (1 + bound)), "short", within, f"NOT ({by_two})", by_two)
+    long = _meeting_points(
+        rare(bound),
+        "long",
+        within,
+        by_one=f"NOT ({by_two}) OR size * {bound}D <= 1",
+        by_two=f"is_crowded AND size * {bound}D <= {_LONGEST_PAIRED}",
+    )
+    # The planner doesn't see how much exploding adds, so it must not be tempted to broadcast.
+    return skew_join(long, short.hint("merge"), "point")
+
+
+def _rare_trigrams(signed: DataFrame, within: str, overlap: float) -> DataFrame:
+    """A row per trigram that can be the ``first`` in common with a name that has the share ``overlap`` of them."""
+    return (
+        signed.selectExpr("*", f"size - int(ceil({overlap}D * size)) + 1 AS rarest")
+        .selectExpr("*", "posexplode(slice(grams, 1, rarest)) AS (skipped, first)")
+        .withColumn("single", F.xxhash64(within, "first"))
+    )
+
+
+def _meeting_points(rare: DataFrame, side: str, within: str, by_one: str, by_two: str) -> DataFrame:
+    """A row per ``point`` at which a name may meet another: one of its rare trigrams, alone or with a later one."""
+    partners = f"IF({by_one}, 1, 0) + IF({by_two}, rarest - skipped, 0)"
     return (
-        signed.selectExpr("*", f"posexplode(slice(grams, 1, {rarest})) AS (skipped, first)")
+        rare
         # A single trigram is written as a pair with itself.
         .selectExpr("*", f"explode(slice(grams, skipped + IF({by_one}, 1, 2), {partners})) AS second")
         .selectExpr(

@@ -10,7 +10,10 @@ from firmlake.operators.partitions import use_all_cores
 from firmlake.sources.lake import LakeOrPath, read_table
 from firmlake.sources.lookups import code_labels
 from firmlake.sources.schemas import ESTABLISHMENT_KEY
-from firmlake.workspace import materialize
+from firmlake.workspace import materialize, materialize_measured
+
+# One task pairs at most this many codes of a basket with those that follow them.
+CODES_PER_TASK = 128
 
 
 def top_activities_by_municipality(spark: SparkSession, lake: LakeOrPath, top: int = 5) -> DataFrame:
@@ -65,25 +68,20 @@ def location_quotients(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
 def activity_pairs(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
     """Find the activities that establishments carry out together; ``lift`` above 1 is more than by chance.
 
-    Only the codes of one establishment are paired, so the activity code list bounds the work per
-    establishment, and those with the same codes are paired once, with a weight.
+    Only the codes of one establishment are paired, and those with the same codes once, with a weight.
     """
-    baskets = materialize(
+    baskets, longest = materialize_measured(
         use_all_cores(read_table(spark, lake, "estabelecimentos"))
         .select(*ESTABLISHMENT_KEY, F.explode(all_activities()).alias("activity"))
         .where("activity IS NOT NULL")
         .groupBy(ESTABLISHMENT_KEY)
         .agg(sorted_set("activity").alias("activities"))
         .groupBy("activities")
-        .agg(F.count("*").alias("weight"))
-    )
-    singles = baskets.selectExpr("*", "posexplode(activities) AS (place, activity_a)")
-    pairs = (
-        singles.selectExpr("*", "explode(slice(activities, place + 2, size(activities))) AS activity_b")
-        .groupBy("activity_a", "activity_b")
-        .agg(F.sum("weight").alias("together"))
+        .agg(F.count("*").alias("weight")),
+        "coalesce(max(size(activities)), 0)",
     )
-    counts = singles.groupBy("activity_a").agg(F.sum("weight"))
+    pairs = basket_pairs(baskets, longest).groupBy("activity_a", "activity_b").agg(F.sum("weight").alias("together"))
+    counts = baskets.selectExpr("explode(activities) AS activity", "weight").groupBy("activity").agg(F.sum("weight"))
     for side in "ab":
         pairs = skew_join(pairs, counts.toDF(f"activity_{side}", f"count_{side}"), f"activity_{side}")
     return pairs.withColumn("total", baskets.selectExpr("double(sum(weight))").scalar()).selectExpr(
@@ -96,6 +94,19 @@ def activity_pairs(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
     )
 
 
+def basket_pairs(baskets: DataFrame, longest: int) -> DataFrame:
+    """The pairs within each array of ``activities``, with its ``weight``. Long arrays are dealt out in stretches."""
+    stretches = baskets.selectExpr("*", f"explode(sequence(1, size(activities), {CODES_PER_TASK})) AS start")
+    if longest > CODES_PER_TASK:
+        # The number is given, because adaptive execution sizes tasks by what they read and not by what they make.
+        tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        is_long = F.size("activities") > CODES_PER_TASK
+        stretches = stretches.where(~is_long).union(stretches.where(is_long).repartition(tasks))
+    firsts = stretches.selectExpr("*", f"posexplode(slice(activities, start, {CODES_PER_TASK})) AS (place, activity_a)")
+    later = "slice(activities, start + place + 1, size(activities))"
+    return firsts.selectExpr("weight", "activity_a", f"explode({later}) AS activity_b")
+
+
 def sector_units(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
     """Each active establishment once per ``municipio`` and ``division`` that is known for it."""
     return (

@@ -10,14 +10,17 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmlake.functions.text import normal_form
 from firmlake.operators import hot_keys
 from firmlake.operators.hot_keys import find_hot_keys, left_joins
 from firmlake.operators.joins import decode_arrays, lookup_join, skew_join
 from firmlake.operators.ordered import OrderedGroups
 from firmlake.operators.overlaps import sets_sharing_two_items, union_sizes
 from firmlake.operators.partitions import use_all_cores
-from firmlake.operators.similarity import similar_names
+from firmlake.operators.similarity import meetings, similar_names
 from firmlake.session import concurrently
+from firmlake.sources.lake import read_table
+from firmlake.workspace import materialize
 from tests.support.compare import executed_plan, in_order, rows_of
 from tests.support.graphs import adjacency
 
@@ -125,7 +128,7 @@ def test_a_huge_set_and_a_ubiquitous_item_are_never_paired_up(spark):
     assert rows_of(sets_sharing_two_items(members.union(twin))) == [("7", "twin", 2)]
 
 
-@pytest.mark.parametrize(("threshold", "crowded"), [(0.7, 10**6), (0.7, 0), (0.5, 200), (1.0, 0)])
+@pytest.mark.parametrize(("threshold", "crowded"), [(0.7, 10**6), (0.7, 0), (0.7, 4), (0.5, 200), (0.5, 8), (1.0, 0)])
 def test_no_similar_pair_is_missed(spark, threshold, crowded):
     draw = random.Random(4)
     stems = ["".join(draw.choices("ABCDEFG 12", k=length)) for length in [3, 4, 6, 12, 20, 30, 66, 68, 72, 400] * 4]
@@ -145,6 +148,19 @@ def test_no_similar_pair_is_missed(spark, threshold, crowded):
     assert rows_of(similar_names(names, "town", threshold, crowded)) == [pair for pair in pairs if pair[3] >= threshold]
 
 
+def test_the_names_of_a_large_city_meet_few_others(spark, large_lake):
+    names = read_table(spark, large_lake, "estabelecimentos").select(normal_form("nome_fantasia").alias("name"))
+    city = names.dropna().distinct().withColumn("town", F.lit("one"))
+    assert city.count() > 40_000
+    # On single trigrams alone, they would meet 28 million times.
+    assert meetings(city, "town", 0.7).count() < 6_500_000
+
+
+def test_a_lookup_of_very_many_copies_is_not_broadcast(spark):
+    copies = materialize(spark.range(1_100_000).selectExpr("1L AS code"))
+    assert "Broadcast" not in executed_plan(lookup_join(spark.range(3).toDF("code"), copies, "code"))
+
+
 def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):
