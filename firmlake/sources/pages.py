@@ -9,6 +9,7 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
+from html.entities import html5
 from itertools import accumulate
 
 import pyarrow as pa
@@ -33,7 +34,7 @@ _FINDINGS = schema_of(("links", ArrayType(StringType())), ("matches", IntegerTyp
 _TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
-        !--.*?(?:-->|\Z)                                            # a comment
+        !--(?:-?>|.*?(?:--!?>|\Z))                                  # a comment
       | (script|style)(?=[\s/>]){_TAG_BODY}>.*?(?:</\1\s*>|\Z)      # an element that holds code
       | (/?[a-z][^\s/>]*+)({_TAG_BODY})>                            # a tag: its name and its attributes
       | [!?/][^>]*+>                                                # a declaration
@@ -42,6 +43,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_REFERENCE = re.compile(r"&(?:#[xX]?[0-9a-fA-F]+;?|([0-9A-Za-z]++(?:;|(?!=))))")
 
 # Pages of one release have most of their anchors in common, so a task remembers this many.
 _REMEMBERED_ANCHORS = 1 << 14
@@ -114,4 +116,9 @@ def _release_dates(texts: list[str], tags: list[tuple[str | None, str | None]])
 
 
 def _attributes(body: str) -> dict[str, str]:
-    return {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(body)}
+    return {name.lower(): _REFERENCE.sub(_character, "".join(value)) for name, *value in _ATTRIBUTE.findall(body)}
+
+
+def _character(reference: re.Match) -> str:
+    """In an attribute only a whole name counts, and not before ``=``, so that ``&region=SP`` stays as it is."""
+    return html5.get(reference[1], reference[0]) if reference[1] else unescape(reference[0])

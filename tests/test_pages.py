@@ -59,6 +59,12 @@ def test_the_last_plain_div_that_starts_with_the_label_gives_the_date(spark):
     ]
 
 
+def test_abrupt_comments_end_and_query_arguments_are_not_entities(spark):
+    link = '<a class="external-link" href="a.zip?x=1&region=SP&copy=2&amp;y=&#65;&eacute">'
+    pages = [comment + link for comment in ("<!-->", "<!--->", "<!-- x --!>")]
+    assert [row.links for row in findings(spark, pages)] == [["a.zip?x=1&region=SP&copy=2&y=Aé"]] * 3
+
+
 def test_a_page_that_breaks_off_keeps_the_links_before_the_break(spark):
     link = '<a class="external-link" href="a.zip">'
     endings = ['<a class="external-link" href="b.z', f"<!-- {link}", f"<script>{link}", "<a " * 50_000, "<!" * 50_000]
