@@ -9,7 +9,7 @@ from firmlake.jobs import JOBS
 from firmlake.plans.landing.fetch import land_release
 from firmlake.session import build_session
 from firmlake.sinks.external import save_as
-from firmlake.sinks.versioned import publish
+from firmlake.sinks.published import publish
 from firmlake.sources.lake import Lake, Location
 from firmlake.sources.schemas import SCHEMAS
 from firmlake.workspace import scratch_scope
@@ -30,11 +30,14 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     spark, lake, job = build_session(options.master), _lake(options), JOBS[options.job]
+    parameters, chosen = inspect.signature(job).parameters, {"format": options.format} if options.format else {}
+    if chosen and "output" in parameters and "format" not in parameters:
+        raise SystemExit(f"{options.job} stores its tables as Parquet only")
     with scratch_scope(spark):
-        if "output" in inspect.signature(job).parameters:
-            result = job(spark, lake, output=options.output)
+        if "output" in parameters:
+            result = job(spark, lake, output=options.output, **chosen)
         else:
-            result = publish(job(spark, lake), f"{options.output}/results/{options.job}")
+            result = publish(job(spark, lake), f"{options.output}/results/{options.job}", **chosen)
         if options.save:
             save_as(result, options.save.path, options.save.format)
         if options.show:
@@ -86,6 +89,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[common], help="run a job and store its result")
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from the list")
+    run.add_argument("--format", help="the file format of gold tables and results, such as orc")
     run.add_argument("--save", type=_location, metavar="FORMAT:PATH", help="also write the result there")
     run.add_argument("--show", type=int, default=0, metavar="ROWS", help="print this many rows of the result")
     run.set_defaults(command=_run)

@@ -1,6 +1,6 @@
 """The establishment fact: every establishment with its company, partners, tax options and place."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields, replace
 from functools import partial
 
@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.functions.company_size import size_columns
 from firmlake.functions.registry import registry_number
+from firmlake.operators.buckets import BUCKET, in_buckets_of, stored_by_bucket
 from firmlake.operators.hot_keys import left_joins
-from firmlake.operators.joins import lookup_join, skew_join
+from firmlake.operators.joins import lookup_join
 from firmlake.plans.fact.partners import delimited, partner_sets
 from firmlake.plans.fact.size_classes import TAX_OPTION_COLUMNS
 from firmlake.session import concurrently
 from firmlake.sinks.catalog import recreate_managed_table
-from firmlake.sinks.versioned import VersionedTable
+from firmlake.sinks.published import PublishedTable
 from firmlake.sources.lake import LakeOrPath, read_table
-from firmlake.workspace import output_folder
+from firmlake.workspace import materialize, output_folder
 
 # The fact's columns in order, each with the column it is filled from. Consumers depend on these
 # names, the misspelt ones included.
@@ -57,9 +58,6 @@ FACT_COLUMNS = {
     "cd_identificador_socios": "cod_identificador_socios",
 }
 
-# nu_cnpj can be null, so the gold files also keep cnpj_ordem to tell which establishment a row is of.
-GOLD_KEY = ["nu_cnpj_raiz", "cnpj_ordem"]
-
 MANAGED_TABLE = "firmlake.registry_fact"
 
 
@@ -78,16 +76,19 @@ class FactLookups:
         """Read all five from the lake."""
         return cls(*concurrently(*(partial(read_table, spark, lake, table.name) for table in fields(cls))))
 
+    def prepared(self) -> "FactLookups":
+        """Store the company tables so that each of many small batches reads only its part of them."""
+        return self._with_company_tables(lambda table: stored_by_bucket(table, "cnpj_basico"))
+
     def narrowed_to(self, establishments: DataFrame) -> "FactLookups":
         """Keep only those establishments' companies, so that a small change causes small shuffles."""
         companies = establishments.select("cnpj_basico").distinct()
+        nearby = in_buckets_of(companies, "cnpj_basico") if BUCKET in self.empresas.columns else "true"
 
         def narrowed(table: DataFrame) -> DataFrame:
-            return skew_join(table, companies, "cnpj_basico", "left_semi")
+            return materialize(lookup_join(table.where(nearby).drop(BUCKET), companies, "cnpj_basico", "left_semi"))
 
-        return replace(
-            self, empresas=narrowed(self.empresas), socios=narrowed(self.socios), simples=narrowed(self.simples)
-        )
+        return self._with_company_tables(narrowed)
 
     def enrich(self, establishments: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """The fact rows of the establishments, after those of their columns that are named in ``carry``.
@@ -103,6 +104,10 @@ class FactLookups:
             *carry, *(f"{source} AS {name}" for name, source in FACT_COLUMNS.items())
         )
 
+    def _with_company_tables(self, change: Callable[[DataFrame], DataFrame]) -> "FactLookups":
+        names = ("empresas", "socios", "simples")
+        return replace(self, **dict(zip(names, concurrently(*(partial(change, vars(self)[name]) for name in names)))))
+
 
 def registry_fact(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
     """Compute the 34-column establishment fact without storing it."""
@@ -110,27 +115,31 @@ def registry_fact(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
 
 
 def registry_fact_build(
-    spark: SparkSession, lake: LakeOrPath, output: str | None = None, managed_table: str = MANAGED_TABLE
+    spark: SparkSession,
+    lake: LakeOrPath,
+    output: str | None = None,
+    managed_table: str = MANAGED_TABLE,
+    format: str = "parquet",
 ) -> DataFrame:
     """Build the establishment fact and publish it as the gold folder and as a managed table.
 
-    The joins run once: the managed table is filled from gold. The six inputs stay registered as
-    views under their names, for checking the result in SQL. Returns the rows read back from gold.
+    Gold is ``<output>/gold/registry_fact``: plain files in the given format, which replace the earlier ones only
+    once they are complete. The six inputs stay registered as views under their names, for checking the result
+    in SQL. Returns the rows read back from gold.
     """
-    output = output_folder(spark, output)
     establishments, lookups = read_table(spark, lake, "estabelecimentos"), FactLookups.read(spark, lake)
     for name, table in {"estabelecimentos": establishments, **vars(lookups)}.items():
         table.createOrReplaceTempView(name)
-    fact = gold_table(spark, output).overwrite(gold_rows(lookups, establishments)).drop("cnpj_ordem")
-    recreate_managed_table(fact, managed_table, f"{output}/warehouse")
-    return fact
+    return publish_fact(lookups.enrich(establishments), output_folder(spark, output), managed_table, format)
 
 
-def gold_table(spark: SparkSession, output: str) -> VersionedTable:
+def gold_table(spark: SparkSession, output: str, format: str = "parquet") -> PublishedTable:
     """The gold fact in an output folder."""
-    return VersionedTable(spark, f"{output}/gold/registry_fact")
+    return PublishedTable(spark, f"{output}/gold/registry_fact", format)
 
 
-def gold_rows(lookups: FactLookups, establishments: DataFrame) -> DataFrame:
-    """Fact rows as gold stores them."""
-    return lookups.enrich(establishments, carry=["cnpj_ordem"])
+def publish_fact(rows: DataFrame, output: str, managed_table: str, format: str) -> DataFrame:
+    """Replace gold, and fill the managed table from it, so that the rows are computed once. Returns those of gold."""
+    fact = gold_table(rows.sparkSession, output, format).replace(rows)
+    recreate_managed_table(fact, managed_table, f"{output}/warehouse")
+    return fact

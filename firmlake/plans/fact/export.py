@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firmlake.functions.text import if_matches
 from firmlake.operators.joins import decode_arrays, lookup_join
 from firmlake.operators.partitions import use_all_cores
-from firmlake.sinks.versioned import publish
+from firmlake.sinks.published import publish
 from firmlake.sources.lake import LakeOrPath, read_table
 from firmlake.sources.lookups import code_labels, municipality_names
 from firmlake.workspace import output_folder
@@ -14,7 +14,9 @@ from firmlake.workspace import output_folder
 UNKNOWN_STATE = "UNKNOWN"
 
 
-def labelled_state_export(spark: SparkSession, lake: LakeOrPath, output: str | None = None) -> DataFrame:
+def labelled_state_export(
+    spark: SparkSession, lake: LakeOrPath, output: str | None = None, format: str = "parquet"
+) -> DataFrame:
     """Replace the establishments' codes by their labels and publish them in one folder per state.
 
     Unknown codes give null, or are left out of the secondary activities. Returns the rows read back.
@@ -41,4 +43,4 @@ def labelled_state_export(spark: SparkSession, lake: LakeOrPath, output: str | N
     )
     # Rebalancing gives a small state one file and splits a large one over many tasks.
     export = decode_arrays(rows, "secondary_activities", activities).hint("rebalance", "state")
-    return publish(export, f"{output_folder(spark, output)}/gold/state_export", partition_by=["state"])
+    return publish(export, f"{output_folder(spark, output)}/gold/state_export", ["state"], format)

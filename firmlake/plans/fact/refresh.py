@@ -1,25 +1,34 @@
 """Keep the gold fact current: rebuild it when a release has landed, patch it when establishments change."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from firmlake.functions.registry import registry_number
 from firmlake.operators.grouping import stack
+from firmlake.operators.joins import lookup_join
 from firmlake.plans.fact.build import (
-    GOLD_KEY,
+    FACT_COLUMNS,
     MANAGED_TABLE,
     FactLookups,
-    gold_rows,
     gold_table,
+    publish_fact,
+    registry_fact,
     registry_fact_build,
 )
 from firmlake.plans.landing.decisions import take_decisions
 from firmlake.plans.silver.updates import winning_updates
+from firmlake.sinks.published import PublishedTable
 from firmlake.sources.lake import LakeOrPath, read_table
-from firmlake.sources.schemas import ESTABLISHMENT_KEY
+from firmlake.sources.schemas import ESTABLISHMENT_COLUMNS, ESTABLISHMENT_KEY
 from firmlake.workspace import materialize, output_folder
 
 
 def gated_fact_refresh(
-    spark: SparkSession, lake: LakeOrPath, output: str | None = None, managed_table: str = MANAGED_TABLE
+    spark: SparkSession,
+    lake: LakeOrPath,
+    output: str | None = None,
+    managed_table: str = MANAGED_TABLE,
+    format: str = "parquet",
 ) -> DataFrame:
     """Take the landing decisions for all runs, then rebuild the fact if any gate says to continue.
 
@@ -31,7 +40,7 @@ def gated_fact_refresh(
     plan, gates = take_decisions(spark, lake, output)
     stored = [gates.selectExpr("IF(stale_folders > 0, 'go', 'no_go') AS kind"), plan.selectExpr("status AS kind")]
     if not gates.where("stale_folders > 0").isEmpty():
-        stored.append(registry_fact_build(spark, lake, output, managed_table).selectExpr("'fact' AS kind"))
+        stored.append(registry_fact_build(spark, lake, output, managed_table, format).selectExpr("'fact' AS kind"))
     return stack(*stored).selectExpr(
         "count_if(kind IN ('go', 'no_go')) AS runs",
         "count_if(kind = 'go') AS go_runs",
@@ -42,19 +51,77 @@ def gated_fact_refresh(
     )
 
 
-def fact_incremental_refresh(spark: SparkSession, lake: LakeOrPath, output: str | None = None) -> DataFrame:
-    """Patch the gold fact with the change feed, to the same result as a full rebuild.
+def fact_incremental_refresh(
+    spark: SparkSession,
+    lake: LakeOrPath,
+    output: str | None = None,
+    managed_table: str = MANAGED_TABLE,
+    format: str = "parquet",
+) -> DataFrame:
+    """Patch the gold fact and the managed table with the change feed, to the same result as a full rebuild.
 
-    Only the changed establishments are joined and written. Gold is built from the extract first if
-    the output folder has none. The feed holds all changes since the extract, so applying it again is
-    harmless. Returns the whole refreshed fact.
+    Only the changed establishments are joined again; the other rows are copied. Gold is built from the extract
+    first if the output folder has none. The feed holds all changes since the extract, so applying it again is
+    harmless. Returns the rows read back from gold.
     """
-    gold = gold_table(spark, output_folder(spark, output))
-    lookups = FactLookups.read(spark, lake)
+    output = output_folder(spark, output)
+    gold = gold_table(spark, output, format)
     if not gold.exists():
-        gold.overwrite(gold_rows(lookups, read_table(spark, lake, "estabelecimentos")))
-    winners = materialize(winning_updates(read_table(spark, lake, "estab_updates")))
-    present = winners.where("NOT removed")
-    struck = winners.where("removed").select(ESTABLISHMENT_KEY).toDF(*GOLD_KEY)
-    gold.merge(gold_rows(lookups.narrowed_to(present), present), GOLD_KEY, delete=struck)
-    return gold.read().drop("cnpj_ordem")
+        gold.replace(registry_fact(spark, lake))
+    return publish_fact(_patched(gold.read(), lake), output, managed_table, format)
+
+
+def gold_republication(
+    spark: SparkSession, lake: LakeOrPath, output: str | None = None, format: str = "orc", path: str | None = None
+) -> DataFrame:
+    """Publish the extract's fact, replace it with the refreshed one, and report what changed for its readers.
+
+    Both go to ``path``, by default the gold folder in ``output``, and are read back from there by path and format
+    alone. Rows are compared in all their columns, and counted by state and size class.
+    """
+    gold = PublishedTable(spark, path, format) if path else gold_table(spark, output_folder(spark, output), format)
+
+    def reading(before: int, after: int) -> DataFrame:
+        # A digest stands for the row, so the comparison shuffles little. JSON tells null from an empty text.
+        digest = F.unhex(F.sha2(F.to_json(F.array(*FACT_COLUMNS)), 256)).alias("digest")
+        counts = F.lit(before).alias("before"), F.lit(after).alias("after")
+        return materialize(gold.read().select("uf", "nm_porte_obs", digest, *counts))
+
+    gold.replace(registry_fact(spark, lake))
+    earlier = reading(before=1, after=0)
+    gold.replace(_patched(gold.read(), lake))
+    return (
+        stack(earlier, reading(before=0, after=1))
+        .groupBy("uf", "nm_porte_obs", "digest")
+        .agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+        .groupBy("uf", "nm_porte_obs")
+        .agg(
+            F.expr("sum(before) AS rows_before"),
+            F.expr("sum(after) AS rows_after"),
+            F.expr("sum(greatest(after - before, 0)) AS rows_added"),
+            F.expr("sum(greatest(before - after, 0)) AS rows_removed"),
+        )
+    )
+
+
+def _patched(fact: DataFrame, lake: LakeOrPath) -> DataFrame:
+    """The fact with the rows of all changed establishments made anew.
+
+    A fact row shows its company and its registry number, which may be null, but not its establishment. So every
+    number that a changed establishment has ever had goes, and unchanged ones that share it are joined again too.
+    """
+    spark = fact.sparkSession
+    extract, updates = (
+        read_table(spark, lake, name).withColumns(
+            {"_key": F.array(*ESTABLISHMENT_KEY), "_number": F.array("cnpj_basico", registry_number())}
+        )
+        for name in ("estabelecimentos", "estab_updates")
+    )
+    winners = materialize(winning_updates(updates))
+    superseded = lookup_join(extract, winners.select("_key"), "_key", "left_semi")
+    stale = materialize(stack(superseded.select("_number"), updates.select("_number")).distinct())
+    affected = lookup_join(extract, stale, "_number", "left_semi")
+    namesakes = lookup_join(affected, winners.select("_key"), "_key", "left_anti")
+    changed = materialize(stack(namesakes, winners.where("NOT removed")).select(ESTABLISHMENT_COLUMNS))
+    kept = lookup_join(fact.withColumn("_number", F.array("nu_cnpj_raiz", "nu_cnpj")), stale, "_number", "left_anti")
+    return stack(kept.drop("_number"), FactLookups.read(spark, lake).narrowed_to(changed).enrich(changed))

@@ -1,20 +1,26 @@
 """Facts with exactly one row per establishment, which can be counted and summed without care."""
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from firmlake.functions.company_size import size_columns
 from firmlake.functions.registry import status_date
-from firmlake.operators.grouping import greatest_per_key, latest_per_key
+from firmlake.operators.grouping import greatest_per_key, latest_per_key, stack
+from firmlake.operators.joins import skew_join
 from firmlake.plans.fact.build import FactLookups
 from firmlake.plans.silver.loading import LANDING_ORDER, archives_to_silver, loaded_records
-from firmlake.sinks.versioned import publish
+from firmlake.sinks.published import publish
+from firmlake.sources.archives import archive_lines, records
 from firmlake.sources.lake import LakeOrPath, read_table
 from firmlake.sources.lookups import official_codes
 from firmlake.sources.schemas import COMPANY_KEY, ESTABLISHMENT_KEY
 from firmlake.workspace import materialize, output_folder
 
+# What a landed record of each table is about.
+_KEYS = {"empresas": COMPANY_KEY, "estabelecimentos": ESTABLISHMENT_KEY, "socios": COMPANY_KEY, "simples": COMPANY_KEY}
+
 
 def unique_establishment_fact(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
     """Compute the fact with repeated keys resolved, so that each establishment has a single row.
@@ -36,20 +42,58 @@ def landed_release_fact(spark: SparkSession, lake: LakeOrPath, output: str | Non
     """Go all the way from landed ZIP files to gold: load the new archives, and store the fact of all loaded.
 
     A later release restates what earlier ones said, so the last record of each establishment, company and
-    tax option counts. Partners add up over the archives. Returns the rows read back.
+    tax option counts, and a company's partners are those of the last day on which any landed for it. Records
+    that lack their key go into quarantine. Returns the rows read back.
     """
     output = output_folder(spark, output)
     archives_to_silver(spark, lake, output)
+    loaded = {table: loaded_records(spark, output, table) for table in _KEYS}
+    keyless = (
+        rows.where(F.concat(*_KEYS[table]).isNull()).select(F.lit(table).alias("target"), "archive_id", "line_no")
+        for table, rows in loaded.items()
+    )
+    publish(stack(*keyless), f"{output}/silver/keyless_quarantine")
 
-    def current(table: str, key: Sequence[str]) -> DataFrame:
-        return latest_per_key(loaded_records(spark, output, table), key, LANDING_ORDER).drop(*LANDING_ORDER)
-
+    partners = loaded["socios"].withColumn("day", F.to_date("landed_at"))
+    last_days = partners.groupBy(COMPANY_KEY).agg(F.max("day").alias("day"))
     lookups = FactLookups(
-        empresas=current("empresas", COMPANY_KEY),
-        socios=loaded_records(spark, output, "socios"),
-        simples=current("simples", COMPANY_KEY),
+        empresas=_last_records(loaded["empresas"], "empresas"),
+        socios=skew_join(partners, last_days, [*COMPANY_KEY, "day"], "left_semi"),
+        simples=_last_records(loaded["simples"], "simples"),
         mun_ibge=official_codes(read_table(spark, lake, "mun_ibge")),
         municipios=read_table(spark, lake, "municipios"),
     )
-    establishments = materialize(current("estabelecimentos", ESTABLISHMENT_KEY))
+    establishments = materialize(_last_records(loaded["estabelecimentos"], "estabelecimentos"))
     return publish(lookups.enrich(establishments), f"{output}/gold/landed_release_fact")
+
+
+def size_class_migration(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
+    """Count the companies by their size class in the extract and after the landed files have been applied.
+
+    ``class_before`` is null for new companies. ``restated`` counts those with a landed company or tax record.
+    """
+    tables = ["empresas", "simples"]
+    lines = materialize(archive_lines(read_table(spark, lake, "landed_archives"), tables))
+
+    def both_times(table: str) -> DataFrame:
+        extract = greatest_per_key(read_table(spark, lake, table), COMPANY_KEY)
+        before, landed = (
+            rows.select(*COMPANY_KEY, F.struct(*extract.columns[1:]).alias(f"{table}_{time}"))
+            for rows, time in ((extract, "before"), (_last_records(records(lines, table), table), "landed"))
+        )
+        joined = before.join(landed, COMPANY_KEY, "full")
+        return joined.withColumn(f"{table}_after", F.coalesce(f"{table}_landed", f"{table}_before"))
+
+    companies = both_times("empresas").join(both_times("simples"), COMPANY_KEY, "left")
+    for time in ("before", "after"):
+        evidence = companies.select("*", f"empresas_{time}.*", f"simples_{time}.*")
+        size_class = F.when(F.isnotnull(f"empresas_{time}"), size_columns()["nm_porte_obs"])
+        companies = evidence.select(*companies.columns, size_class.alias(f"class_{time}"))
+    return companies.groupBy("class_before", "class_after").agg(
+        F.expr("count(*) AS companies"),
+        F.expr("count_if(empresas_landed IS NOT NULL OR simples_landed IS NOT NULL) AS restated"),
+    )
+
+
+def _last_records(landed: DataFrame, table: str) -> DataFrame:
+    return latest_per_key(landed.dropna(subset=_KEYS[table]), _KEYS[table], LANDING_ORDER).drop(*LANDING_ORDER)

@@ -5,6 +5,7 @@ from firmlake.plans.landing.diagnosis import landing_run_diagnosis
 from firmlake.plans.landing.freshness import folder_freshness, publication_dates, release_landing_lag
 from firmlake.plans.landing.inventory import duplicate_archives, landing_inventory
 from firmlake.plans.landing.links import dimension_links, page_links, theme_file_counts
+from firmlake.plans.landing.manifest import release_manifest
 from firmlake.plans.landing.selection import selection_token_audit
 
 __all__ = [
@@ -12,6 +13,7 @@ __all__ = [
     "publication_dates",
     "dimension_links",
     "theme_file_counts",
+    "release_manifest",
     "selection_token_audit",
     "landing_inventory",
     "duplicate_archives",

@@ -22,7 +22,7 @@ from firmlake.plans.landing.layout import (
 from firmlake.plans.landing.links import run_pages
 from firmlake.plans.landing.selection import is_selected, selection_tokens
 from firmlake.session import concurrently
-from firmlake.sinks.versioned import publish
+from firmlake.sinks.published import publish
 from firmlake.sources.lake import LakeOrPath, read_table
 from firmlake.workspace import materialize, output_folder
 

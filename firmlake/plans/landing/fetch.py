@@ -7,7 +7,7 @@ from firmlake.functions.files import size_label
 from firmlake.plans.landing.decisions import GO, as_plan, download_plan, gate, unfinished_files
 from firmlake.plans.landing.freshness import FORCED, watched_folders
 from firmlake.plans.landing.layout import LANDING_ROOT, with_dimensions
-from firmlake.sinks.versioned import publish
+from firmlake.sinks.published import publish
 from firmlake.sources.lake import LakeOrPath, conform
 from firmlake.sources.listing import list_tree
 from firmlake.sources.pages import read_pages
@@ -32,7 +32,7 @@ def land_release(
 ) -> str:
     """Fetch the selected files of every stale folder in ``<area>/RAW``, and return the gate's JSON message.
 
-    Only folders that exist are watched. The lake supplies ``dim_map``. All files are tried and logged in
+    Only folders that exist are watched. The lake may hold a ``dim_map``. All files are tried and logged in
     the output folder; if any failed, :class:`DownloadError` is raised in place of a go. Files that did
     arrive make their folder look fresh, so repeat such a run with ``resume``, which judges file by file.
     """

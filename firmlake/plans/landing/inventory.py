@@ -7,6 +7,7 @@ from firmlake.functions.dates import page_date_text
 from firmlake.functions.files import parent_folder, size_label
 from firmlake.operators.joins import skew_join
 from firmlake.plans.landing.freshness import with_folder
+from firmlake.sources.archives import archive_digests, target_table
 from firmlake.sources.lake import LakeOrPath, read_table
 from firmlake.sources.listing import list_tree
 from firmlake.workspace import materialize
@@ -31,20 +32,18 @@ def landing_inventory(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
 def duplicate_archives(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
     """Find the archives whose very bytes had landed before, and so put their records into silver twice.
 
-    ``first_archive_id`` brought them first. Only digests are shuffled. Empty files are no duplicates.
+    ``first_archive_id`` brought them first. Archives that are unreadable, feed no table, or feed another table than
+    their twin load nothing twice, and aren't listed. Only digests are shuffled.
     """
     described = ["archive_id", "folder", "file_name", "landed_at"]
-    archives = materialize(
-        read_table(spark, lake, "landed_archives")
-        .selectExpr(*described, "bigint(length(content)) AS size_bytes", "sha2(content, 256) AS digest")
-        .where("size_bytes > 0")
-    )
+    loading = read_table(spark, lake, "landed_archives").withColumn("target", target_table()).dropna(subset="target")
+    archives = materialize(archive_digests(loading).where("readable"))
     firsts = (
-        archives.groupBy("digest")
+        archives.groupBy("target", "digest")
         .agg(F.expr("min(struct(landed_at, archive_id)).archive_id AS first_archive_id"), F.expr("count(*) AS copies"))
         .where("copies > 1")
     )
-    copies = skew_join(archives, firsts, "digest").where("archive_id <> first_archive_id")
+    copies = skew_join(archives, firsts, ["target", "digest"]).where("archive_id <> first_archive_id")
     return copies.select(*described, "size_bytes", "first_archive_id")
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.grouping import sorted_set
-from firmlake.operators.partitions import estimated_bytes
-from firmlake.sources.lake import LakeOrPath, read_table
+from firmlake.operators.joins import is_small
+from firmlake.sources.lake import LakeOrPath, has_table, read_table
 
 
 @dataclass(frozen=True)
@@ -41,17 +41,40 @@ LANDING_ROOT = "RAW"
 # Folders with one of these in their name are not watched for releases.
 UNWATCHED_FOLDER_MARKS = ("RAW", "Simples")
 
-# Every link is searched for every token, so each task needs all of dim_map. That table is configuration, a
-# handful of rows; one larger than this is a wrong input.
+# The dimension files, by the text that marks their links, for a lake without a dim_map.
+DEFAULT_DIMENSIONS = {
+    "PAISCSV": "DIM_REG_PAIS",
+    "SIMPLES": "DIM_REG_SIMPLES_NACIONAL",
+    "CNAECSV": "DIM_REG_ATRIBUTOS_CNAE",
+    "MOTICSV": "DIM_REG_MOTIVO_SITUACAO",
+    "MUNICCSV": "DIM_REG_MUNICIPIOS",
+    "NATJUCSV": "DIM_REG_NATU_JUR",
+    "QUALSCSV": "DIM_REG_QUALI_SOCIOS",
+}
+
+# Every link is searched for every token, so each task needs all of dim_map. Up to this size it travels in the plan.
 DIMENSION_MAP_LIMIT_BYTES = 1 << 20
 
 
 def with_dimensions(rows: DataFrame, lake: LakeOrPath) -> DataFrame:
-    """Add ``dimensions``: the code tables that are published in one file each, as (``dim``, ``token``)."""
-    configured = read_table(rows.sparkSession, lake, "dim_map")
-    if estimated_bytes(configured) > DIMENSION_MAP_LIMIT_BYTES:
-        raise ValueError(f"dim_map is larger than {DIMENSION_MAP_LIMIT_BYTES} bytes")
-    return rows.withColumn("dimensions", configured.select(sorted_set(F.struct("dim", "token"))).scalar())
+    """Add ``dimensions`` to rows of runs: the code tables that have one file each, as (``dim``, ``token``)."""
+    spark = rows.sparkSession
+    if not has_table(spark, lake, "dim_map"):
+        return rows.withColumn("dimensions", default_dimensions())
+    configured = read_table(spark, lake, "dim_map")
+    gathered = configured.select(sorted_set(F.struct("dim", "token")).alias("dimensions"))
+    if is_small(configured, DIMENSION_MAP_LIMIT_BYTES):
+        return rows.withColumn("dimensions", gathered.scalar())
+    # A larger map reaches each share of the runs once, through a shuffle.
+    shares = spark.sparkContext.defaultParallelism
+    copies = gathered.selectExpr("dimensions", f"explode(sequence(0, {shares - 1})) AS _share").hint("merge")
+    return rows.selectExpr("*", f"pmod(hash(run_id), {shares}) AS _share").join(copies, "_share").drop("_share")
+
+
+def default_dimensions() -> Column:
+    """The built-in ``dimensions``."""
+    pairs = (F.expr(f"struct('{dim}' AS dim, '{token}' AS token)") for token, dim in DEFAULT_DIMENSIONS.items())
+    return F.sort_array(F.array(*pairs))
 
 
 def theme_folder(href: Column) -> Column:

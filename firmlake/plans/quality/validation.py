@@ -11,7 +11,7 @@ from firmlake.functions.text import is_digits, labels_that_hold
 from firmlake.operators.joins import lookup_join
 from firmlake.operators.partitions import use_all_cores
 from firmlake.session import concurrently
-from firmlake.sinks.versioned import publish
+from firmlake.sinks.published import publish
 from firmlake.sources.lake import LakeOrPath, read_table
 from firmlake.sources.schemas import ESTABLISHMENT_COLUMNS
 from firmlake.workspace import output_folder

@@ -11,7 +11,7 @@ from firmlake.operators.joins import skew_join
 from firmlake.operators.ordered import OrderedGroups
 from firmlake.operators.series import fill_gaps, running_total
 from firmlake.plans.silver.updates import UPDATE_ORDER
-from firmlake.sinks.versioned import publish
+from firmlake.sinks.published import publish
 from firmlake.sources.lake import LakeOrPath, read_table
 from firmlake.sources.schemas import ESTABLISHMENT_KEY
 from firmlake.workspace import output_folder

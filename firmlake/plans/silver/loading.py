@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from firmlake.operators.grouping import latest_per_key
 from firmlake.session import concurrently
-from firmlake.sinks.versioned import VersionedTable, publish
-from firmlake.sources.archives import SILVER_TABLES, archive_lines, records, rejects, target_table
+from firmlake.sinks.published import publish
+from firmlake.sinks.versioned import VersionedTable
+from firmlake.sources.archives import SILVER_TABLES, archive_lines, lines_of_some, records, rejects, target_table
 from firmlake.sources.lake import VERSIONED, LakeOrPath, Location, read_table
 from firmlake.sources.schemas import COMPANY_KEY, SCHEMAS
 from firmlake.workspace import materialize, materialize_counted, output_folder
@@ -33,22 +34,21 @@ def archives_to_silver(spark: SparkSession, lake: LakeOrPath, output: str | None
         "archive_id long, target string, status string, good_lines long, rejected_lines long",
     )
 
-    def load(number: int) -> None:
-        claimed = archives.join(claims.read().where(F.col("load") == number), "archive_id", "left_semi")
-        lines = materialize(archive_lines(claimed))
+    def load(number: int, claimed: DataFrame) -> None:
+        lines = materialize(lines_of_some(archives, claimed))
         batches = {table: records(lines, table) for table in SILVER_TABLES} | {"load_quarantine": rejects(lines)}
         concurrently(
             *(partial(VersionedTable(spark, f"{silver}/{name}").append, rows, number) for name, rows in batches.items())
         )
-        log.append(_outcomes(claimed, lines), number)
+        log.append(_outcomes(archives.join(claimed, "archive_id", "left_semi"), lines), number)
 
     last = claims.read().agg(F.max("load")).first()[0] if claims.exists() else 0
     if last and not log.has_batch(last):
-        load(last)
+        load(last, materialize(claims.read().where(F.col("load") == last).select("archive_id")))
     unclaimed, waiting = materialize_counted(archives.select("archive_id").join(claims.read(), "archive_id", "anti"))
     if waiting:
         claims.append(unclaimed.withColumn("load", F.lit(last + 1)), last + 1)
-        load(last + 1)
+        load(last + 1, unclaimed)
     return log.read()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firmlake.functions import registry
 from firmlake.operators.grouping import sorted_set
 from firmlake.operators.partitions import use_all_cores
-from firmlake.sinks.versioned import publish
+from firmlake.sinks.published import publish
 from firmlake.sources.lake import LakeOrPath, read_table
 from firmlake.sources.schemas import ESTABLISHMENT_KEY
 from firmlake.workspace import output_folder

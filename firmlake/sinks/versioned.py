@@ -10,15 +10,16 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmlake.operators.joins import skew_join
-from firmlake.workspace import SUCCESS_MARKER_OPTION, child_names, path_exists
+from firmlake.workspace import SUCCESS_MARKER_OPTION, child_names, children_holding
 
-# How many merges may pile up before they are folded into a new full version.
+# How many merges, or appended batches, may pile up before they are folded into a new full version.
 MERGES_BEFORE_COMPACTION = 16
+BATCHES_BEFORE_COMPACTION = 256
 
 _FULL, _MERGE, _BATCH = "full", "merge", "batch"
 
@@ -27,32 +28,37 @@ _log = logging.getLogger(__name__)
 
 @dataclass
 class VersionedTable:
-    """The table in the folder ``path``. With a ``schema``, it reads as empty until first written."""
+    """The table in the folder ``path``. With a ``schema``, it reads as empty until first written.
+
+    Files are kept in the order of the column ``sorted_by``, so that a filter on it skips most of them.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType | str | None = None
+    sorted_by: str | None = None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self._current())
 
-    def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the table's content, and return it as read back."""
         self.schema = rows.schema
-        return self._scan([self._write(rows, _FULL, partition_by)]).select(rows.columns)
+        return self._scan([self._write(rows, _FULL)])
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add a numbered batch of rows, unless a batch of that number was added before."""
         if not self.has_batch(batch):
-            if any(name.endswith(_MERGE) for name in self._current()):
+            current = self._current()
+            if len(current) >= BATCHES_BEFORE_COMPACTION or any(name.endswith(_MERGE) for name in current):
                 self.compact()
             self._write(rows, f"{_BATCH}{batch}")
         self.schema = rows.schema
 
     def has_batch(self, batch: int) -> bool:
         """Whether the batch of that number has been appended."""
-        return any(name.endswith(f"-{_BATCH}{batch}") and self._finished(name) for name in self._versions())
+        return any(name.endswith(f"-{_BATCH}{batch}") for name in self._finished())
 
     def merge(self, rows: DataFrame, keys: Sequence[str], delete: DataFrame | None = None) -> None:
         """Make ``rows`` the only rows of their keys, and drop the earlier rows of the keys in ``delete``.
@@ -79,16 +85,16 @@ class VersionedTable:
         """Rewrite the current rows as one full version, which any Parquet reader can use."""
         self.overwrite(self.read())
 
-    def read(self) -> DataFrame:
-        """The table's current rows."""
+    def read(self, keys_within: Column | str = "true") -> DataFrame:
+        """The table's current rows, or those for which a condition holds that depends on the key alone."""
         current = self._current()
         if not current and self.schema is None:
             raise FileNotFoundError(f"No finished write in {self.path}")
         merges = [name for name in current if name.endswith(_MERGE)]
-        base = self._scan([name for name in current if not name.endswith(_MERGE)])
+        base = self._scan([name for name in current if not name.endswith(_MERGE)]).where(keys_within)
         if not merges:
             return base
-        changes = self.spark.read.parquet(*self._paths(merges))
+        changes = self.spark.read.parquet(*self._paths(merges)).where(keys_within)
         # Inside a struct, a null key equals itself.
         key = F.struct(*changes.schema["_version"].metadata["keys"]).alias("_key")
         changes = changes.select("*", key)
@@ -110,7 +116,7 @@ class VersionedTable:
     def _current(self) -> list[str]:
         """The finished versions from the last full one on."""
         current = []
-        for name in filter(self._finished, reversed(self._versions())):
+        for name in reversed(self._finished()):
             current.insert(0, name)
             if name.endswith(_FULL):
                 break
@@ -119,8 +125,8 @@ class VersionedTable:
     def _versions(self) -> list[str]:
         return [name for name in child_names(self.spark, self.path) if name.partition("-")[0].isdigit()]
 
-    def _finished(self, name: str) -> bool:
-        return path_exists(self.spark, f"{self.path}/{name}/_SUCCESS")
+    def _finished(self) -> list[str]:
+        return children_holding(self.spark, self.path, "_SUCCESS")
 
     def _next_number(self) -> int:
         return max((int(name.partition("-")[0]) for name in self._versions()), default=0) + 1
@@ -131,14 +137,10 @@ class VersionedTable:
     def _scan(self, names: list[str]) -> DataFrame:
         return self.spark.read.load(self._paths(names), format="parquet", schema=self.schema)
 
-    def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> str:
+    def _write(self, rows: DataFrame, kind: str) -> str:
         name = f"{self._next_number():08d}-{kind}"
-        writer = rows.write.option(SUCCESS_MARKER_OPTION, True)
-        writer.parquet(f"{self.path}/{name}", partitionBy=list(partition_by) or None)
+        if self.sorted_by:
+            rows = rows.hint("rebalance", self.sorted_by).sortWithinPartitions(self.sorted_by)
+        rows.write.option(SUCCESS_MARKER_OPTION, True).parquet(f"{self.path}/{name}")
         _log.info("Wrote %s/%s", self.path, name)
         return name
-
-
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at ``path`` with ``rows``, and return them as read back."""
-    return VersionedTable(rows.sparkSession, path).overwrite(rows, partition_by)

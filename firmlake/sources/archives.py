@@ -2,25 +2,32 @@
 
 Spark has no ZIP codec, so Python inflates each archive, as a stream and in blocks of whole lines.
 The blocks are then shuffled over the cluster, so that splitting, checking and parsing the lines of
-one huge archive is shared by all executors and runs in the JVM.
+one huge archive is shared by all executors and runs in the JVM. An archive's bytes are either the
+``content`` of its row or the file at its ``path``; they never enter a shuffle.
 """
 
+import hashlib
 import io
 import lzma
 import struct
 import zipfile
 import zlib
 from collections.abc import Collection, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from firmlake.functions.files import parent_folder
 from firmlake.functions.text import matches
+from firmlake.operators.joins import is_small, lookup_join
+from firmlake.sources.listing import list_tree
 from firmlake.sources.schemas import SCHEMAS, schema_of
-from firmlake.tasks import ship_with_tasks
+from firmlake.tasks import open_filesystem, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -32,6 +39,19 @@ SILVER_TABLES = {
     "simples": "folder = 'Dimensoes' AND file_name = 'DIM_REG_SIMPLES_NACIONAL.zip'",
 }
 
+# The code lists, and the dimension file that restates each as records of a code and a label.
+CODE_LISTS = {
+    "pais": "DIM_REG_PAIS.zip",
+    "cnae": "DIM_REG_ATRIBUTOS_CNAE.zip",
+    "motivo": "DIM_REG_MOTIVO_SITUACAO.zip",
+    "municipio": "DIM_REG_MUNICIPIOS.zip",
+    "natureza": "DIM_REG_NATU_JUR.zip",
+    "qualificacao": "DIM_REG_QUALI_SOCIOS.zip",
+}
+
+_FEEDS = SILVER_TABLES | {name: f"folder = 'Dimensoes' AND file_name = '{file}'" for name, file in CODE_LISTS.items()}
+_FIELDS = {name: SCHEMAS[name].names for name in SILVER_TABLES} | dict.fromkeys(CODE_LISTS, ["cod", "descricao"])
+
 ENCODING = "iso-8859-1"
 BLOCK_BYTES = 1 << 20
 
@@ -54,41 +74,81 @@ _DAMAGE = (
 _BLOCK = schema_of(("readable", BooleanType()), ("lines_before", LongType()), "block")
 
 
-def read_zip_files(spark: SparkSession, root: str) -> DataFrame:
-    """The non-empty ZIP files under ``root`` as archive rows. A file that is fetched again gets a new id."""
-    files = spark.read.load(root, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.zip")
+def list_zip_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ZIP files under ``root`` as archive rows, without opening any. A file that is fetched again gets a new id."""
+    files = list_tree(spark, root).where("endswith(file_name, '.zip')")
     return files.select(
-        F.xxhash64("path", "modificationTime", "length").alias("archive_id"),
-        parent_folder("path").alias("folder"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("landed_at"),
-        "content",
+        F.xxhash64("dir_path", "file_name", "modified_at", "size_bytes").alias("archive_id"),
+        parent_folder("dir_path").alias("folder"),
+        "file_name",
+        F.expr("timestampadd(MICROSECOND, unix_micros(modified_at), TIMESTAMP_NTZ '1970-01-01') AS landed_at"),
+        F.concat("dir_path", "file_name").alias("path"),
     )
 
 
-def target_table() -> Column:
-    """The silver table that an archive feeds; null if it feeds none."""
-    return F.coalesce(*(F.when(F.expr(feeds), table) for table, feeds in SILVER_TABLES.items()))
+def target_table(tables: Collection[str] = tuple(SILVER_TABLES)) -> Column:
+    """Which of the tables an archive feeds; null if it feeds none."""
+    return F.coalesce(*(F.when(F.expr(_FEEDS[table]), table) for table in tables))
+
+
+def lines_of_some(archives: DataFrame, ids: DataFrame) -> DataFrame:
+    """The :func:`archive_lines` of those archives whose ``archive_id`` is in a stored table.
+
+    Only files that hold such an archive are read. If the ids are too many to broadcast, the lines are sorted out
+    afterwards, because a join would carry the archives' bytes through a shuffle.
+    """
+
+    def chosen(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, ids, "archive_id", "left_semi")
+
+    if "path" in archives.columns:
+        return archive_lines(chosen(archives))
+    try:
+        file = archives.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        nearby = F.col("archive_id").between(*ids.selectExpr("min(archive_id)", "max(archive_id)").first())
+    else:
+        # No more names than the scan's own list of files holds.
+        holding = chosen(archives.select("archive_id", file.alias("file")))
+        nearby = file.isin(holding.agg(F.collect_set("file")).first()[0])
+    pruned = archives.where(nearby)
+    return archive_lines(chosen(pruned)) if is_small(ids) else chosen(archive_lines(pruned))
+
+
+def archive_digests(archives: DataFrame) -> DataFrame:
+    """Replace each archive's bytes by their ``size_bytes``, SHA-256 ``digest``, and whether they are ``readable``."""
+    fields = pa.schema({"size_bytes": pa.int64(), "digest": pa.binary(), "readable": pa.bool_()})
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            described = _without_bytes(batch)
+            for field, values in zip(fields, zip(*map(_description, _files(batch)))):
+                described = described.append_column(field, pa.array(values, field.type))
+            yield described
+
+    kept = archives.drop("content", "path").schema
+    return _spread(archives).mapInArrow(describe, StructType([*kept, *from_arrow_schema(fields)]))
 
 
 def archive_lines(
     archives: DataFrame, tables: Collection[str] = tuple(SILVER_TABLES), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """One row per non-empty line of each archive that feeds one of the silver ``tables``.
+    """One row per non-empty line of each archive that feeds one of the ``tables``, or code lists.
 
     Beside ``archive_id``, ``landed_at`` and ``target``, a row has its ``line_no``, counted from 1
     through all members, the ``line`` and an ``outcome``: ``good`` or ``rejected``. An archive that is
     not a whole, intact ZIP gives one row without a line, with the outcome ``unreadable``.
     """
-    wanted = archives.where(" OR ".join(SILVER_TABLES[table] for table in tables)).select(
-        "archive_id", "landed_at", target_table().alias("target"), "content"
+    source = "path" if "path" in archives.columns else "content"
+    wanted = archives.where(" OR ".join(_FEEDS[table] for table in tables)).select(
+        "archive_id", "landed_at", target_table(tables).alias("target"), source
     )
-    schema = StructType([*wanted.drop("content").schema, *_BLOCK])
-    inflated = wanted.mapInArrow(lambda batches: _inflate(batches, block_bytes), schema)
+    schema = StructType([*wanted.drop("content", "path").schema, *_BLOCK])
+    inflated = _spread(wanted).mapInArrow(lambda batches: _inflate(batches, block_bytes), schema)
     blocks = inflated.repartition("archive_id", "lines_before")
     outcome = F.when(~F.col("readable"), "unreadable")
     for table in tables:
-        well_formed = matches("line", f"{_FIELD}(?:;{_FIELD}){{{len(SCHEMAS[table]) - 1}}}")
+        well_formed = matches("line", f"{_FIELD}(?:;{_FIELD}){{{len(_FIELDS[table]) - 1}}}")
         outcome = outcome.when((F.col("target") == table) & well_formed, "good")
     return blocks.select("*", F.posexplode_outer(F.split("block", "\n")).alias("offset", "line")).select(
         "archive_id",
@@ -100,16 +160,18 @@ def archive_lines(
     )
 
 
-def records(lines: DataFrame, table: str) -> DataFrame:
-    """The good lines for a silver table, cut into its columns. An empty field is null."""
+def records(lines: DataFrame, table: str, *alike: str) -> DataFrame:
+    """The good lines for a table, cut into its columns. An empty field is null.
+
+    With further tables of the same columns, each record keeps its ``target``.
+    """
     fields = (
-        f"""nullif(replace(fields[{index}], '""', '"'), '') AS {name}"""
-        for index, name in enumerate(SCHEMAS[table].names)
+        f"""nullif(replace(fields[{index}], '""', '"'), '') AS {name}""" for index, name in enumerate(_FIELDS[table])
     )
     return (
-        lines.where((F.col("target") == table) & (F.col("outcome") == "good"))
+        lines.where(F.col("target").isin(table, *alike) & (F.col("outcome") == "good"))
         .withColumn("fields", F.regexp_extract_all("line", F.lit(_FIELD), 1))
-        .selectExpr("archive_id", "landed_at", "line_no", *fields)
+        .selectExpr("archive_id", "landed_at", "line_no", *(["target"] if alike else []), *fields)
     )
 
 
@@ -118,12 +180,38 @@ def rejects(lines: DataFrame) -> DataFrame:
     return lines.where("outcome <> 'good'").select("archive_id", "target", "outcome", "line_no", "line")
 
 
+def _spread(archives: DataFrame) -> DataFrame:
+    """Deal out rows that only name their files: their size says nothing about the work."""
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return archives.repartition(tasks, "archive_id") if "path" in archives.columns else archives
+
+
+def _files(archives: pa.RecordBatch) -> Iterator[BinaryIO]:
+    if "path" not in archives.column_names:
+        yield from (io.BytesIO(content.as_py() or b"") for content in archives["content"])
+        return
+    for filesystem, path in map(open_filesystem, archives["path"].to_pylist()):
+        with filesystem.open_input_file(path) as file:
+            yield file
+
+
+def _without_bytes(archives: pa.RecordBatch) -> pa.RecordBatch:
+    return archives.select([name for name in archives.column_names if name not in ("content", "path")])
+
+
+def _description(file: BinaryIO) -> tuple[int, bytes, bool]:
+    digest = hashlib.sha256()
+    while block := file.read(BLOCK_BYTES):
+        digest.update(block)
+    return file.tell(), digest.digest(), _open_if_intact(file) is not None
+
+
 def _inflate(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Replace ``content`` by blocks of lines, holding about one block in memory at a time."""
+    """Replace each archive's bytes by blocks of lines, holding about one block in memory at a time."""
     for batch in batches:
         pending, pending_bytes = [], 0
-        for row, content in enumerate(batch["content"]):
-            for readable, lines_before, block in _blocks(content.as_py() or b"", block_bytes):
+        for row, file in enumerate(_files(batch)):
+            for readable, lines_before, block in _blocks(file, block_bytes):
                 pending.append((row, readable, lines_before, block))
                 pending_bytes += len(block or "")
                 if pending_bytes >= block_bytes:
@@ -136,7 +224,7 @@ def _inflate(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa
 def _block_batch(archives: pa.RecordBatch, blocks: list[tuple]) -> pa.RecordBatch:
     rows, readable, lines_before, texts = zip(*blocks)
     return (
-        archives.drop_columns(["content"])
+        _without_bytes(archives)
         .take(pa.array(rows))
         .append_column("readable", pa.array(readable, pa.bool_()))
         .append_column("lines_before", pa.array(lines_before, pa.int64()))
@@ -144,8 +232,8 @@ def _block_batch(archives: pa.RecordBatch, blocks: list[tuple]) -> pa.RecordBatc
     )
 
 
-def _blocks(content: bytes, block_bytes: int) -> Iterator[tuple[bool, int, str | None]]:
-    archive = _open_if_intact(content)
+def _blocks(file: BinaryIO, block_bytes: int) -> Iterator[tuple[bool, int, str | None]]:
+    archive = _open_if_intact(file)
     if archive is None:
         yield False, 0, None
         return
@@ -159,14 +247,18 @@ def _blocks(content: bytes, block_bytes: int) -> Iterator[tuple[bool, int, str |
                     lines_before += len(lines)
 
 
-def _open_if_intact(content: bytes) -> zipfile.ZipFile | None:
+def _open_if_intact(file: BinaryIO) -> zipfile.ZipFile | None:
     """Verify every member's checksum first, so that no line of a damaged archive gets out."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(file)
         for member in archive.infolist():
             with archive.open(member) as stream:
                 while stream.read(BLOCK_BYTES):
                     pass
     except _DAMAGE:
+        # A store that can't be reached looks like damage too. Reading the plain bytes makes that fail the task.
+        file.seek(0)
+        while file.read(BLOCK_BYTES):
+            pass
         return None
     return archive

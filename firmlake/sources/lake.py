@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, IntegralType, LongType, StructField, StructType, TimestampNTZType, TimestampType
 
 from firmlake.sinks.versioned import VersionedTable
-from firmlake.sources.archives import read_zip_files
+from firmlake.sources.archives import list_zip_files
 from firmlake.sources.schemas import COLUMN_ALIASES, NUMERIC_CODE_WIDTHS, SCHEMAS
+from firmlake.workspace import path_exists
 
 # Three format names beside Spark's: for a table in the session's catalog, for a table that a job of this
-# library wrote, and for a tree of ZIP files that stands for the table landed_archives.
+# library appends to or merges into, and for a tree of ZIP files that stands for a table of archives.
 CATALOG = "catalog"
 VERSIONED = "versioned"
 LANDING_AREA = "landing_area"
@@ -59,8 +60,16 @@ def locate(lake: LakeOrPath, name: str) -> Location:
 
 
 def read_table(spark: SparkSession, lake: LakeOrPath, name: str) -> DataFrame:
-    """The named table with exactly its declared columns."""
-    return conform(_as_stored(spark, locate(lake, name), name), name)
+    """The named table with exactly its declared columns; but a landing area has a ``path`` in place of ``content``."""
+    location = locate(lake, name)
+    if location.format == LANDING_AREA:
+        return list_zip_files(spark, location.path)
+    return conform(_as_stored(spark, location, name), name)
+
+
+def has_table(spark: SparkSession, lake: LakeOrPath, name: str) -> bool:
+    """Whether the lake names a place for the table, or holds it in the usual one."""
+    return (isinstance(lake, Lake) and name in lake.tables) or path_exists(spark, locate(lake, name).path)
 
 
 def stream_table(spark: SparkSession, lake: LakeOrPath, name: str, files_per_batch: int) -> DataFrame:
@@ -102,8 +111,6 @@ def _as_stored(spark: SparkSession, location: Location, name: str) -> DataFrame:
         return spark.read.options(**location.options).table(location.path)
     if location.format == VERSIONED:
         return VersionedTable(spark, location.path).read()
-    if location.format == LANDING_AREA:
-        return read_zip_files(spark, location.path)
     schema = SCHEMAS[name] if location.format in _UNTYPED_FILES else None
     return spark.read.load(location.path, location.format, schema, **location.options)
 

@@ -4,20 +4,31 @@ Spark's ``binaryFile`` source would gather the whole listing in one process, and
 which are just what a stopped download leaves behind.
 """
 
+import os
 from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from firmlake.operators.grouping import stack
 from firmlake.tasks import open_filesystem, ship_with_tasks
-from firmlake.workspace import materialize
+from firmlake.workspace import materialize_measured
 
 ship_with_tasks(__name__)
 
-_ENTRY = "dir_path string, file_name string, size_bytes long, modified_at timestamp"
+_FIELDS = {
+    "dir_path": pa.string(),
+    "file_name": pa.string(),
+    "size_bytes": pa.int64(),
+    "modified_at": pa.timestamp("us", "UTC"),
+}
+_ENTRY = from_arrow_schema(pa.schema(_FIELDS))
 _BATCH_ROWS = 10_000
 
 
@@ -25,14 +36,16 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
     """Everything under ``root``: ``dir_path``, ``file_name``, ``size_bytes`` and ``modified_at``.
 
     A folder has an entry of its own, without name or size. The folders of each level are listed in
-    parallel. A root that doesn't exist is empty.
+    parallel. A mounted file system gives only names, at one more call for each file's size and time, so
+    the names are streamed and those calls dealt over all tasks. A root that doesn't exist is empty.
     """
-    levels = []
-    folders = spark.range(1).select(F.lit(root.rstrip("/") + "/").alias("dir_path"))
-    while not levels or not folders.isEmpty():
-        spread = folders.repartition(spark.sparkContext.defaultParallelism) if levels else folders.coalesce(1)
-        levels.append(materialize(spread.mapInArrow(_list_folders, _ENTRY)))
-        folders = levels[-1].where("file_name IS NULL").select("dir_path")
+    levels, tasks, deeper = [], spark.sparkContext.defaultParallelism, True
+    folders = spark.range(1, numPartitions=1).select(F.lit(root.rstrip("/") + "/").alias("dir_path"))
+    while deeper:
+        entries = folders.mapInArrow(_list_folders, _ENTRY).repartition(tasks).mapInArrow(_describe, _ENTRY)
+        level, deeper = materialize_measured(entries, "count_if(file_name IS NULL)")
+        levels.append(level)
+        folders = level.where("file_name IS NULL").select("dir_path").repartition(tasks)
     return stack(*levels)
 
 
@@ -40,23 +53,32 @@ def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for folder in batch["dir_path"].to_pylist():
             filesystem, path = open_filesystem(folder)
-            found = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
-            for start in range(0, len(found), _BATCH_ROWS):
-                yield _entries(folder, found[start : start + _BATCH_ROWS])
-
-
-def _entries(folder: str, found: list[fs.FileInfo]) -> pa.RecordBatch:
-    def describe(entry: fs.FileInfo) -> tuple:
-        if entry.type == fs.FileType.Directory:
-            return f"{folder}{entry.base_name}/", None, None, entry.mtime
-        return folder, entry.base_name, entry.size, entry.mtime
-
-    paths, names, sizes, times = zip(*map(describe, found))
-    return pa.record_batch(
-        {
-            "dir_path": pa.array(paths, pa.string()),
-            "file_name": pa.array(names, pa.string()),
-            "size_bytes": pa.array(sizes, pa.int64()),
-            "modified_at": pa.array(times, pa.timestamp("us", "UTC")),
-        }
-    )
+            if not isinstance(filesystem, fs.LocalFileSystem):
+                yield from _in_batches(_entries(folder, filesystem, fs.FileSelector(path, allow_not_found=True)))
+            elif os.path.isdir(path):
+                with os.scandir(path) as names:
+                    yield from _in_batches((folder, entry.name, None, None) for entry in names)
+
+
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Complete the entries that have only a name."""
+    for batch in batches:
+        is_bare = pc.field("file_name").is_valid() & pc.field("size_bytes").is_null()
+        yield from pa.table(batch).filter(~is_bare).to_batches()
+        bare = pa.table(batch).filter(is_bare).sort_by("dir_path").to_pylist()
+        for folder, entries in groupby(bare, itemgetter("dir_path")):
+            filesystem, path = open_filesystem(folder)
+            yield from _in_batches(_entries(folder, filesystem, [path + entry["file_name"] for entry in entries]))
+
+
+def _entries(folder: str, filesystem: fs.FileSystem, wanted: fs.FileSelector | list[str]) -> Iterator[tuple]:
+    for found in filesystem.get_file_info(wanted):
+        if found.type == fs.FileType.Directory:
+            yield f"{folder}{found.base_name}/", None, None, found.mtime
+        elif found.type == fs.FileType.File:
+            yield folder, found.base_name, found.size, found.mtime
+
+
+def _in_batches(entries: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(entries, _BATCH_ROWS)):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(_FIELDS)))

@@ -54,6 +54,14 @@ def schema_of(*columns: str | tuple[str, DataType]) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in typed])
 
 
+_ARCHIVES = schema_of(
+    ("archive_id", LongType()),
+    "folder",
+    "file_name",
+    ("landed_at", TimestampNTZType()),
+    ("content", BinaryType()),
+)
+
 SCHEMAS = {
     "estabelecimentos": schema_of(*ESTABLISHMENT_COLUMNS),
     "empresas": schema_of(
@@ -107,11 +115,6 @@ SCHEMAS = {
         ("size_bytes", LongType()),
         ("modified_at", TimestampNTZType()),
     ),
-    "landed_archives": schema_of(
-        ("archive_id", LongType()),
-        "folder",
-        "file_name",
-        ("landed_at", TimestampNTZType()),
-        ("content", BinaryType()),
-    ),
+    "landed_archives": _ARCHIVES,
+    "landed_code_archives": _ARCHIVES,
 }

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.operators.buckets import BUCKET, in_buckets_of, with_bucket
 from firmlake.plans.fact.partners import PARTNER_LISTS, delimited, partner_sets
 from firmlake.sinks.versioned import VersionedTable
 from firmlake.sources.archives import archive_lines, records, rejects
@@ -40,22 +41,24 @@ def stream_partner_archives(
     """Keep the companies' partner lists up to date while partner archives keep landing.
 
     Archives only add to the lists. These are stored as arrays, because a name may contain the comma
-    that separates the returned lists. Rejected lines and unreadable archives go into quarantine.
+    that separates the returned lists. Rejected lines and unreadable archives go into quarantine. A batch
+    reads only its companies' buckets of the stored lists.
     """
     folder = f"{output_folder(spark, output)}/silver"
     lines = archive_lines(stream_table(spark, lake, "landed_archives", files_per_batch), ["socios"])
-    schema = ", ".join(["cnpj_basico string", *(f"{name} array<string>" for name in PARTNER_LISTS)])
-    table = VersionedTable(spark, f"{folder}/landed_partners", schema)
+    schema = ", ".join(["cnpj_basico string", *(f"{name} array<string>" for name in PARTNER_LISTS), f"{BUCKET} int"])
+    table = VersionedTable(spark, f"{folder}/landed_partners", schema, sorted_by=BUCKET)
     quarantine = VersionedTable(spark, f"{folder}/landed_partners_quarantine")
 
     def extend(batch: DataFrame, number: int) -> None:
         quarantine.append(rejects(batch), number)
         added = materialize(partner_sets(records(batch, "socios").dropna(subset=COMPANY_KEY)))
-        known = table.read().join(added, COMPANY_KEY, "left_semi").select(*COMPANY_KEY, F.struct("*").alias("known"))
+        nearby = table.read(in_buckets_of(added, "cnpj_basico"))
+        known = nearby.join(added, COMPANY_KEY, "left_semi").select(*COMPANY_KEY, F.struct("*").alias("known"))
         united = added.join(known, COMPANY_KEY, "left").selectExpr(
             *COMPANY_KEY,
             *(f"coalesce(sort_array(array_union({name}, known.{name})), {name}) AS {name}" for name in PARTNER_LISTS),
         )
-        table.merge(united, COMPANY_KEY)
+        table.merge(with_bucket(united, "cnpj_basico"), COMPANY_KEY)
 
     return delimited(catch_up(lines, table, extend))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions.registry import CLOSED, has_status
+from firmlake.operators.buckets import BUCKET, in_buckets_of, stored_by_bucket, with_bucket
 from firmlake.operators.joins import skew_join
 from firmlake.plans.fact.build import FACT_COLUMNS, FactLookups
 from firmlake.plans.silver.history import value_changes
@@ -40,9 +41,12 @@ def stream_establishment_state(
 def stream_fact_feed(
     spark: SparkSession, lake: LakeOrPath, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Turn each arriving update, other than a removal, into fact rows and append them to a gold feed."""
+    """Turn each arriving update, other than a removal, into fact rows and append them to a gold feed.
+
+    The company tables are prepared once per start, so that a batch reads only the parts that hold its companies.
+    """
     updates = _first_deliveries(stream_table(spark, lake, "estab_updates", files_per_batch).where("NOT removed"))
-    lookups = FactLookups.read(spark, lake)
+    lookups = FactLookups.read(spark, lake).prepared()
     schema = ", ".join(["update_id long", "changed_at timestamp_ntz", *(f"{name} string" for name in FACT_COLUMNS)])
     feed = VersionedTable(spark, f"{output_folder(spark, output)}/gold/fact_feed", schema)
 
@@ -77,7 +81,8 @@ def stream_status_transitions(
 
     A late update can make known transitions untrue, so each batch works out those of its establishments
     again. Their status updates are kept in a table and not in per-key state, where an establishment
-    with very many of them would have to fit into one task.
+    with very many of them would have to fit into one task. A batch reads only its companies' buckets of that
+    table and of the extract.
     """
     folder = f"{output_folder(spark, output)}/silver"
     statuses = (
@@ -85,8 +90,9 @@ def stream_status_transitions(
         .where("NOT removed AND situacao_cadastral IS NOT NULL")
         .select("update_id", *ESTABLISHMENT_KEY, "changed_at", "removed", "situacao_cadastral")
     )
-    extract = read_table(spark, lake, "estabelecimentos")
-    seen = VersionedTable(spark, f"{folder}/status_updates")
+    initial = read_table(spark, lake, "estabelecimentos").select(*ESTABLISHMENT_KEY, "situacao_cadastral")
+    extract = stored_by_bucket(initial, "cnpj_basico")
+    seen = VersionedTable(spark, f"{folder}/status_updates", sorted_by=BUCKET)
     table = VersionedTable(
         spark,
         f"{folder}/status_transitions",
@@ -95,10 +101,10 @@ def stream_status_transitions(
     )
 
     def revise(batch: DataFrame, number: int) -> None:
-        seen.append(batch, number)
-        touched = batch.select(ESTABLISHMENT_KEY).distinct()
-        updates = skew_join(seen.read(), touched, ESTABLISHMENT_KEY, "left_semi")
-        changes = value_changes(updates, extract, "situacao_cadastral")
+        seen.append(with_bucket(batch, "cnpj_basico"), number)
+        touched, nearby = batch.select(ESTABLISHMENT_KEY).distinct(), in_buckets_of(batch, "cnpj_basico")
+        updates = skew_join(seen.read(nearby), touched, ESTABLISHMENT_KEY, "left_semi")
+        changes = value_changes(updates, extract.where(nearby), "situacao_cadastral")
         transitions = changes.withColumnsRenamed({"old_value": "old_status", "new_value": "new_status"})
         table.merge(transitions, ESTABLISHMENT_KEY, delete=touched)
 

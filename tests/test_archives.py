@@ -1,22 +1,35 @@
 """Loading landed ZIP files, against reading them line by line."""
 
+import re
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
+from itertools import pairwise
 
 import pytest
 
 from firmlake import Lake, Location
-from firmlake.plans.fact import landed_release_fact, registry_fact
-from firmlake.plans.silver import archives_to_silver, company_archive_merge, establishment_archive_load
+from firmlake.operators import joins
+from firmlake.plans.fact import company_size_class, landed_release_fact, registry_fact, size_class_migration
+from firmlake.plans.landing import duplicate_archives
+from firmlake.plans.silver import (
+    archives_to_silver,
+    code_list_archive_load,
+    company_archive_merge,
+    establishment_archive_load,
+    partner_changes,
+)
 from firmlake.plans.silver.loading import loaded_tables
 from firmlake.sinks.versioned import VersionedTable
-from firmlake.sources.archives import archive_lines
+from firmlake.sources.archives import archive_lines, lines_of_some
 from firmlake.sources.lake import LANDING_AREA, read_table
 from firmlake.sources.schemas import SCHEMAS
+from firmlake.workspace import materialize
 from tests.support.archives import FIELD_COUNTS, good_records, read_archive, record_line, target_of, zipped
 from tests.support.compare import in_order, rows_of
 from tests.support.failures import stopped_at
+from tests.support.graphs import adjacency
 from tests.support.lakes import add_file, table_rows
+from tests.support.plans import rows_scanned
 
 
 def log_entry(archive: dict) -> tuple:
@@ -81,14 +94,17 @@ def test_the_fact_of_landed_releases_is_that_of_their_last_records(spark, lake,
 
     def last_records(table: str, key_width: int) -> list[dict]:
         by_key = {record.fields[:key_width]: record.fields for record in good_records(archives, table)}
-        return [dict(zip(SCHEMAS[table].names, fields)) for fields in by_key.values()]
+        return [dict(zip(SCHEMAS[table].names, fields)) for key, fields in by_key.items() if None not in key]
 
+    partners = good_records(archives, "socios")
+    last_days = {record.fields[0]: record.landed_at.date() for record in partners}
+    staying = [record.fields for record in partners if record.landed_at.date() == last_days[record.fields[0]]]
     mapped = sorted((row for row in table_rows(lake, "mun_ibge") if row["cd7_ibge"]), key=lambda row: row["cd7_ibge"])
     current = make_lake(
         estabelecimentos=last_records("estabelecimentos", 2),
         empresas=last_records("empresas", 1),
         simples=last_records("simples", 1),
-        socios=last_records("socios", 7),
+        socios=[dict(zip(SCHEMAS["socios"].names, fields)) for fields in staying],
         mun_ibge=list({row["cd_reg"]: row for row in reversed(mapped)}.values()),
         municipios=table_rows(lake, "municipios"),
     )
@@ -118,5 +134,103 @@ def test_a_folder_tree_of_zip_files_stands_for_the_archive_table(spark, tmp_path
     folder = tmp_path / "RAW" / "Empresas"
     folder.mkdir(parents=True)
     (folder / "REG_EMPRESAS_0.zip").write_bytes(zipped(record_line(*"12345") + "\ncut"))
+    (folder / "REG_EMPRESAS_1.zip").write_bytes(b"")
     lake = Lake("unused", {"landed_archives": Location(str(tmp_path / "RAW"), LANDING_AREA)})
-    assert rows_of(archives_to_silver(spark, lake).drop("archive_id")) == [("empresas", "loaded", 1, 1)]
+    for _ in range(2):
+        log = archives_to_silver(spark, lake, f"{tmp_path}/out").drop("archive_id")
+        assert rows_of(log) == [("empresas", "loaded", 1, 1), ("empresas", "unreadable", 0, 0)]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_a_later_load_neither_reads_old_files_nor_shuffles_bytes(
+    spark, make_lake, configure, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_ROWS", broadcast_rows)
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    content = zipped(record_line(*"12345"))
+    lake = make_lake(landed_archives=[company_archive(number, content) for number in range(0, 200, 2)])
+    add_file(lake, "landed_archives", [company_archive(number, content) for number in (1, 99, 199)])
+    ids = materialize(spark.sql("VALUES (1L), (199L)").toDF("archive_id"))
+    lines = lines_of_some(read_table(spark, lake, "landed_archives"), ids)
+    assert rows_of(lines, "archive_id") == [(1,), (199,)] and rows_scanned(lines) < 10
+    plan = spark._jvm.PythonSQLUtils.explainString(lines._jdf.queryExecution(), "formatted")
+    assert re.search(r"Exchange\nInput.*block", plan) and not re.search(r"Exchange\nInput.*content", plan)
+
+
+def test_only_archives_that_load_twice_are_duplicates(spark, lake):
+    firsts, expected = {}, []
+    for archive in sorted(table_rows(lake, "landed_archives"), key=lambda row: (row["landed_at"], row["archive_id"])):
+        if target_of(archive) and read_archive(archive) is not None:
+            first = firsts.setdefault((target_of(archive), archive["content"]), archive["archive_id"])
+            expected += [(archive["archive_id"], len(archive["content"]), first)] * (first != archive["archive_id"])
+    found = rows_of(duplicate_archives(spark, lake), "archive_id", "size_bytes", "first_archive_id")
+    assert found == sorted(expected) != []
+
+
+def test_each_roster_is_compared_with_the_one_before(spark, lake):
+    extract = [(date.min, *row.values()) for row in table_rows(lake, "socios")]
+    records = good_records(table_rows(lake, "landed_archives"), "socios")
+    landed = [(record.landed_at.date(), *record.fields) for record in records]
+    rosters = adjacency(
+        ((company, day), (name or None, document or None))
+        for day, company, _, name, document, *_ in extract + landed
+        if company is not None
+    )
+    expected = [
+        (*later, *partner, "joined" if partner in rosters[later] else "left")
+        for earlier, later in pairwise(sorted(rosters))
+        if earlier[0] == later[0]
+        for partner in rosters[earlier] ^ rosters[later]
+    ]
+    assert rows_of(partner_changes(spark, lake)) == in_order(expected) != []
+
+
+def test_size_classes_migrate_with_the_last_landed_records(spark, lake, make_lake):
+    before, landed = {}, {}
+    for table in ("empresas", "simples"):
+        before[table] = {row[0]: row for row in in_order(tuple(row.values()) for row in table_rows(lake, table))}
+        found = good_records(table_rows(lake, "landed_archives"), table)
+        landed[table] = {record.fields[0]: record.fields for record in found if record.fields[0]}
+
+    def classes(tables: dict) -> dict:
+        rows = {name: [dict(zip(SCHEMAS[name].names, row)) for row in own.values()] for name, own in tables.items()}
+        return dict(rows_of(company_size_class(spark, make_lake(**rows)), "cnpj_basico", "nm_porte_obs"))
+
+    old, new = classes(before), classes({table: before[table] | landed[table] for table in before})
+    moves = adjacency(((old.get(company), size), company) for company, size in new.items())
+    restated = {*landed["empresas"], *landed["simples"]}
+    expected = in_order((*move, len(companies), len(companies & restated)) for move, companies in moves.items())
+    assert rows_of(size_class_migration(spark, lake)) == expected
+
+
+def test_code_lists_keep_retired_codes_and_broken_files_retire_nothing(spark, make_lake, tmp_path):
+    # The damage is made up for the test.
+    files = [
+        (9, 1, "PAIS", zipped('"1";"OLD"\n"2";"GONE"\n"01";"PADDED"')),
+        (3, 2, "PAIS", zipped('"1";"FIRST"\n"01";"KEPT"', '"1";""\n"";"NO CODE"\n"cut')),
+        (4, 3, "PAIS", b"not a ZIP"),
+        (5, 3, "PAIS", zipped('"";"NO CODE"')),
+        (6, 3, "MUNICIPIOS", zipped('"1";" S""; PAULO"')),
+        (7, 3, "OTHER", zipped('"1";"SKIPPED"')),
+    ]
+    archives = [
+        {"archive_id": number, "folder": "Dimensoes", "file_name": f"DIM_REG_{name}.zip", "content": content}
+        | {"landed_at": datetime(2024, month, 1)}
+        for number, month, name, content in files
+    ]
+    lake = make_lake(landed_code_archives=archives)
+    with stopped_at("codigos"):
+        code_list_archive_load(spark, lake, str(tmp_path))
+    assert rows_of(code_list_archive_load(spark, lake, str(tmp_path))) == [
+        ("municipio", "1", ' S"; PAULO', 6, False),
+        ("pais", "01", "KEPT", 3, False),
+        ("pais", "1", None, 3, False),
+        ("pais", "2", "GONE", 9, True),
+    ]
+    towns, codes, quarantine = (
+        spark.read.parquet(f"{tmp_path}/silver/{name}") for name in ("municipios", "codigos", "code_lists_quarantine")
+    )
+    assert (towns.schema, towns.count()) == (SCHEMAS["municipios"], 1)
+    assert (codes.schema, codes.count()) == (SCHEMAS["codigos"], 3)
+    refused = [(3, "no_code"), (3, "rejected"), (4, "unreadable"), (5, "no_code")]
+    assert rows_of(quarantine, "archive_id", "outcome") == refused

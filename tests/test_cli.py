@@ -20,8 +20,7 @@ def test_every_job_is_listed_with_a_sentence(capsys):
 def test_a_report_is_stored_saved_and_shown(spark, odd_lake, empty_lake, tmp_path, capsys):
     inputs = ["--lake", empty_lake, "--table", f"socios=parquet:{odd_lake}/socios.parquet"]
     main(["run", "partner_lists", *inputs, "--output", str(tmp_path), "--save", f"orc:{tmp_path}/copy", "--show", "1"])
-    result = VersionedTable(spark, f"{tmp_path}/results/partner_lists")
-    for stored in (result.read(), spark.read.orc(f"{tmp_path}/copy")):
+    for stored in (spark.read.parquet(f"{tmp_path}/results/partner_lists"), spark.read.orc(f"{tmp_path}/copy")):
         assert_same_as_sql(stored, odd_lake, statement("partner_lists"))
     assert "nome_socios" in capsys.readouterr().out
 

@@ -2,18 +2,16 @@
 
 import re
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from firmlake import Lake, Location
 from firmlake.plans import fact
-from firmlake.plans.fact.build import MANAGED_TABLE, gold_table
+from firmlake.plans.fact.build import FACT_COLUMNS, MANAGED_TABLE
 from firmlake.plans.quality import establishment_validation
 from firmlake.plans.silver import establishment_upsert
-from firmlake.sinks.versioned import VersionedTable
-from firmlake.sources.lake import VERSIONED, read_table
+from firmlake.sources.lake import read_table
 from firmlake.sql import statement
 from tests.support.compare import assert_same_as_sql, executed_plan, rows_of
 from tests.support.failures import stopped_at
@@ -59,7 +57,7 @@ def test_the_fact_is_published_twice_and_survives_a_stopped_rerun(spark, odd_lak
     assert rows_of(fact.registry_fact_build(spark, odd_lake, str(tmp_path))) == expected
     with stopped_at("registry_fact"):
         fact.registry_fact_build(spark, empty_lake, str(tmp_path))
-    assert rows_of(gold_table(spark, str(tmp_path)).read().drop("cnpj_ordem")) == expected
+    assert rows_of(spark.read.parquet(f"{tmp_path}/gold/registry_fact")) == expected
 
     assert rows_of(fact.registry_fact_build(spark, odd_lake, str(tmp_path))) == expected
     assert rows_of(spark.table(MANAGED_TABLE)) == expected
@@ -67,6 +65,14 @@ def test_the_fact_is_published_twice_and_survives_a_stopped_rerun(spark, odd_lak
     assert rows_of(spark.table("simples")) == rows_of(read_table(spark, odd_lake, "simples"))
 
 
+def test_a_refresh_leaves_plain_gold_and_the_managed_table_alike(spark, odd_lake, tmp_path):
+    fact.registry_fact_build(spark, odd_lake, str(tmp_path), format="orc")
+    fact.fact_incremental_refresh(spark, odd_lake, str(tmp_path), format="orc")
+    gold = spark.read.orc(f"{tmp_path}/gold/registry_fact", recursiveFileLookup=True)
+    assert gold.columns == list(FACT_COLUMNS) and rows_of(gold) == rows_of(spark.table(MANAGED_TABLE))
+    assert_same_as_sql(gold, odd_lake, statement("fact_incremental_refresh"))
+
+
 def test_gold_is_left_alone_without_a_go(spark, make_lake, tmp_path):
     lake = make_lake(
         estabelecimentos=[establishment("1")],
@@ -75,7 +81,7 @@ def test_gold_is_left_alone_without_a_go(spark, make_lake, tmp_path):
     )
     assert rows_of(fact.gated_fact_refresh(spark, lake, str(tmp_path))) == [(1, 0, 0, 0, False, None)]
     assert not (tmp_path / "gold").exists()
-    messages = VersionedTable(spark, f"{tmp_path}/landing/gate_messages").read()
+    messages = spark.read.parquet(f"{tmp_path}/landing/gate_messages")
     assert rows_of(messages) == [(1, 1, 0, '{"continue": "0"}')]
 
 
@@ -103,13 +109,13 @@ def test_an_export_has_one_folder_per_state_and_replaces_the_last(spark, odd_lak
     fact.labelled_state_export(spark, odd_lake, str(tmp_path))
     lake = make_lake(estabelecimentos=[establishment("1") | {"uf": "ZZ"}, establishment("2") | {"uf": "zz"}])
     assert rows_of(fact.labelled_state_export(spark, lake, str(tmp_path)), "state") == [("UNKNOWN",), ("ZZ",)]
-    [folder] = VersionedTable(spark, f"{tmp_path}/gold/state_export").current_folders()
-    assert sorted(path.name for path in Path(folder).glob("state=*")) == ["state=UNKNOWN", "state=ZZ"]
+    folders = (tmp_path / "gold" / "state_export").rglob("state=*")
+    assert sorted(path.name for path in folders) == ["state=UNKNOWN", "state=ZZ"]
 
 
 def test_clean_and_quarantined_rows_add_up_to_the_input(spark, lake, tmp_path):
     establishment_validation(spark, lake, str(tmp_path))
     folder = f"{tmp_path}/silver/valid_establishments"
-    clean = read_table(spark, Lake(lake, {"estabelecimentos": Location(folder, VERSIONED)}), "estabelecimentos")
-    quarantine = VersionedTable(spark, f"{folder}_quarantine").read().drop("failed")
+    clean = read_table(spark, Lake(lake, {"estabelecimentos": Location(folder)}), "estabelecimentos")
+    quarantine = spark.read.parquet(f"{folder}_quarantine").drop("failed")
     assert rows_of(clean.union(quarantine)) == rows_of(read_table(spark, lake, "estabelecimentos"))

@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 
 from firmlake.plans import landing
+from firmlake.plans.landing import layout
 from firmlake.plans.landing.fetch import DownloadError, land_release
 from firmlake.plans.landing.inventory import scan_landing_area
-from firmlake.sinks.versioned import VersionedTable
+from firmlake.sources.listing import list_tree
 from firmlake.sources.web import download
 from tests.support.compare import rows_of
 from tests.support.odd_lake import DIMENSIONS, page
@@ -102,13 +103,34 @@ def test_a_release_is_downloaded_once(spark, make_lake, area, tmp_path):
     url, lake = publish_release(tmp_path, list(files), files), make_lake(dim_map=DIMENSIONS[:2])
     assert land_release(spark, lake, url, str(area), f"{tmp_path}/out") == GO
     assert landed(area) == {"REG_SOCIOS_0.zip": b"partners", "DIM_REG_PAIS.zip": b""}
-    log = VersionedTable(spark, f"{tmp_path}/out/landing/download_log").read()
+    log = spark.read.parquet(f"{tmp_path}/out/landing/download_log")
     assert rows_of(log, "status", "size_bytes") == [("missing_link", None), ("ready", 0), ("ready", 8)]
     inventory = scan_landing_area(spark, str(area)).drop("modified_at")
     assert rows_of(inventory) == [("Dimensoes", 1, 1, 0, 0), ("Socios", 1, 0, 8, 8)]
     assert land_release(spark, lake, url, str(area)) == NO_GO
 
 
+def test_a_live_run_needs_no_dimension_map(spark, area, tmp_path):
+    url = publish_release(tmp_path, ["NATJUCSV.zip"], {"NATJUCSV.zip": b"legal forms"})
+    assert land_release(spark, f"{tmp_path}/no lake", url, str(area)) == GO
+    assert landed(area) == {"DIM_REG_NATU_JUR.zip": b"legal forms"}
+
+
+@pytest.mark.parametrize("job", [landing.landing_download_plan, landing.selection_token_audit])
+def test_a_large_dimension_map_is_joined_to_the_same_result(spark, odd_lake, monkeypatch, job):
+    expected = rows_of(job(spark, odd_lake))
+    monkeypatch.setattr(layout, "DIMENSION_MAP_LIMIT_BYTES", 0)
+    assert rows_of(job(spark, odd_lake)) == expected
+
+
+def test_the_files_of_one_folder_are_described_by_all_tasks(spark, tmp_path):
+    for size in range(400):
+        (tmp_path / f"{size}.zip").write_bytes(bytes(size))
+    listing = list_tree(spark, str(tmp_path))
+    assert rows_of(listing, "size_bytes", "file_name") == [(size, f"{size}.zip") for size in range(400)]
+    assert len(listing.inputFiles()) == spark.sparkContext.defaultParallelism
+
+
 def test_a_failed_download_stops_no_other_and_gives_a_go_only_once_resumed(spark, make_lake, area, tmp_path):
     (area / "RAW" / "Socios" / "REG_SOCIOS_0.zip").write_bytes(b"last month")
     os.utime(area / "RAW" / "Socios" / "REG_SOCIOS_0.zip", (0, 0))

@@ -6,6 +6,8 @@ from datetime import datetime
 import pytest
 
 from firmlake import streaming
+from firmlake.operators import buckets
+from firmlake.plans.fact.build import FactLookups
 from firmlake.sinks.versioned import VersionedTable
 from firmlake.sql import statement
 from tests.support.archives import good_records, read_archive, target_of
@@ -14,6 +16,7 @@ from tests.support.failures import stopped_at
 from tests.support.graphs import adjacency
 from tests.support.lakes import add_file, table_rows
 from tests.support.odd_lake import odd_tables
+from tests.support.plans import rows_scanned, stored_steps
 
 
 @pytest.fixture
@@ -72,6 +75,17 @@ def test_partner_archives_add_up_and_are_quarantined_once(spark, run_interrupted
     assert VersionedTable(spark, f"{tmp_path}/silver/landed_partners_quarantine").read().count() == refused
 
 
+def test_a_batch_of_one_row_reads_little_of_the_prepared_lookups(spark, large_lake, configure, monkeypatch):
+    monkeypatch.setattr(buckets, "SORTED_FROM_BYTES", 0)
+    configure({"spark.sql.adaptive.enabled": "false"})
+    lookups = FactLookups.read(spark, large_lake)
+    prepared, company = lookups.prepared(), lookups.socios.first().cnpj_basico
+    with stored_steps() as steps:
+        narrowed = prepared.narrowed_to(spark.sql("SELECT :company AS cnpj_basico", {"company": company}))
+    assert rows_of(narrowed.socios) == rows_of(lookups.socios.where(lookups.socios.cnpj_basico == company))
+    assert len(steps) == 3 and max(map(rows_scanned, steps)) < lookups.empresas.count() / 5
+
+
 def update(day: int, status: str | None) -> dict:
     """An update of the same establishment; without a status, its removal."""
     key = {"update_id": day, "cnpj_basico": "1", "cnpj_ordem": "0001"}
