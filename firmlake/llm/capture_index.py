@@ -117,7 +117,7 @@ def search_shard(reader: RangeReader, directory_place: tuple, keys: Iterator[str
 
 
 def read_captures(captures: DataFrame, folder: str) -> DataFrame:
-    """Read each capture's ``page_id``, ``url``, ``record_type``, ``refers_to`` and full ``payload`` from the archives."""
+    """Read each capture's ``page_id``, ``url``, ``record_type``, ``refers_to`` and full ``payload``."""
 
     def read(rows: Iterator[tuple]) -> Iterator[tuple]:
         with RangeReader(folder) as records, RangeReader(folder) as originals:

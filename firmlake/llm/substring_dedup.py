@@ -32,7 +32,7 @@ _LAST_ID = 2**63 - 1
 
 @dataclass(frozen=True)
 class Chunking:
-    """A cut has the lowest hash within ``radius`` bytes, so chunks average twice that; none is much above ``max_bytes``.
+    """A cut has the lowest hash within ``radius`` bytes. Chunks average twice that, and end at about ``max_bytes``.
 
     Runs of repeated chunks count from ``min_run_bytes`` on. A passage loses about sixty bytes to the chunks at its
     edges, so by default passages of fifty words are found, and stock phrases and headings are left alone.
@@ -46,9 +46,9 @@ class Chunking:
 def dedup_substrings(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Cut from each ``text`` the passages that a document with a lesser ``doc_id``, or the text itself, has had before.
 
-    Adds ``removed_spans`` (``start`` and ``end`` in the original's UTF-8 bytes), ``removed_bytes``, and ``repeated_bytes``,
-    which also counts passages that stay because they are the first. Cuts lie between characters. Chunks are told apart
-    by 64-bit digests; a chance match is far too short to be cut.
+    Adds ``removed_spans`` (``start`` and ``end`` in the original's UTF-8 bytes), ``removed_bytes``, and
+    ``repeated_bytes``, which also counts passages that stay because they are the first. Cuts lie between characters.
+    Chunks are told apart by 64-bit digests; a chance match is far too short to be cut.
 
     Null and empty texts stay as they are, and null ids come last. Every row is returned. Rows that agree in id and text
     count as one document, and rows that share an id take nothing from each other. Other columns pass through, unless a
@@ -97,7 +97,7 @@ def chunk_bounds(text: bytes, chunking: Chunking = Chunking()) -> np.ndarray:
 
 
 def _repeated_runs(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """The ``key`` of each document with repeated passages, their ``repeated_bytes``, and the spans to be ``removed``."""
+    """The ``key`` of each document with repeated passages, their ``repeated_bytes``, and the ``removed`` spans."""
 
     @F.arrow_udf("bounds array<int>, digests array<long>, again array<boolean>")
     def chunks_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -136,7 +136,8 @@ def _repeated_runs(docs: DataFrame, chunking: Chunking) -> DataFrame:
 def _chunks(text: bytes, chunking: Chunking) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A text's chunk bounds, the chunks' digests, and whether the text has had each chunk before."""
     bounds = chunk_bounds(text, chunking)
-    digests = np.array([xxhash.xxh3_64_intdigest(text[start:end]) for start, end in pairwise(bounds.tolist())], np.uint64)
+    chunks = [text[start:end] for start, end in pairwise(bounds.tolist())]
+    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, chunks), np.uint64, len(chunks))
     again = np.ones(len(digests), bool)
     again[np.unique(digests, return_index=True)[1]] = False
     return bounds.astype(np.int32), digests.view(np.int64), again

@@ -55,8 +55,8 @@ def top_matches(queries: DataFrame, rows: DataFrame, search: Search = Search())
     ``vec_id`` and ``score``; ties go to the lesser ``vec_id``.
 
     Null ids, null vectors and vectors that hold a null take no part. An id that is repeated counts once, with its
-    greatest vector. Shorter vectors are filled up with zeros. A partial score beyond its share of the 64-bit range stops
-    there. Other columns are ignored.
+    greatest vector. Shorter vectors are filled up with zeros. A partial score beyond its share of the 64-bit range
+    stops there. Other columns are ignored.
     """
 
     def steps() -> DataFrame:

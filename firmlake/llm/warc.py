@@ -127,7 +127,9 @@ def parse_record(data: bytes) -> Record:
     return Record(fields, rest[: -len(_BLANK_LINE)].partition(_BLANK_LINE)[2])
 
 
-def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def _record(
+    page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str
+) -> bytes:
     revisit = refers_to is not None
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}"
     block = http.encode() + _BLANK_LINE + (b"" if revisit else payload)

@@ -20,7 +20,8 @@ def paths(formatted):
 
 def test_branches_rank_by_mean_score_then_length(spark, cluster_like, without_python):
     tree = [("q", None, None), ("a", "q", 0.25), ("b", "q", 0.75), ("c", "b", None), ("d", "c", 0.75), ("e", "c", 0.25)]
-    rows = [(1, name, parent, "user", name, score) for name, parent, score in [*tree, ("f", "q", 0.75), ("g", "q", None)]]
+    tree += [("f", "q", 0.75), ("g", "q", None)]
+    rows = [(1, name, parent, "user", name, score) for name, parent, score in tree]
     formatted = format_reply_trees(table(spark, rows, MESSAGES).withColumn("rank", F.lit("own")), branches=4)
     assert not runs_python(formatted)
     assert paths(formatted) == {(1, 1): "q b c d", (1, 2): "q f", (1, 3): "q b c e", (1, 4): "q a"}
@@ -34,8 +35,8 @@ def test_the_template_and_its_mask(spark):
 
 
 def test_cycles_orphans_and_repeated_ids(spark):
-    links = [(1, "a", "b"), (1, "b", "a"), (1, "c", "b"), (1, "r", None), (2, "s", "s"), (3, "o", "gone"), (3, "p", "o")]
-    links += [(3, "p", "o"), (3, None, "p"), (None, "x", None), (None, "y", "x")]
+    links = [(1, "a", "b"), (1, "b", "a"), (1, "c", "b"), (1, "r", None), (2, "s", "s"), (3, "o", "gone")]
+    links += [(3, "p", "o"), (3, "p", "o"), (3, None, "p"), (None, "x", None), (None, "y", "x")]
     messages = table(spark, [(*link, "user", link[1], None) for link in links], MESSAGES)
     assert paths(format_reply_trees(messages, branches=9)) == {(1, 1): "r", (3, 1): "o p", (None, 1): "x y"}
 
@@ -46,7 +47,7 @@ def test_hostile_long_and_deep_conversations_are_read_back_exactly(spark):
     def hostile():
         return "".join(rng.choices(parts, k=rng.randrange(8)))
 
-    conversations = [[(rng.choice(["assistant", hostile()]), hostile()) for _ in range(size)] for size in (1, 2, 5, 257)]
+    conversations = [[(rng.choice(["assistant", hostile()]), hostile()) for _ in range(n)] for n in (1, 2, 5, 257)]
     conversations.append([("assistant", text or "") for text in [*ODD_TEXTS, prose(1, 200_000)]])
     rows = [(conv_id, turn, *said) for conv_id, own in enumerate(conversations) for turn, said in enumerate(own)]
     formatted = format_reply_trees(as_reply_chains(table(spark, rows, TURNS))).orderBy("conv_id")

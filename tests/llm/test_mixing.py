@@ -65,12 +65,14 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = documents(spark, ["a b", "a b", " c\nd "], [1, 1, None])
     docs = docs.withColumns({name: F.lit("own") for name in ("size", "stream", "number", "epoch")})
     rows = bag(mix_documents(docs, Mix([1], volume=2, max_epochs=2)), "doc_id", "text", "epoch", "size")
-    assert rows == Counter((*doc, epoch, "own") for doc in [(1, "a b"), (1, "a b"), (None, " c\nd ")] for epoch in (0, 1))
+    once = [(1, "a b"), (1, "a b"), (None, " c\nd ")]
+    assert rows == Counter((*doc, epoch, "own") for doc in once for epoch in (0, 1))
 
 
 def test_the_tree_fills_shards_evenly_with_disjoint_draws(spark, monkeypatch):
     quotas = {"a": 700, "b": 299, None: 4}
-    frame = table(spark, [((name,), draws) for name, draws in quotas.items()], "stream struct<source string>, draws long")
+    rows = [((name,), draws) for name, draws in quotas.items()]
+    frame = table(spark, rows, "stream struct<source string>, draws long")
     dealt = split_quotas(frame, SMALL_BLOCKS).collect()
     sizes, draws = Counter(), defaultdict(list)
     for row in dealt:
@@ -89,7 +91,8 @@ def test_draws_have_the_hypergeometric_mean_and_variance(scale):
     shares, total = counts / counts.sum(), counts.sum()
     assert (samples.sum(axis=1) == wanted).all() and (samples >= 0).all() and (samples <= counts).all()
     assert samples.mean(axis=0) == pytest.approx(wanted * shares, rel=0.1)
-    assert samples.var(axis=0) == pytest.approx(wanted * shares * (1 - shares) * (total - wanted) / (total - 1), rel=0.2)
+    variances = wanted * shares * (1 - shares) * (total - wanted) / (total - 1)
+    assert samples.var(axis=0) == pytest.approx(variances, rel=0.2)
 
 
 @pytest.mark.parametrize("texts", [[], [None, " "]])

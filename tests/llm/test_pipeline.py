@@ -11,8 +11,8 @@ from tests.llm.support import ODD_TEXTS, bag, documents, prose, words_of
 def test_each_stage_works_on_what_the_one_before_kept(spark):
     footer, story = "This made-up footer stands below more than one page.", prose(2, 200)
     rewrapped = "\n".join(" ".join(story.split()[start : start + 10]) for start in range(0, 200, 10))
-    texts = [f"{prose(1, 100)}\n{footer}", story, f"{prose(3, 100)}\n{footer}", rewrapped, story, "spam " * 99, None, ""]
-    texts, ids = [*texts, prose(4, 30_000), prose(5, 50), prose(5, 50)], [*range(8), None, 9, 9]
+    texts = [f"{prose(1, 100)}\n{footer}", story, f"{prose(3, 100)}\n{footer}", rewrapped, story, "spam " * 99, None]
+    texts, ids = [*texts, "", prose(4, 30_000), prose(5, 50), prose(5, 50)], [*range(8), None, 9, 9]
     sources = [[None, "web"][place % 2] for place in range(len(texts))]
     clashing = {name: F.lit("own") for name in ("kept", "n_lines", "removed_lines", "row", "key", "shard", "taken")}
     results = [documents(spark, texts, ids, sources).withColumns(clashing)]

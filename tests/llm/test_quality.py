@@ -51,7 +51,8 @@ def test_bands_keep_all_documents_labelled_good(spark, sample_lake):
 
 
 def test_clashing_columns_are_replaced_by_the_verdict_but_survive_the_filter(spark):
-    docs = documents(spark, [prose(1, 50), "short"]).withColumns({name: F.lit("own") for name in ("KEPT", "row", "doc")})
+    clashing = {name: F.lit("own") for name in ("KEPT", "row", "doc")}
+    docs = documents(spark, [prose(1, 50), "short"]).withColumns(clashing)
     assert bag(judge_quality(docs), "doc_id", "kept", "row") == {(0, True, "own"): 1, (1, False, "own"): 1}
     assert drop_low_quality(docs).collect() == docs.where("doc_id = 0").collect()
 

@@ -52,8 +52,8 @@ def test_samples_are_cut_as_by_one_sequential_pass(spark, sample_lake, sample_te
 
 
 def test_planted_passages_are_found_and_stock_phrases_stay(spark, cluster_like):
-    holders = [f"{prose(seed, 20 + seed)} {prose(1000 + seed % 100, 51)} {prose(500 + seed, 30)}" for seed in range(200)]
-    clean = [f"All rights reserved by the owners of this made-up page.\n{prose(2000 + seed, 300)}" for seed in range(50)]
+    holders = [f"{prose(n, 20 + n)} {prose(1000 + n % 100, 51)} {prose(500 + n, 30)}" for n in range(200)]
+    clean = [f"All rights reserved by the owners of this made-up page.\n{prose(2000 + n, 300)}" for n in range(50)]
     rows = dedup_substrings(documents(spark, holders + clean)).orderBy("doc_id").collect()
     assert all(row.repeated_bytes and not row.removed_bytes for row in rows[:100])
     assert all(128 <= row.removed_bytes == len(text) - len(row.text) for row, text in zip(rows[100:], holders[100:]))

@@ -2,11 +2,12 @@ import math
 import random
 from collections import Counter
 
-import pyarrow.parquet as pq
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from firmlake.llm.queries import best_matches
+from firmlake.llm.sql import BEST_MATCHES
 from firmlake.llm.top_k import Search, quantize, top_matches
 from tests.llm.support import bag, table
 
@@ -23,9 +24,9 @@ def by_scoring_all(vectors, query_ids, k=5):
 
 
 def test_samples_have_the_matches_of_a_full_scan(spark, sample_lake):
-    rows = pq.read_table(f"{sample_lake}/embeddings.parquet").to_pylist()
-    vectors = {row["vec_id"]: [math.floor(256 * x) for x in row["embedding"]] for row in rows}
-    assert bag(best_matches(spark, sample_lake)) == by_scoring_all(vectors, [key for key in vectors if key % 50 == 0])
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_lake}/embeddings.parquet").create_view("embeddings")
+        assert bag(best_matches(spark, sample_lake)) == Counter(connection.sql(BEST_MATCHES).fetchall()) != {}
 
 
 @pytest.mark.parametrize("lists", [1, 2, 7])
@@ -47,7 +48,7 @@ def test_scores_beyond_floating_point_stay_exact(spark):
 def test_unusable_and_repeated_rows_and_fewer_than_k(spark):
     unusable = [(3, None), (4, [1.0, None]), (5, [math.nan, 1.0]), (6, [-math.inf, 1.0]), (None, [1.0, 1.0])]
     usable = [(0, [1.0, -0.001]), (1, [-1.0, 0.0]), (1, [-1.0, 0.0]), (2, [0.0, 0.5]), (2, [0.0, 0.25])]
-    embeddings = table(spark, usable + unusable, "vec_id long, embedding array<float>").withColumn("vector", F.lit("own"))
+    embeddings = table(spark, usable + unusable, "vec_id long, embedding array<float>").withColumn("vector", F.lit(0))
     rows = quantize(embeddings, 256).withColumn("score", F.lit("own"))
     assert bag(top_matches(rows, rows)) == by_scoring_all({0: [256, -1], 1: [-256, 0], 2: [0, 128]}, [0, 1, 2])
 
