@@ -11,13 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.llm.frames import document_key, keyed_rows, let, outcome_of, store, unpack_rows
-from firmlake.llm.linking import Similarity, link_buckets
+from firmlake.llm.linking import Similarity, link_members, shared_buckets
 from firmlake.llm.union_find import with_roots
-from firmlake.operators.joins import skew_join
+from firmlake.operators.joins import lookup_join, skew_join
 
 # Shingles are cut from UTF-32, where a character is found without scanning the line from its start.
 _CHAR_BYTES = 4
 
+# How many draws fall into each bin of a signature on average. With fewer, recall would suffer from empty bins.
+_DRAWS_PER_BIN = 3
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -51,51 +54,70 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     )
 
 
+def line_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """For each ``node`` with a line as ``content``, a row with the ``bucket`` of each band of its signature.
+
+    A hash function per minimum would cost a step for every shingle and minimum. Here a shingle's hash is the time of
+    its first draw, and further draws follow at unit steps. Each draw falls into one random bin, whose minimum is its
+    earliest draw (Dahlgaard, Knudsen and Thorup, "Fast similarity sketching", 2017). Every shingle is hashed, but draws
+    end once the bins are nearly all filled; an empty one takes a random draw of its band.
+
+    Exploding and aggregating runs as one generated loop, many times faster than lambdas over arrays. If the lines
+    are partitioned by ``node`` already, nothing is shuffled.
+    """
+    width, rows, bins = matching.shingle_chars, matching.band_rows, matching.bands * matching.band_rows
+    unit, wide = 2**32, F.col("wide")
+    shingles = (
+        lines.select("node", _fixed_width(F.col("content")).alias("wide"))
+        .select("node", "wide", _last_start(wide, width).alias("last"))
+        .selectExpr("*", f"{_DRAWS_PER_BIN * bins * unit}L DIV (last DIV {_CHAR_BYTES} + 1) AS until")
+        # What an explode has produced is computed once per line, and not again inside the loop over the shingles.
+        .selectExpr("*", "explode(array(until)) AS deadline")
+        .selectExpr("*", f"explode(sequence(1, last, {_CHAR_BYTES})) AS start")
+        .select("node", "deadline", F.shiftrightunsigned(_shingle(wide, F.col("start"), width), 32).alias("first"))
+    )
+    in_time = f"if(first <= deadline, sequence(first, deadline, {unit}L), NULL)"
+    times = shingles.selectExpr("node", f"explode({in_time}) AS time")
+    draws = times.selectExpr("*", f"xxhash64(time ^ {matching.seed << 48}L) AS lot").selectExpr(
+        "node", "time", f"lot & {unit - 1}L AS lot", f"int(shiftright(shiftrightunsigned(lot, 32) * {bins}, 32)) AS bin"
+    )
+    # Multiplying by an odd number permutes the 32-bit lots. A bin's own draws come before all those.
+    factors = random.Random(matching.seed).sample(range(2**30 + 1, 2**31, 2), rows)
+    minima = (f"min(if(row = {row}, time - {2**62}L, lot * {odd}L & {unit - 1}L))" for row, odd in enumerate(factors))
+    bands = draws.selectExpr("*", f"bin % {rows} AS row").groupBy("node", F.expr("bin - row AS band"))
+    return bands.agg(F.expr(f"xxhash64({', '.join(minima)}) AS bucket")).drop("band")
+
+
 def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """The ``key`` of each document that loses lines, and their sorted positions."""
     # The key is used by the explode itself, so that the text is hashed once and not for every line.
     keyed = docs.select(F.explode(F.array(document_key())).alias("key"), "text")
     lines = keyed.select("key", F.posexplode(_split(F.col("text"))).alias("position", "line"))
-    lines = lines.where(F.btrim("line", F.lit(" \t\v\f\r")) != "").withColumn("node", F.xxhash64("line"))
-
-    def contents_of(nodes: DataFrame) -> DataFrame:
-        return _distinct(skew_join(lines, nodes, "node", "left_semi"))
+    has_word = (F.ascii("line") > ord(" ")) | F.col("line").rlike(r"\S")
+    lines = lines.where(has_word).selectExpr("xxhash64(line) AS node", "struct(key, position) AS place", "line")
 
+    members = outcome_of(docs.sparkSession, lambda: shared_buckets(store(line_buckets(_distinct(lines), matching))))
+    marked = lookup_join(lines, store(members.selectExpr("node", "true AS wanted").distinct()), "node")
+    occurrences = store(marked.selectExpr("node", "place", "if(wanted, line, NULL) AS line"))
     similarity = Similarity(matching.threshold, elements=lambda line: _shingle_set(line, matching.shingle_chars))
-    roots = outcome_of(
-        docs.sparkSession, lambda: link_buckets(store(_banded(_distinct(lines), matching)), contents_of, similarity)
-    )
-    places = store(with_roots(lines.select("node", F.struct("key", "position").alias("place")), roots).drop("node"))
-    firsts = places.groupBy("root").agg(F.min("place").alias("first"), F.count("*").alias("count")).where("count > 1")
+    roots = link_members(members, store(_distinct(occurrences.where("line IS NOT NULL"))), similarity)
+
+    places = with_roots(occurrences.drop("line"), roots)
+    repeated = store(places.groupBy("root").count().where("count > 1").drop("count"))
+    places = store(lookup_join(places, repeated, "root", "left_semi").select("root", "place"))
+    firsts = places.groupBy("root").agg(F.min("place").alias("first"))
     later = skew_join(places, firsts, "root").where("place <> first").select("place.*")
     return later.groupBy("key").agg(F.sort_array(F.collect_set("position")).alias("removed"))
 
 
 def _distinct(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("node").agg(F.min("line").alias("content"))
-
-
-def _banded(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each line's ``buckets``, one per band of its signature.
-
-    Exploding and aggregating runs as one generated loop, many times faster than lambdas over arrays. The lines are
-    partitioned by ``node`` already, so no shingle is shuffled.
-    """
-    width, rows = matching.shingle_chars, matching.band_rows
-    wide = lines.select("node", _fixed_width(F.col("content")).alias("wide"))
-    starts = wide.select("node", "wide", F.explode(_shingle_starts(F.col("wide"), width)).alias("start"))
-    shingles = starts.select("node", F.shiftright(_shingle(F.col("wide"), F.col("start"), width), 32).alias("shingle"))
-
-    # Multiplying by an odd number permutes the 32-bit hashes.
-    factors = random.Random(matching.seed).sample(range(2**30 + 1, 2**31, 2), matching.bands * rows)
-    minima = [f"min(shingle * {factor}L & {2**32 - 1}L)" for factor in factors]
-    bands = [f"xxhash64({band}, {', '.join(minima[band * rows :][:rows])})" for band in range(matching.bands)]
-    return shingles.groupBy("node").agg(F.expr(f"array({', '.join(bands)}) AS buckets"))
+    return lines.groupBy("node").agg(F.any_value("line").alias("content"))
 
 
 def _shingle_set(line: Column, width: int) -> Column:
     def shingles(wide: Column) -> Column:
-        return F.transform(_shingle_starts(wide, width), lambda start: _shingle(wide, start, width))
+        starts = F.sequence(F.lit(1), _last_start(wide, width), F.lit(_CHAR_BYTES))
+        return F.transform(starts, lambda start: _shingle(wide, start, width))
 
     return F.array_distinct(let(_fixed_width(line), shingles))
 
@@ -104,8 +126,8 @@ def _fixed_width(line: Column) -> Column:
     return F.encode(F.make_valid_utf8(line), "UTF-32")
 
 
-def _shingle_starts(wide: Column, width: int) -> Column:
-    return F.sequence(F.lit(1), F.greatest(F.length(wide) - width * _CHAR_BYTES + 1, F.lit(1)), F.lit(_CHAR_BYTES))
+def _last_start(wide: Column, width: int) -> Column:
+    return F.greatest(F.length(wide) - width * _CHAR_BYTES + 1, F.lit(1))
 
 
 def _shingle(wide: Column, start: Column, width: int) -> Column:

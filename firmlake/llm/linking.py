@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from firmlake.llm.frames import store, store_measured
 from firmlake.llm.union_find import find_roots, with_roots
-from firmlake.operators.joins import skew_join
+from firmlake.operators.joins import lookup_join, skew_join
 
 # In larger buckets, members meet on their rarest elements. This chooses a plan; either finds a bucket's links.
 SMALL_BUCKET = 16
@@ -38,15 +38,23 @@ class Similarity:
         return shared.cast("long") * (part + whole) >= sizes.cast("long") * part
 
 
-def link_buckets(nodes: DataFrame, contents_of: Callable[[DataFrame], DataFrame], similarity: Similarity) -> DataFrame:
+def shared_buckets(entries: DataFrame) -> DataFrame:
+    """Of a stored table of ``node`` and ``bucket``, the members of buckets that have several.
+
+    Adds the bucket's ``size`` and the node's ``company``. That is the size of all its buckets together, and is
+    greatest for the text that the others are variants of.
+    """
+    sizes = store(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    members = lookup_join(entries, sizes, "bucket", "inner")
+    return store(members.withColumn("company", F.sum("size").over(Window.partitionBy("node"))))
+
+
+def link_members(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
     """Give the ``root`` of every ``node`` that is linked, directly or not, with a lesser one.
 
-    ``nodes`` is a stored table of distinct ``node`` numbers, each with the array of its ``buckets``. For a frame of
-    those nodes that share a bucket, ``contents_of`` gives one row each of ``node`` and ``content``.
+    ``members`` are the :func:`shared_buckets`, and the stored table ``contents`` has each ``node``'s ``content``.
     """
-    members = _shared_buckets(nodes.select("node", F.explode("buckets").alias("bucket")))
-    contents = store(contents_of(store(members.select("node").distinct())))
-    leaders = members.groupBy("bucket").agg(F.max_by("node", F.struct("company", "node")).alias("leader"))
+    leaders = members.groupBy("bucket").agg(F.max_by("node", "company").alias("leader"))
     followers = store(skew_join(members, leaders, "bucket").where("node <> leader").drop("company"))
     links, _ = _confirmed(followers.selectExpr("node AS a", "leader AS b"), contents, similarity)
     roots = find_roots(links)
@@ -60,27 +68,26 @@ def link_buckets(nodes: DataFrame, contents_of: Callable[[DataFrame], DataFrame]
         return roots
     pairs = _pairs_across_groups(unsettled.where(F.col("size") <= SMALL_BUCKET))
     if crowded:
-        crowd = unsettled.where(F.col("size") > SMALL_BUCKET).select("node", "root").distinct()
-        pairs = pairs.union(_pairs_by_rare_elements(crowd.join(contents, "node"), similarity))
+        by_node = unsettled.where(F.col("size") > SMALL_BUCKET).groupBy("node", "root")
+        crowd = store(by_node.agg(F.collect_list("bucket").alias("buckets")))
+        met = _pairs_by_rare_elements(lookup_join(contents, crowd, "node", "inner"), similarity)
+        in_one_bucket = with_both(met, crowd, "buckets").where("arrays_overlap(a_buckets, b_buckets)")
+        pairs = pairs.union(in_one_bucket.select("a", "b"))
     links, found = _confirmed(pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b"), contents, similarity)
     return find_roots(links.union(roots)) if found else roots
 
 
-def _shared_buckets(entries: DataFrame) -> DataFrame:
-    """The entries of buckets with several members, with the bucket's ``size`` and the node's ``company``.
-
-    That is the size of all its buckets together, and is greatest for the text that the others are variants of.
-    """
-    sizes = store(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    return store(entries.join(sizes, "bucket").withColumn("company", F.sum("size").over(Window.partitionBy("node"))))
+def with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+    """Add a column of ``nodes`` for both ends of each pair, as ``a_<column>`` and ``b_<column>``."""
+    for end in "ab":
+        pairs = skew_join(pairs, nodes.selectExpr(f"node AS {end}", f"{column} AS {end}_{column}"), end)
+    return pairs
 
 
 def _confirmed(pairs: DataFrame, contents: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
     """The pairs whose full sets are similar enough, and their number."""
-    compared = similarity.screen(pairs.distinct())
-    for end in "ab":
-        compared = skew_join(compared, contents.selectExpr(f"node AS {end}", f"content AS {end}_content"), end)
-    sets = compared.select("a", "b", *(similarity.elements(F.col(f"{end}_content")).alias(f"{end}_set") for end in "ab"))
+    compared = with_both(similarity.screen(pairs.distinct()), contents, "content")
+    sets = compared.withColumns({f"{end}_set": similarity.elements(F.col(f"{end}_content")) for end in "ab"})
     linked = similarity.reached(F.size(F.array_intersect("a_set", "b_set")), F.size("a_set") + F.size("b_set"))
     # Filtering only after the write keeps Spark from building each set twice inside the join's condition.
     verdicts, count = store_measured(sets.select("a", "b", linked.alias("linked")), "count_if(linked)")
@@ -101,14 +108,15 @@ def _pairs_by_rare_elements(crowd: DataFrame, similarity: Similarity) -> DataFra
     """
     sets = crowd.select("node", "root", similarity.elements(F.col("content")).alias("elements"))
     held = store(sets.select("node", "root", F.size("elements").alias("size"), F.explode("elements").alias("element")))
-    counted = skew_join(held, held.groupBy("element").count(), "element")
-    place = F.row_number().over(Window.partitionBy("node").orderBy("count", "element"))
-    ranked = counted.select("element", "node", "root", "size", (F.col("size") - place + 1).alias("rest"))
+    repeated = store(held.groupBy("element").count().where("count > 1"))
+    # Elements that no other node has would come first, and meet nobody. What is left is counted from the other end.
+    rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "element"))
+    ranked = lookup_join(held, repeated, "element", "inner").select(*held.columns, rest.alias("rest"))
     prefixes = store(ranked.where(similarity.reached(F.col("rest"), F.col("size") + F.col("rest"))))
 
     # The members of an element's largest group don't look for partners; the others find them.
     groups = prefixes.groupBy("element", "root").count()
-    largest = groups.groupBy("element").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
+    largest = groups.groupBy("element").agg(F.max_by("root", "count").alias("largest"))
     seekers = skew_join(prefixes, largest, "element").where("root <> largest")
     left, right = (
         side.selectExpr("element", f"node AS {end}", *(f"{name} AS {end}_{name}" for name in ("root", "size", "rest")))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.llm.frames import document_key, keyed_rows, outcome_of, store
-from firmlake.llm.linking import Similarity, link_buckets
+from firmlake.llm.linking import Similarity, link_members, shared_buckets, with_both
 from firmlake.llm.union_find import with_roots
 from firmlake.llm.words import offsets_of, scramble, split_words, text_slices, window_hashes
 from firmlake.operators.joins import skew_join
@@ -31,7 +31,7 @@ ship_with_tasks(__name__)
 class MinHashing:
     """By default, a pair at the very threshold is missed about three times in a million, and one at 0.85 hardly ever.
 
-    ``bits`` is 1, 2, 4 or 8. A candidate is dropped if its estimate lies ``margin`` standard errors below the threshold.
+    ``bits`` is 1, 2, 4 or 8. A candidate goes if its estimate lies ``margin`` standard errors below the threshold.
     """
 
     shingle_words: int = 5
@@ -125,16 +125,16 @@ def _group_firsts(docs: DataFrame, hashing: MinHashing) -> DataFrame:
         folded = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("key").alias("key"), *alike)
         nodes = store(folded.withColumn("node", F.monotonically_increasing_id()))
 
-        def contents_of(wanted: DataFrame) -> DataFrame:
-            found = skew_join(texts, store(nodes.join(wanted, "node").select("key", "node")), "key")
-            return found.select("node", "text").dropDuplicates(["node"]).select("node", shingles("text").alias("content"))
+        members = shared_buckets(nodes.select("node", F.explode("buckets").alias("bucket")))
+        wanted = store(nodes.join(members.select("node").distinct(), "node").select("key", "node"))
+        found = skew_join(texts, wanted, "key").select("node", "text").dropDuplicates(["node"])
+        contents = store(found.select("node", shingles("text").alias("content")))
 
         def screen(pairs: DataFrame) -> DataFrame:
-            for end in "ab":
-                pairs = skew_join(pairs, nodes.selectExpr(f"node AS {end}", f"signature AS {end}_signature"), end)
-            return pairs.where(hashing.estimate("a_signature", "b_signature") >= hashing.cutoff).select("a", "b")
+            hopeful = hashing.estimate("a_signature", "b_signature") >= hashing.cutoff
+            return with_both(pairs, nodes, "signature").where(hopeful).select("a", "b")
 
-        roots = link_buckets(nodes, contents_of, Similarity(hashing.threshold, screen=screen))
+        roots = link_members(members, contents, Similarity(hashing.threshold, screen=screen))
         grouped = with_roots(nodes.select("digest", "key", "node"), roots)
         firsts = skew_join(grouped.drop("key"), grouped.groupBy("root").agg(F.min("key").alias("first")), "root")
         rows = skew_join(sketches.select("key", "n_shingles", "digest"), firsts, "digest", "left")

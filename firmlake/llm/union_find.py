@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.llm.frames import store_measured
-from firmlake.operators.joins import skew_join
+from firmlake.operators.joins import lookup_join, skew_join
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def find_roots(links: DataFrame) -> DataFrame:
 
 def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """Add the ``root`` of each row's ``node``. A node without one is its own."""
-    return skew_join(rows, roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return lookup_join(rows, roots, "node").withColumn("root", F.coalesce("root", "node"))
 
 
 def _least_parents(pointers: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
+import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from firmlake.llm.line_dedup import dedup_lines
+from firmlake.llm.line_dedup import LineMatching, dedup_lines, line_buckets
 from firmlake.llm.queries import fuzzy_line_dedup
-from tests.llm.support import ODD_TEXTS, bag, documents, edited, first_of_group, prose, runs_python, words_of
+from tests.llm.support import ODD_TEXTS, bag, documents, edited, first_of_group, prose, runs_python, table, words_of
 
 
 def by_comparing_all_pairs(texts):
@@ -28,6 +30,18 @@ def test_the_first_line_of_each_component_stays(spark, cluster_like, without_pyt
     assert [row.text for row in result.orderBy("doc_id").collect()] == by_comparing_all_pairs(texts)
 
 
+@pytest.mark.parametrize("shingles", [10, 100, 1000])
+def test_lines_at_the_threshold_nearly_always_share_a_bucket(spark, shingles):
+    rng, tenth, rows = random.Random(0), shingles // 10, []
+    for pair in range(2000):
+        line = rng.randbytes(shingles).hex()[: shingles + 7]
+        both = (line, line[2 * tenth :]) if pair % 2 else (line[tenth:], line[:-tenth])
+        rows += enumerate(both, 2 * pair)
+    entries = line_buckets(table(spark, rows, "node long, content string"), LineMatching())
+    met = entries.groupBy(F.expr("node DIV 2 AS pair"), "bucket").count().where("count > 1")
+    assert met.select("pair").distinct().count() > 0.993 * 2000
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = documents(spark, ["b\nnew", "a\nb\na", "a\nb\na", "b\nc", None], [None, 1, 1, 2, 3])
     result = dedup_lines(docs.withColumns({name: F.lit("own") for name in ("key", "removed", "line", "n_lines")}))
@@ -42,7 +56,8 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
 
 def test_samples_lose_every_exact_repeat_and_little_else(spark, sample_lake, sample_texts):
     before = {line for text in sample_texts.values() for line in text.split("\n")}
-    after = Counter(line for row in fuzzy_line_dedup(spark, sample_lake).collect() for line in row.text.split("\n") if line)
+    cleaned = fuzzy_line_dedup(spark, sample_lake).collect()
+    after = Counter(line for row in cleaned for line in row.text.split("\n") if line)
     assert max(after.values()) == 1 and set(after) <= before and len(after) > 0.9 * len(before)
 
 

@@ -5,15 +5,15 @@ import pytest
 
 from firmlake.llm import linking
 from firmlake.llm.frames import store
-from firmlake.llm.linking import Similarity, link_buckets
+from firmlake.llm.linking import Similarity, link_members, shared_buckets
 from firmlake.llm.union_find import find_roots
 from tests.llm.support import first_of_group, table
 
 
 def linked_in_one_bucket(spark, sets, **options):
-    rows = [(node, [0], sorted(own)) for node, own in enumerate(sets)]
-    nodes = store(table(spark, rows, "node long, buckets array<long>, content array<long>"))
-    roots = dict(link_buckets(nodes, lambda wanted: nodes.join(wanted, "node"), Similarity(0.8, **options)).collect())
+    rows = [(node, 0, sorted(own)) for node, own in enumerate(sets)]
+    nodes = store(table(spark, rows, "node long, bucket long, content array<long>"))
+    roots = dict(link_members(shared_buckets(nodes.drop("content")), nodes, Similarity(0.8, **options)).collect())
     return [roots.get(node, node) for node in range(len(sets))]
 
 
@@ -29,7 +29,7 @@ def test_union_find_on_a_shuffled_chain_a_sorted_chain_and_a_star(spark, without
 def test_no_link_inside_a_bucket_is_lost(spark, cluster_like, monkeypatch, small_bucket):
     monkeypatch.setattr(linking, "SMALL_BUCKET", small_bucket)
     rng = random.Random(0)
-    sets = [set(rng.sample(range(start, start + 26), rng.randint(16, 22))) for start in (0, 9, 50) for _ in range(30)]
+    sets = [set(rng.sample(range(start, start + 25), rng.randint(17, 22))) for start in (0, 9, 50) for _ in range(30)]
     sets += [{100, 101, 102, 103}, {100, 101, 102, 103, 104}]
     expected = first_of_group(sets)
     assert 10 < len(set(expected)) < 80 and expected[-1] == len(sets) - 2
