@@ -19,6 +19,8 @@ def text_slices(batches: Iterable[pa.Array], size: int = 1 << 20) -> Iterator[pa
         runs = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
         for start, end in pairwise([0, *(np.flatnonzero(np.diff(runs)) + 1), len(texts)]):
             yield texts[start:end]
+    # A worker outlives its task, and shouldn't sit on memory while others work.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
