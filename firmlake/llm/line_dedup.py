@@ -5,13 +5,14 @@ compared on their full sets, and linked lines are united into components. No Pyt
 """
 
 import random
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.llm.frames import document_key, keyed_rows, let, outcome_of, store, unpack_rows
-from firmlake.llm.linking import Similarity, link_members, shared_buckets
+from firmlake.llm.linking import Similarity, link_members, shared_buckets, with_both
 from firmlake.llm.union_find import with_roots
 from firmlake.operators.joins import lookup_join, skew_join
 
@@ -21,6 +22,9 @@ _CHAR_BYTES = 4
 # How many draws fall into each bin of a signature on average. With fewer, recall would suffer from empty bins.
 _DRAWS_PER_BIN = 3
 
+# The 64-bit words of the bitmap that summarises a line's shingles.
+_BITMAP_WORDS = 16
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -65,18 +69,13 @@ def line_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
     Exploding and aggregating runs as one generated loop, many times faster than lambdas over arrays. If the lines
     are partitioned by ``node`` already, nothing is shuffled.
     """
-    width, rows, bins = matching.shingle_chars, matching.band_rows, matching.bands * matching.band_rows
-    unit, wide = 2**32, F.col("wide")
-    shingles = (
-        lines.select("node", _fixed_width(F.col("content")).alias("wide"))
-        .select("node", "wide", _last_start(wide, width).alias("last"))
-        .selectExpr("*", f"{_DRAWS_PER_BIN * bins * unit}L DIV (last DIV {_CHAR_BYTES} + 1) AS until")
-        # What an explode has produced is computed once per line, and not again inside the loop over the shingles.
-        .selectExpr("*", "explode(array(until)) AS deadline")
-        .selectExpr("*", f"explode(sequence(1, last, {_CHAR_BYTES})) AS start")
-        .select("node", "deadline", F.shiftrightunsigned(_shingle(wide, F.col("start"), width), 32).alias("first"))
+    unit, rows, bins = 2**32, matching.band_rows, matching.bands * matching.band_rows
+    # What an explode produces is computed once per line, and not again inside the loop over the shingles.
+    deadline = f"explode(array({_DRAWS_PER_BIN * bins * unit}L DIV shingles)) AS deadline"
+    shingles = _exploded(_measured(lines, matching).selectExpr("*", deadline), matching).selectExpr(
+        "node", "deadline", "shiftrightunsigned(shingle, 32) AS first"
     )
-    in_time = f"if(first <= deadline, sequence(first, deadline, {unit}L), NULL)"
+    in_time = f"if(first > deadline, NULL, if(deadline < {unit}L, array(first), sequence(first, deadline, {unit}L)))"
     times = shingles.selectExpr("node", f"explode({in_time}) AS time")
     draws = times.selectExpr("*", f"xxhash64(time ^ {matching.seed << 48}L) AS lot").selectExpr(
         "node", "time", f"lot & {unit - 1}L AS lot", f"int(shiftright(shiftrightunsigned(lot, 32) * {bins}, 32)) AS bin"
@@ -100,7 +99,9 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
     marked = lookup_join(lines, store(members.selectExpr("node", "true AS wanted").distinct()), "node")
     occurrences = store(marked.selectExpr("node", "place", "if(wanted, line, NULL) AS line"))
     similarity = Similarity(matching.threshold, elements=lambda line: _shingle_set(line, matching.shingle_chars))
-    roots = link_members(members, store(_distinct(occurrences.where("line IS NOT NULL"))), similarity)
+    contents = store(_distinct(occurrences.where("line IS NOT NULL")))
+    screen = partial(_not_ruled_out, bitmaps=store(_bitmaps(contents, matching)), similarity=similarity)
+    roots = link_members(members, contents, replace(similarity, screen=screen))
 
     places = with_roots(occurrences.drop("line"), roots)
     repeated = store(places.groupBy("root").count().where("count > 1").drop("count"))
@@ -110,6 +111,36 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
     return later.groupBy("key").agg(F.sort_array(F.collect_set("position")).alias("removed"))
 
 
+def _bitmaps(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each line's ``bitmap``, with one bit set for every shingle, followed by the number of its shingles."""
+    bits = _exploded(_measured(lines, matching), matching).selectExpr(
+        "node", f"int(shiftright(shingle, 6) & {_BITMAP_WORDS - 1}) AS word", "1L << int(shingle & 63) AS bit"
+    )
+    words = (f"bit_or(if(word = {word}, bit, 0L))" for word in range(_BITMAP_WORDS))
+    return bits.groupBy("node").agg(F.expr(f"array({', '.join(words)}, count(*)) AS bitmap"))
+
+
+def _not_ruled_out(pairs: DataFrame, bitmaps: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every bit in which two bitmaps differ proves a shingle that only one line has. So this loses no link."""
+    differing = " + ".join(f"bit_count(a_bitmap[{word}] ^ b_bitmap[{word}])" for word in range(_BITMAP_WORDS))
+    most = F.col("a_bitmap")[_BITMAP_WORDS] + F.col("b_bitmap")[_BITMAP_WORDS]
+    possible = similarity.reached(most - F.expr(differing), 2 * most)
+    return with_both(pairs, bitmaps, "bitmap").where(possible).select("a", "b")
+
+
+def _measured(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each ``node``'s ``wide`` line, the start of its ``last`` shingle, and the number of its ``shingles``."""
+    wide = lines.select("node", _fixed_width(F.col("content")).alias("wide"))
+    ended = wide.withColumn("last", _last_start(F.col("wide"), matching.shingle_chars))
+    return ended.selectExpr("*", f"last DIV {_CHAR_BYTES} + 1 AS shingles")
+
+
+def _exploded(measured: DataFrame, matching: LineMatching) -> DataFrame:
+    """A row with the hash of each ``shingle``."""
+    starts = measured.selectExpr("*", f"explode(sequence(1, last, {_CHAR_BYTES})) AS start")
+    return starts.withColumn("shingle", _shingle(F.col("wide"), F.col("start"), matching.shingle_chars))
+
+
 def _distinct(lines: DataFrame) -> DataFrame:
     return lines.groupBy("node").agg(F.any_value("line").alias("content"))
 
@@ -123,7 +154,7 @@ def _shingle_set(line: Column, width: int) -> Column:
 
 
 def _fixed_width(line: Column) -> Column:
-    return F.encode(F.make_valid_utf8(line), "UTF-32")
+    return F.encode(line, "UTF-32")
 
 
 def _last_start(wide: Column, width: int) -> Column:

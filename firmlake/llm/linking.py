@@ -54,7 +54,8 @@ def link_members(members: DataFrame, contents: DataFrame, similarity: Similarity
 
     ``members`` are the :func:`shared_buckets`, and the stored table ``contents`` has each ``node``'s ``content``.
     """
-    leaders = members.groupBy("bucket").agg(F.max_by("node", "company").alias("leader"))
+    # A fraction breaks ties alike in all buckets, so that two lines which share several are compared once.
+    leaders = members.groupBy("bucket").agg(F.expr("max_by(node, company + hash(node) / 1e10) AS leader"))
     followers = store(skew_join(members, leaders, "bucket").where("node <> leader").drop("company"))
     links, _ = _confirmed(followers.selectExpr("node AS a", "leader AS b"), contents, similarity)
     roots = find_roots(links)
@@ -107,7 +108,8 @@ def _pairs_by_rare_elements(crowd: DataFrame, similarity: Similarity) -> DataFra
     share a template start with what is their own, and so are never paired.
     """
     sets = crowd.select("node", "root", similarity.elements(F.col("content")).alias("elements"))
-    held = store(sets.select("node", "root", F.size("elements").alias("size"), F.explode("elements").alias("element")))
+    # No set is empty, but a plain explode would have Spark build each again to check that.
+    held = store(sets.selectExpr("node", "root", "size(elements) AS size", "explode_outer(elements) AS element"))
     repeated = store(held.groupBy("element").count().where("count > 1"))
     # Elements that no other node has would come first, and meet nobody. What is left is counted from the other end.
     rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "element"))

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.llm.frames import store_measured
-from firmlake.operators.joins import lookup_join, skew_join
+from firmlake.operators.joins import is_small, lookup_join, skew_join
 
 
 def find_roots(links: DataFrame) -> DataFrame:
-    """For links between ``a`` and ``b``, give the ``root``, its component's least node, of every other ``node``.
+    """For stored links between ``a`` and ``b``, give every ``node`` but a component's least that least as ``root``.
 
     A link is a pointer from its greater to its lesser end. Each pass compresses paths, by pointing past every parent,
     and unites trees, by hooking a node's parents under the least of them. The table never grows, and passes end when
@@ -17,11 +17,13 @@ def find_roots(links: DataFrame) -> DataFrame:
     """
     pointers = links.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
     while True:
-        above = _least_parents(pointers).withColumnRenamed("node", "parent")
+        # Neither aggregate has more rows than the stored pointers, whose size is checked.
+        sent = F.broadcast if is_small(pointers) else lambda table: table
+        above = sent(_least_parents(pointers).withColumnRenamed("node", "parent"))
         compressed = skew_join(pointers.select("node", "parent"), above, "parent", "left").selectExpr(
             "node", "coalesce(least, parent) AS parent", "least IS NOT NULL AS moved"
         )
-        united = skew_join(compressed, _least_parents(compressed), "node").selectExpr(
+        united = skew_join(compressed, sent(_least_parents(compressed)), "node").selectExpr(
             "if(parent = least, node, parent) AS node", "least AS parent", "moved OR parent <> least AS moved"
         )
         distinct = united.groupBy("node", "parent").agg(F.bool_or("moved").alias("moved"))

@@ -7,6 +7,7 @@ from firmlake.llm import linking
 from firmlake.llm.frames import store
 from firmlake.llm.linking import Similarity, link_members, shared_buckets
 from firmlake.llm.union_find import find_roots
+from firmlake.operators import joins
 from tests.llm.support import first_of_group, table
 
 
@@ -17,7 +18,8 @@ def linked_in_one_bucket(spark, sets, **options):
     return [roots.get(node, node) for node in range(len(sets))]
 
 
-def test_union_find_on_a_shuffled_chain_a_sorted_chain_and_a_star(spark, without_python):
+def test_union_find_on_a_shuffled_chain_a_sorted_chain_and_a_star(spark, without_python, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_ROWS", 0)
     chain = random.Random(0).sample(range(200), 200)
     links = [*pairwise(chain), *pairwise(range(300, 400)), *((999, node) for node in range(500, 600)), (700, 700)]
     expected = {node: 0 for node in range(1, 200)} | {node: 300 for node in range(301, 400)}
