@@ -25,7 +25,10 @@ def with_bucket(rows: DataFrame, key: str) -> DataFrame:
 def stored_by_bucket(rows: DataFrame, key: str) -> DataFrame:
     """Prepare a table that stands still for many small lookups."""
     bucketed = with_bucket(rows, key)
-    return materialize(bucketed.orderBy(BUCKET, F.hash(*rows.columns))) if _is_large(rows) else bucketed
+    if estimated_bytes(rows) < SORTED_FROM_BYTES:
+        return bucketed
+    # The second sort key lets a hot key span several files.
+    return materialize(bucketed.orderBy(BUCKET, F.hash(*rows.columns)))
 
 
 def in_buckets_of(batch: DataFrame, key: str) -> Column:
@@ -34,7 +37,3 @@ def in_buckets_of(batch: DataFrame, key: str) -> Column:
     if len(touched) > BUCKETS // 4:
         return F.lit(True)
     return F.expr(f"{BUCKET} IN ({', '.join(map(str, touched))})") if touched else F.lit(False)
-
-
-def _is_large(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) >= SORTED_FROM_BYTES

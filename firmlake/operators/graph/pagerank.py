@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmlake.operators.grouping import stack
 from firmlake.operators.joins import skew_join
 from firmlake.session import concurrently
-from firmlake.workspace import materialize, materialize_counted
+from firmlake.workspace import materialize, materialize_counted, release
 
 # Jumps are doubled only if that lists at most this many paths per edge of the graph.
 _GROWTH_LIMIT = 4
@@ -38,7 +38,9 @@ def pagerank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
 
     while True:
         advance = partial(_advance, state, jumps, keep_gain=doubling)
+        used = state, jumps
         (state, largest_arrival), (jumps, doubling) = concurrently(advance, next_jumps)
+        release(*(table for table in used if table is not jumps))
         # What is still missing follows from this pass's arrivals as the scores follow from the start.
         if largest_arrival <= tolerance * (1 - damping):
             return state.select("node", "score")

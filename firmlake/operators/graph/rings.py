@@ -10,7 +10,7 @@ from firmlake.operators.graph.paths import nearest_source
 from firmlake.operators.grouping import stack
 from firmlake.operators.joins import skew_join
 from firmlake.tasks import ship_with_tasks
-from firmlake.workspace import materialize, materialize_counted
+from firmlake.workspace import materialize, materialize_counted, release
 
 ship_with_tasks(__name__)
 
@@ -48,7 +48,9 @@ def _trimmed(edges: DataFrame, remaining: int) -> DataFrame:
         )
         entered = skew_join(edges, degrees.selectExpr("node AS src", "arriving"), "src")
         counted = skew_join(entered, degrees.selectExpr("node AS dst", "leaving"), "dst")
-        edges, kept = materialize_counted(map_blocks(counted, "src string, dst string", _peel_block))
+        peeled, kept = materialize_counted(map_blocks(counted, "src string, dst string", _peel_block))
+        release(edges)
+        edges = peeled
         if kept >= remaining * (1 - _WORTHWHILE_TRIM) or not kept:
             return edges
         remaining = kept

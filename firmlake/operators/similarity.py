@@ -93,16 +93,13 @@ def _rare_trigrams(signed: DataFrame, within: str, overlap: float) -> DataFrame:
 def _meeting_points(rare: DataFrame, side: str, within: str, by_one: str, by_two: str) -> DataFrame:
     """A row per ``point`` at which a name may meet another: one of its rare trigrams, alone or with a later one."""
     partners = f"IF({by_one}, 1, 0) + IF({by_two}, rarest - skipped, 0)"
-    return (
-        rare
-        # A single trigram is written as a pair with itself.
-        .selectExpr("*", f"explode(slice(grams, skipped + IF({by_one}, 1, 2), {partners})) AS second")
-        .selectExpr(
-            f"xxhash64({within}, first, second) AS point",
-            f"{within} AS {side}_group",
-            f"name AS {side}",
-            *(f"{column} AS {side}_{column}" for column in ("size", "skipped", *_BITMAP_WORDS)),
-        )
+    # A single trigram is written as a pair with itself.
+    paired = rare.selectExpr("*", f"explode(slice(grams, skipped + IF({by_one}, 1, 2), {partners})) AS second")
+    return paired.selectExpr(
+        f"xxhash64({within}, first, second) AS point",
+        f"{within} AS {side}_group",
+        f"name AS {side}",
+        *(f"{column} AS {side}_{column}" for column in ("size", "skipped", *_BITMAP_WORDS)),
     )
 
 

@@ -43,7 +43,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_REFERENCE = re.compile(r"&(?:#[xX]?[0-9a-fA-F]+;?|([0-9A-Za-z]++(?:;|(?!=))))")
+_ENTITY = re.compile(r"&(?:#[xX]?[0-9a-fA-F]+;?|([0-9A-Za-z]++(?:;|(?!=))))")
 
 # Pages of one release have most of their anchors in common, so a task remembers this many.
 _REMEMBERED_ANCHORS = 1 << 14
@@ -116,9 +116,9 @@ def _release_dates(texts: list[str], tags: list[tuple[str | None, str | None]])
 
 
 def _attributes(body: str) -> dict[str, str]:
-    return {name.lower(): _REFERENCE.sub(_character, "".join(value)) for name, *value in _ATTRIBUTE.findall(body)}
+    return {name.lower(): _ENTITY.sub(_character, "".join(value)) for name, *value in _ATTRIBUTE.findall(body)}
 
 
-def _character(reference: re.Match) -> str:
+def _character(entity: re.Match) -> str:
     """In an attribute only a whole name counts, and not before ``=``, so that ``&region=SP`` stays as it is."""
-    return html5.get(reference[1], reference[0]) if reference[1] else unescape(reference[0])
+    return html5.get(entity[1], entity[0]) if entity[1] else unescape(entity[0])
