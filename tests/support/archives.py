@@ -51,7 +51,7 @@ def good_records(archives: list[dict], table: str) -> list[Record]:
     )
 
 
-def read_archive(archive: dict) -> list[list | None] | None:
+def read_archive(archive: dict, width: int | None = None) -> list[list | None] | None:
     """The fields of each non-empty line, None for a bad line; None altogether for a damaged archive."""
     try:
         with zipfile.ZipFile(io.BytesIO(archive["content"] or b"")) as opened:
@@ -59,7 +59,7 @@ def read_archive(archive: dict) -> list[list | None] | None:
     except (zipfile.BadZipFile, zlib.error):
         return None
     lines = [line for text in texts for line in text.replace("\r\n", "\n").split("\n") if line]
-    return [_fields(line, FIELD_COUNTS[target_of(archive)]) for line in lines]
+    return [_fields(line, width or FIELD_COUNTS[target_of(archive)]) for line in lines]
 
 
 def _fields(line: str, count: int) -> list | None:

@@ -20,7 +20,7 @@ from firmlake.plans.silver import (
 )
 from firmlake.plans.silver.loading import loaded_tables
 from firmlake.sinks.versioned import VersionedTable
-from firmlake.sources.archives import archive_lines, lines_of_some
+from firmlake.sources.archives import CODE_LISTS, archive_lines, lines_of_some
 from firmlake.sources.lake import LANDING_AREA, read_table
 from firmlake.sources.schemas import SCHEMAS
 from firmlake.workspace import materialize
@@ -203,6 +203,18 @@ def test_size_classes_migrate_with_the_last_landed_records(spark, lake, make_lak
     assert rows_of(size_class_migration(spark, lake)) == expected
 
 
+def test_code_lists_are_what_reading_the_files_in_order_gives(spark, sample_lake):
+    lists, codes, newest = {("Dimensoes", file): name for name, file in CODE_LISTS.items()}, {}, {}
+    archives = table_rows(sample_lake, "landed_code_archives")
+    for archive in sorted(archives, key=lambda row: (row["landed_at"], row["archive_id"])):
+        name = lists.get((archive["folder"], archive["file_name"]))
+        for code, label in filter(None, read_archive(archive, width=2) or []):
+            if name and code:
+                codes[name, code], newest[name] = (label, archive["archive_id"]), archive["archive_id"]
+    expected = in_order((*key, *last, last[1] != newest[key[0]]) for key, last in codes.items())
+    assert rows_of(code_list_archive_load(spark, sample_lake)) == expected != []
+
+
 def test_code_lists_keep_retired_codes_and_broken_files_retire_nothing(spark, make_lake, tmp_path):
     # The damage is made up for the test.
     files = [
