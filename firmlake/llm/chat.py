@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.llm.frames import let, outcome_of, store, store_measured
+from firmlake.operators.grouping import stack
 from firmlake.operators.joins import skew_join
 
 TURN_START = "### "
@@ -23,7 +24,7 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, trained_role: str
     """Format the best ``branches`` root-to-leaf paths of each conversation.
 
     ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. A path's score is the
-    mean of its messages' scores. The result has ``conv_id``, ``rank`` (from 1), ``leaf_id``, ``score``, ``text``, and the
+    mean of its messages' scores. The result has ``conv_id``, ``rank`` (from 1), ``leaf_id``, ``score``, ``text``, and
     ``loss_spans``: the ``start`` (from 0) and ``length``, in code points, of each text of the ``trained_role``.
 
     Null scores don't count, and a path without any ranks last; ties go to the longer path, then to the lesser leaf.
@@ -31,12 +32,11 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, trained_role: str
     null or missing is a root. Messages without an id, and those in or below a cycle, lie on no path. Of rows that
     share a ``message_id``, the greatest by parent, score, role and text counts. Other columns are ignored.
     """
+    identified = messages.where("message_id IS NOT NULL").groupBy("conv_id", "message_id")
+    parent = F.col("parent_id").cast(messages.schema["message_id"].dataType).alias("parent")
+    distinct = identified.agg(F.max(F.struct(parent, "score", "role", "text")).alias("message"))
     # Inside a struct, a null conversation joins like any other.
-    identified = messages.where("message_id IS NOT NULL").selectExpr(
-        "struct(conv_id) AS tree", "message_id AS node", "struct(parent_id AS parent, score, role, text) AS message"
-    )
-    distinct = identified.groupBy("tree", "node").agg(F.max("message").alias("message"))
-    nodes = store(distinct.select("tree", "node", "message.*"))
+    nodes = store(distinct.selectExpr("struct(conv_id) AS tree", "message_id AS node", "message.*"))
     chosen = outcome_of(messages.sparkSession, lambda: _best_paths(nodes, branches))
 
     turns = skew_join(chosen, nodes.select("tree", "node", "role", "text"), ["tree", "node"]).select(
@@ -70,27 +70,33 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
 def enumerate_paths(nodes: DataFrame) -> DataFrame:
     """For each ``leaf`` of each ``tree``, every ``node`` up to its root, with its ``height`` above the leaf.
 
-    Each pass joins the table of ancestors with itself, which doubles its reach, so a thread of a thousand replies
-    takes ten passes. A path that has more nodes than its tree runs in a cycle, and is dropped.
+    Each pass joins the paths and the table of ancestors with that table, which doubles the reach of both, so a thread
+    of a thousand replies takes ten passes. A missing parent is listed as a path's last node. Leaves below a cycle are
+    left out.
     """
-    known = nodes.selectExpr("tree", "node AS above")
-    parents = skew_join(nodes.selectExpr("tree", "node", "parent AS above"), known, ["tree", "above"], "left_semi")
-    parents, remaining = store_measured(parents, "count(*)")
-    leaves = nodes.join(parents.selectExpr("tree", "above AS node").distinct(), ["tree", "node"], "left_anti")
-    paths = store(leaves.selectExpr("tree", "node AS leaf", "node", "0L AS height"))
-
-    largest_tree = nodes.groupBy("tree").count().agg(F.max("count")).first()[0]
-    ancestors, reach = parents, 1
-    while remaining and reach < largest_tree:
-        higher = skew_join(paths, ancestors, ["tree", "node"])
-        paths = paths.union(store(higher.selectExpr("tree", "leaf", "above AS node", f"height + {reach} AS height")))
-        further = skew_join(ancestors, ancestors.selectExpr("tree", "node AS above", "above AS top"), ["tree", "above"])
-        ancestors, remaining = store_measured(further.selectExpr("tree", "node", "top AS above"), "count(*)")
-        reach *= 2
-    if not remaining:
-        return paths
-    rooted = skew_join(paths, parents, ["tree", "node"], "left_anti").select("tree", "leaf")
-    return store(skew_join(paths, rooted, ["tree", "leaf"], "left_semi"))
+    parents = nodes.where("parent IS NOT NULL")
+    mentions = nodes.selectExpr("tree", "stack(2, node, 0, parent, 1) AS (node, replies)")
+    leaves = mentions.groupBy("tree", "node").agg(F.sum("replies").alias("replies")).where("replies = 0")
+    # A row leads from ``origin`` up to ``node``. With a height it is part of a path, and without one an ancestor.
+    steps = stack(
+        leaves.selectExpr("tree", "node AS origin", "node", "0L AS height"),
+        parents.selectExpr("tree", "node AS origin", "parent AS node"),
+    )
+    paths, reach, climbing = [], 1, None
+    while True:
+        before, (steps, climbing) = climbing, store_measured(steps, "count_if(height IS NULL)")
+        paths.append(steps.where("height IS NOT NULL"))
+        ancestors = steps.where("height IS NULL")
+        # In every pass some node runs out of ancestors, unless all that are left climb round a cycle.
+        if climbing in (0, before):
+            break
+        jumps = ancestors.selectExpr("tree", "origin AS node", "node AS above")
+        higher = skew_join(stack(*paths, ancestors), jumps, ["tree", "node"])
+        steps, reach = higher.selectExpr("tree", "origin", "above AS node", f"height + {reach} AS height"), 2 * reach
+    found = stack(*paths)
+    if climbing:
+        found = skew_join(found, ancestors, ["tree", "origin"], "left_anti")
+    return found.withColumnRenamed("origin", "leaf")
 
 
 def read_turns(text: Column) -> Column:
