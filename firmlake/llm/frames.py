@@ -1,6 +1,7 @@
 """Stored steps, document keys and other DataFrame idioms that the operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return use_all_cores(spark.read.parquet(f"{folder}/{name}.parquet"))
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for the steps in the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def store(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Compute a step into a table in the shared folder, free its shuffle files, and continue from the table.
 
@@ -25,12 +37,8 @@ def store(frame: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     path = path or scratch_path(spark)
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with setting(spark, _SHUFFLE_CLEANUP, "true"):
         frame.write.option(SUCCESS_MARKER_OPTION, False).parquet(path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 

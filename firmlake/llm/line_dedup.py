@@ -5,13 +5,12 @@ compared on their full sets, and linked lines are united into components. No Pyt
 """
 
 import random
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.llm.frames import document_key, keyed_rows, let, outcome_of, store, unpack_rows
+from firmlake.llm.frames import document_key, keyed_rows, let, outcome_of, setting, store, unpack_rows
 from firmlake.llm.linking import Similarity, link_members, shared_buckets, with_both
 from firmlake.llm.union_find import with_roots
 from firmlake.operators.joins import lookup_join, skew_join
@@ -23,7 +22,10 @@ _CHAR_BYTES = 4
 _DRAWS_PER_BIN = 3
 
 # The 64-bit words of the bitmap that summarises a line's shingles.
-_BITMAP_WORDS = 16
+_BITMAP_WORDS = 64
+
+# Spark's quickest aggregation table holds 65,536 groups unless told otherwise, fewer than a task has bands.
+_LARGE_TABLES = "spark.sql.codegen.aggregate.fastHashMap.capacityBit", "20"
 
 
 @dataclass(frozen=True)
@@ -50,10 +52,11 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     removals = outcome_of(docs.sparkSession, lambda: _removals(docs, matching))
     marked = keyed_rows(docs).join(removals, "key", "left")
     text, removed = F.col("row.text"), F.col("removed")
+    line_breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     return unpack_rows(
         marked,
         text=F.when(removed.isNull(), text).otherwise(let(_split(text), lambda lines: _joined_without(lines, removed))),
-        n_lines=F.coalesce(F.array_size(_split(text)), F.lit(0)).cast("long"),
+        n_lines=F.coalesce(line_breaks + 1, F.lit(0)).cast("long"),
         removed_lines=F.coalesce(removed, F.array()),
     )
 
@@ -95,13 +98,17 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
     has_word = (F.ascii("line") > ord(" ")) | F.col("line").rlike(r"\S")
     lines = lines.where(has_word).selectExpr("xxhash64(line) AS node", "struct(key, position) AS place", "line")
 
-    members = outcome_of(docs.sparkSession, lambda: shared_buckets(store(line_buckets(_distinct(lines), matching))))
+    with setting(docs.sparkSession, *_LARGE_TABLES):
+        members = outcome_of(docs.sparkSession, lambda: shared_buckets(store(line_buckets(_distinct(lines), matching))))
     marked = lookup_join(lines, store(members.selectExpr("node", "true AS wanted").distinct()), "node")
     occurrences = store(marked.selectExpr("node", "place", "if(wanted, line, NULL) AS line"))
-    similarity = Similarity(matching.threshold, elements=lambda line: _shingle_set(line, matching.shingle_chars))
     contents = store(_distinct(occurrences.where("line IS NOT NULL")))
-    screen = partial(_not_ruled_out, bitmaps=store(_bitmaps(contents, matching)), similarity=similarity)
-    roots = link_members(members, contents, replace(similarity, screen=screen))
+    similarity = Similarity(
+        matching.threshold,
+        elements=lambda line: _shingles(line, matching.shingle_chars),
+        late_screen=lambda pairs: _not_ruled_out(pairs, contents, matching),
+    )
+    roots = link_members(members, contents, similarity)
 
     places = with_roots(occurrences.drop("line"), roots)
     repeated = store(places.groupBy("root").count().where("count > 1").drop("count"))
@@ -113,19 +120,26 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
 
 def _bitmaps(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Each line's ``bitmap``, with one bit set for every shingle, followed by the number of its shingles."""
-    bits = _exploded(_measured(lines, matching), matching).selectExpr(
-        "node", f"int(shiftright(shingle, 6) & {_BITMAP_WORDS - 1}) AS word", "1L << int(shingle & 63) AS bit"
+    word = F.expr(f"int(shiftright(shingle, 6) & {_BITMAP_WORDS - 1}) AS word")
+    words = _exploded(_measured(lines.repartition("node"), matching), matching).groupBy("node", word)
+    words = words.agg(F.expr("bit_or(1L << int(shingle & 63)) AS bits"), F.expr("count(*) AS shingles"))
+    gathered = words.groupBy("node").agg(
+        F.expr("map_from_entries(collect_list((word, bits))) AS words"), F.expr("sum(shingles) AS shingles")
     )
-    words = (f"bit_or(if(word = {word}, bit, 0L))" for word in range(_BITMAP_WORDS))
-    return bits.groupBy("node").agg(F.expr(f"array({', '.join(words)}, count(*)) AS bitmap"))
+    places = F.sequence(F.lit(0), F.lit(_BITMAP_WORDS - 1))
+    bitmap = let(F.col("words"), lambda found: F.transform(places, lambda place: F.coalesce(found[place], F.lit(0))))
+    return gathered.select("node", F.array_append(bitmap, F.col("shingles")).alias("bitmap"))
 
 
-def _not_ruled_out(pairs: DataFrame, bitmaps: DataFrame, similarity: Similarity) -> DataFrame:
+def _not_ruled_out(pairs: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Every bit in which two bitmaps differ proves a shingle that only one line has. So this loses no link."""
-    differing = " + ".join(f"bit_count(a_bitmap[{word}] ^ b_bitmap[{word}])" for word in range(_BITMAP_WORDS))
-    most = F.col("a_bitmap")[_BITMAP_WORDS] + F.col("b_bitmap")[_BITMAP_WORDS]
-    possible = similarity.reached(most - F.expr(differing), 2 * most)
-    return with_both(pairs, bitmaps, "bitmap").where(possible).select("a", "b")
+    pairs = store(pairs)
+    involved = skew_join(lines, pairs.selectExpr("explode(array(a, b)) AS node").distinct(), "node", "left_semi")
+    counts = [f"bit_count(a_bitmap[{word}] ^ b_bitmap[{word}])" for word in range(_BITMAP_WORDS)]
+    differing = F.expr(" + ".join(f"({' + '.join(counts[at : at + 8])})" for at in range(0, _BITMAP_WORDS, 8)))
+    both = F.col("a_bitmap")[_BITMAP_WORDS] + F.col("b_bitmap")[_BITMAP_WORDS]
+    possible = differing <= F.ceil(both * (1 - matching.threshold) / (1 + matching.threshold))
+    return with_both(pairs, store(_bitmaps(involved, matching)), "bitmap").where(possible).select("a", "b")
 
 
 def _measured(lines: DataFrame, matching: LineMatching) -> DataFrame:
@@ -145,12 +159,12 @@ def _distinct(lines: DataFrame) -> DataFrame:
     return lines.groupBy("node").agg(F.any_value("line").alias("content"))
 
 
-def _shingle_set(line: Column, width: int) -> Column:
+def _shingles(line: Column, width: int) -> Column:
     def shingles(wide: Column) -> Column:
         starts = F.sequence(F.lit(1), _last_start(wide, width), F.lit(_CHAR_BYTES))
         return F.transform(starts, lambda start: _shingle(wide, start, width))
 
-    return F.array_distinct(let(_fixed_width(line), shingles))
+    return let(_fixed_width(line), shingles)
 
 
 def _fixed_width(line: Column) -> Column:

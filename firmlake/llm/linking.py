@@ -24,18 +24,20 @@ SMALL_BUCKET = 16
 class Similarity:
     """When two nodes are linked: the Jaccard similarity of their sets is ``threshold`` or more.
 
-    ``elements`` turns a node's content into its set, an array of distinct numbers. ``screen`` may drop hopeless
-    pairs of ``a`` and ``b`` before their contents are fetched.
+    ``elements`` turns a node's content into an array of the numbers in its set, repeats allowed. ``screen`` may drop
+    hopeless pairs of ``a`` and ``b`` before their contents are fetched. So may ``late_screen``, which sees only the
+    pairs that the leaders left open, where a node is often in many.
     """
 
     threshold: float
     elements: Callable[[Column], Column] = lambda content: content
     screen: Callable[[DataFrame], DataFrame] = lambda pairs: pairs
+    late_screen: Callable[[DataFrame], DataFrame] = lambda pairs: pairs
 
-    def reached(self, shared: Column, sizes: Column) -> Column:
-        """Whether ``shared`` elements link two sets whose sizes add up to ``sizes``, in whole numbers."""
+    def reached(self, shared: Column, united: Column) -> Column:
+        """Whether an intersection and a union of these sizes make a link, in whole numbers."""
         part, whole = Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
-        return shared.cast("long") * (part + whole) >= sizes.cast("long") * part
+        return shared.cast("long") * whole >= united.cast("long") * part
 
 
 def shared_buckets(entries: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ def link_members(members: DataFrame, contents: DataFrame, similarity: Similarity
     # A fraction breaks ties alike in all buckets, so that two lines which share several are compared once.
     leaders = members.groupBy("bucket").agg(F.expr("max_by(node, company + hash(node) / 1e10) AS leader"))
     followers = store(skew_join(members, leaders, "bucket").where("node <> leader").drop("company"))
-    links, _ = _confirmed(followers.selectExpr("node AS a", "leader AS b"), contents, similarity)
+    links, _ = _confirmed(followers.selectExpr("node AS a", "leader AS b").distinct(), contents, similarity)
     roots = find_roots(links)
 
     labelled = with_roots(followers.where("size > 2").drop("leader"), roots)
@@ -69,12 +71,10 @@ def link_members(members: DataFrame, contents: DataFrame, similarity: Similarity
         return roots
     pairs = _pairs_across_groups(unsettled.where(F.col("size") <= SMALL_BUCKET))
     if crowded:
-        by_node = unsettled.where(F.col("size") > SMALL_BUCKET).groupBy("node", "root")
-        crowd = store(by_node.agg(F.collect_list("bucket").alias("buckets")))
-        met = _pairs_by_rare_elements(lookup_join(contents, crowd, "node", "inner"), similarity)
-        in_one_bucket = with_both(met, crowd, "buckets").where("arrays_overlap(a_buckets, b_buckets)")
-        pairs = pairs.union(in_one_bucket.select("a", "b"))
-    links, found = _confirmed(pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b"), contents, similarity)
+        crowd = store(unsettled.where(F.col("size") > SMALL_BUCKET).select("node", "root").distinct())
+        pairs = pairs.union(_pairs_by_rare_elements(lookup_join(contents, crowd, "node", "inner"), similarity))
+    pairs = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    links, found = _confirmed(similarity.late_screen(pairs), contents, similarity)
     return find_roots(links.union(roots)) if found else roots
 
 
@@ -87,9 +87,11 @@ def with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, contents: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
     """The pairs whose full sets are similar enough, and their number."""
-    compared = with_both(similarity.screen(pairs.distinct()), contents, "content")
+    compared = with_both(similarity.screen(pairs), contents, "content")
     sets = compared.withColumns({f"{end}_set": similarity.elements(F.col(f"{end}_content")) for end in "ab"})
-    linked = similarity.reached(F.size(F.array_intersect("a_set", "b_set")), F.size("a_set") + F.size("b_set"))
+    # The union alone bounds the intersection so tightly that few pairs need both.
+    united, shared = (F.size(operation("a_set", "b_set")) for operation in (F.array_union, F.array_intersect))
+    linked = similarity.reached(F.size("a_set") + F.size("b_set") - united, united) & similarity.reached(shared, united)
     # Filtering only after the write keeps Spark from building each set twice inside the join's condition.
     verdicts, count = store_measured(sets.select("a", "b", linked.alias("linked")), "count_if(linked)")
     return verdicts.where("linked").select("a", "b"), count
@@ -107,14 +109,14 @@ def _pairs_by_rare_elements(crowd: DataFrame, similarity: Similarity) -> DataFra
     shared element on (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008). Texts that only
     share a template start with what is their own, and so are never paired.
     """
-    sets = crowd.select("node", "root", similarity.elements(F.col("content")).alias("elements"))
+    sets = crowd.select("node", "root", F.array_distinct(similarity.elements(F.col("content"))).alias("elements"))
     # No set is empty, but a plain explode would have Spark build each again to check that.
     held = store(sets.selectExpr("node", "root", "size(elements) AS size", "explode_outer(elements) AS element"))
     repeated = store(held.groupBy("element").count().where("count > 1"))
     # Elements that no other node has would come first, and meet nobody. What is left is counted from the other end.
     rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "element"))
     ranked = lookup_join(held, repeated, "element", "inner").select(*held.columns, rest.alias("rest"))
-    prefixes = store(ranked.where(similarity.reached(F.col("rest"), F.col("size") + F.col("rest"))))
+    prefixes = store(ranked.where(similarity.reached(F.col("rest"), F.col("size"))))
 
     # The members of an element's largest group don't look for partners; the others find them.
     groups = prefixes.groupBy("element", "root").count()
@@ -124,5 +126,6 @@ def _pairs_by_rare_elements(crowd: DataFrame, similarity: Similarity) -> DataFra
         side.selectExpr("element", f"node AS {end}", *(f"{name} AS {end}_{name}" for name in ("root", "size", "rest")))
         for side, end in ((seekers, "a"), (prefixes, "b"))
     )
-    possible = similarity.reached(F.least("a_rest", "b_rest"), F.col("a_size") + F.col("b_size"))
+    most = F.least("a_rest", "b_rest")
+    possible = similarity.reached(most, F.col("a_size") + F.col("b_size") - most)
     return skew_join(left, right, "element").where((F.col("a_root") != F.col("b_root")) & possible).select("a", "b")
