@@ -114,18 +114,29 @@ def _pairs_by_rare_elements(crowd: DataFrame, similarity: Similarity) -> DataFra
     held = store(sets.selectExpr("node", "root", "size(elements) AS size", "explode_outer(elements) AS element"))
     repeated = store(held.groupBy("element").count().where("count > 1"))
     # Elements that no other node has would come first, and meet nobody. What is left is counted from the other end.
-    rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "element"))
-    ranked = lookup_join(held, repeated, "element", "inner").select(*held.columns, rest.alias("rest"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "element")
+    ranked = lookup_join(held, repeated, "element", "inner").select(
+        *held.columns,
+        F.row_number().over(commonest_first).alias("rest"),
+        F.lead("element").over(commonest_first).alias("rarer"),
+    )
     prefixes = store(ranked.where(similarity.reached(F.col("rest"), F.col("size"))))
 
     # The members of an element's largest group don't look for partners; the others find them.
     groups = prefixes.groupBy("element", "root").count()
     largest = groups.groupBy("element").agg(F.max_by("root", "count").alias("largest"))
     seekers = skew_join(prefixes, largest, "element").where("root <> largest")
+    described = "root", "size", "rest", "rarer"
     left, right = (
-        side.selectExpr("element", f"node AS {end}", *(f"{name} AS {end}_{name}" for name in ("root", "size", "rest")))
-        for side, end in ((seekers, "a"), (prefixes, "b"))
+        side.selectExpr("element", f"node AS {end}", *(f"{name} AS {end}_{name}" for name in described), *others)
+        for side, end, *others in ((seekers, "a", "largest"), (prefixes, "b"))
     )
     most = F.least("a_rest", "b_rest")
-    possible = similarity.reached(most, F.col("a_size") + F.col("b_size") - most)
-    return skew_join(left, right, "element").where((F.col("a_root") != F.col("b_root")) & possible).select("a", "b")
+    return (
+        skew_join(left, right, "element")
+        .where("a_root < b_root OR b_root = largest")
+        # Two sets that also share the element before have met there.
+        .where("(a_rarer = b_rarer) IS NOT TRUE")
+        .where(similarity.reached(most, F.col("a_size") + F.col("b_size") - most))
+        .select("a", "b")
+    )
