@@ -56,8 +56,8 @@ def link_members(members: DataFrame, contents: DataFrame, similarity: Similarity
 
     ``members`` are the :func:`shared_buckets`, and the stored table ``contents`` has each ``node``'s ``content``.
     """
-    # A fraction breaks ties alike in all buckets, so that two lines which share several are compared once.
-    leaders = members.groupBy("bucket").agg(F.expr("max_by(node, company + hash(node) / 1e10) AS leader"))
+    # Ties are broken alike in all buckets and in a retried task, so that all members agree on their leader.
+    leaders = members.groupBy("bucket").agg(F.max_by("node", F.struct("company", "node")).alias("leader"))
     followers = store(skew_join(members, leaders, "bucket").where("node <> leader").drop("company"))
     links, _ = _confirmed(followers.selectExpr("node AS a", "leader AS b").distinct(), contents, similarity)
     roots = find_roots(links)
@@ -124,7 +124,7 @@ def _pairs_by_rare_elements(crowd: DataFrame, similarity: Similarity) -> DataFra
 
     # The members of an element's largest group don't look for partners; the others find them.
     groups = prefixes.groupBy("element", "root").count()
-    largest = groups.groupBy("element").agg(F.max_by("root", "count").alias("largest"))
+    largest = groups.groupBy("element").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
     seekers = skew_join(prefixes, largest, "element").where("root <> largest")
     described = "root", "size", "rest", "rarer"
     left, right = (
