@@ -13,8 +13,9 @@ from firmlake.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The tokenizer needs about a hundred bytes of memory for each byte of a call's text.
-_SEGMENTS_PER_CALL = 2000
+# The tokenizer is fastest on texts of moderate length, and needs much memory for each byte of a call.
+_SEGMENTS_PER_RUN = 200
+_RUNS_PER_CALL = 20
 
 
 class Encoder:
@@ -40,36 +41,45 @@ class Encoder:
             encoded = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
             ids, first_parts = pa.array(encoded, pa.large_list(pa.uint32())), np.arange(len(texts) + 1)
         else:
-            segments, first_parts = _segments(texts)
-            ids = self._ids_of(segments)
+            data, bounds = _flattened(texts)
+            cuts = _safe_cuts(data)
+            cuts[bounds] = True
+            offsets = np.flatnonzero(cuts)
+            ids, first_parts = self._ids_of(_strings(data, offsets)), np.searchsorted(offsets, bounds)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[first_parts]
 
     def _encode_segments(self, segments: pa.Array) -> pa.Array:
-        found = [np.empty(0, np.uint32)]
-        for start in range(0, len(segments), _SEGMENTS_PER_CALL):
-            some = segments[start : start + _SEGMENTS_PER_CALL].to_pylist()
-            (encoded,) = self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
-            found.append(np.array(encoded.ids, np.uint32))
+        data, bounds = _flattened(segments)
+        # Segments go to the tokenizer in runs, wherever it would part them anyway.
+        apart = ~_safe_cuts(data)[bounds]
+        apart[::_SEGMENTS_PER_RUN] = apart[-1] = True
+        runs, found = _strings(data, bounds[apart]).to_pylist(), [np.empty(0, np.uint32)]
+        for start in range(0, len(runs), _RUNS_PER_CALL):
+            encoded = self._tokenizer.encode_batch_fast(runs[start : start + _RUNS_PER_CALL], add_special_tokens=False)
+            found += (np.array(run.ids, np.uint32) for run in encoded)
         ids = np.concatenate(found)
         # Every byte lies in exactly one token, so the lengths tell which ids belong to which segment.
-        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(pc.binary_length(segments).to_numpy()))
-        return pa.LargeListArray.from_arrays(bounds, ids)
+        return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), bounds), ids)
 
 
-def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each blank or line break that follows a visible character. Also give each text's first segment."""
-    texts = pa.concat_arrays([texts]).cast(pa.large_string())
+def _flattened(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts end to end, and the offsets at which the texts start and the last one ends."""
     bounds = offsets_of(pc.binary_length(texts).to_numpy())
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8, bounds[-1])
+    return np.frombuffer(pa.concat_arrays([texts]).buffers()[2] or b"", np.uint8, bounds[-1]), bounds
+
+
+def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each offset, whether it is the end, or a blank or line break follows a visible character there."""
     cuts = np.append((data == ord(" ")) | (data == ord("\n")), True)
     cuts[1:] &= data > ord(" ")
     # White space beyond ASCII has two bytes that start with C2, or three that start with E1, E2 or E3.
     cuts[2:] &= data[:-1] != 0xC2
     cuts[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
-    cuts[bounds] = True
-    offsets = np.flatnonzero(cuts)
-    segments = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
-    return segments, np.searchsorted(offsets, bounds)
+    return cuts
 
 
 def _is_plain_byte_level(parsed: dict) -> bool:
