@@ -21,7 +21,7 @@ from firmlake.llm.frames import document_key, keyed_rows, outcome_of, store
 from firmlake.llm.linking import Similarity, link_members, shared_buckets, with_both
 from firmlake.llm.union_find import with_roots
 from firmlake.llm.words import offsets_of, scramble, split_words, text_slices, window_hashes
-from firmlake.operators.joins import skew_join
+from firmlake.operators.joins import lookup_join, skew_join
 from firmlake.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -127,7 +127,7 @@ def _group_firsts(docs: DataFrame, hashing: MinHashing) -> DataFrame:
 
         members = shared_buckets(nodes.select("node", F.explode("buckets").alias("bucket")))
         wanted = store(nodes.join(members.select("node").distinct(), "node").select("key", "node"))
-        found = skew_join(texts, wanted, "key").select("node", "text").dropDuplicates(["node"])
+        found = lookup_join(texts, wanted, "key", "inner").select("node", "text").dropDuplicates(["node"])
         contents = store(found.select("node", shingles("text").alias("content")))
 
         def screen(pairs: DataFrame) -> DataFrame:
