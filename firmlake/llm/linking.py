@@ -109,9 +109,11 @@ def _pairs_by_rare_elements(crowd: DataFrame, similarity: Similarity) -> DataFra
     shared element on (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008). Texts that only
     share a template start with what is their own, and so are never paired.
     """
-    sets = crowd.select("node", "root", F.array_distinct(similarity.elements(F.col("content"))).alias("elements"))
+    # Whole contents are dealt out by node, which is far cheaper than storing and shuffling a row for each element.
+    elements = F.array_distinct(similarity.elements(F.col("content"))).alias("elements")
+    sets = crowd.repartition("node").select("node", "root", elements)
     # No set is empty, but a plain explode would have Spark build each again to check that.
-    held = store(sets.selectExpr("node", "root", "size(elements) AS size", "explode_outer(elements) AS element"))
+    held = sets.selectExpr("node", "root", "size(elements) AS size", "explode_outer(elements) AS element")
     repeated = store(held.groupBy("element").count().where("count > 1"))
     # Elements that no other node has would come first, and meet nobody. What is left is counted from the other end.
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "element")
