@@ -135,8 +135,9 @@ def _not_ruled_out(pairs: DataFrame, lines: DataFrame, matching: LineMatching) -
     """Every bit in which two bitmaps differ proves a shingle that only one line has. So this loses no link."""
     pairs = store(pairs)
     involved = skew_join(lines, pairs.selectExpr("explode(array(a, b)) AS node").distinct(), "node", "left_semi")
-    counts = [f"bit_count(a_bitmap[{word}] ^ b_bitmap[{word}])" for word in range(_BITMAP_WORDS)]
-    differing = F.expr(" + ".join(f"({' + '.join(counts[at : at + 8])})" for at in range(0, _BITMAP_WORDS, 8)))
+    # A loop is about twice as fast as this sum written out word by word.
+    add_word = "(bits, word) -> bits + bit_count(a_bitmap[word] ^ b_bitmap[word])"
+    differing = F.expr(f"aggregate(sequence(0, {_BITMAP_WORDS - 1}), 0, {add_word})")
     both = F.col("a_bitmap")[_BITMAP_WORDS] + F.col("b_bitmap")[_BITMAP_WORDS]
     possible = differing <= F.ceil(both * (1 - matching.threshold) / (1 + matching.threshold))
     return with_both(pairs, store(_bitmaps(involved, matching)), "bitmap").where(possible).select("a", "b")
