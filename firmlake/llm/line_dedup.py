@@ -67,15 +67,18 @@ def line_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
     A hash function per minimum would cost a step for every shingle and minimum. Here a shingle's hash is the time of
     its first draw, and further draws follow at unit steps. Each draw falls into one random bin, whose minimum is its
     earliest draw (Dahlgaard, Knudsen and Thorup, "Fast similarity sketching", 2017). Every shingle is hashed, but draws
-    end once the bins are nearly all filled; an empty one takes a random draw of its band.
+    end once the bins are nearly all filled; an empty one takes a random draw of its band. That deadline follows from
+    the number of distinct shingles, since a repeat brings no new draws. So equal sets have equal signatures.
 
     Exploding and aggregating runs as one generated loop, many times faster than lambdas over arrays. If the lines
     are partitioned by ``node`` already, nothing is shuffled.
     """
     unit, rows, bins = 2**32, matching.band_rows, matching.bands * matching.band_rows
     # What an explode produces is computed once per line, and not again inside the loop over the shingles.
-    deadline = f"explode(array({_DRAWS_PER_BIN * bins * unit}L DIV shingles)) AS deadline"
-    shingles = _exploded(_measured(lines, matching).selectExpr("*", deadline), matching).selectExpr(
+    distinct = F.array_distinct(_shingles(F.col("content"), matching.shingle_chars))
+    sets = lines.select("node", F.explode(F.array(distinct)).alias("shingles"))
+    timed = sets.selectExpr("*", f"explode(array({_DRAWS_PER_BIN * bins * unit}L DIV size(shingles))) AS deadline")
+    shingles = timed.selectExpr("node", "deadline", "explode(shingles) AS shingle").selectExpr(
         "node", "deadline", "shiftrightunsigned(shingle, 32) AS first"
     )
     in_time = f"if(first > deadline, NULL, if(deadline < {unit}L, array(first), sequence(first, deadline, {unit}L)))"

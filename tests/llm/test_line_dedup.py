@@ -42,6 +42,27 @@ def test_lines_at_the_threshold_nearly_always_share_a_bucket(spark, shingles):
     assert met.select("pair").distinct().count() > 0.993 * 2000
 
 
+def test_lines_that_repeat_themselves_are_removed_whatever_their_length(spark):
+    # Made up for the test: rules, spam and looping sentences.
+    loops = [f"{prose(seed, 10)}. " * times for seed in range(20) for times in (2, 40)]
+    texts = ["-" * 500, "-" * 600, "buy now " * 300, "buy now " * 301, *loops]
+    cleaned = [row.text for row in dedup_lines(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert cleaned[::2] == texts[::2] and set(cleaned[1::2]) == {""}
+
+
+@pytest.mark.parametrize("times", [2, 40])
+def test_repetitive_lines_at_the_threshold_nearly_always_share_a_bucket(spark, times):
+    rng, rows = random.Random(0), []
+    for pair in range(2000):
+        # Forty shingles in the loop, and ten more in the ending.
+        loop = rng.randbytes(20).hex()
+        rows += enumerate((loop * times + loop[:10], loop * 40 + "GHIJKLMNOP"), 2 * pair)
+    entries = line_buckets(table(spark, rows, "node long, content string"), LineMatching())
+    met = entries.groupBy(F.expr("node DIV 2 AS pair"), "bucket").count().where("count > 1")
+    found = met.select("pair").distinct().count()
+    assert found > 0.993 * 2000
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = documents(spark, ["b\nnew", "a\nb\na", "a\nb\na", "b\nc", None], [None, 1, 1, 2, 3])
     result = dedup_lines(docs.withColumns({name: F.lit("own") for name in ("key", "removed", "line", "n_lines")}))
