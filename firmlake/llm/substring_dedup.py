@@ -3,11 +3,11 @@
 A gear hash rolls over the text, and a chunk ends where the hash is lower than anywhere nearby. Such cuts depend only
 on the bytes around them, so a passage falls into the same chunks wherever it stands, and an insertion disturbs only the
 chunks next to it. Chunks are matched by digest across the corpus, and long runs of repeated chunks are cut out.
+Where fifty words hold no such run, as short words often don't, they are matched by a digest of their own.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ ship_with_tasks(__name__)
 GEAR = scramble(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 GEAR_SHIFT = 2
 
+_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
+
 _SPANS = "array<struct<start int, end int>>"
 _SPANS_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 _LAST_ID = 2**63 - 1
@@ -35,12 +37,14 @@ class Chunking:
     """A cut has the lowest hash within ``radius`` bytes. Chunks average twice that, and end at about ``max_bytes``.
 
     Runs of repeated chunks count from ``min_run_bytes`` on. A passage loses about sixty bytes to the chunks at its
-    edges, so by default passages of fifty words are found, and stock phrases and headings are left alone.
+    edges, which may stay. A repeated passage of ``passage_words`` words is always found, however short they are, and
+    stock phrases and headings are left alone.
     """
 
     radius: int = 16
     max_bytes: int = 256
     min_run_bytes: int = 128
+    passage_words: int = 50
 
 
 def dedup_substrings(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -48,7 +52,7 @@ def dedup_substrings(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFr
 
     Adds ``removed_spans`` (``start`` and ``end`` in the original's UTF-8 bytes), ``removed_bytes``, and
     ``repeated_bytes``, which also counts passages that stay because they are the first. Cuts lie between characters.
-    Chunks are told apart by 64-bit digests; a chance match is far too short to be cut.
+    Chunks and windows of words are told apart by 64-bit digests.
 
     Null and empty texts stay as they are, and null ids come last. Every row is returned. Rows that agree in id and text
     count as one document, and rows that share an id take nothing from each other. Other columns pass through, unless a
@@ -79,41 +83,71 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 def chunk_bounds(text: bytes, chunking: Chunking = Chunking()) -> np.ndarray:
     """The offsets at which the chunks of some UTF-8 start, and its length."""
-    data, radius = np.frombuffer(text, np.uint8), chunking.radius
+    data = np.frombuffer(text, np.uint8)
+    return _bounds(data, _content_cuts(data, chunking.radius), chunking)
+
+
+def word_windows(text: bytes, chunking: Chunking = Chunking()) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the windows of ``passage_words`` words that chunks alone might not find elsewhere."""
+    data = np.frombuffer(text, np.uint8)
+    return _windows(data, _content_cuts(data, chunking.radius), chunking)
+
+
+def _content_cuts(data: np.ndarray, radius: int) -> np.ndarray:
     hashes, margin = gear_hashes(data), np.zeros(radius, np.uint32)
     lowest, reach = np.concatenate([margin, hashes, margin]), 1
     while reach < radius:
         step = min(reach, radius - reach)
         lowest, reach = np.minimum(lowest[:-step], lowest[step:]), reach + step
-    cuts = np.flatnonzero((hashes < lowest[: len(data)]) & (hashes <= lowest[radius + 1 :])) + 1
+    return np.flatnonzero((hashes < lowest[: len(data)]) & (hashes <= lowest[radius + 1 :])) + 1
+
 
+def _bounds(data: np.ndarray, cuts: np.ndarray, chunking: Chunking) -> np.ndarray:
     bounds = np.concatenate([[0], cuts, [len(data)]])
     if len(long := np.flatnonzero(np.diff(bounds) > chunking.max_bytes)):
         forced = (np.arange(bounds[place], bounds[place + 1], chunking.max_bytes) for place in long)
         cuts = np.concatenate([cuts, *forced])
+    return np.unique(np.concatenate([[0], _between_characters(data, cuts), [len(data)]]))
+
+
+def _between_characters(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     while (inside_character := (data[cuts] >> 6 == 2) & (cuts > 0)).any():
         cuts = cuts - inside_character
-    return np.unique(np.concatenate([[0], cuts, [len(data)]]))
+    return cuts
+
+
+def _windows(data: np.ndarray, cuts: np.ndarray, chunking: Chunking) -> tuple[np.ndarray, np.ndarray]:
+    """Only cuts that follow from a window's own bytes are relied on, so all its copies are judged alike."""
+    edges = np.flatnonzero(np.diff(_IN_WORD[data], prepend=False, append=False))
+    ends = edges[2 * chunking.passage_words - 1 :: 2]
+    starts = edges[::2][: len(ends)]
+    if not len(cuts):
+        return starts, ends
+    first = np.searchsorted(cuts, starts + chunking.radius + 32 // GEAR_SHIFT)
+    last = np.searchsorted(cuts, ends - chunking.radius, side="right") - 1
+    placed = _between_characters(data, cuts)
+    unsure = placed.take(last, mode="clip") - placed.take(first, mode="clip") < chunking.min_run_bytes
+    return starts[unsure], ends[unsure]
 
 
 def _repeated_runs(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """The ``key`` of each document with repeated passages, their ``repeated_bytes``, and the ``removed`` spans."""
 
-    @F.arrow_udf("bounds array<int>, digests array<long>, again array<boolean>")
+    @F.arrow_udf("starts array<int>, sizes array<int>, digests array<long>, again array<boolean>, whole array<boolean>")
     def chunks_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_slices(batches):
             columns = zip(*(_chunks(text, chunking) for text in texts.cast(pa.large_binary()).to_pylist()))
-            kinds = pa.int32(), pa.int64(), pa.bool_()
+            kinds = pa.int32(), pa.int32(), pa.int64(), pa.bool_(), pa.bool_()
             arrays = [pa.array(column, pa.list_(kind)) for column, kind in zip(columns, kinds)]
-            yield pa.StructArray.from_arrays(arrays, ["bounds", "digests", "again"])
+            yield pa.StructArray.from_arrays(arrays, ["starts", "sizes", "digests", "again", "whole"])
 
     @F.arrow_udf(f"repeated_bytes long, removed {_SPANS}")
     def runs_of(hits: pa.Array) -> pa.Array:
-        owners = hits.value_parent_indices().to_numpy()
-        starts, ends, later = (field.to_numpy(zero_copy_only=False) for field in hits.flatten().flatten())
-        holders, opening, closing = _long_runs(owners, starts, ends, chunking.min_run_bytes)
+        *fields, later = (field.to_numpy(zero_copy_only=False) for field in hits.flatten().flatten())
+        fields = hits.value_parent_indices().to_numpy(), *fields
+        holders, opening, closing = _passages(*fields, chunking.min_run_bytes)
         repeated = np.bincount(holders, closing - opening, len(hits)).astype(np.int64)
-        holders, *edges = _long_runs(owners[later], starts[later], ends[later], chunking.min_run_bytes)
+        holders, *edges = _passages(*(field[later] for field in fields), chunking.min_run_bytes)
         offsets = pa.array(np.searchsorted(holders, np.arange(len(hits) + 1)), pa.int32())
         removed = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(edges, ["start", "end"]), _SPANS_TYPE)
         return pa.StructArray.from_arrays([repeated, removed], ["repeated_bytes", "removed"])
@@ -123,30 +157,46 @@ def _repeated_runs(docs: DataFrame, chunking: Chunking) -> DataFrame:
     chunks = chunked.selectExpr(
         "number",
         f"coalesce(key.doc_id, {_LAST_ID}) AS holder",
-        "inline(arrays_zip(digests, again, bounds, slice(bounds, 2, size(digests)))) AS (digest, again, start, end)",
-    ).where("digest IS NOT NULL")
+        "inline(arrays_zip(digests, again, whole, starts, sizes)) AS (digest, again, whole, start, size)",
+    )
     counted = chunks.groupBy("digest").agg(F.min("holder").alias("first_holder"), F.count("*").alias("count"))
     hits = chunks.join(store(counted.where("count > 1").drop("count")), "digest").groupBy("number")
-    hits = hits.agg(F.expr("sort_array(collect_list(struct(start, end, again OR holder > first_holder))) AS hits"))
+    hits = hits.agg(F.expr("collect_list(struct(start, start + size, whole, again OR holder > first_holder)) AS hits"))
     # Marked so that the filter isn't pushed down as a second evaluation.
     runs = hits.select("number", runs_of.asNondeterministic()("hits").alias("runs")).where("runs.repeated_bytes > 0")
     return runs.join(chunked.select("number", "key"), "number").select("key", "runs.*")
 
 
-def _chunks(text: bytes, chunking: Chunking) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A text's chunk bounds, the chunks' digests, and whether the text has had each chunk before."""
-    bounds = chunk_bounds(text, chunking)
-    chunks = [text[start:end] for start, end in pairwise(bounds.tolist())]
-    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, chunks), np.uint64, len(chunks))
-    again = np.ones(len(digests), bool)
-    again[np.unique(digests, return_index=True)[1]] = False
-    return bounds.astype(np.int32), digests.view(np.int64), again
-
-
-def _long_runs(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
-    """Join adjoining chunks of the same owner, and give the owner, start and end of the runs that are long enough."""
-    opens = np.ones(len(owners), bool)
-    opens[1:] = (owners[1:] != owners[:-1]) | (starts[1:] != ends[:-1])
-    closes = np.roll(opens, -1)
-    long = ends[closes] - starts[opens] >= least
-    return owners[opens][long], starts[opens][long], ends[closes][long]
+def _chunks(text: bytes, chunking: Chunking) -> tuple[np.ndarray, ...]:
+    """The start, size and digest of each chunk and window, whether the text has had it before, and which it is."""
+    data = np.frombuffer(text, np.uint8)
+    cuts = _content_cuts(data, chunking.radius)
+    bounds, (opening, closing) = _bounds(data, cuts, chunking), _windows(data, cuts, chunking)
+    starts, ends = np.concatenate([bounds[:-1], opening]), np.concatenate([bounds[1:], closing])
+    whole = np.arange(len(starts)) >= len(bounds) - 1
+    parts = (text[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
+    # A window never matches a chunk, not even the one that it coincides with.
+    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, parts), np.uint64, len(starts)) ^ whole
+    _, firsts, kinds = np.unique(digests, return_index=True, return_inverse=True)
+    again = starts >= ends[firsts[kinds]]
+    return starts.astype(np.int32), (ends - starts).astype(np.int32), digests.view(np.int64), again, whole
+
+
+def _passages(
+    owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, whole: np.ndarray, least: int
+) -> tuple[np.ndarray, ...]:
+    """The owner, start and end of what is covered by long runs of chunks, or by windows, which are ``whole``."""
+    # All texts are laid on one axis, too far apart to touch.
+    starts, ends = ((owners.astype(np.int64) << 32) + offsets for offsets in (starts, ends))
+    opening, closing = _united(starts[~whole], ends[~whole])
+    long = closing - opening >= least
+    opening, closing = _united(np.append(opening[long], starts[whole]), np.append(closing[long], ends[whole]))
+    return opening >> 32, opening.astype(np.int32), closing.astype(np.int32)
+
+
+def _united(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join the spans that adjoin or overlap."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    opens = np.ones(len(starts), bool)
+    opens[1:] = starts[1:] > ends[:-1]
+    return starts[opens], ends[np.roll(opens, -1)]

@@ -1,10 +1,12 @@
+import random
 from itertools import pairwise
+from string import ascii_lowercase
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from firmlake.llm.queries import repeated_passages
-from firmlake.llm.substring_dedup import GEAR, GEAR_SHIFT, chunk_bounds, dedup_substrings, gear_hashes
+from firmlake.llm.substring_dedup import GEAR, GEAR_SHIFT, chunk_bounds, dedup_substrings, gear_hashes, word_windows
 from tests.llm.support import ODD_TEXTS, bag, documents, prose
 
 
@@ -13,17 +15,20 @@ def chunks(text):
 
 
 def one_text_at_a_time(texts):
-    seen = set()
-    for text in texts:
-        kept, run = [], b""
-        for chunk in chunks((text or "").encode()):
-            if chunk in seen:
-                run += chunk
-            else:
-                kept += [run * (len(run) < 128), chunk]
-                run = b""
-            seen.add(chunk)
-        yield text and b"".join([*kept, run * (len(run) < 128)]).decode()
+    seen, first_ends = set(), {}
+    for number, text in enumerate(texts):
+        data, run = (text or "").encode(), 0
+        kept = np.ones(len(data), bool)
+        for start, end in pairwise(chunk_bounds(data)):
+            if data[start:end] not in seen:
+                run = end
+            elif end - run >= 128:
+                kept[run:end] = False
+            seen.add(data[start:end])
+        for start, end in zip(*word_windows(data)):
+            if first_ends.setdefault(data[start:end], (number, end)) <= (number, start):
+                kept[start:end] = False
+        yield text and np.frombuffer(data, np.uint8)[kept].tobytes().decode()
 
 
 def test_doubling_gives_the_rolling_hash():
@@ -60,6 +65,19 @@ def test_planted_passages_are_found_and_stock_phrases_stay(spark, cluster_like):
     assert [(row.text, row.repeated_bytes) for row in rows[200:]] == [(text, 0) for text in clean]
 
 
+def test_passages_of_short_words_are_always_found(spark):
+    # Made up for the test: random words of a few letters, as in tables and lists.
+    rng, lengths = random.Random(0), [(1, 1), (2, 2), (2, 3), (3, 3), (3, 5)] * 60
+    letters = ascii_lowercase + "é汉"
+    passages = [" ".join("".join(rng.choices(letters, k=rng.randint(*own))) for _ in range(51)) for own in lengths]
+    texts = [f"{prose(n, 20)} {passage} {prose(1000 + n, 20)}" for n, passage in enumerate(passages * 2)]
+    rows = dedup_substrings(documents(spark, texts)).orderBy("doc_id").collect()
+    for passage, first, later in zip(passages, rows, rows[300:]):
+        assert first.repeated_bytes >= 99 and not first.removed_bytes
+        assert later.removed_bytes >= 99 and passage not in later.text
+        assert later.text.startswith(prose(later.doc_id, 15))
+
+
 def test_odd_and_long_texts(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(1, 200_000), "é " + prose(1, 100_000) + prose(2, 99) * 3]
     cleaned = [row.text for row in dedup_substrings(documents(spark, texts)).orderBy("doc_id").collect()]
