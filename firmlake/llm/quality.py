@@ -24,6 +24,7 @@ ship_with_tasks(__name__)
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW_WORDS = 5
 
+_ASCII = bytes(range(128))
 _MEASURES = {
     "n_words": "long",
     "word_chars": "long",
@@ -37,24 +38,31 @@ _MEASURES = {
 
 @dataclass(frozen=True)
 class QualityRules:
-    """``bands`` holds (bytes, lowest ratio, highest ratio); between those sizes, limits follow the size's logarithm."""
+    """``bands`` holds (bytes, lowest ratio, highest ratio); between those sizes, limits follow the size's logarithm.
+
+    The highest ratios lie just above those of ASCII prose. Larger alphabets compress less, so they get up to
+    ``non_ascii_allowance`` more, and all of it if a quarter of the bytes are beyond ASCII. Random letters and digits
+    are rejected from about 200 bytes on, and random lower-case words from 2 KB; shorter ones compress like prose.
+    """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     bands: tuple[tuple[int, float, float], ...] = (
         (16, 0.40, 2.00),
-        (128, 0.32, 1.20),
-        (256, 0.30, 1.05),
-        (512, 0.28, 0.90),
-        (1024, 0.25, 0.80),
-        (2048, 0.22, 0.74),
-        (4096, 0.20, 0.70),
-        (16384, 0.16, 0.66),
-        (65536, 0.12, 0.64),
+        (128, 0.32, 1.08),
+        (192, 0.308, 0.92),
+        (256, 0.30, 0.87),
+        (512, 0.28, 0.77),
+        (1024, 0.25, 0.66),
+        (2048, 0.22, 0.585),
+        (4096, 0.20, 0.55),
+        (16384, 0.16, 0.53),
+        (65536, 0.12, 0.52),
     )
     chunk_bytes: int = 2048
     max_odd_chunk_share: float = 0.3
     level: int = 3
+    non_ascii_allowance: float = 0.15
 
     def limits(self, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """The lowest and the highest acceptable ratio for texts of these sizes."""
@@ -126,14 +134,16 @@ def _band_measures(texts: list[bytes], compressor: zstandard.ZstdCompressor, rul
     chunk_lowest, chunk_highest = rules.limits(size)
 
     def verdict(text: bytes, ratio: float | None, lowest: float, highest: float) -> str:
-        if text and not lowest <= ratio <= highest:
+        non_ascii = 0 if text.isascii() else len(text.translate(None, _ASCII)) / len(text)
+        allowance = rules.non_ascii_allowance * min(1, 4 * non_ascii)
+        if text and not lowest <= ratio <= highest + allowance:
             return "repetitive" if ratio < lowest else "incompressible"
         if len(text) <= size:
             return "ok"
         # The last chunk reaches back into the one before it, so that all have the same length.
         starts = [min(start, len(text) - size) for start in range(0, len(text), size)]
         chunk_ratios = (len(compressor.compress(text[start : start + size])) / size for start in starts)
-        odd = sum(not chunk_lowest <= chunk_ratio <= chunk_highest for chunk_ratio in chunk_ratios)
+        odd = sum(not chunk_lowest <= chunk_ratio <= chunk_highest + allowance for chunk_ratio in chunk_ratios)
         return "patchy" if odd > rules.max_odd_chunk_share * len(starts) else "ok"
 
     ratios = [len(compressor.compress(text)) / len(text) if text else None for text in texts]

@@ -1,6 +1,7 @@
 import base64
 import random
 from collections import Counter
+from string import ascii_letters, ascii_lowercase, digits
 
 from pyspark.sql import functions as F
 
@@ -45,6 +46,27 @@ def test_bands_reject_what_the_word_rules_miss(spark):
     assert rows[3].compression_ratio > rows[1].compression_ratio
 
 
+def test_bands_reject_random_words_of_short_and_middle_length(spark):
+    # Made up for the test: words of random characters.
+    rng = random.Random(0)
+
+    def noise(alphabet, size):
+        return " ".join("".join(rng.choices(alphabet, k=rng.randint(3, 9))) for _ in range(size // 4))[:size]
+
+    texts = [noise(ascii_letters + digits, size) for size in (200, 256, 512, 1024, 1500) * 10]
+    texts += [noise(ascii_lowercase, size) for size in (2048, 4096, 65536) * 10]
+    judged = judge_quality(documents(spark, texts))
+    assert bag(judged, "base_failed", "band_verdict") == {(False, "incompressible"): len(texts)}
+
+
+def test_a_large_alphabet_is_not_taken_for_noise(spark):
+    # Made up for the test: ideographs, a few common and many rare.
+    ideographs, weights = [chr(0x4E00 + 7 * rank) for rank in range(2500)], [1 / rank for rank in range(3, 2503)]
+    text = "".join(random.Random(0).choices(ideographs, weights, k=1400))
+    row = judge_quality(documents(spark, [text])).first()
+    assert row.compression_ratio > 0.55 and row.band_verdict == "ok"
+
+
 def test_bands_keep_all_documents_labelled_good(spark, sample_lake):
     good = spark.read.parquet(f"{sample_lake}/labels.parquet").where("quality = 1")
     assert set(bag(compression_quality(spark, sample_lake).join(good, "doc_id"), "band_verdict")) == {("ok",)}
