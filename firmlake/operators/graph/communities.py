@@ -35,19 +35,23 @@ def communities(nodes: DataFrame, circles: DataFrame, density: float) -> DataFra
     ``1 / (n - 1)``. The objective is the weight of the ties inside communities, less ``density`` for every pair
     inside them (Traag et al., 2011). Merging two communities raises it just if their average tie, summed over all
     their circles, is above ``density``. The most closely tied ones merge first, as in average-linkage clustering
-    (Dhulipala et al., "TeraHAC", 2023), and the passes end when no two that have met would gain by merging.
+    (Dhulipala et al., "TeraHAC", 2023), and the passes end when no two at all would gain by merging.
     """
     circles = materialize(circles)
     sizes = circles.groupBy("circle").count().where("count > 1")
     seats = materialize(skew_join(circles, sizes.selectExpr("circle", f"{_UNIT}L DIV (count - 1) AS weight"), "circle"))
     members = materialize(seats.selectExpr("node", "node AS unit", "1L AS size").distinct())
-    least = density * _UNIT
+    least, exact = density * _UNIT, False
     for number in count():
         ties, listed, gains = materialize_measured(
-            _ties(seats, members, least, seed=number), "count(*)", f"count_if(strength > {least})"
+            _ties(seats, members, least, seed=number, exact=exact), "count(*)", f"count_if(strength > {least})"
         )
         if not gains:
-            break
+            release(ties)
+            if exact:
+                break
+            exact = True
+            continue
         merges = materialize(_merges(ties, least, blocks=math.ceil(2 * listed / TIES_PER_BLOCK)))
         moved = skew_join(members, merges, "unit", "left")
         earlier, members = members, materialize(
@@ -59,11 +63,12 @@ def communities(nodes: DataFrame, circles: DataFrame, density: float) -> DataFra
     )
 
 
-def _ties(seats: DataFrame, members: DataFrame, least: float, seed: int) -> DataFrame:
+def _ties(seats: DataFrame, members: DataFrame, least: float, seed: int, exact: bool) -> DataFrame:
     """The pairs ``a`` and ``b`` of communities that meet, with their whole ``tie`` and its average, the ``strength``.
 
     All members of a close circle meet; it has at most ``1 / density`` of them. A wide circle is too weak to merge
     anything alone, so only communities in several are introduced there: to its leader, and to one hand of others.
+    That shrinks large groups cheaply. In an ``exact`` pass, any two that could gain by merging meet.
     """
     seated = skew_join(seats, members, "node")
     held = seated.groupBy("circle", "weight", "unit", "size").agg(F.count("*").alias("seats"))
@@ -78,15 +83,20 @@ def _ties(seats: DataFrame, members: DataFrame, least: float, seed: int) -> Data
         return left.join(right, list(keys)).where("a < b")
 
     hopeful = wide.where("wide > 1")
-    summaries = hopeful.groupBy("circle").agg(
-        F.expr(f"max_by(side, struct(seats, xxhash64({seed}, unit))) AS leader"),
-        F.expr(f"ceil(count(*) / {_HAND}) AS hands"),
-    )
-    dealt = skew_join(hopeful, summaries, "circle").selectExpr("*", f"pmod(xxhash64({seed}, unit), hands) AS hand")
+    if exact:
+        introduced = [pairs_within(_decisive(hopeful, least), "circle").select("a", "b")]
+    else:
+        summaries = hopeful.groupBy("circle").agg(
+            F.expr(f"max_by(side, struct(seats, xxhash64({seed}, unit))) AS leader"),
+            F.expr(f"ceil(count(*) / {_HAND}) AS hands"),
+        )
+        dealt = skew_join(hopeful, summaries, "circle").selectExpr("*", f"pmod(xxhash64({seed}, unit), hands) AS hand")
+        introduced = [
+            pairs_within(dealt, "circle", "hand").select("a", "b"),
+            dealt.where("side <> leader").selectExpr("least(side, leader) AS a", "greatest(side, leader) AS b"),
+        ]
     met = stack(
-        pairs_within(close, "circle", "weight").selectExpr("a", "b", "weight * a_seats * b_seats AS tie"),
-        pairs_within(dealt, "circle", "hand").select("a", "b"),
-        dealt.where("side <> leader").selectExpr("least(side, leader) AS a", "greatest(side, leader) AS b"),
+        pairs_within(close, "circle", "weight").selectExpr("a", "b", "weight * a_seats * b_seats AS tie"), *introduced
     )
     met = materialize(met.groupBy("a", "b").agg(F.sum("tie").alias("tie")))
     pulls = wide.selectExpr("side AS a", "circle", "weight * seats AS pull")
@@ -96,6 +106,17 @@ def _ties(seats: DataFrame, members: DataFrame, least: float, seed: int) -> Data
     return summed.agg(F.sum("tie").alias("tie")).selectExpr("*", "tie / (a.size * b.size) AS strength")
 
 
+def _decisive(wide: DataFrame, least: float) -> DataFrame:
+    """Leave out each community's weakest circles, as many as together can't tie it to any other strongly enough.
+
+    All rank circles alike, so two that would gain both keep the strongest that they share. A nominee's huge circle
+    is left out first, and its members are not paired up.
+    """
+    weakest_first = Window.partitionBy("unit").orderBy("weight", "circle")
+    reach = F.sum(F.col("weight") * F.col("seats")).over(weakest_first) / F.col("size")
+    return wide.withColumn("reach", reach).where(F.col("reach") > least)
+
+
 def _merges(ties: DataFrame, least: float, blocks: int) -> DataFrame:
     """Deal the communities into blocks, two that prefer each other into the same, and let each block merge its own."""
     directed = ties.selectExpr("stack(2, a, b, b, a) AS (own, other)", "tie", "strength", "b.unit AS anchor")

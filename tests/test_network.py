@@ -163,6 +163,15 @@ def test_no_merge_is_left_that_would_gain_however_ties_fall_into_blocks(spark, m
     assert rows_of(communities.communities(seats.select("node").distinct(), seats, 0.1)) == found
 
 
+def test_a_pair_tied_only_through_crowded_wide_circles_is_merged(spark):
+    # The pair shares two circles of 60, a tie of 2 / 59. The other members sit in one of them and with a nominee.
+    pair = [(circle, node) for circle in "xy" for node in "be"]
+    others = [(circle, f"{circle}{n}") for circle in "xy" for n in range(58)]
+    seats = spark.createDataFrame(pair + others + [("nominee", node) for _, node in others], ["circle", "node"])
+    found = rows_of(communities.communities(seats.select("node").distinct(), seats, 0.03).where("size > 1"))
+    assert found == [("b", "b", 2), ("e", "b", 2)]
+
+
 def test_communities_split_the_giant_group_and_never_span_two_groups(spark, sample_lake):
     groups = graphs.economic_groups(table_rows(sample_lake, "socios"))
     group_of = {company: group for company, group, _ in groups}
