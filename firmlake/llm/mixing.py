@@ -7,7 +7,7 @@ are met exactly, no two shards get the same draw, and each is composed as after
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,25 +57,24 @@ def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     them. The same input gives the same mix, however it is partitioned.
     """
     sized = _sized(docs, mix, F.struct("*").alias("row"))
+    mixed = _mixed(sized, lambda: source_targets(sized, mix), mix)
+    return unpack_rows(mixed, **{name: F.col(name) for name in ("epoch", "taken", "shard", "position")})
 
-    def readings() -> DataFrame:
-        pieces = _pieces(sized, source_targets(sized, mix), mix)
-        return pieces.groupBy("number", "epoch").agg(
-            F.expr("sort_array(collect_list(struct(start, length, shard, position, lead))) AS spans"),
-            F.sum("length").alias("taken"),
-        )
 
-    drawn = sized.join(outcome_of(docs.sparkSession, readings), "number")
-    whole, first = F.col("taken") == F.col("size"), F.col("spans")[0]
-    text = F.when(whole, F.col("row.text")).otherwise(_words_of(F.col("row.text"), F.col("spans")))
-    placed = drawn.select(
-        F.col("row").withField("text", text).alias("row"),
-        "epoch",
-        "taken",
-        *(first[name].alias(name) for name in ("shard", "position", "lead")),
-    )
-    ordered = placed.repartition("shard").sortWithinPartitions("shard", "position", "lead")
-    return unpack_rows(ordered, **{name: F.col(name) for name in ("epoch", "taken", "shard", "position")})
+def mix_tally(docs: DataFrame, mix: Mix) -> DataFrame:
+    """Build and store the mix, and give the columns of :func:`mix_report` as found in it.
+
+    ``taken`` counts the words of a row's mixed texts, and ``shards`` are those that hold them.
+    """
+
+    def steps() -> DataFrame:
+        sized = _sized(docs, mix, F.struct("doc_id", "text").alias("row"))
+        targets = source_targets(sized, mix)
+        mixed = store(_mixed(sized, lambda: targets, mix).select("number", "row.text", "shard", "position"))
+        counted = mixed.select("number", "shard", _count_words("text").alias("length"))
+        return _totals(sized.withColumn("doc_id", F.col("row.doc_id")).drop("row"), targets, counted)
+
+    return outcome_of(docs.sparkSession, steps)
 
 
 def mix_report(docs: DataFrame, mix: Mix) -> DataFrame:
@@ -88,11 +87,7 @@ def mix_report(docs: DataFrame, mix: Mix) -> DataFrame:
     def steps() -> DataFrame:
         sized = _sized(docs, mix, F.col("doc_id"))
         targets = source_targets(sized, mix)
-        by_row = _pieces(sized, targets, mix).groupBy("number")
-        taken = by_row.agg(F.sum("length").alias("taken"), F.sort_array(F.collect_set("shard")).alias("shards"))
-        rows = skew_join(sized, targets, "stream").join(taken, "number", "left")
-        found = "coalesce(taken, 0) AS taken", "coalesce(shards, array()) AS shards"
-        return rows.selectExpr("doc_id", "size", "source_size", "target", *found, "stream.source")
+        return _totals(sized, targets, _pieces(sized, targets, mix))
 
     return outcome_of(docs.sparkSession, steps)
 
@@ -159,18 +154,53 @@ def split_quotas(quotas: DataFrame, mix: Mix) -> DataFrame:
     return nodes.selectExpr("low AS shard", "struct(source) AS stream", "first_draw", "draws")
 
 
-def _sized(docs: DataFrame, mix: Mix, carried: Column) -> DataFrame:
-    """Store the rows with their ``stream``, ``size``, the ``lot`` that orders them, and a unique ``number``."""
+def _mixed(sized: DataFrame, targets: Callable[[], DataFrame], mix: Mix) -> DataFrame:
+    """Each drawn ``row`` with its ``number`` and its text as taken, in the order of training within each shard."""
 
+    def readings() -> DataFrame:
+        pieces = _pieces(sized, targets(), mix)
+        return pieces.groupBy("number", "epoch").agg(
+            F.expr("sort_array(collect_list(struct(start, length, shard, position, lead))) AS spans"),
+            F.sum("length").alias("taken"),
+        )
+
+    drawn = sized.join(outcome_of(sized.sparkSession, readings), "number")
+    whole, first = F.col("taken") == F.col("size"), F.col("spans")[0]
+    text = F.when(whole, F.col("row.text")).otherwise(_words_of(F.col("row.text"), F.col("spans")))
+    placed = drawn.select(
+        F.col("row").withField("text", text).alias("row"),
+        "number",
+        "epoch",
+        "taken",
+        *(first[name].alias(name) for name in ("shard", "position", "lead")),
+    )
+    return placed.repartition("shard").sortWithinPartitions("shard", "position", "lead")
+
+
+def _totals(sized: DataFrame, targets: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Each row with its source's target, and the summed ``length`` and the shards of its pieces."""
+    by_row = pieces.groupBy("number")
+    taken = by_row.agg(F.sum("length").alias("taken"), F.sort_array(F.collect_set("shard")).alias("shards"))
+    rows = skew_join(sized, targets, "stream").join(taken, "number", "left")
+    found = "coalesce(taken, 0) AS taken", "coalesce(shards, array()) AS shards"
+    return rows.selectExpr("doc_id", "size", "source_size", "target", *found, "stream.source")
+
+
+def _count_words(column: str) -> Column:
     @F.arrow_udf("long")
     def count_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_slices(batches):
             yield pa.array(np.bincount(split_words(texts)[1], minlength=len(texts)))
 
+    return count_words(column)
+
+
+def _sized(docs: DataFrame, mix: Mix, carried: Column) -> DataFrame:
+    """Store the rows with their ``stream``, ``size``, the ``lot`` that orders them, and a unique ``number``."""
     # Inside a struct, a null source joins like any other.
     stream = F.struct(F.col("source").cast("string").alias("source")).alias("stream")
     lot = F.xxhash64(F.lit(mix.seed), "doc_id", "text").alias("lot")
-    sized = docs.select(carried, stream, count_words("text").alias("size"), lot)
+    sized = docs.select(carried, stream, _count_words("text").alias("size"), lot)
     return store(sized.withColumn("number", F.monotonically_increasing_id()))
 
 

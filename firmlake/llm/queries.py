@@ -7,7 +7,7 @@ from firmlake.llm.capture_index import look_up, read_captures, write_index
 from firmlake.llm.chat import as_reply_chains, format_reply_trees, read_masked, read_turns
 from firmlake.llm.frames import read_table
 from firmlake.llm.line_dedup import dedup_lines
-from firmlake.llm.mixing import Mix, mix_report
+from firmlake.llm.mixing import Mix, mix_tally
 from firmlake.llm.near_dedup import MinHashing, near_duplicate_groups
 from firmlake.llm.packing import pack_documents
 from firmlake.llm.quality import judge_quality
@@ -45,8 +45,8 @@ def compression_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Mix the sources to their target weights, and report how many words of each document are taken."""
-    return mix_report(read_table(spark, folder, "documents"), TRAINING_MIX)
+    """Mix the sources to their target weights, and count how many words of each document the mix holds."""
+    return mix_tally(read_table(spark, folder, "documents"), TRAINING_MIX)
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from firmlake.llm import mixing
 from firmlake.llm.mixing import Mix, draw_without_replacement, mix_documents, mix_report, split_quotas
-from firmlake.llm.queries import source_mix
+from firmlake.llm.queries import TRAINING_MIX, source_mix
 from tests.llm.support import ODD_TEXTS, bag, documents, table, words_of
 
 SMALL_BLOCKS = Mix((3, 1, 2), volume=1.5, max_epochs=2, block_words=16, shard_blocks=8)
@@ -61,6 +61,14 @@ def test_the_mix_holds_the_reported_words_however_it_is_partitioned(spark, clust
     assert len(positions) > 20 and all(own == sorted(own) for own in positions.values())
 
 
+def test_the_query_counts_the_words_of_the_mixed_texts(spark, tmp_path, monkeypatch):
+    docs = documents(spark, numbered_texts([100]))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    # Made up for the test: a faulty cut, which leaves two words of the second reading in place of fifty.
+    monkeypatch.setattr(mixing, "_words_of", lambda text, spans: F.lit("two words"))
+    assert bag(source_mix(spark, str(tmp_path)), "target", "taken") == {(100 * TRAINING_MIX.volume, 102): 1}
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = documents(spark, ["a b", "a b", " c\nd "], [1, 1, None])
     docs = docs.withColumns({name: F.lit("own") for name in ("size", "stream", "number", "epoch")})
