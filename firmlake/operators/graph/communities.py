@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from firmlake.operators.graph.components import name_clusters
 from firmlake.operators.grouping import stack
-from firmlake.operators.joins import skew_join
+from firmlake.operators.joins import shuffle_join
 from firmlake.tasks import ship_with_tasks
-from firmlake.workspace import materialize, materialize_measured, release
+from firmlake.workspace import materialize, materialize_counted, materialize_measured, release
 
 ship_with_tasks(__name__)
 
@@ -36,74 +36,102 @@ def communities(nodes: DataFrame, circles: DataFrame, density: float) -> DataFra
     inside them (Traag et al., 2011). Merging two communities raises it just if their average tie, summed over all
     their circles, is above ``density``. The most closely tied ones merge first, as in average-linkage clustering
     (Dhulipala et al., "TeraHAC", 2023), and the passes end when no two at all would gain by merging.
+
+    A union is never tied more strongly than both its parts. So a community that gains by no merge never will, and
+    is left out of all later passes.
     """
     circles = materialize(circles)
-    sizes = circles.groupBy("circle").count().where("count > 1")
-    seats = materialize(skew_join(circles, sizes.selectExpr("circle", f"{_UNIT}L DIV (count - 1) AS weight"), "circle"))
-    members = materialize(seats.selectExpr("node", "node AS unit", "1L AS size").distinct())
-    least, exact = density * _UNIT, False
+    weights = circles.groupBy("circle").count().where("count > 1")
+    seats = shuffle_join(circles, weights.selectExpr("circle", f"{_UNIT}L DIV (count - 1) AS weight"), "circle")
+    least, exact, merges = density * _UNIT, False, []
+    held, widest = _held(seats.selectExpr("circle", "weight", "node AS unit", "1L AS size", "1L AS seats"), least)
     for number in count():
-        ties, listed, gains = materialize_measured(
-            _ties(seats, members, least, seed=number, exact=exact), "count(*)", f"count_if(strength > {least})"
-        )
-        if not gains:
-            release(ties)
-            if exact:
-                break
-            exact = True
-            continue
-        merges = materialize(_merges(ties, least, blocks=math.ceil(2 * listed / TIES_PER_BLOCK)))
-        moved = skew_join(members, merges, "unit", "left")
-        earlier, members = members, materialize(
-            moved.selectExpr("node", "coalesce(target, unit) AS unit", "coalesce(target_size, size) AS size")
-        )
-        release(ties, merges, earlier)
-    return nodes.join(name_clusters(members.drop("size"), "unit", "community"), "node", "left").selectExpr(
+        ties = _ties(held, widest, least, seed=number, exact=exact)
+        strongest, listed = materialize_counted(_strongest(ties, least))
+        if listed:
+            merges.append(_merges(strongest, least, blocks=math.ceil(listed / TIES_PER_BLOCK)))
+            # Only an exact pass shows that a community in several wide circles has nothing to gain.
+            is_open = "target IS NOT NULL" if exact else "target IS NOT NULL OR wide > 1"
+            moved = shuffle_join(held, merges[-1], "unit", "left").where(is_open)
+            seats = moved.withColumns({"unit": F.coalesce("target", "unit"), "size": F.coalesce("target_size", "size")})
+        elif widest > 1 and not exact:
+            seats, exact = held.where("wide > 1"), True
+        else:
+            release(strongest, held)
+            return _labelled(nodes, merges)
+        earlier, (held, widest) = held, _held(seats, least)
+        release(strongest, earlier)
+
+
+def _held(seats: DataFrame, least: float) -> tuple[DataFrame, int]:
+    """Store each community's ``seats`` by circle, with its number of ``wide`` circles. Also give the greatest such."""
+    by_circle = seats.dropna(subset="unit").repartition("unit").groupBy("unit", "size", "circle", "weight")
+    wide = F.count_if(F.col("weight") <= least).over(Window.partitionBy("unit"))
+    held = by_circle.agg(F.sum("seats").alias("seats")).withColumn("wide", wide)
+    return materialize_measured(held, "coalesce(max(wide), 0)")
+
+
+def _labelled(nodes: DataFrame, merges: list[DataFrame]) -> DataFrame:
+    """Follow the merges of all passes, from the last and smallest on, and name the communities that they end in."""
+    if not merges:
+        return nodes.selectExpr("node", "node AS community", "1L AS size")
+    final, *earlier = (merged.where("unit <> target").select("unit", "target") for merged in reversed(merges))
+    for moves in earlier:
+        followed = shuffle_join(moves, final.toDF("target", "later"), "target", "left")
+        final = materialize(stack(final, followed.selectExpr("unit", "coalesce(later, target) AS target")))
+    members = final.union(final.select("target").distinct().select("target", "target")).toDF("node", "unit")
+    return shuffle_join(nodes, name_clusters(members, "unit", "community"), "node", "left").selectExpr(
         "node", "coalesce(community, node) AS community", "coalesce(size, 1) AS size"
     )
 
 
-def _ties(seats: DataFrame, members: DataFrame, least: float, seed: int, exact: bool) -> DataFrame:
-    """The pairs ``a`` and ``b`` of communities that meet, with their whole ``tie`` and its average, the ``strength``.
+def _ties(held: DataFrame, widest: int, least: float, seed: int, exact: bool) -> DataFrame:
+    """For each ``unit`` and every ``other`` community that it meets, the ``tie`` through each circle that they share.
 
-    All members of a close circle meet; it has at most ``1 / density`` of them. A wide circle is too weak to merge
-    anything alone, so only communities in several are introduced there: to its leader, and to one hand of others.
-    That shrinks large groups cheaply. In an ``exact`` pass, any two that could gain by merging meet.
+    All members of a close circle meet; it has at most ``1 / density`` of them.
+    """
+    close = held.where(F.col("weight") > least)
+    own = close.select("circle", "weight", "unit", "size", "seats")
+    others = own.toDF("circle", "weight", "other", "other_size", "other_seats")
+    pairs = own.join(others.hint("merge"), ["circle", "weight"]).where("unit <> other")
+    ties = pairs.selectExpr("unit", "size", "other", "other_size", "weight * seats * other_seats AS tie")
+    if not widest:
+        return ties
+    both_ways = _wide_ties(held, widest, least, seed, exact).selectExpr("stack(2, a, b, b, a) AS (own, other)", "tie")
+    return ties.union(both_ways.select("own.unit", "own.size", "other.unit", "other.size", "tie"))
+
+
+def _wide_ties(held: DataFrame, widest: int, least: float, seed: int, exact: bool) -> DataFrame:
+    """The ``tie`` through each wide circle that two communities ``a`` and ``b`` share, if they meet in any circle.
+
+    A wide circle is too weak to merge anything alone, so only communities in several are introduced there: to its
+    leader, and to one hand of others. That shrinks large groups cheaply. In an ``exact`` pass, any two that could
+    gain by merging meet.
     """
-    seated = skew_join(seats, members, "node")
-    held = seated.groupBy("circle", "weight", "unit", "size").agg(F.count("*").alias("seats"))
-    is_wide = F.col("weight") <= least
-    spans = held.groupBy("unit").agg(F.count_if(is_wide).alias("wide"), F.count("*").alias("circles"))
     # A pair's first community is the one in fewer wide circles.
-    held = materialize(skew_join(held, spans, "unit").withColumn("side", F.struct("wide", "circles", "unit", "size")))
-    close, wide = held.where(~is_wide), held.where(is_wide)
+    held = held.where("wide > 0").withColumn("side", F.struct("wide", "unit", "size"))
+    close, wide = held.where(F.col("weight") > least), held.where(F.col("weight") <= least)
 
     def pairs_within(rows: DataFrame, *keys: str) -> DataFrame:
-        left, right = (rows.selectExpr(*keys, f"side AS {end}", f"seats AS {end}_seats") for end in "ab")
-        return left.join(right, list(keys)).where("a < b")
+        left, right = (rows.selectExpr(*keys, f"side AS {end}") for end in "ab")
+        return left.join(right.hint("merge"), list(keys)).where("a < b").select("a", "b")
 
-    hopeful = wide.where("wide > 1")
+    hopeful, met = wide.where("wide > 1"), [pairs_within(close, "circle")]
     if exact:
-        introduced = [pairs_within(_decisive(hopeful, least), "circle").select("a", "b")]
-    else:
+        met.append(pairs_within(_decisive(hopeful, least), "circle"))
+    elif widest > 1:
         summaries = hopeful.groupBy("circle").agg(
             F.expr(f"max_by(side, struct(seats, xxhash64({seed}, unit))) AS leader"),
             F.expr(f"ceil(count(*) / {_HAND}) AS hands"),
         )
-        dealt = skew_join(hopeful, summaries, "circle").selectExpr("*", f"pmod(xxhash64({seed}, unit), hands) AS hand")
-        introduced = [
-            pairs_within(dealt, "circle", "hand").select("a", "b"),
-            dealt.where("side <> leader").selectExpr("least(side, leader) AS a", "greatest(side, leader) AS b"),
-        ]
-    met = stack(
-        pairs_within(close, "circle", "weight").selectExpr("a", "b", "weight * a_seats * b_seats AS tie"), *introduced
-    )
-    met = materialize(met.groupBy("a", "b").agg(F.sum("tie").alias("tie")))
+        hand = f"pmod(xxhash64({seed}, unit), hands) AS hand"
+        dealt = shuffle_join(hopeful, summaries, "circle").selectExpr("*", hand)
+        led = dealt.where("side <> leader").selectExpr("least(side, leader) AS a", "greatest(side, leader) AS b")
+        met += [pairs_within(dealt, "circle", "hand"), led]
     pulls = wide.selectExpr("side AS a", "circle", "weight * seats AS pull")
-    through_a = skew_join(met.where("a.wide > 0"), pulls, "a")
-    through_both = skew_join(through_a, wide.selectExpr("side AS b", "circle", "seats"), ["b", "circle"])
-    summed = stack(met, through_both.selectExpr("a", "b", "pull * seats AS tie")).groupBy("a", "b")
-    return summed.agg(F.sum("tie").alias("tie")).selectExpr("*", "tie / (a.size * b.size) AS strength")
+    through_a = shuffle_join(stack(*met).distinct(), pulls, "a")
+    through_both = shuffle_join(through_a, wide.selectExpr("side AS b", "circle", "seats"), ["b", "circle"])
+    return through_both.selectExpr("a", "b", "pull * seats AS tie")
 
 
 def _decisive(wide: DataFrame, least: float) -> DataFrame:
@@ -117,19 +145,43 @@ def _decisive(wide: DataFrame, least: float) -> DataFrame:
     return wide.withColumn("reach", reach).where(F.col("reach") > least)
 
 
-def _merges(ties: DataFrame, least: float, blocks: int) -> DataFrame:
-    """Deal the communities into blocks, two that prefer each other into the same, and let each block merge its own."""
-    directed = ties.selectExpr("stack(2, a, b, b, a) AS (own, other)", "tie", "strength", "b.unit AS anchor")
-    preferred = F.row_number().over(Window.partitionBy("own").orderBy(F.desc("strength"), "other.unit"))
-    strongest = materialize(directed.withColumn("rank", preferred).where(F.col("rank") <= _TIES_PER_COMMUNITY))
-    # A community follows only one that lists it, so a hub draws a bounded number of others into its block.
-    homes = strongest.groupBy(F.col("other.unit").alias("unit")).agg(
-        F.expr(f"pmod(xxhash64(min_by(anchor, struct(-strength, own.unit))), {blocks}) AS block")
+def _strongest(ties: DataFrame, least: float) -> DataFrame:
+    """Sum the ties by pair, and ``rank`` each community's by their average, the ``strength``, if any would gain."""
+    by_pair = ties.repartition("unit").groupBy("unit", "size", "other", "other_size")
+    summed = by_pair.agg(F.sum("tie").alias("tie")).selectExpr("*", "tie / (size * other_size) AS strength")
+    preferred = Window.partitionBy("unit").orderBy(F.desc("strength"), "other")
+    whole = preferred.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = summed.select(
+        "*",
+        F.row_number().over(preferred).alias("rank"),
+        F.least(F.count("*").over(whole), F.lit(_TIES_PER_COMMUNITY)).alias("listed"),
+        F.max("strength").over(whole).alias("best"),
     )
-    rows = strongest.selectExpr("own.unit", "own.size", "other.unit AS other", "other.size AS other_size", "tie")
-    in_blocks = rows.join(homes, "unit").groupBy("block")
+    return ranked.where((F.col("best") > least) & (F.col("rank") <= _TIES_PER_COMMUNITY)).drop("best")
+
+
+def _merges(strongest: DataFrame, least: float, blocks: int) -> DataFrame:
+    """Deal the communities into blocks, let each block merge its own, and store the ``target`` of every ``unit``."""
+    rows = strongest.select("unit", "size", "other", "other_size", "tie")
+    dealt = shuffle_join(rows, _homes(strongest, blocks), "unit") if blocks > 1 else rows.withColumn("block", F.lit(0))
     columns = "unit string, target string, target_size long"
-    return in_blocks.applyInArrow(lambda block: _merge_block(block, least), columns)
+    return materialize(dealt.groupBy("block").applyInArrow(lambda block: _merge_block(block, least), columns))
+
+
+def _homes(strongest: DataFrame, blocks: int) -> DataFrame:
+    """Each ``unit``'s ``block``. Preferences lead to two that prefer each other, and those near them join their block.
+
+    A hub's followers are cut into parts, the most strongly tied first, so it draws a bounded number into its block.
+    """
+    homes = strongest.where("rank = 1").selectExpr("unit", "other", "strength", "listed", "other AS home")
+    for step in ("least(home, next)", "next"):
+        onward = homes.selectExpr("unit AS home", "home AS next")
+        homes = shuffle_join(homes, onward, "home").withColumn("home", F.expr(step)).drop("next")
+    # Two that prefer each other are peers in this order, and so get the same running total.
+    pair = F.least("unit", "other"), F.greatest("unit", "other")
+    order = Window.partitionBy("home").orderBy(F.desc("strength"), *pair)
+    part = F.floor(F.sum("listed").over(order) / TIES_PER_BLOCK)
+    return homes.select("unit", F.pmod(F.xxhash64("home", part), F.lit(blocks)).alias("block"))
 
 
 def _merge_block(block: pa.Table, least: float) -> pa.Table:
@@ -144,8 +196,8 @@ def _merge_block(block: pa.Table, least: float) -> pa.Table:
     def offer(one: str, other: str) -> tuple[float, str, str]:
         return -ties[one][other] / (sizes[one] * sizes[other]), min(one, other), max(one, other)
 
-    queue = sorted({offer(unit, other) for unit in free for other in ties[unit]})
-    while queue and -queue[0][0] > least:
+    queue = sorted({made for unit in free for other in ties[unit] if -(made := offer(unit, other))[0] > least})
+    while queue:
         _, lesser, greater = best = heapq.heappop(queue)
         if greater not in ties[lesser] or best != offer(lesser, greater):
             continue
@@ -160,7 +212,8 @@ def _merge_block(block: pa.Table, least: float) -> pa.Table:
             if other != greater:
                 ties[greater][other] = ties[other][greater] = ties[greater].get(other, 0) + tie
         for other in ties[greater]:
-            heapq.heappush(queue, offer(greater, other))
-    moves = [(unit, target, sizes[target]) for target, units in parts.items() if len(units) > 1 for unit in units]
+            if -(made := offer(greater, other))[0] > least:
+                heapq.heappush(queue, made)
+    moves = [(unit, target, sizes[target]) for target, units in parts.items() for unit in units]
     fields = pa.struct({"unit": pa.string(), "target": pa.string(), "target_size": pa.int64()})
     return pa.Table.from_struct_array(pa.array(moves, fields))

@@ -35,6 +35,11 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return left.selectExpr("*", route).join(right.selectExpr("*", route), ["_route", *keys], how).drop("_route")
 
 
+def shuffle_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """A :func:`skew_join` that never broadcasts. In a loop, a broadcast would collect a table anew in every pass."""
+    return skew_join(left, right.hint("merge"), on, how)
+
+
 def is_small(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
     """Whether a table may be sent to every executor."""
     return estimated_bytes(table) <= limit and stored_rows(table) <= BROADCAST_LIMIT_ROWS
