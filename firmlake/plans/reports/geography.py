@@ -1,36 +1,48 @@
 """Where establishments are."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmlake.functions.registry import division, is_active, is_branch, is_head_office
-from firmlake.operators.grouping import any_row, share_within
+from firmlake.operators.grouping import any_row, share_within, stack
 from firmlake.sources.lake import LakeOrPath, read_table
 from firmlake.sources.schemas import COMPANY_KEY, ESTABLISHMENT_KEY
 
+_HIERARCHY = ["uf", "municipio", "division"]
+
 
 def geography_sector_rollup(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
     """Count establishments and companies overall (level 0), by state (1), municipality (2) and sector (3).
 
-    Distinct counts don't add up, so each level is counted anew. Rows are reduced to establishments,
-    then to companies, then to groups; only the last, tiny shuffle is keyed by the group alone.
+    Distinct counts don't add up, so at each level an establishment or company counts in just one of its
+    finest groups. Only the totals of those groups are then repeated for the levels, and not the rows.
     """
-    hierarchy = ["uf", "municipio", "division"]
-    levels = [[*ESTABLISHMENT_KEY, *hierarchy[:depth]] for depth in range(len(hierarchy) + 1)]
-    return (
-        read_table(spark, lake, "estabelecimentos")
-        .withColumn("division", division())
-        .groupingSets(levels, *ESTABLISHMENT_KEY, *hierarchy)
-        .agg((len(hierarchy) - F.bit_count(F.grouping_id())).alias("level"), any_row(is_active()).alias("is_active"))
-        .groupBy("level", *hierarchy, *COMPANY_KEY)
-        .agg(F.expr("count(*) AS establishments"), F.expr("count_if(is_active) AS active"))
-        .groupBy("level", *hierarchy)
-        .agg(
-            F.expr("sum(establishments) AS establishments"),
-            F.expr("sum(active) AS active"),
-            F.expr("count(*) AS companies"),
+    rows = read_table(spark, lake, "estabelecimentos").withColumn("division", division())
+    establishments = (
+        rows.groupBy(*ESTABLISHMENT_KEY, *_HIERARCHY)
+        .agg(any_row(is_active()).alias("is_active"))
+        .select(
+            *_HIERARCHY,
+            _counts_from(ESTABLISHMENT_KEY, F.lit(True)).alias("establishments"),
+            _counts_from(ESTABLISHMENT_KEY, F.col("is_active")).alias("active"),
         )
     )
+    companies = (
+        rows.select(*COMPANY_KEY, *_HIERARCHY)
+        .distinct()
+        .select(*_HIERARCHY, _counts_from(COMPANY_KEY, F.lit(True)).alias("companies"))
+    )
+    measures, level = ["establishments", "active", "companies"], F.col("level")
+    return (
+        stack(establishments, companies)
+        .groupBy(*_HIERARCHY, *measures)
+        .count()
+        .selectExpr("*", f"explode(sequence(0, {len(_HIERARCHY)})) AS level")
+        .groupBy("level", *(F.when(level > depth, F.col(name)).alias(name) for depth, name in enumerate(_HIERARCHY)))
+        .agg(*(F.expr(f"sum(IF({name} <= level, count, 0)) AS {name}") for name in measures))
+    )
 
 
 def interstate_branch_flows(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
@@ -53,3 +65,16 @@ def interstate_branch_flows(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
         .agg(F.sum("branches").alias("branches"), F.count("*").alias("companies"))
         .withColumn("share", share_within("branches", "branch_uf"))
     )
+
+
+def _counts_from(key: Sequence[str], counted: Column) -> Column:
+    """The coarsest level at which a ``counted`` row is its key's first in its group; null for other rows.
+
+    A key must have at most one row per finest group.
+    """
+    earlier = Window.partitionBy(*key).orderBy(*_HIERARCHY).rowsBetween(Window.unboundedPreceding, -1)
+    previous = F.last(F.when(counted, F.struct(*_HIERARCHY)), ignorenulls=True).over(earlier)
+    level = F.when(previous.isNull(), 0)
+    for depth, name in enumerate(_HIERARCHY[:-1], 1):
+        level = level.when(~previous[name].eqNullSafe(F.col(name)), depth)
+    return F.when(counted, level.otherwise(len(_HIERARCHY)))

@@ -21,3 +21,15 @@ def rows_scanned(frame: DataFrame) -> int:
     frame.collect()
     leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
     return sum(leaves.apply(place).metrics().apply("numOutputRows").value() for place in range(leaves.size()))
+
+
+def rows_shuffled(frame: DataFrame) -> int:
+    """Compute the frame, with adaptive execution off, and count the rows that its shuffles write."""
+    frame.collect()
+    nodes, rows = [frame._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            rows += node.metrics().apply("shuffleRecordsWritten").value()
+        nodes += (node.children().apply(place) for place in range(node.children().size()))
+    return rows
