@@ -4,19 +4,24 @@ Neither field is enough alone: a masked document is shared by strangers, and so
 never compared in pairs; they meet on keys, and each key is reduced by an aggregate.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmlake.functions.registry import PERSON_PARTNER, PLACEHOLDER_DOCUMENT, is_head_office, is_partner_kind
 from firmlake.functions.text import if_matches, normal_form
 from firmlake.operators.graph.components import connected_components
 from firmlake.operators.grouping import stack
-from firmlake.operators.joins import skew_join, without_lone_keys
+from firmlake.operators.joins import shuffle_join, skew_join
 from firmlake.sources.lake import LakeOrPath, read_table
 from firmlake.workspace import materialize, materialize_measured
 
 _MENTION = ["cnpj_basico", "nome_socio", "cnpj_cpf_socio"]
 
+# A known person is written as a usable document, which has this length, followed by a spelling of the name.
+_DOCUMENT_CHARS = 11
+
 # If both names are shorter, one letter makes a different name rather than a typo.
 _SHORTEST_MISSPELT_NAME = 8
 
@@ -29,7 +34,7 @@ _CLUES = {
     "document_in_company": "document || '|' || cnpj_basico",
     "name_in_municipality": "name || '|' || municipio",
     "document_in_municipality": "document || '|' || municipio",
-    "distinctive_name": f"IF(bearers < {_RARE_BEARERS}, name, NULL)",
+    "distinctive_name": "IF(is_rare, name, NULL)",
 }
 
 
@@ -42,19 +47,19 @@ def partner_identity_resolution(spark: SparkSession, lake: LakeOrPath) -> DataFr
     person alone; a name by itself is a clue only if it is rare. Different documents are never merged.
     ``matched_by`` names the evidence, and ``person_name`` is the person's most common spelling, normalised.
     """
-    mentions = materialize(_with_bearers(materialize(_mentions(spark, lake))))
+    mentions = materialize(_mentions(spark, lake))
+    with_bearers = _bearer_estimate(mentions)
     is_complete = F.expr("name IS NOT NULL AND document IS NOT NULL")
-    known = _by_document_and_name(mentions.where(is_complete))
-    resolved = stack(known, materialize(_by_clues(mentions.where(~is_complete), known)))
-    usual_names = (
-        resolved.groupBy("person", "name")
-        .agg(F.count("name").alias("uses"))
-        .groupBy("person")
-        .agg(F.expr("min(struct(-uses, name)).name AS person_name"))
-    )
-    return skew_join(resolved, usual_names, "person").selectExpr(
-        *_MENTION, "md5(person) AS person_id", "person_name", "matched_by"
+    spelt = mentions.where(is_complete).withColumn("node", F.concat("document", "name"))
+    misspelt = _misspelt(spelt, with_bearers)
+    attached = materialize(_by_clues(with_bearers(mentions.where(~is_complete)), _known(spelt, misspelt)))
+    usual_names = materialize(_usual_names(misspelt, attached))
+    known = _known(spelt, skew_join(misspelt, usual_names, "person"))
+    resolved = stack(
+        known.selectExpr(*_MENTION, "person", "coalesce(person_name, name) AS person_name", "matched_by"),
+        skew_join(attached, usual_names, "person", "left"),
     )
+    return resolved.selectExpr(*_MENTION, "md5(person) AS person_id", "person_name", "matched_by")
 
 
 def _mentions(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
@@ -78,30 +83,62 @@ def _mentions(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
     )
 
 
-def _with_bearers(mentions: DataFrame) -> DataFrame:
-    """Add ``bearers``: how many people would have the name if words were given out at random, as often as they are."""
+def _bearer_estimate(mentions: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that stores rows with ``bearers``: how many people would have the name if words were given out at random.
+
+    Words are counted in all mentions, but few names need the estimate.
+    """
     holders = mentions.dropna(subset="name").select("name", F.coalesce("document", "cnpj_basico")).distinct()
-    names, people = materialize_measured(holders.groupBy("name").count(), "coalesce(sum(count), 1)")
-    words = names.selectExpr("*", "explode(array_distinct(split(name, ' '))) AS word")
-    shares = words.groupBy("word").agg((F.sum("count") / people).alias("share"))
+    each_word = "posexplode(array_distinct(split(name, ' '))) AS (place, word)"
+    counts = F.expr("count(*) AS holders"), F.expr("count_if(place = 0) AS people")
+    words, people = materialize_measured(
+        holders.selectExpr(each_word).groupBy("word").agg(*counts), "coalesce(sum(people), 1)"
+    )
+    shares = words.select("word", (F.col("holders") / people).alias("share"))
     # A decimal sum is the same in every order, so a rerun decides the same.
     bearers = F.expr(f"{people} * exp(sum(CAST(ln(share) AS DECIMAL(9, 6)))) AS bearers")
-    return skew_join(mentions, skew_join(words, shares, "word").groupBy("name").agg(bearers), "name", "left")
 
+    def with_bearers(rows: DataFrame) -> DataFrame:
+        in_names = skew_join(rows.select("name").distinct().selectExpr("name", each_word), shares, "word")
+        return materialize(skew_join(rows, in_names.groupBy("name").agg(bearers), "name", "left"))
 
-def _by_document_and_name(complete: DataFrame) -> DataFrame:
-    """Join a document's spellings that become equal when each loses at most one letter, if more speaks for it."""
-    spelt = complete.withColumn("node", F.concat("document", "name"))
-    spellings = materialize(spelt.select("node", "document", "name", "bearers").distinct())
-    # A typo leaves one end of a name as it was. Strangers who share a document seldom share that as well.
-    ends = spellings.where(F.length("name") >= _SHORTEST_MISSPELT_NAME - 1).selectExpr(
-        "*", "explode(array(left(name, 3) || '-', '-' || right(name, 3))) AS intact"
+    return with_bearers
+
+
+def _known(spelt: DataFrame, misspelt: DataFrame) -> DataFrame:
+    """The complete rows with their ``person``. A spelling that is joined to no other is a person of its own."""
+    return skew_join(spelt, misspelt.drop("name", "uses"), "node", "left").withColumns(
+        {"person": F.coalesce("person", "node"), "matched_by": F.lit("document_and_name")}
+    )
+
+
+def _usual_names(misspelt: DataFrame, attached: DataFrame) -> DataFrame:
+    """The ``person_name`` of each ``person`` with several spellings or an incomplete row, unless they have no name."""
+    found = attached.where("matched_by <> 'unconfirmed'")
+    votes = stack(
+        misspelt.select("person", "name", "uses"),
+        attached.dropna(subset="name").selectExpr("person", "name", "1L AS uses"),
+        # A row without a name takes that of the known person.
+        found.selectExpr("person", f"substring(person, {_DOCUMENT_CHARS + 1}) AS name", "0L AS uses"),
     )
+    by_person = votes.groupBy("person", "name").agg(F.sum("uses").alias("uses")).groupBy("person")
+    return by_person.agg(F.expr("min(struct(-uses, name)).name AS person_name"))
+
+
+def _misspelt(spelt: DataFrame, with_bearers: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Join a document's spellings that become equal when each loses at most one letter, if more speaks for it.
+
+    Gives each such ``node`` with its ``person``, its ``name`` and the number of its ``uses``.
+    """
+    counted = materialize(spelt.groupBy("document", "name").agg(F.count("*").alias("uses")))
+    spellings = counted.withColumn("node", F.concat("document", "name"))
+    close = with_bearers(_maybe_alike(spellings.where(F.length("name") >= _SHORTEST_MISSPELT_NAME - 1)))
+    # A typo leaves one end of a name as it was. Strangers who share a document seldom share that as well.
+    ends = close.selectExpr("*", "explode(array(left(name, 3) || '-', '-' || right(name, 3))) AS intact")
     # A name that is one letter too short loses none, and so meets only longer ones.
     least_kept = f"IF(length(name) < {_SHORTEST_MISSPELT_NAME}, length(name), 0)"
     variants = materialize(
-        without_lone_keys(ends, "document", "intact")
-        .selectExpr("*", f"explode(sequence({least_kept}, length(name))) AS kept")
+        ends.selectExpr("*", f"explode(sequence({least_kept}, length(name))) AS kept")
         .withColumn("variant", F.expr("document || xxhash64(intact, left(name, kept) || substring(name, kept + 2))"))
         .select("node", "bearers", "variant")
     )
@@ -115,10 +152,34 @@ def _by_document_and_name(complete: DataFrame) -> DataFrame:
     neighbours = skew_join(placed, firsts, ["variant", "place"])
     typos = stack(neighbours, alike.where(F.col("bearers") < _RARE_BEARERS))
     links = materialize(typos.selectExpr("node AS src", "usual AS dst").distinct())
-    misspelt = materialize(connected_components(links.selectExpr("explode(array(src, dst)) AS node").distinct(), links))
-    return skew_join(spelt, misspelt, "node", "left").selectExpr(
-        *complete.columns, "coalesce(component, node) AS person", "'document_and_name' AS matched_by"
-    )
+    joined = connected_components(links.selectExpr("explode(array(src, dst)) AS node").distinct(), links)
+    return materialize(close.join(joined, "node").selectExpr("node", "component AS person", "name", "uses"))
+
+
+def _maybe_alike(spellings: DataFrame) -> DataFrame:
+    """Drop the spellings that can't become equal to another of their document when each loses at most one letter.
+
+    Two lost letters leave a third of the common remainder untouched, so six keys rule out nearly all strangers. Only
+    the other spellings get a key for each letter.
+    """
+    size, whole, cut = "length(name)", "int(length(name) / 3)", "int((length(name) - 1) / 3)"
+    thirds = [
+        *(f"{size}, '{end}', {end}(name, {whole})" for end in ("left", "right")),
+        *(f"{size} - 1, '{end}', {end}(name, {cut})" for end in ("left", "right")),
+        *(f"{size} - 1, 'middle', substring(name, {cut} + {shift}, {size} - 1 - 2 * {cut})" for shift in (1, 2)),
+    ]
+
+    def sharing(rows: DataFrame, pieces: str, key: str) -> DataFrame:
+        # Only hashes are shuffled. If two collide, a spelling stays that needn't.
+        keyed = rows.selectExpr("*", f"explode({pieces}) AS piece").selectExpr(
+            "xxhash64(node) AS spelling", f"xxhash64(document, {key}) AS key"
+        )
+        shared = keyed.withColumn("holders", F.count("*").over(Window.partitionBy("key"))).where("holders > 1")
+        hashed = rows.withColumn("spelling", F.xxhash64("node"))
+        return materialize(shuffle_join(hashed, shared.select("spelling"), "spelling", "left_semi").drop("spelling"))
+
+    close = sharing(spellings, f"array({', '.join(f'xxhash64({third})' for third in thirds)})", "piece")
+    return sharing(close, f"sequence(0, {size})", "left(name, piece) || substring(name, piece + 2)")
 
 
 def _by_clues(incomplete: DataFrame, known: DataFrame) -> DataFrame:
@@ -127,6 +188,9 @@ def _by_clues(incomplete: DataFrame, known: DataFrame) -> DataFrame:
     The remaining rows form people of their own, by their widest clue that fits nobody who is known.
     """
     each_clue = f"posexplode(array({', '.join(_CLUES.values())})) AS (strength, clue)"
+    incomplete = incomplete.withColumn("is_rare", F.col("bearers") < _RARE_BEARERS)
+    # Only rare names are sought, so a known person's name is rare wherever it fits.
+    known = known.withColumn("is_rare", F.lit(True))
     sought = materialize(incomplete.selectExpr(each_clue).dropna().distinct())
     suspects = (
         skew_join(known.selectExpr("person", each_clue), sought, ["strength", "clue"], "left_semi")
