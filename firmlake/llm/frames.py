@@ -1,13 +1,13 @@
 """Stored steps, document keys and other DataFrame idioms that the operators share."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmlake.operators.joins import skew_join
 from firmlake.operators.partitions import use_all_cores
+from firmlake.session import setting
 from firmlake.workspace import SUCCESS_MARKER_OPTION, scratch_path, scratch_scope
 
 # Whether a query's shuffle files go when it ends, and not at some later garbage collection.
@@ -19,17 +19,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return use_all_cores(spark.read.parquet(f"{folder}/{name}.parquet"))
 
 
-@contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one of the session's settings for the steps in the block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def store(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Compute a step into a table in the shared folder, free its shuffle files, and continue from the table.
 

@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.llm.frames import document_key, keyed_rows, let, outcome_of, setting, store, unpack_rows
+from firmlake.llm.frames import document_key, keyed_rows, let, outcome_of, store, unpack_rows
 from firmlake.llm.linking import Similarity, link_members, shared_buckets, with_both
 from firmlake.llm.union_find import with_roots
 from firmlake.operators.joins import lookup_join, skew_join
+from firmlake.session import setting
 
 # Shingles are cut from UTF-32, where a character is found without scanning the line from its start.
 _CHAR_BYTES = 4

@@ -1,17 +1,18 @@
 """An exact similarity self-join on the trigrams of names."""
 
+import math
 from collections.abc import Iterator
 from string import ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmlake.operators.joins import lookup_join, skew_join
 from firmlake.operators.partitions import use_all_cores
+from firmlake.session import setting
 from firmlake.tasks import ship_with_tasks, with_arrow_columns
-from firmlake.workspace import materialize
+from firmlake.workspace import materialize, materialize_measured
 
 ship_with_tasks(__name__)
 
@@ -30,6 +31,12 @@ _SLACK = 1e-9
 # The 64-bit words of the bitmap that summarises a name's trigrams.
 _BITMAP_WORDS = ["bits_0", "bits_1"]
 
+# About how many rare trigrams of names a task gets, so that it can sort their pairs in memory.
+_TRIGRAMS_PER_TASK = 250_000
+
+# Lets a join use the partitions that both its sides already have by one of its keys.
+_JOIN_IN_PLACE = "spark.sql.requireAllClusterKeysForCoPartition", "false"
+
 
 def similar_names(names: DataFrame, within: str, threshold: float, crowded: int = CROWDED_POINT) -> DataFrame:
     """All pairs of different names in a group whose trigram sets have a Jaccard index of ``threshold`` or more.
@@ -38,7 +45,7 @@ def similar_names(names: DataFrame, within: str, threshold: float, crowded: int
     group, ``name_a`` below ``name_b``, and the exact ``similarity``. No pair is missed.
 
     Similar names must share one of their few rarest trigrams, and two if one more is allowed for. Names
-    meet only on those, which also spreads a large group over millions of keys. Lengths and positions
+    meet only on those, which also spreads a large group over thousands of keys. Lengths and positions
     (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008) and bitmaps (Sandes et
     al., "Bitmap filter", 2017) rule out nearly all that meet, before any trigrams are compared.
     """
@@ -54,18 +61,27 @@ def similar_names(names: DataFrame, within: str, threshold: float, crowded: int
         .selectExpr(f"short_group AS {within}", "least(short, long) AS name_a", "greatest(short, long) AS name_b")
         .distinct()
     )
+    with setting(names.sparkSession, *_JOIN_IN_PLACE):
+        candidates = materialize(candidates)
     return with_arrow_columns(candidates, "similarity double", _similarities).where(F.col("similarity") >= threshold)
 
 
 def meetings(names: DataFrame, within: str, bound: float, crowded: int = CROWDED_POINT) -> DataFrame:
-    """A row for each time that two names meet; their number is the work of the join."""
+    """A row for each time that two names meet; their number is the work of the join.
+
+    A name is shuffled once for each of its rare trigrams, however crowded they are. The far more numerous pairs of
+    trigrams are formed afterwards, in the task that holds their first.
+    """
     names = materialize(names.distinct())
-    signed = materialize(_signatures(use_all_cores(names), _ranks_by_rarity(names)))
-    loads = _rare_trigrams(signed, within, bound).groupBy("single").count()
-    crowds = materialize(loads.where(F.col("count") > crowded).selectExpr("single", "true AS is_crowded"))
+    signed, trigrams = materialize_measured(
+        _signatures(use_all_cores(names), _ranks_by_rarity(names)), f"coalesce(sum({_rarest(bound)}), 0)"
+    )
+    tasks = max(names.sparkSession.sparkContext.defaultParallelism, math.ceil(trigrams / _TRIGRAMS_PER_TASK))
+    is_crowded = F.count("*").over(Window.partitionBy("single")) > crowded
+    dealt = _rare_trigrams(signed, within, bound).repartition(tasks, "single").withColumn("is_crowded", is_crowded)
 
     def rare(overlap: float) -> DataFrame:
-        return lookup_join(_rare_trigrams(signed, within, overlap), crowds, "single").fillna(False, "is_crowded")
+        return dealt.selectExpr("*", f"{_rarest(overlap)} AS rarest").where("skipped < rarest")
 
     # The shorter name of a pair decides between one trigram and two. The longer is ready for either.
     by_two = f"is_crowded AND size BETWEEN 2 AND {_LONGEST_PAIRED}"
@@ -78,15 +94,21 @@ def meetings(names: DataFrame, within: str, bound: float, crowded: int = CROWDED
         by_two=f"is_crowded AND size * {bound}D <= {_LONGEST_PAIRED}",
     )
     # The planner doesn't see how much exploding adds, so it must not be tempted to broadcast.
-    return skew_join(long, short.hint("merge"), "point")
+    return long.join(short.hint("merge"), ["point", "single"])
+
+
+def _rarest(overlap: float) -> str:
+    """How many of a name's trigrams can be the first in common with a name that has the share ``overlap`` of them."""
+    return f"size - int(ceil({overlap}D * size)) + 1"
 
 
 def _rare_trigrams(signed: DataFrame, within: str, overlap: float) -> DataFrame:
-    """A row per trigram that can be the ``first`` in common with a name that has the share ``overlap`` of them."""
+    """A row per trigram that can be the first in common. Its ``grams`` are that one and those that can be second."""
     return (
-        signed.selectExpr("*", f"size - int(ceil({overlap}D * size)) + 1 AS rarest")
-        .selectExpr("*", "posexplode(slice(grams, 1, rarest)) AS (skipped, first)")
+        signed.selectExpr("*", f"posexplode(slice(grams, 1, {_rarest(overlap)})) AS (skipped, first)")
         .withColumn("single", F.xxhash64(within, "first"))
+        .withColumn("grams", F.expr(f"slice(grams, skipped + 1, {_rarest(overlap)} - skipped + 1)"))
+        .drop("first")
     )
 
 
@@ -94,9 +116,10 @@ def _meeting_points(rare: DataFrame, side: str, within: str, by_one: str, by_two
     """A row per ``point`` at which a name may meet another: one of its rare trigrams, alone or with a later one."""
     partners = f"IF({by_one}, 1, 0) + IF({by_two}, rarest - skipped, 0)"
     # A single trigram is written as a pair with itself.
-    paired = rare.selectExpr("*", f"explode(slice(grams, skipped + IF({by_one}, 1, 2), {partners})) AS second")
+    paired = rare.selectExpr("*", f"explode(slice(grams, IF({by_one}, 1, 2), {partners})) AS second")
     return paired.selectExpr(
-        f"xxhash64({within}, first, second) AS point",
+        "single",
+        "xxhash64(single, second) AS point",
         f"{within} AS {side}_group",
         f"name AS {side}",
         *(f"{column} AS {side}_{column}" for column in ("size", "skipped", *_BITMAP_WORDS)),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.functions.text import normal_form
-from firmlake.operators import hot_keys
+from firmlake.operators import hot_keys, similarity
 from firmlake.operators.hot_keys import find_hot_keys, left_joins
 from firmlake.operators.joins import decode_arrays, lookup_join, skew_join
 from firmlake.operators.ordered import OrderedGroups
@@ -23,6 +23,7 @@ from firmlake.sources.lake import read_table
 from firmlake.workspace import materialize
 from tests.support.compare import executed_plan, in_order, rows_of
 from tests.support.graphs import adjacency
+from tests.support.plans import rows_shuffled
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
@@ -156,6 +157,21 @@ def test_the_names_of_a_large_city_meet_few_others(spark, large_lake):
     assert meetings(city, "town", 0.7).count() < 6_500_000
 
 
+def test_crowded_trigrams_do_not_add_to_the_shuffle(spark, configure, monkeypatch):
+    draw, shuffled = random.Random(5), []
+    rows = [("one", "".join(draw.choices("ABCDEFGHIJ", k=30))) for _ in range(200)]
+    configure({"spark.sql.adaptive.enabled": "false"})
+
+    def measured(frame: DataFrame) -> DataFrame:
+        shuffled.append(rows_shuffled(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr(similarity, "materialize", measured)
+    pairs = similar_names(spark.createDataFrame(rows, ["town", "name"]), "town", 0.7, crowded=0)
+    # A name has nine rare trigrams, and meets others on 45 pairs of them.
+    assert max(*shuffled, rows_shuffled(pairs)) <= 2 * 9 * len(rows)
+
+
 def test_a_lookup_of_very_many_copies_is_not_broadcast(spark):
     copies = materialize(spark.range(1_100_000).selectExpr("1L AS code"))
     assert "Broadcast" not in executed_plan(lookup_join(spark.range(3).toDF("code"), copies, "code"))
