@@ -2,6 +2,7 @@
 
 import heapq
 from collections import defaultdict
+from collections.abc import Callable
 from itertools import count, islice
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from firmlake.operators.graph.tiles import Tiles, among, tiled
 from firmlake.operators.grouping import stack
-from firmlake.operators.joins import lookup_join, skew_join
+from firmlake.operators.joins import is_small, shuffle_join
 from firmlake.tasks import ship_with_tasks
 from firmlake.workspace import materialize, materialize_counted, materialize_measured, release
 
@@ -29,6 +30,9 @@ _STEPS_PER_TILE = 1_000_000
 # Where more sources than this have just reached one node, a join that can be split takes the next step.
 _SOURCES_PER_NODE = 8
 
+# Broadcasts add up over the passes. So only a frontier this small is broadcast, and the edges never are.
+BROADCAST_FRONTIER_BYTES = 128 << 10
+
 
 def nearest_source(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """For each ``node`` in reach, its nearest ``source``, the least on ties, and the ``distance``.
@@ -69,13 +73,20 @@ def _search(edges: DataFrame, seeds: DataFrame, keys: list[str]) -> DataFrame:
 def _improvements(paths: DataFrame, found: list[DataFrame], keys: list[str]) -> tuple[DataFrame, int]:
     """The paths that beat all those ``found`` before, and their number. Only paths to the same nodes are regrouped."""
     offers = materialize(_best(paths, keys))
-    rivals = lookup_join(stack(*found), offers.select("node").distinct(), "node", "left_semi")
+    rivals = _join_for(offers)(stack(*found), offers.select("node").distinct(), "node", "left_semi")
     both = stack(rivals.selectExpr("*", "false AS is_new"), offers.selectExpr("*", "true AS is_new"))
     better = materialize_counted(_best(both, keys).where("is_new").drop("is_new"))
     release(offers)
     return better
 
 
+def _join_for(frontier: DataFrame) -> Callable[..., DataFrame]:
+    """How to join a large table with rows that derive from a stored frontier."""
+    if is_small(frontier, BROADCAST_FRONTIER_BYTES):
+        return lambda table, rows, on, how: table.join(F.broadcast(rows), on, how)
+    return shuffle_join
+
+
 def _walk(frontier: DataFrame, tiles: Tiles, per_source: bool) -> DataFrame:
     """Everything one edge beyond the frontier, and whatever follows within the same tile.
 
@@ -91,7 +102,7 @@ def _walk(frontier: DataFrame, tiles: Tiles, per_source: bool) -> DataFrame:
         columns = "distance int, source string, node string"
         reached.append(together.applyInArrow(lambda rows, edges: _paths_in_tile(rows, edges, per_source), columns))
     if busy := [tile for tile, sources in loads if sources > _SOURCES_PER_NODE]:
-        step = skew_join(tiles.edges_in(busy), starts.where(among(busy)), ["tile", "src"])
+        step = _join_for(frontier)(tiles.edges_in(busy), starts.where(among(busy)), ["tile", "src"], "inner")
         reached.append(step.selectExpr("dst AS node", "source", "distance + length AS distance"))
     return stack(*reached)
 
@@ -142,12 +153,12 @@ def _bypass_thin_nodes(core: DataFrame, seed: int) -> DataFrame | None:
     )
     if not any_left:
         return None
-    arriving = skew_join(core, bypassed.toDF("dst"), "dst", "left_semi")
+    arriving = shuffle_join(core, bypassed.toDF("dst"), "dst", "left_semi")
     shortcuts = (
-        skew_join(arriving.selectExpr("src AS origin", "dst AS src", "length AS before"), core, "src")
+        shuffle_join(arriving.selectExpr("src AS origin", "dst AS src", "length AS before"), core, "src")
         .where("origin <> dst")
         .selectExpr("origin AS src", "dst", "before + length AS length", "true AS is_shortcut")
     )
-    kept = skew_join(skew_join(core, bypassed, "src", "left_anti"), bypassed.toDF("dst"), "dst", "left_anti")
+    kept = shuffle_join(shuffle_join(core, bypassed, "src", "left_anti"), bypassed.toDF("dst"), "dst", "left_anti")
     merged = stack(kept, shortcuts).groupBy("src", "dst")
     return materialize(merged.agg(F.min("length").alias("length"), F.bool_or("is_shortcut").alias("is_shortcut")))

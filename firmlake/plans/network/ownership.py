@@ -6,6 +6,7 @@ from firmlake.operators.graph.pagerank import pagerank
 from firmlake.operators.graph.paths import distances_from_sources
 from firmlake.operators.graph.rings import rings
 from firmlake.operators.grouping import stack
+from firmlake.operators.joins import shuffle_join
 from firmlake.plans.network.ties import holdings, stake_counts
 from firmlake.sources.lake import LakeOrPath, read_table
 from firmlake.workspace import materialize
@@ -19,13 +20,13 @@ def ultimate_owners(spark: SparkSession, lake: LakeOrPath) -> DataFrame:
     """
     stakes = _stakes_in_others(spark, lake)
     owned = stakes.select("company").distinct()
-    tops = stakes.selectExpr("owner AS company").distinct().join(owned, "company", "left_anti")
+    tops = shuffle_join(stakes.selectExpr("owner AS company").distinct(), owned, "company", "left_anti")
     reached = distances_from_sources(
         edges=stakes.selectExpr("owner AS src", "company AS dst", "1 AS length"),
         seeds=tops.selectExpr("company AS node", "company AS source"),
     )
     found = reached.where("distance > 0").selectExpr("node AS company", "source AS top_owner", "distance AS depth")
-    under_rings = owned.join(found.select("company").distinct(), "company", "left_anti")
+    under_rings = shuffle_join(owned, found.select("company").distinct(), "company", "left_anti")
     return stack(found, under_rings).withColumnRenamed("company", "cnpj_basico")
 
 

@@ -77,6 +77,16 @@ def test_a_pass_shuffles_the_frontier_and_not_the_edges(spark, make_lake, cluste
     assert not [table for table in spark.catalog.listTables() if "edges" in table.name]
 
 
+def test_a_search_with_a_large_frontier_broadcasts_nothing(spark, make_lake, monkeypatch):
+    monkeypatch.setattr(paths, "BROADCAST_FRONTIER_BYTES", 0)
+    monkeypatch.setattr(paths, "PLAIN_PASSES", 1)
+    partners = [owns(top, 100) for top in range(12)] + [owns(100, 101), owns(101, 102)]
+    with stored_steps() as steps:
+        owners = network.ultimate_owners(spark, make_lake(socios=partners))
+    assert rows_of(owners) == in_order(graphs.ultimate_owners(partners))
+    assert not [plan for plan in map(executed_plan, [*steps, owners]) if "Broadcast" in plan]
+
+
 def test_ultimate_owners(spark, graph_lake):
     expected = graphs.ultimate_owners(table_rows(graph_lake, "socios"))
     assert rows_of(network.ultimate_owners(spark, graph_lake)) == in_order(expected)
