@@ -7,7 +7,7 @@ are met exactly, no two shards get the same draw, and each is composed as after
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from firmlake.llm.frames import let, outcome_of, store, store_measured, unpack_rows, with_running_total
 from firmlake.llm.words import split_words, text_slices
+from firmlake.operators.grouping import stack
 from firmlake.operators.joins import skew_join
 from firmlake.tasks import ship_with_tasks
 
@@ -28,6 +29,9 @@ _STRIDE = 10**18 + 9
 # How many levels of the tree a task descends before its nodes are spread over the cluster again.
 LEVELS_PER_TASK = 8
 
+# A tally builds the shards in this many batches, so that the disks hold only one batch of the mix at a time.
+_TALLY_BATCHES = 4
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -57,21 +61,27 @@ def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     them. The same input gives the same mix, however it is partitioned.
     """
     sized = _sized(docs, mix, F.struct("*").alias("row"))
-    mixed = _mixed(sized, lambda: source_targets(sized, mix), mix)
+    mixed = _mixed(sized, outcome_of(docs.sparkSession, lambda: _readings(sized, source_targets(sized, mix), mix)))
     return unpack_rows(mixed, **{name: F.col(name) for name in ("epoch", "taken", "shard", "position")})
 
 
 def mix_tally(docs: DataFrame, mix: Mix) -> DataFrame:
-    """Build and store the mix, and give the columns of :func:`mix_report` as found in it.
+    """Build every shard of the mix, and give the columns of :func:`mix_report` as found in it.
 
-    ``taken`` counts the words of a row's mixed texts, and ``shards`` are those that hold them.
+    ``taken`` counts the words of a row's mixed texts, and ``shards`` are those that hold them. The texts are
+    counted as their shards come out, and aren't kept.
     """
 
     def steps() -> DataFrame:
         sized = _sized(docs, mix, F.struct("doc_id", "text").alias("row"))
         targets = source_targets(sized, mix)
-        mixed = store(_mixed(sized, lambda: targets, mix).select("number", "row.text", "shard", "position"))
-        counted = mixed.select("number", "shard", _count_words("text").alias("length"))
+        readings = outcome_of(docs.sparkSession, lambda: _readings(sized, targets, mix))
+
+        def tally(batch: int) -> DataFrame:
+            mixed = _mixed(sized, readings.where(f"spans[0].shard % {_TALLY_BATCHES} = {batch}"))
+            return store(mixed.select("number", "shard", _count_words("row.text").alias("length")))
+
+        counted = stack(*map(tally, range(_TALLY_BATCHES)))
         return _totals(sized.withColumn("doc_id", F.col("row.doc_id")).drop("row"), targets, counted)
 
     return outcome_of(docs.sparkSession, steps)
@@ -154,17 +164,18 @@ def split_quotas(quotas: DataFrame, mix: Mix) -> DataFrame:
     return nodes.selectExpr("low AS shard", "struct(source) AS stream", "first_draw", "draws")
 
 
-def _mixed(sized: DataFrame, targets: Callable[[], DataFrame], mix: Mix) -> DataFrame:
-    """Each drawn ``row`` with its ``number`` and its text as taken, in the order of training within each shard."""
+def _readings(sized: DataFrame, targets: DataFrame, mix: Mix) -> DataFrame:
+    """For each ``epoch`` in which a row is drawn, the ``spans`` of its words that are ``taken``."""
+    by_reading = _pieces(sized, targets, mix).groupBy("number", "epoch")
+    return by_reading.agg(
+        F.expr("sort_array(collect_list(struct(start, length, shard, position, lead))) AS spans"),
+        F.sum("length").alias("taken"),
+    )
 
-    def readings() -> DataFrame:
-        pieces = _pieces(sized, targets(), mix)
-        return pieces.groupBy("number", "epoch").agg(
-            F.expr("sort_array(collect_list(struct(start, length, shard, position, lead))) AS spans"),
-            F.sum("length").alias("taken"),
-        )
 
-    drawn = sized.join(outcome_of(sized.sparkSession, readings), "number")
+def _mixed(sized: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each drawn ``row`` with its ``number`` and its text as taken, in the order of training within each shard."""
+    drawn = sized.join(readings, "number")
     whole, first = F.col("taken") == F.col("size"), F.col("spans")[0]
     text = F.when(whole, F.col("row.text")).otherwise(_words_of(F.col("row.text"), F.col("spans")))
     placed = drawn.select(

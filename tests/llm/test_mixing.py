@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmlake.llm import mixing
-from firmlake.llm.mixing import Mix, draw_without_replacement, mix_documents, mix_report, split_quotas
+from firmlake.llm.mixing import Mix, draw_without_replacement, mix_documents, mix_report, mix_tally, split_quotas
 from firmlake.llm.queries import TRAINING_MIX, source_mix
 from tests.llm.support import ODD_TEXTS, bag, documents, table, words_of
+from tests.support.plans import stored_steps
 
 SMALL_BLOCKS = Mix((3, 1, 2), volume=1.5, max_epochs=2, block_words=16, shard_blocks=8)
 
@@ -69,6 +70,16 @@ def test_the_query_counts_the_words_of_the_mixed_texts(spark, tmp_path, monkeypa
     assert bag(source_mix(spark, str(tmp_path)), "target", "taken") == {(100 * TRAINING_MIX.volume, 102): 1}
 
 
+def test_a_tally_covers_all_shards_and_stores_the_texts_only_once(spark):
+    docs = documents(spark, numbered_texts([300, *range(40)]), sources=["a", *["b", None] * 20])
+    with stored_steps() as steps:
+        tally = sorted(mix_tally(docs, SMALL_BLOCKS).collect())
+    report = sorted(mix_report(docs, SMALL_BLOCKS).collect())
+    assert [(row.doc_id, row.taken) for row in tally] == [(row.doc_id, row.taken) for row in report]
+    assert len({shard for row in tally for shard in row.shards}) > 8
+    assert sum("text:string" in step.schema.simpleString() for step in steps) == 1
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = documents(spark, ["a b", "a b", " c\nd "], [1, 1, None])
     docs = docs.withColumns({name: F.lit("own") for name in ("size", "stream", "number", "epoch")})
