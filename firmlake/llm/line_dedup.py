@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.llm.frames import document_key, keyed_rows, let, outcome_of, store, unpack_rows
-from firmlake.llm.linking import Similarity, link_members, shared_buckets, with_both
+from firmlake.llm.linking import Outline, Similarity, link_members, shared_buckets
 from firmlake.llm.union_find import with_roots
 from firmlake.operators.joins import lookup_join, skew_join
 from firmlake.session import setting
@@ -19,15 +19,22 @@ from firmlake.session import setting
 # Shingles are cut from UTF-32, where a character is found without scanning the line from its start.
 _CHAR_BYTES = 4
 
-# How many draws fall into each bin of a signature on average. With fewer, recall would suffer from empty bins.
-_DRAWS_PER_BIN = 3
+# An empty bin of a signature tries this many others one by one, before it searches them all.
+_PROBES = 8
 
-# The 64-bit words of the bitmap that summarises a line's shingles.
+# The 64-bit words of the bitmap that summarises a line's shingles, and of the short one that it is folded into.
 _BITMAP_WORDS = 64
+_FOLDED_WORDS = 8
+
+# With many more shingles, a bitmap is too full to rule out lines that are only half alike.
+_SHARP_SHINGLES = 1024
 
 # Spark's quickest aggregation table holds 65,536 groups unless told otherwise, fewer than a task has bands.
 _LARGE_TABLES = "spark.sql.codegen.aggregate.fastHashMap.capacityBit", "20"
 
+# Spark generates loops only for rows of up to 100 columns unless told otherwise, fewer than a long signature has bins.
+_WIDE_ROWS = "spark.sql.codegen.maxFields", "256"
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -63,35 +70,25 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
 
 
 def line_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """For each ``node`` with a line as ``content``, a row with the ``bucket`` of each band of its signature.
+    """For each ``node`` with a line as ``content``, a stored row with the ``bucket`` of each band of its signature.
 
-    A hash function per minimum would cost a step for every shingle and minimum. Here a shingle's hash is the time of
-    its first draw, and further draws follow at unit steps. Each draw falls into one random bin, whose minimum is its
-    earliest draw (Dahlgaard, Knudsen and Thorup, "Fast similarity sketching", 2017). Every shingle is hashed, but draws
-    end once the bins are nearly all filled; an empty one takes a random draw of its band. That deadline follows from
-    the number of distinct shingles, since a repeat brings no new draws. So equal sets have equal signatures.
+    A hash function per minimum would cost a step for every shingle and minimum. Here a shingle is hashed once and
+    falls into one bin, which keeps its least hash. An empty bin borrows from the first filled one in a random order
+    that is the same for all lines (Shrivastava, "Optimal densification for fast and accurate minwise hashing", 2017).
+    A repeated shingle changes no minimum, so equal sets have equal signatures, and no set needs to be built.
 
     Exploding and aggregating runs as one generated loop, many times faster than lambdas over arrays. If the lines
     are partitioned by ``node`` already, nothing is shuffled.
     """
-    unit, rows, bins = 2**32, matching.band_rows, matching.bands * matching.band_rows
-    # What an explode produces is computed once per line, and not again inside the loop over the shingles.
-    distinct = F.array_distinct(_shingles(F.col("content"), matching.shingle_chars))
-    sets = lines.select("node", F.explode(F.array(distinct)).alias("shingles"))
-    timed = sets.selectExpr("*", f"explode(array({_DRAWS_PER_BIN * bins * unit}L DIV size(shingles))) AS deadline")
-    shingles = timed.selectExpr("node", "deadline", "explode(shingles) AS shingle").selectExpr(
-        "node", "deadline", "shiftrightunsigned(shingle, 32) AS first"
-    )
-    in_time = f"if(first > deadline, NULL, if(deadline < {unit}L, array(first), sequence(first, deadline, {unit}L)))"
-    times = shingles.selectExpr("node", f"explode({in_time}) AS time")
-    draws = times.selectExpr("*", f"xxhash64(time ^ {matching.seed << 48}L) AS lot").selectExpr(
-        "node", "time", f"lot & {unit - 1}L AS lot", f"int(shiftright(shiftrightunsigned(lot, 32) * {bins}, 32)) AS bin"
-    )
-    # Multiplying by an odd number permutes the 32-bit lots. A bin's own draws come before all those.
-    factors = random.Random(matching.seed).sample(range(2**30 + 1, 2**31, 2), rows)
-    minima = (f"min(if(row = {row}, time - {2**62}L, lot * {odd}L & {unit - 1}L))" for row, odd in enumerate(factors))
-    bands = draws.selectExpr("*", f"bin % {rows} AS row").groupBy("node", F.expr("bin - row AS band"))
-    return bands.agg(F.expr(f"xxhash64({', '.join(minima)}) AS bucket")).drop("band")
+    rows, bins = matching.band_rows, matching.bands * matching.band_rows
+    shingles = _exploded(lines, matching).selectExpr("*", f"(shingle & {2**32 - 1}L) DIV {2**32 // bins + 1} AS bin")
+    binned = shingles.groupBy("node").agg(*_by_bin("min(shingle)", bins))
+    binned = binned.withColumn("bins", F.array(*binned.drop("node").columns))
+    minima = _densified(bins, matching.seed)
+    bands = {f"band_{at}": F.xxhash64(F.lit(at), *minima[at : at + rows]) for at in range(0, bins, rows)}
+    with setting(lines.sparkSession, *_WIDE_ROWS):
+        signed = store(binned.withColumns(bands).select("node", *bands))
+    return signed.select("node", F.explode(F.array(*bands)).alias("bucket"))
 
 
 def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
@@ -102,15 +99,14 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
     has_word = (F.ascii("line") > ord(" ")) | F.col("line").rlike(r"\S")
     lines = lines.where(has_word).selectExpr("xxhash64(line) AS node", "struct(key, position) AS place", "line")
 
-    with setting(docs.sparkSession, *_LARGE_TABLES):
-        members = outcome_of(docs.sparkSession, lambda: shared_buckets(store(line_buckets(_distinct(lines), matching))))
+    members = outcome_of(docs.sparkSession, lambda: _members(_distinct(lines), matching))
     marked = lookup_join(lines, store(members.selectExpr("node", "true AS wanted").distinct()), "node")
     occurrences = store(marked.selectExpr("node", "place", "if(wanted, line, NULL) AS line"))
     contents = store(_distinct(occurrences.where("line IS NOT NULL")))
     similarity = Similarity(
         matching.threshold,
         elements=lambda line: _shingles(line, matching.shingle_chars),
-        late_screen=lambda pairs: _not_ruled_out(pairs, contents, matching),
+        outline=Outline(lambda involved: _outlines(involved, matching), _not_ruled_out(matching.threshold)),
     )
     roots = link_members(members, contents, similarity)
 
@@ -122,42 +118,66 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
     return later.groupBy("key").agg(F.sort_array(F.collect_set("position")).alias("removed"))
 
 
-def _bitmaps(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each line's ``bitmap``, with one bit set for every shingle, followed by the number of its shingles."""
-    word = F.expr(f"int(shiftright(shingle, 6) & {_BITMAP_WORDS - 1}) AS word")
-    words = _exploded(_measured(lines.repartition("node"), matching), matching).groupBy("node", word)
-    words = words.agg(F.expr("bit_or(1L << int(shingle & 63)) AS bits"), F.expr("count(*) AS shingles"))
-    gathered = words.groupBy("node").agg(
-        F.expr("map_from_entries(collect_list((word, bits))) AS words"), F.expr("sum(shingles) AS shingles")
+def _members(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    entries = line_buckets(lines, matching)
+    with setting(lines.sparkSession, *_LARGE_TABLES):
+        return shared_buckets(entries)
+
+
+def _by_bin(aggregate: str, bins: int) -> list[Column]:
+    """The ``aggregate`` over the rows of each ``bin``, as ``bin_0``, ``bin_1`` and so on. A row updates only one."""
+    return [F.expr(f"{aggregate} FILTER (WHERE bin = {place}) AS bin_{place}") for place in range(bins)]
+
+
+def _densified(bins: int, seed: int) -> list[Column]:
+    """Each bin's own minimum, or else the one that it borrows."""
+    rng = random.Random(seed)
+    orders = zip(range(bins), *(rng.sample(range(bins), bins) for _ in range(_PROBES)))
+
+    def first_filled(order: tuple[int, ...]) -> Column:
+        ranked = f"(value, place) -> if(value IS NULL, NULL, struct(hash(place, {order[0]}) AS rank, value AS value))"
+        searched = f"array_min(transform(bins, {ranked})).value"
+        return F.expr(f"coalesce({', '.join(f'bin_{place}' for place in order)}, {searched})")
+
+    return list(map(first_filled, orders))
+
+
+def _outlines(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each line's ``outline``: its number of shingles, a bitmap with a bit set for each, and that folded by XOR."""
+    shingles = _exploded(lines.repartition("node"), matching)
+    bitmaps = (
+        shingles.selectExpr("*", f"shiftright(shingle, 6) & {_BITMAP_WORDS - 1} AS bin")
+        .groupBy("node")
+        .agg(F.count("*").alias("shingles"), *_by_bin("bit_or(1L << int(shingle & 63))", _BITMAP_WORDS))
     )
-    places = F.sequence(F.lit(0), F.lit(_BITMAP_WORDS - 1))
-    bitmap = let(F.col("words"), lambda found: F.transform(places, lambda place: F.coalesce(found[place], F.lit(0))))
-    return gathered.select("node", F.array_append(bitmap, F.col("shingles")).alias("bitmap"))
+    words = [f"coalesce(bin_{place}, 0L)" for place in range(_BITMAP_WORDS)]
+    folded = (F.expr(f"{' ^ '.join(words[place::_FOLDED_WORDS])} AS word_{place}") for place in range(_FOLDED_WORDS))
+    outline = F.struct("shingles", F.array(*map(F.expr, words)).alias("bitmap"), *folded)
+    return bitmaps.select("node", outline.alias("outline"), (F.col("shingles") <= _SHARP_SHINGLES).alias("sharp"))
+
 
+def _not_ruled_out(threshold: float) -> Column:
+    """Every bit in which two bitmaps differ, folded or not, proves a shingle that only one line has.
 
-def _not_ruled_out(pairs: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Every bit in which two bitmaps differ proves a shingle that only one line has. So this loses no link."""
-    pairs = store(pairs)
-    involved = skew_join(lines, pairs.selectExpr("explode(array(a, b)) AS node").distinct(), "node", "left_semi")
+    So this loses no link. The folded words settle most pairs, and the whole bitmaps are read for the rest.
+    """
+    # Unlike integers, doubles are added without a check for overflow.
+    folded = (f"double(bit_count(a_outline.word_{word} ^ b_outline.word_{word}))" for word in range(_FOLDED_WORDS))
     # A loop is about twice as fast as this sum written out word by word.
-    add_word = "(bits, word) -> bits + bit_count(a_bitmap[word] ^ b_bitmap[word])"
+    add_word = "(bits, word) -> bits + bit_count(a_outline.bitmap[word] ^ b_outline.bitmap[word])"
     differing = F.expr(f"aggregate(sequence(0, {_BITMAP_WORDS - 1}), 0, {add_word})")
-    both = F.col("a_bitmap")[_BITMAP_WORDS] + F.col("b_bitmap")[_BITMAP_WORDS]
-    possible = differing <= F.ceil(both * (1 - matching.threshold) / (1 + matching.threshold))
-    return with_both(pairs, store(_bitmaps(involved, matching)), "bitmap").where(possible).select("a", "b")
-
+    both = F.expr("double(a_outline.shingles) + b_outline.shingles")
+    allowed = F.ceil(both * ((1 - threshold) / (1 + threshold)))
+    return (F.expr(" + ".join(folded)) <= allowed) & (differing <= allowed)
 
-def _measured(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each ``node``'s ``wide`` line, the start of its ``last`` shingle, and the number of its ``shingles``."""
-    wide = lines.select("node", _fixed_width(F.col("content")).alias("wide"))
-    ended = wide.withColumn("last", _last_start(F.col("wide"), matching.shingle_chars))
-    return ended.selectExpr("*", f"last DIV {_CHAR_BYTES} + 1 AS shingles")
 
-
-def _exploded(measured: DataFrame, matching: LineMatching) -> DataFrame:
-    """A row with the hash of each ``shingle``."""
-    starts = measured.selectExpr("*", f"explode(sequence(1, last, {_CHAR_BYTES})) AS start")
-    return starts.withColumn("shingle", _shingle(F.col("wide"), F.col("start"), matching.shingle_chars))
+def _exploded(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """A row with the hash of each ``shingle`` of each ``node``."""
+    # What an explode produces is computed once per line, and not again inside the loop over the shingles.
+    wide = lines.select("node", F.explode(F.array(_fixed_width(F.col("content")))).alias("wide"))
+    starts = wide.withColumn("start", F.explode(_starts(F.col("wide"), matching.shingle_chars)))
+    shingle = _shingle(F.col("wide"), F.col("start"), matching.shingle_chars)
+    return starts.select("node", F.xxhash64(F.lit(matching.seed), shingle).alias("shingle"))
 
 
 def _distinct(lines: DataFrame) -> DataFrame:
@@ -166,8 +186,7 @@ def _distinct(lines: DataFrame) -> DataFrame:
 
 def _shingles(line: Column, width: int) -> Column:
     def shingles(wide: Column) -> Column:
-        starts = F.sequence(F.lit(1), _last_start(wide, width), F.lit(_CHAR_BYTES))
-        return F.transform(starts, lambda start: _shingle(wide, start, width))
+        return F.transform(_starts(wide, width), lambda start: F.xxhash64(_shingle(wide, start, width)))
 
     return let(_fixed_width(line), shingles)
 
@@ -176,12 +195,13 @@ def _fixed_width(line: Column) -> Column:
     return F.encode(line, "UTF-32")
 
 
-def _last_start(wide: Column, width: int) -> Column:
-    return F.greatest(F.length(wide) - width * _CHAR_BYTES + 1, F.lit(1))
+def _starts(wide: Column, width: int) -> Column:
+    last = F.greatest(F.length(wide) - width * _CHAR_BYTES + 1, F.lit(1))
+    return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
 
 
 def _shingle(wide: Column, start: Column, width: int) -> Column:
-    return F.xxhash64(F.substring(wide, start, width * _CHAR_BYTES))
+    return F.substring(wide, start, width * _CHAR_BYTES)
 
 
 def _split(text: Column) -> Column:

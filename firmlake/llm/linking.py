@@ -19,20 +19,35 @@ from firmlake.operators.joins import lookup_join, skew_join
 # In larger buckets, members meet on their rarest elements. This chooses a plan; either finds a bucket's links.
 SMALL_BUCKET = 16
 
+# Members with a sharp outline meet this many directly, since a pair costs a few bit counts and not two whole sets.
+OUTLINED_PARTNERS = 512
+
+
+@dataclass(frozen=True)
+class Outline:
+    """A small summary of a set that rules out most unlike pairs, and never a link.
+
+    ``draw`` turns a table of ``node`` and ``content`` into one of ``node``, ``outline`` and ``sharp``, which is false
+    where an outline rules out little. ``compatible`` is the condition on ``a_outline`` and ``b_outline``.
+    """
+
+    draw: Callable[[DataFrame], DataFrame]
+    compatible: Column
+
 
 @dataclass(frozen=True)
 class Similarity:
     """When two nodes are linked: the Jaccard similarity of their sets is ``threshold`` or more.
 
     ``elements`` turns a node's content into an array of the numbers in its set, repeats allowed. ``screen`` may drop
-    hopeless pairs of ``a`` and ``b`` before their contents are fetched. So may ``late_screen``, which sees only the
-    pairs that the leaders left open, where a node is often in many.
+    hopeless pairs of ``a`` and ``b`` before their contents are fetched. An ``outline`` is used only for the pairs
+    that the leaders left open, where a node is often in many.
     """
 
     threshold: float
     elements: Callable[[Column], Column] = lambda content: content
     screen: Callable[[DataFrame], DataFrame] = lambda pairs: pairs
-    late_screen: Callable[[DataFrame], DataFrame] = lambda pairs: pairs
+    outline: Outline | None = None
 
     def reached(self, shared: Column, united: Column) -> Column:
         """Whether an intersection and a union of these sizes make a link, in whole numbers."""
@@ -69,12 +84,14 @@ def link_members(members: DataFrame, contents: DataFrame, similarity: Similarity
     )
     if not remaining:
         return roots
-    pairs = _pairs_across_groups(unsettled.where(F.col("size") <= SMALL_BUCKET))
-    if crowded:
-        crowd = store(unsettled.where(F.col("size") > SMALL_BUCKET).select("node", "root").distinct())
-        pairs = pairs.union(_pairs_by_rare_elements(lookup_join(contents, crowd, "node", "inner"), similarity))
-    pairs = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    links, found = _confirmed(similarity.late_screen(pairs), contents, similarity)
+    if similarity.outline:
+        pairs = _pairs_by_outlines(unsettled, contents, similarity)
+    else:
+        pairs = _pairs_across_groups(unsettled.where(F.col("size") <= SMALL_BUCKET))
+        if crowded:
+            crowd = store(unsettled.where(F.col("size") > SMALL_BUCKET).select("node", "root").distinct())
+            pairs = pairs.union(_pairs_by_rare_elements(lookup_join(contents, crowd, "node", "inner"), similarity))
+    links, found = _confirmed(_each_once(pairs), contents, similarity)
     return find_roots(links.union(roots)) if found else roots
 
 
@@ -97,11 +114,54 @@ def _confirmed(pairs: DataFrame, contents: DataFrame, similarity: Similarity) ->
     return verdicts.where("linked").select("a", "b"), count
 
 
+def _each_once(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
 def _pairs_across_groups(members: DataFrame) -> DataFrame:
     left, right = (members.selectExpr("bucket", f"node AS {end}", f"root AS {end}_root") for end in "ab")
     return left.join(right, "bucket").where("a_root < b_root").select("a", "b")
 
 
+def _pairs_by_outlines(unsettled: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of different groups that their outlines don't rule out.
+
+    Outlines go to the buckets and are compared there, so that a pair which fails is never shuffled. The cost follows
+    from a bucket's ``partners``: how many of other groups a member meets on average. That is few even in a huge group
+    of near copies with some strays. If it is too many for both members of a pair, they meet on their rarest elements.
+    """
+    outline, partners = similarity.outline, F.col("partners")
+    groups = unsettled.groupBy("bucket", "root").count()
+    buckets = groups.groupBy("bucket").agg(
+        F.max_by("root", F.struct("count", "root")).alias("largest"),
+        F.expr("sum(count) - sum(count * count) / sum(count) AS partners"),
+    )
+    members = lookup_join(unsettled, store(buckets), "bucket", "inner")
+    nodes = store(members.groupBy("node", "root").agg(F.max(partners).alias("partners")))
+    outlines = store(outline.draw(lookup_join(contents, nodes, "node", "left_semi")))
+    too_many = partners > F.when(F.col("sharp"), OUTLINED_PARTNERS).otherwise(SMALL_BUCKET)
+
+    direct = members.where(partners <= OUTLINED_PARTNERS)
+    direct = direct.withColumn("buckets", F.collect_list("bucket").over(Window.partitionBy("node")))
+    outlined = skew_join(direct, outlines, "node").withColumn("crowded", too_many)
+    # The members of a bucket's largest group don't look for partners; the others find them.
+    described = "root", "outline", "crowded", "buckets"
+    left, right = (
+        side.selectExpr("bucket", f"node AS {end}", *(f"{name} AS {end}_{name}" for name in described), *others)
+        for side, end, *others in ((outlined.where("root <> largest"), "a", "largest"), (outlined, "b"))
+    )
+    met = skew_join(left, right, "bucket").where("a_root < b_root OR b_root = largest")
+    # Two members that also share a lesser bucket have met there.
+    first_meeting = F.expr("bucket = array_min(array_intersect(a_buckets, b_buckets))")
+    pairs = met.where("NOT (a_crowded AND b_crowded)").where(outline.compatible & first_meeting).select("a", "b")
+
+    crowd, crowded = store_measured(nodes.join(outlines, "node").where(too_many).select("node", "root"), "count(*)")
+    if not crowded:
+        return pairs
+    rare = _each_once(_pairs_by_rare_elements(lookup_join(contents, crowd, "node", "inner"), similarity))
+    return pairs.union(with_both(rare, outlines, "outline").where(outline.compatible).select("a", "b"))
+
+
 def _pairs_by_rare_elements(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     """Every pair of different groups that can be similar, by prefix and position filters.
 

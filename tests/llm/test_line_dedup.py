@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from firmlake.llm import line_dedup, linking
 from firmlake.llm.line_dedup import LineMatching, dedup_lines, line_buckets
 from firmlake.llm.queries import fuzzy_line_dedup
 from tests.llm.support import ODD_TEXTS, bag, documents, edited, first_of_group, prose, runs_python, table, words_of
@@ -63,6 +64,31 @@ def test_repetitive_lines_at_the_threshold_nearly_always_share_a_bucket(spark, t
     assert found > 0.993 * 2000
 
 
+def test_signatures_need_no_set_of_shingles_and_no_shuffle_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "store", lambda frame: frame)
+    lines = table(spark, [(0, prose(0, 30))], "node long, content string").repartition("node")
+    plan = line_buckets(lines, LineMatching())._jdf.queryExecution().executedPlan().toString()
+    assert "array_distinct" not in plan and "transform(sequence" not in plan and plan.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("matching", [LineMatching(), LineMatching(bands=35, band_rows=3, seed=7)])
+def test_equal_sets_share_every_bucket_and_disjoint_sets_none(spark, matching):
+    # Made up for the test: loops of 1, 2, 8 and some hundred distinct shingles.
+    loops = [loop * times for loop in ("-", "ab", "buy now ", prose(0, 60)) for times in (9, 200)]
+    entries = line_buckets(table(spark, list(enumerate(loops)), "node long, content string"), matching)
+    holders = entries.groupBy("bucket").agg(F.min("node"), F.max("node")).drop("bucket")
+    assert Counter(map(tuple, holders.collect())) == {(node, node + 1): matching.bands for node in (0, 2, 4, 6)}
+
+
+def test_lines_of_a_template_are_told_apart_without_ranking_their_shingles(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_pairs_by_rare_elements", lambda *_: pytest.fail("The shingles were ranked."))
+    # Made up for the test: one template with many endings, and a near copy of every fifth line.
+    texts = [f"{prose(0, 50)} {prose(seed, 14)}" for seed in range(1, 151)]
+    texts += [f"{text} more" for text in texts[::5]]
+    cleaned = [row.text for row in dedup_lines(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert cleaned == by_comparing_all_pairs(texts) and cleaned.count("") == 30
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = documents(spark, ["b\nnew", "a\nb\na", "a\nb\na", "b\nc", None], [None, 1, 1, 2, 3])
     result = dedup_lines(docs.withColumns({name: F.lit("own") for name in ("key", "removed", "line", "n_lines")}))

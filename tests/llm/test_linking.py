@@ -2,10 +2,11 @@ import random
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from firmlake.llm import linking
 from firmlake.llm.frames import store
-from firmlake.llm.linking import Similarity, link_members, shared_buckets
+from firmlake.llm.linking import Outline, Similarity, link_members, shared_buckets
 from firmlake.llm.union_find import find_roots
 from firmlake.operators import joins
 from tests.llm.support import first_of_group, table
@@ -38,6 +39,37 @@ def test_no_link_inside_a_bucket_is_lost(spark, cluster_like, monkeypatch, small
     assert linked_in_one_bucket(spark, sets) == expected
 
 
+@pytest.mark.parametrize("partners", [20, 1000])
+def test_no_link_is_lost_between_sharp_and_blunt_outlines(spark, cluster_like, monkeypatch, partners):
+    monkeypatch.setattr(linking, "OUTLINED_PARTNERS", partners)
+    sets = [set(range(20 * pair, 20 * pair + size)) for pair in range(15) for size in (8, 10)] + [{999}]
+    # Of the two ends of a link, both, one or neither is sharp.
+    sizes = Outline(
+        lambda nodes: nodes.selectExpr("node", "size(content) AS outline", "node % 5 < 2 AS sharp"),
+        F.expr("5 * least(a_outline, b_outline) >= 4 * greatest(a_outline, b_outline)"),
+    )
+    assert linked_in_one_bucket(spark, sets, outline=sizes) == [node - node % 2 for node in range(31)]
+
+
+def test_a_few_strays_meet_a_large_group_without_ranking_its_elements(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_pairs_by_rare_elements", lambda *_: pytest.fail("The elements were ranked."))
+    near_copies = [{*range(40), 1000 + number} for number in range(700)]
+    # The first stray is linked with one near copy alone, and not with the leader.
+    strays = [{*range(8, 40), 1000}, {*range(20)}]
+    anything = Outline(lambda nodes: nodes.selectExpr("node", "0 AS outline", "true AS sharp"), F.lit(True))
+    assert linked_in_one_bucket(spark, strays + near_copies, outline=anything) == [0, 1, *[0] * 700]
+
+
+def test_members_of_several_buckets_are_paired_once(spark, monkeypatch):
+    paired = []
+    monkeypatch.setattr(linking, "_each_once", lambda pairs: paired.extend(pairs.collect()) or pairs)
+    contents = store(table(spark, [(node, [node]) for node in range(4)], "node long, content array<long>"))
+    members = shared_buckets(contents.selectExpr("node", "explode(sequence(1L, 5L)) AS bucket"))
+    anything = Outline(lambda nodes: nodes.selectExpr("node", "0 AS outline", "true AS sharp"), F.lit(True))
+    link_members(members, contents, Similarity(0.8, outline=anything))
+    assert sorted(map(sorted, paired)) == [[0, 1], [0, 2], [1, 2]]
+
+
 def test_crowds_of_near_copies_and_of_templates_need_few_comparisons(spark):
     near_copies = [{*range(40), 1000 + number} for number in range(600)]
     templates = [{*range(40), *range(2000 + 12 * number, 2012 + 12 * number)} for number in range(600)]
